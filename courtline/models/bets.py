@@ -2,7 +2,7 @@
 
 The margin model picks a side. A logistic regression then estimates the chance that this side covers,
 from the size of the edge and from what the market has done. A quote is worth a bet when that chance
-beats its price. Each fold's quotes are judged by a classifier that saw only games before that fold.
+beats its price. Each fold's quotes are scored by a classifier that saw only games before that fold.
 """
 
 from __future__ import annotations
@@ -10,8 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.concurrency import run_concurrently
@@ -19,7 +18,7 @@ from courtline.functions.numbers import finite
 from courtline.models.folds import Fold
 from courtline.models.inputs import with_feature_vector
 from courtline.operators.lines import LINE_KEY, TAKEN_AT
-from courtline.operators.relational import look_up, union_by_name
+from courtline.operators.relational import look_up
 from courtline.schemas import LABEL, QUOTE_KEY
 from courtline.storage.scratch import materialize
 
@@ -62,21 +61,24 @@ def classify_bets(
     Quotes of a fold with no earlier wins and losses to learn from have no chance and are not bets.
     """
     shown = [*QUOTE_KEY, "fold", "game_date", "point", "edge", "side"]
-    described = bet_features(materialize(edges.select(*shown, "commence_time", "price", LABEL)))
-    shown += ["implied_chance", "covered"]
-    quotes = materialize(with_feature_vector(described, BET_FEATURES, "covered").select(*shown, "weight", "features"))
-    settled = quotes.dropna(subset=["covered"]).withColumn("label", F.col("covered").cast("double"))
-    first_dates = [day for _, day in settled.groupBy("label").agg(F.min("game_date")).collect()]
+    quotes = materialize(bet_features(materialize(edges.select(*shown, "commence_time", "price", LABEL))))
+    settled = with_feature_vector(quotes.dropna(subset=["covered"]), BET_FEATURES, "covered")
+    examples = settled.withColumn("label", F.col("covered").cast("double"))
+    first_dates = [day for _, day in examples.groupBy("label").agg(F.min("game_date")).collect()]
     learnable = [fold for fold in folds if len(first_dates) == 2 and max(first_dates) < fold.test_start]
 
-    def judge(fold: Fold) -> DataFrame:
-        model = LogisticRegression(weightCol="weight", regParam=penalty).fit(settled.filter(fold.trains_on))
-        judged = model.transform(quotes.filter(F.col("fold") == fold.fold))
-        return judged.select(*shown, vector_to_array("probability")[1].alias("cover_chance"))
+    def log_odds_in(fold: Fold) -> Column:
+        model = LogisticRegression(weightCol="weight", regParam=penalty).fit(examples.filter(fold.trains_on))
+        terms = (weight * F.col(name) for name, weight in zip(BET_FEATURES, model.coefficients.toArray().tolist()))
+        return F.when(F.col("fold") == fold.fold, sum(terms, F.lit(model.intercept)))
 
-    too_early = quotes.filter(~F.col("fold").isin([fold.fold for fold in learnable]))
-    unjudged = too_early.select(*shown, F.lit(None).cast("double").alias("cover_chance"))
+    log_odds = F.coalesce(*run_concurrently(edges.sparkSession, log_odds_in, learnable), F.lit(None).cast("double"))
     expected_return = F.col("cover_chance") / F.col("implied_chance") - 1
-    return union_by_name([unjudged, *run_concurrently(edges.sparkSession, judge, learnable)]).withColumns(
-        {"expected_return": expected_return, "bet": F.coalesce(expected_return > min_expected_return, F.lit(False))}
+    return quotes.withColumn("cover_chance", 1 / (1 + F.exp(-log_odds))).select(
+        *shown,
+        "implied_chance",
+        "cover_chance",
+        expected_return.alias("expected_return"),
+        F.coalesce(expected_return > min_expected_return, F.lit(False)).alias("bet"),
+        "covered",
     )

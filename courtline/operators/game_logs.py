@@ -62,7 +62,7 @@ def is_placed() -> Column:
 
 
 def label_split(logs: DataFrame, holdout_start: date = HOLDOUT_START) -> DataFrame:
-    """Add ``split``: ``invalid``, ``holdout`` or ``model``. Each row is judged alone."""
+    """Add ``split``: ``invalid``, ``holdout`` or ``model``. Each row is labelled on its own."""
     require_columns(logs, IDENTITY_COLUMNS, "game logs")
     valid = is_placed() & F.col("game_id").isNotNull() & F.col("team").isNotNull()
     split = F.when(~valid, "invalid").when(F.col("game_date") >= holdout_start, "holdout").otherwise("model")

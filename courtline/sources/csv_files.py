@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import csv
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -51,16 +51,16 @@ def find_layouts(
     aliases: Mapping[str, str],
     *,
     recursive: bool = True,
-    wanted: Callable[[Column], Column] | None = None,
+    wanted: Column | None = None,
 ) -> list[CsvLayout]:
     """Group the files whose names match ``pattern`` by header, with ``aliases`` applied to the names.
 
-    ``wanted`` is a further condition on the file name; files that fail it are never opened. The
+    ``wanted`` is a further condition on ``_metadata``; files that fail it are never opened. The
     result holds one path per file, as Spark's own listing of the folders does.
     """
     lines = spark.read.text(list(folders), lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=recursive)
     if wanted is not None:
-        lines = lines.filter(wanted(F.col("_metadata.file_name")))
+        lines = lines.filter(wanted)
     # Nearly every data line holds a date and no header does, which leaves few lines to compare.
     candidates = lines.filter((F.col("_metadata.file_block_start") == 0) & ~F.col("value").rlike(r"\d{4}-\d\d-\d\d"))
     placed = candidates.select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("position"))

@@ -6,7 +6,8 @@ import logging
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtline import schemas
 from courtline.functions.columns import within
@@ -61,13 +62,12 @@ def read_snapshots(
 ) -> Snapshots:
     """Read a folder of snapshot files, telling the two shapes apart by their headers.
 
-    Given ``since`` or ``until``, only files whose names date them inside those bounds are opened.
+    Given ``since`` or ``until``, a file is opened only if its name, or the day folder that it was
+    landed in, dates it inside those bounds.
     """
-
-    def in_window(file_name: Column) -> Column:
-        return within(snapshot_file_day(file_name), since, until)
-
-    wanted = in_window if since or until else None
+    folder_day = calendar_date(F.regexp_extract("_metadata.file_path", r"/day=([^/]*)/", 1))
+    day = F.coalesce(snapshot_file_day("_metadata.file_name"), folder_day)
+    wanted = within(day, since, until) if since or until else None
     layouts = find_layouts(spark, [folder], "*.csv", FEED_ALIASES, recursive=recursive, wanted=wanted)
     historical = [layout for layout in layouts if "payload" in layout.header]
     live = [layout for layout in layouts if "bookmakers" in layout.header]
@@ -79,6 +79,12 @@ def read_snapshots(
     )
 
 
+def stream_live_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow the folder that live responses are landed in. A file with another header stops the stream."""
+    reader = spark.readStream.schema(schemas.LIVE_SNAPSHOT).options(pathGlobFilter="*.csv", recursiveFileLookup=True)
+    return reader.csv(folder, header=True, enforceSchema=False, escape='"', multiLine=True, lineSep="\n")
+
+
 def read_season_odds_lines(spark: SparkSession, folder: str, *, multi_line: bool = True) -> DataFrame:
     """All ``odds*.csv`` files of a folder as one table of text, aligned by column name."""
     folders = current_partitions(spark, folder, SEASON_PARTITIONS) or [folder]
