@@ -109,11 +109,13 @@ def _read_layout(spark: SparkSession, layout: CsvLayout, schema: T.StructType, m
         multiLine=multi_line,
         lineSep=layout.line_end,
     )
+    # The metadata holds the name as part of a URI, in which a plus sign stands for itself.
+    own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
     def value(name: str) -> Column:
         if name in layout.header:
             return empty_to_null(f"_c{layout.header.index(name)}")
-        return F.col("_metadata.file_name") if name == "file_name" else F.lit(None)
+        return own_name if name == "file_name" else F.lit(None)
 
     return cells.select(
         *(value(field.name).try_cast(field.dataType).alias(field.name) for field in schema),
