@@ -6,9 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from courtline.functions.columns import ColumnOrName, as_column
+from courtline.functions.text import empty_to_null
 from courtline.functions.times import PACIFIC, calendar_date, wall_clock
 
-_GAME_ID = r"^(\d{4}-\d{2}-\d{2})-([^-]+)-([^-]+)\z"
+_GAME_ID = r"^\d{4}-\d{2}-\d{2}-([^-]+)-([^-]+)\z"
 _SNAPSHOT_FILE = r"(?s)^(.*)odds_(\d{4}-\d{2}-\d{2})_(\d{4})\.csv\z"
 
 
@@ -19,13 +20,13 @@ def game_id(day: ColumnOrName, home: ColumnOrName, away: ColumnOrName) -> Column
 
 
 def game_id_date(identifier: ColumnOrName) -> Column:
-    """The date inside a game id; null unless the id is well formed."""
-    return calendar_date(F.regexp_extract(identifier, _GAME_ID, 1))
+    """The real date that a game id starts with, else null."""
+    return calendar_date(F.substring(identifier, 1, len("yyyy-MM-dd")))
 
 
 def game_id_teams(identifier: ColumnOrName) -> tuple[Column, Column]:
-    """The home and away codes inside a well-formed game id."""
-    return F.regexp_extract(identifier, _GAME_ID, 2), F.regexp_extract(identifier, _GAME_ID, 3)
+    """The home and away codes inside a game id; null unless it is well formed."""
+    return tuple(empty_to_null(F.regexp_extract(identifier, _GAME_ID, group)) for group in (1, 2))
 
 
 def snapshot_file_name(league: ColumnOrName, taken_at: ColumnOrName) -> Column:

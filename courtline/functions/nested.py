@@ -6,7 +6,9 @@ rewritten with string functions and handed to ``from_json``. The text never leav
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from courtline.functions.text import from_code_point, trimmed
 from courtline.schemas import BOOLEAN, record
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_PYTHON_STRINGS = {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true"}
+_PYTHON_STRINGS = _STRICT_JSON | {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true"}
 
 _PYTHON_WORDS = {"null": "None", "true": "True", "false": "False"}
 # JSON has no trailing commas and no plus signs, so those tokens are simply dropped.
@@ -52,8 +54,12 @@ def json_records(text: ColumnOrName, element: T.StructType, options: Mapping[str
 
 def literal_records(text: ColumnOrName, element: T.StructType) -> Column:
     """Text that is wholly a Python literal list of dicts, else null."""
-    as_json = let(_swap_bare_tokens(trimmed(text), _JSON_TOKENS), _with_json_escapes)
-    return json_records(as_json, element, _PYTHON_STRINGS)
+    text = as_column(text)
+    # Most texts hold nothing that the two notations read differently, and skip the rewriting.
+    differences = ["\\", *_PYTHON_WORDS, *_PYTHON_WORDS.values()]
+    reads_alike = ~reduce(operator.or_, map(text.contains, differences))
+    rewritten = let(_swap_bare_tokens(trimmed(text), _JSON_TOKENS), _with_json_escapes)
+    return F.coalesce(*(json_records(each, element, _PYTHON_STRINGS) for each in (F.when(reads_alike, text), rewritten)))
 
 
 def python_literal(json_text: ColumnOrName) -> Column:

@@ -49,7 +49,7 @@ def land_live(responses: DataFrame, output: str) -> DataFrame:
             "snapshot_time_utc": iso_text("snapshot_time_utc", "UTC"),
         }
     )
-    append_csv(lines.select(*LIVE_SNAPSHOT.names, "day"), output, ["day"], prefix="live")
+    _write_by_day(lines.select(*LIVE_SNAPSHOT.names, "day"), output, "live")
     return games
 
 
@@ -77,10 +77,15 @@ def land_historical(responses: DataFrame, output: str) -> DataFrame:
         iso_text(taken_at, PACIFIC).alias("snapshot_time_pacific"),
         iso_text(taken_at, "UTC").alias("snapshot_time_utc"),
     )
-    append_csv(envelopes.select(*HISTORICAL_SNAPSHOT.names, "day"), output, ["day"], prefix="historical")
+    _write_by_day(envelopes.select(*HISTORICAL_SNAPSHOT.names, "day"), output, "historical")
     return envelopes
 
 
+def _write_by_day(lines: DataFrame, output: str, prefix: str) -> None:
+    # The rebalance gives a quiet day one file and a busy day several, in place of one per task.
+    append_csv(lines.hint("rebalance", "day"), output, ["day"], prefix)
+
+
 def _report_failures(parsed: DataFrame, output: str) -> None:
     failed = parsed.filter(~F.col("status").isin("ok", "empty")).select("response_id", "league", "fetched_at", "status")
     Reports(parsed.sparkSession, output).write("failed_fetches", failed)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions.naming import snapshot_file_day
+from courtline.operators.relational import evaluate_once
 from courtline.operators.snapshots import decode_historical, unnest_games, unnest_outcomes
 from courtline.schemas import FLAT_ODDS_COLUMNS
 from courtline.sources.feed_files import SEASON_PARTITIONS, read_snapshots
@@ -58,7 +59,7 @@ def build_season_odds(snapshots: DataFrame, output: str, phases: Sequence[Phase]
         )
         for phase in phases
     ]
-    dated = snapshots.withColumn("fetch_date", snapshot_file_day("file_name")).withColumn("phase", F.coalesce(*labels))
+    dated = evaluate_once(snapshots, fetch_date=snapshot_file_day("file_name")).withColumn("phase", F.coalesce(*labels))
     decoded = materialize(decode_historical(dated.filter(F.col("phase").isNotNull())))
 
     is_usable = F.col("status") == "ok"

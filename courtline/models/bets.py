@@ -18,7 +18,7 @@ from courtline.functions.numbers import finite
 from courtline.models.folds import Fold
 from courtline.models.inputs import with_feature_vector
 from courtline.operators.lines import LINE_KEY, TAKEN_AT
-from courtline.operators.relational import look_up
+from courtline.operators.skew import with_group_values
 from courtline.schemas import LABEL, QUOTE_KEY
 from courtline.storage.scratch import materialize
 
@@ -34,13 +34,13 @@ def bet_features(edges: DataFrame) -> DataFrame:
     Only home prices are stored, so the away price assumes the standard commission. ``covered`` is null
     for a push. A game's quotes share one result, and ``weight`` makes them count as one example.
     """
-    openings = edges.groupBy(LINE_KEY).agg(F.min_by("point", TAKEN_AT).alias("opening_point"))
-    weights = edges.groupBy("game_id").agg((1 / F.count("*")).alias("weight"))
+    weighted = with_group_values(edges, ["game_id"], {"quotes_of_game": F.count("*")})
+    opened = with_group_values(weighted, LINE_KEY, {"opening_point": F.min_by("point", TAKEN_AT)})
     backs_home = F.col("side") == "home"
     sign = F.when(backs_home, 1).otherwise(-1)
     home_chance = 1 / F.when(finite("price") > 1, F.col("price")).otherwise(STANDARD_PRICE)
     won_by = sign * (F.col(LABEL) + F.col("point"))
-    return look_up(look_up(edges, openings, LINE_KEY), weights, ["game_id"]).withColumns(
+    return opened.withColumns(
         {
             "edge_size": F.abs("edge"),
             "points_received": sign * F.col("point"),
@@ -49,6 +49,7 @@ def bet_features(edges: DataFrame) -> DataFrame:
             "backs_home": backs_home.cast("double"),
             "log_hours_to_tip": F.log1p((F.unix_seconds("commence_time") - F.unix_seconds(TAKEN_AT)) / 3600),
             "covered": F.when(won_by != 0, won_by > 0),
+            "weight": 1 / F.col("quotes_of_game"),
         }
     )
 

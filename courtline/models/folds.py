@@ -7,9 +7,11 @@ date, which the calendar bounds, and assigning games to folds needs no shuffle.
 from __future__ import annotations
 
 import logging
+import operator
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -101,4 +103,5 @@ def fold_roles(games: DataFrame, folds: Sequence[Fold]) -> DataFrame:
 def games_under_test(games: DataFrame, folds: Sequence[Fold]) -> DataFrame:
     """One row per game and ``fold`` that tests on it."""
     numbers = F.array(*(F.when(fold.tests_on, fold.fold) for fold in folds)).cast("array<int>")
-    return games.withColumn("fold", F.explode(numbers)).filter(F.col("fold").isNotNull())
+    in_any = reduce(operator.or_, (fold.tests_on for fold in folds), F.lit(False))
+    return games.filter(in_any).withColumn("fold", F.explode(numbers)).filter(F.col("fold").isNotNull())

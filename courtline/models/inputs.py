@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,4 +32,4 @@ def number_array(columns: Sequence[str]) -> Column:
 def with_feature_vector(games: DataFrame, features: Sequence[str], label: str = LABEL) -> DataFrame:
     """Add the MLlib vector ``features``, made of exactly the listed columns."""
     check_features(games, features, label)
-    return games.withColumn("features", array_to_vector(number_array(features)))
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(games)

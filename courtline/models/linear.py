@@ -55,7 +55,7 @@ class LinearModel:
         features = list(self.weights)
         check_features(games, features)
         weights = number_array([f"{weight!r}D" for weight in self.weights.values()])
-        return games.withColumn("prediction", _weighted_sum(features, weights, F.lit(self.intercept)))
+        return games.withColumn("prediction", _weighted_sum(number_array(features), weights, F.lit(self.intercept)))
 
 
 class RidgeTrainer:
@@ -113,8 +113,9 @@ def predict_by_fold(
     )
     # One row per model, whatever the size of the data.
     fitted = F.broadcast(small_frame(games.sparkSession, rows, _FOLD_MODELS))
-    tested = games_under_test(games, folds).join(fitted, "fold")
-    prediction = _weighted_sum(features, F.col("weights"), F.col("intercept"))
+    packed = games.select("game_id", "game_date", "team", LABEL, number_array(features).alias("values"))
+    tested = games_under_test(packed, folds).join(fitted, "fold")
+    prediction = _weighted_sum(F.col("values"), F.col("weights"), F.col("intercept"))
     return tested.withColumn("prediction", prediction).select(PREDICTION_COLUMNS)
 
 
@@ -179,6 +180,6 @@ def load_model(spark: SparkSession, folder: str) -> tuple[LinearModel, FeatureSe
     return model, FeatureSettings(**settings)
 
 
-def _weighted_sum(features: Sequence[str], weights: Column, intercept: Column) -> Column:
-    products = F.zip_with(number_array(features), weights, lambda value, weight: value * weight)
+def _weighted_sum(values: Column, weights: Column, intercept: Column) -> Column:
+    products = F.zip_with(values, weights, lambda value, weight: value * weight)
     return F.aggregate(products, intercept, lambda total, product: total + product)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from courtline.functions.naming import game_id_date, game_id_teams
 from courtline.operators.game_logs import GAME_ORDER, HOLDOUT_START, IDENTITY_COLUMNS, is_placed
 from courtline.operators.relational import first_per_key, look_up
-from courtline.operators.timeline import Measure, Previous, Total, Trailing, look_back
+from courtline.operators.timeline import Measure, Previous, Recent, Total, look_back
 from courtline.schemas import LABEL, STATS, require_columns
 from courtline.storage.scratch import materialize
 
@@ -26,6 +26,7 @@ SCHEDULE_FEATURES = ["rest_days", "b2b", "games_last4", "games_last6"]
 GAME_COLUMNS = ["game_id", "game_date", "team", "opp"]
 SIDES = ["home", "away"]
 
+_TEAM_DAY = ["team", "game_date"]
 # Schedule density looks at this many previous games, and at spans of days that end on game day.
 _DENSITY_GAMES = 5
 _DENSITY_SPANS = (4, 6)
@@ -95,32 +96,24 @@ def upcoming_games(quotes: DataFrame, logs: DataFrame) -> DataFrame:
     unplayed = quotes.select("game_id").distinct().join(logs.select("game_id").distinct(), "game_id", "left_anti")
     team, opp = game_id_teams("game_id")
     named = unplayed.withColumns({"game_date": game_id_date("game_id"), "team": team, "opp": opp})
-    return named.filter(F.col("game_date").isNotNull())
+    return named.dropna()
 
 
 def upcoming_table(games: DataFrame, logs: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
-    """The training table's features for unplayed games, as if each came next for both of its teams."""
+    """The training table's features for unplayed games, as if each came next for both of its teams.
+
+    Windows run only over the last few logs before each upcoming date, not over whole histories.
+    """
     both_teams = "stack(2, team, opp, true, opp, team, false) AS (team, opp, home)"
     sides = materialize(games.selectExpr("game_id", "game_date", both_teams))
-    team_days = sides.select("team", "game_date").distinct()
-    relevant = look_up(logs, sides.select("team").distinct(), ["team"], "left_semi")
-
-    # An as-of join in two steps. Only a team's calendar goes through the window that finds its last
-    # day of play; the form after that day is then an ordinary join.
-    calendar = relevant.filter(is_placed()).select("team", "game_date", F.col("game_date").alias("played_on")).distinct()
-    earlier_days = Window.partitionBy("team").orderBy(F.unix_date("game_date"))
-    last_played = F.max("played_on").over(earlier_days.rangeBetween(Window.unboundedPreceding, -1))
-    wanted = (
-        calendar.unionByName(team_days, allowMissingColumns=True)
-        .withColumn("last_played", last_played)
-        .filter(F.isnull("played_on"))
-        .drop("played_on")
-    )
-    after_each_game = _history(relevant, settings, include_current=True).withColumnRenamed("game_date", "last_played")
-    after_each_day = first_per_key(after_each_game, ["team", "last_played"], [F.desc("game_id")])
-    form = wanted.join(after_each_day.drop("game_id", "opp", "home"), ["team", "last_played"])
+    days = materialize(_days_that_matter(sides, logs, max(*settings.windows, _DENSITY_GAMES)))
 
-    going_in = look_up(sides, form, team_days.columns).selectExpr(*IDENTITY_COLUMNS, *_form_sql(settings))
+    recent = materialize(logs.join(days.filter("NOT is_upcoming"), _TEAM_DAY, "left_semi"))
+    after_each_day = first_per_key(_history(recent, settings, include_current=True), _TEAM_DAY, [F.desc("game_id")])
+    after_last_day = after_each_day.drop("game_id", "opp", "home").withColumnRenamed("game_date", "last_played")
+    form = days.filter("is_upcoming").join(after_last_day, ["team", "last_played"])
+
+    going_in = look_up(sides, form, _TEAM_DAY).selectExpr(*IDENTITY_COLUMNS, *_form_sql(settings))
     return _one_column_per_feature(_pair_sides(going_in, settings), settings, [])
 
 
@@ -151,16 +144,41 @@ def stack_stats(wide: DataFrame, keys: Sequence[str], stats: Sequence[str], colu
     return wide.selectExpr(*keys, *shared, stacked).select(*keys, "stat_name", *columns)
 
 
+def _days_that_matter(upcoming: DataFrame, logs: DataFrame, reach: int) -> DataFrame:
+    """Each team's upcoming days with the day ``last_played``, and the days of the ``reach`` games before them.
+
+    This is an as-of join whose windows see only a team's calendar, however many games the team has.
+    """
+    played = logs.filter(is_placed()).select(*_TEAM_DAY, F.lit(False).alias("is_upcoming"))
+    calendar = (
+        played.union(upcoming.select(*_TEAM_DAY, F.lit(True)))
+        .groupBy(*_TEAM_DAY, "is_upcoming")
+        .agg(F.count_if(~F.col("is_upcoming")).alias("games"))
+    )
+    # An upcoming game does not see the games played on its own day.
+    forwards = Window.partitionBy("team").orderBy("game_date", F.desc("is_upcoming"))
+    backwards = Window.partitionBy("team").orderBy(F.desc("game_date"), "is_upcoming")
+    counted = calendar.withColumns(
+        {
+            "games_so_far": F.sum("games").over(forwards),
+            "last_played": F.max(F.when(~F.col("is_upcoming"), F.col("game_date"))).over(forwards),
+        }
+    )
+    games_by_next_upcoming = F.min(F.when(F.col("is_upcoming"), F.col("games_so_far"))).over(backwards)
+    measured = counted.withColumn("games_between", games_by_next_upcoming - F.col("games_so_far"))
+    return measured.filter(F.col("games_between") < reach).select(*_TEAM_DAY, "is_upcoming", "last_played")
+
+
 def _recent_dates(nearest: int) -> dict[str, Measure]:
     """The dates of a team's last few games, starting ``nearest`` rows back."""
     return {f"date{place}": Previous("game_date", nearest + place) for place in range(_DENSITY_GAMES)}
 
 
 def _schedule_sql(kind: str) -> list[str]:
-    gaps = [f"datediff(game_date, date{place})" for place in range(_DENSITY_GAMES)]
-    features = {"rest_days": gaps[0], "b2b": f"if({gaps[0]} = 1, 1, 0)"}
+    dates = f"array({', '.join(f'date{place}' for place in range(_DENSITY_GAMES))})"
+    features = {"rest_days": "datediff(game_date, date0)", "b2b": "datediff(game_date, date0) <=> 1"}
     for span in _DENSITY_SPANS:
-        features[f"games_last{span}"] = " + ".join(f"if({gap} < {span}, 1, 0)" for gap in gaps)
+        features[f"games_last{span}"] = f"size(filter({dates}, played -> datediff(game_date, played) < {span}))"
     return [f"CAST({sql} AS {kind}) AS {name}" for name, sql in features.items()]
 
 
@@ -176,8 +194,8 @@ def _history(logs: DataFrame, settings: FeatureSettings, *, include_current: boo
 
     measures = _recent_dates(0 if include_current else 1)
     for games in settings.windows:
-        measures[f"games{games}"] = Trailing("count(*)", games, include_current)
-        measures |= {f"{stat}_sum{games}": Trailing(f"sum(_{stat})", games, include_current) for stat in FORM_STATS}
+        measures[f"games{games}"] = Recent("1", games, include_current)
+        measures |= {f"{stat}_sum{games}": Recent(f"_{stat}", games, include_current) for stat in FORM_STATS}
     return look_back(played, ["team"], GAME_ORDER, measures)
 
 

@@ -19,7 +19,7 @@ from courtline.functions.times import season_of
 from courtline.operators.features import SIDES, stack_stats
 from courtline.operators.game_logs import GAME_ORDER, require_side
 from courtline.operators.relational import with_finite_numbers
-from courtline.operators.timeline import Measure, Previous, Total, Trailing, look_back
+from courtline.operators.timeline import Measure, Previous, Recent, Total, look_back
 from courtline.schemas import LABEL, LOG_KEY, STATS, require_columns
 
 SCORES_AND_STATS = ("tm_score", "opp_score", *STATS)
@@ -43,9 +43,9 @@ class FormSettings:
             raise ValueError("windows and min_count must be positive")
 
     @property
-    def means(self) -> list[str]:
-        """The suffixes of each stat's means."""
-        return [f"roll{games}_mean" for games in self.windows] + (["exp_mean"] if self.expanding else [])
+    def means(self) -> dict[str, int | None]:
+        """The suffix of each mean of a stat, with the number of games that it spans; ``None`` for all."""
+        return {f"roll{games}_mean": games for games in self.windows} | ({"exp_mean": None} if self.expanding else {})
 
     def stats_of(self, logs: DataFrame) -> Sequence[str]:
         """The columns of ``logs`` that are averaged."""
@@ -70,10 +70,9 @@ def team_form(logs: DataFrame, settings: FormSettings = FormSettings()) -> DataF
         "CAST(_earlier AS INT) AS games_played_before",
     ]
     for stat in stats:
-        spans = [(Trailing(f"sum(`{stat}`)", games), Trailing(f"count(`{stat}`)", games)) for games in settings.windows]
-        for suffix, span in zip(settings.means, [*spans, _all_earlier(stat)]):
+        for suffix, games in settings.means.items():
             name = f"{feature_stem(stat)}_{suffix}"
-            measures[f"_sum_{name}"], measures[f"_count_{name}"] = span
+            measures |= _sum_and_count(name, stat, games)
             features.append(_mean_sql(name, settings.min_count))
     history = look_back(with_finite_numbers(logs), ["team"], GAME_ORDER, measures)
     return history.selectExpr(*(f"`{name}`" for name in logs.columns), *features)
@@ -125,15 +124,16 @@ def season_to_date(logs: DataFrame, min_count: int = 3) -> DataFrame:
     counts = {"games_before": Total("1"), "wins_before": Total("if(team_margin > 0, 1, 0)")}
     sums, means = {}, []
     for stat in ("team_margin", "net_rating"):
-        sums[f"_sum_mean_{stat}"], sums[f"_count_mean_{stat}"] = _all_earlier(stat)
+        sums |= _sum_and_count(f"mean_{stat}", stat)
         means.append(_mean_sql(f"mean_{stat}", min_count))
     history = look_back(games, ["team", "season"], GAME_ORDER, counts | sums)
     return history.selectExpr(*LOG_KEY, "season", *(f"CAST({name} AS INT)" for name in counts), *means)
 
 
-def _all_earlier(stat: str) -> tuple[Measure, Measure]:
-    """The sum and the count of a stat's earlier values."""
-    return Total(f"`{stat}`"), Total(f"int(isnotnull(`{stat}`))")
+def _sum_and_count(name: str, stat: str, games: int | None = None) -> dict[str, Measure]:
+    """The two measures behind the mean ``name`` of a stat, over the previous ``games`` or over all."""
+    values = {f"_sum_{name}": f"`{stat}`", f"_count_{name}": f"int(isnotnull(`{stat}`))"}
+    return {part: Total(value) if games is None else Recent(value, games) for part, value in values.items()}
 
 
 def _mean_sql(name: str, min_count: int) -> str:

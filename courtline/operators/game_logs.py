@@ -8,25 +8,22 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtline import schemas
 from courtline.functions.columns import within
 from courtline.functions.numbers import decimal_number, finite, truth_value, whole_number
 from courtline.functions.times import leading_date
-from courtline.operators.relational import first_per_key
+from courtline.operators.relational import first_per_key, parse_each
 from courtline.operators.timeline import number_rows
-from courtline.schemas import GAME_LOG, LOG_KEY, STATS, require_columns
+from courtline.schemas import LOG_COLUMNS, LOG_KEY, STATS, require_columns
 
 # Games from this day on are locked away for the final evaluation.
 HOLDOUT_START = date(2025, 4, 14)
 GAME_ORDER = ["game_date", "game_id"]
 IDENTITY_COLUMNS = ["game_id", "game_date", "team", "opp", "home"]
 
-_PARSERS = {
-    schemas.STRING: F.col,
-    schemas.SHORT: whole_number,
-    schemas.DOUBLE: decimal_number,
-    schemas.BOOLEAN: truth_value,
-    schemas.DATE: leading_date,
+_PARSED_COLUMNS = {
+    whole_number: ["game", "tm_score", "opp_score", "home_margin"],
+    truth_value: ["home", "ot"],
+    decimal_number: STATS,
 }
 
 
@@ -46,14 +43,11 @@ def conform_game_logs(lines: DataFrame, since: date | None = None, until: date |
     """
     require_columns(lines, ["game_date", *LOG_KEY, "row_id"], "game-log lines")
     usable = lines.dropna(subset=LOG_KEY).filter(within(leading_date("game_date"), since, until))
-    present = set(lines.columns)
-    typed = [
-        (_PARSERS[field.dataType](field.name) if field.name in present else F.lit(None).cast(field.dataType)).alias(
-            field.name
-        )
-        for field in GAME_LOG
-    ]
-    return first_per_key(usable, LOG_KEY, ["row_id"]).select(*typed, "row_id")
+    absent = {name: F.lit(None).cast("string") for name in LOG_COLUMNS if name not in lines.columns}
+    logs = first_per_key(usable, LOG_KEY, ["row_id"]).withColumns({**absent, "game_date": leading_date("game_date")})
+    for parse, names in _PARSED_COLUMNS.items():
+        logs = parse_each(logs, F.array(*names), parse, names)
+    return logs.select(*LOG_COLUMNS, "row_id")
 
 
 def is_placed() -> Column:

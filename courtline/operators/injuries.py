@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtline.functions.columns import index_of
+from courtline.functions.columns import index_of, let
 from courtline.functions.text import empty_to_null, trimmed
 from courtline.functions.times import calendar_date
-from courtline.operators.relational import first_per_key, look_up
+from courtline.operators.relational import evaluate_once, first_per_key, look_up
 from courtline.operators.timeline import Total, look_back
 
 
@@ -35,17 +35,16 @@ def listed_players(fragments: DataFrame, teams: DataFrame) -> DataFrame:
     """The report rows that name a known team, a real game date and a player."""
 
     def text(heading: str) -> Column:
-        return empty_to_null(trimmed(_cell(F.col("row"), heading)))
+        return let(trimmed(_cell(F.col("row"), heading)), empty_to_null)
 
     rows = _tables(fragments).select("report_id", "report_time", "header", F.explode("cells").alias("row"))
-    listed = rows.select(
-        "report_id",
-        "report_time",
-        calendar_date(text("Game Date")).alias("game_date"),
-        text("Team").alias("full_name"),
-        text("Player Name").alias("player_name"),
-        text("Current Status").alias("status"),
-    )
+    listed = evaluate_once(
+        rows,
+        game_date=let(text("Game Date"), calendar_date),
+        full_name=text("Team"),
+        player_name=text("Player Name"),
+        status=text("Current Status"),
+    ).drop("header", "row")
     return listed.dropna(subset=["game_date", "player_name"]).join(teams.select("full_name", "team"), "full_name")
 
 

@@ -10,7 +10,7 @@ from courtline.functions.text import trimmed
 from courtline.functions.times import season_of
 from courtline.operators.game_logs import home_games
 from courtline.operators.quotes import pregame_quotes
-from courtline.operators.relational import look_up
+from courtline.operators.skew import with_group_values
 from courtline.operators.timeline import Previous, look_back
 from courtline.schemas import LOG_KEY, QUOTE_KEY
 
@@ -49,23 +49,19 @@ def line_movement(odds: DataFrame) -> DataFrame:
 
 def graded_quotes(odds: DataFrame, logs: DataFrame) -> DataFrame:
     """Every pregame quote, graded against the real margin and against its line's closing point."""
-    quotes = pregame_quotes(odds)
-    closing = quotes.groupBy(*LINE_KEY, "team").agg(F.max_by("point", TAKEN_AT).alias("closing_point"))
-    games = home_games(logs).select(*LOG_KEY, "home_margin")
-    residual = F.col("home_margin") + F.col("point")
     lead = F.unix_micros("commence_time") - F.unix_micros(TAKEN_AT)
-    return (
-        look_up(quotes, closing, [*LINE_KEY, "team"], "inner")
-        .join(games, LOG_KEY)
-        .select(
-            *QUOTE_KEY,
-            F.floor(lead / _MICROS_PER_MINUTE).alias("minutes_to_tip"),
-            "point",
-            "home_margin",
-            F.when(residual > 0, "home").when(residual == 0, "push").when(residual < 0, "away").alias("cover"),
-            "closing_point",
-            (F.col("point") - F.col("closing_point")).alias("line_value"),
-        )
+    minutes_to_tip = F.floor(lead / _MICROS_PER_MINUTE).alias("minutes_to_tip")
+    quotes = pregame_quotes(odds).select(*QUOTE_KEY, "team", "point", minutes_to_tip)
+    closed = with_group_values(quotes, [*LINE_KEY, "team"], {"closing_point": F.max_by("point", TAKEN_AT)})
+    residual = F.col("home_margin") + F.col("point")
+    return closed.join(home_games(logs).select(*LOG_KEY, "home_margin"), LOG_KEY).select(
+        *QUOTE_KEY,
+        "minutes_to_tip",
+        "point",
+        "home_margin",
+        F.when(residual > 0, "home").when(residual == 0, "push").when(residual < 0, "away").alias("cover"),
+        "closing_point",
+        (F.col("point") - F.col("closing_point")).alias("line_value"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtline.functions.numbers import decimal_number, finite, integral, whole_number
 from courtline.functions.text import empty_to_null, trimmed
 from courtline.functions.times import calendar_date
-from courtline.operators.relational import first_per_key, look_up
+from courtline.operators.relational import first_per_key, look_up, parse_each
 from courtline.sources.pages import cell, page_tables, table_rows
 from courtline.sources.responses import PLAYER_COUNTS, PLAYER_RATES
 
@@ -56,7 +56,8 @@ def box_scores(pages: DataFrame, player_ids: DataFrame) -> DataFrame:
 
     venue, result = cell(_VENUE), cell(_RESULT)
     blank_venue = venue.isNull() & (F.array_size("cells") >= _VENUE)
-    return named.select(
+    stats = F.transform(F.sequence(F.lit(0), F.lit(len(BOX_SCORE_STATS) - 1)), lambda place: cell(_FIRST_STAT + place))
+    return parse_each(named, stats, decimal_number, BOX_SCORE_STATS).select(
         "page_id",
         "row_no",
         "ref_id",
@@ -69,7 +70,7 @@ def box_scores(pages: DataFrame, player_ids: DataFrame) -> DataFrame:
         cell(_OPPONENT).alias("opp"),
         empty_to_null(trimmed(F.substring_index(result, "(", 1))).alias("result"),
         decimal_number(F.regexp_extract(result, r"\(([^)]*)", 1)).alias("margin"),
-        *(decimal_number(cell(place)).alias(name) for place, name in enumerate(BOX_SCORE_STATS, _FIRST_STAT)),
+        *BOX_SCORE_STATS,
     )
 
 

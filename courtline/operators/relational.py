@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
@@ -49,6 +49,16 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
+def parse_each(rows: DataFrame, texts: Column, parse: Callable[[Column], Column], names: Sequence[str]) -> DataFrame:
+    """Set the columns ``names`` to the parsed elements of the array ``texts``.
+
+    One loop serves all of them. A copy of the parser per column would generate a method too long for
+    the JVM to compile, which then runs many times slower.
+    """
+    parsed = rows.withColumn("_parsed", F.transform(texts, lambda text: parse(text)))
+    return parsed.withColumns({name: F.expr(f"_parsed[{place}]") for place, name in enumerate(names)}).drop("_parsed")
+
+
 def with_finite_numbers(rows: DataFrame) -> DataFrame:
     """Turn NaN and infinities into null in every floating-point column."""
     return rows.withColumns({name: finite(f"`{name}`") for name, kind in rows.dtypes if kind in ("double", "float")})

@@ -8,19 +8,18 @@ last few rows and their sums. Both ways give the same result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.operators.relational import first_per_key
+from courtline.operators.skew import has_hot_key, task_count
 from courtline.storage.scratch import materialize
 
-# A key with at most this many rows is never worth splitting.
-HOT_KEY_SETTING = "spark.courtline.hotKeyMinRows"
-_HOT_KEY_MIN_ROWS = 10_000
-_BUCKETS_PER_TASK = 16
+_MAX_CHUNKS = 8
 
 
 @dataclass(frozen=True)
@@ -31,34 +30,37 @@ class Previous:
     rows: int = 1
 
     def sql(self, window: str) -> str:
+        """This measure over an SQL window specification."""
         return f"lag({self.value}, {self.rows}) OVER ({window})"
 
 
 @dataclass(frozen=True)
-class Trailing:
-    """An SQL aggregate over the ``rows`` rows that end just before, or with, the current row."""
+class Recent:
+    """The sum of ``value`` over the ``rows`` rows that end before, or with, the current row; 0 over none."""
 
-    aggregate: str
+    value: str
     rows: int
     include_current: bool = False
 
     def sql(self, window: str) -> str:
+        """This measure over an SQL window specification."""
         nearest = 0 if self.include_current else 1
         frame = f"ROWS BETWEEN {self.rows - 1 + nearest} PRECEDING AND {nearest} PRECEDING"
-        return f"{self.aggregate} OVER ({window} {frame})"
+        return f"coalesce(sum({self.value}) OVER ({window} {frame}), 0)"
 
 
 @dataclass(frozen=True)
 class Total:
-    """The sum of the SQL expression ``value`` over all earlier rows of the key; 0 if there are none."""
+    """The sum of ``value`` over all earlier rows of the key; 0 over none."""
 
     value: str
 
     def sql(self, window: str) -> str:
+        """This measure over an SQL window specification."""
         return f"coalesce(sum({self.value}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
 
 
-Measure = Previous | Trailing | Total
+Measure = Previous | Recent | Total
 
 
 def look_back(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
@@ -68,11 +70,12 @@ def look_back(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measur
     materialize it first if it is costly.
     """
     if not keys:
-        return _in_blocks(rows.withColumn("_all", F.lit(0)), ["_all"], order, measures).drop("_all")
-    if _has_hot_key(rows, keys):
-        return _in_blocks(rows, keys, order, measures)
-    window = _window_sql(keys, order)
-    return rows.selectExpr("*", *(f"{measure.sql(window)} AS `{name}`" for name, measure in measures.items()))
+        measured = _in_blocks(rows.withColumn("_all", F.lit(0)), ["_all"], order, measures)
+    elif has_hot_key(rows, keys):
+        measured = _in_blocks(rows, keys, order, measures)
+    else:
+        measured = _in_windows(rows, keys, order, measures)
+    return measured.selectExpr(*(f"`{name}`" for name in [*rows.columns, *measures]))
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -80,26 +83,40 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, keys: Sequence
     return look_back(rows, keys, order, {name: Total("1")}).withColumn(name, F.col(name) + 1)
 
 
-def _task_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _in_windows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """Compute the measures with each key in one task.
 
+    Spark adds up a sliding frame anew for every row. Where spans share a divisor, as 5, 10 and 20 do,
+    only chunks of that length are summed, and each span is put together from lagged chunks.
+    """
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(f'{name} NULLS LAST' for name in order)}"
+    chunked = {name: measure for name, measure in measures.items() if isinstance(measure, Recent)}
+    length = math.gcd(*(measure.rows for measure in chunked.values()))
+    chunks = max((measure.rows // length for measure in chunked.values()), default=0)
+    if not 1 < chunks <= _MAX_CHUNKS:
+        return rows.selectExpr("*", *(f"{measure.sql(window)} AS `{name}`" for name, measure in measures.items()))
 
-def _has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Weigh a fixed number of hash buckets, which is cheap however many keys there are."""
-    tasks = _task_count(rows)
-    buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))).count()
-    sizes = [bucket["count"] for bucket in buckets.collect()]
-    min_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_HOT_KEY_MIN_ROWS)))
-    return max(sizes, default=0) > max(min_rows, sum(sizes) / tasks)
+    summed = list(dict.fromkeys(replace(measure, rows=length) for measure in chunked.values()))
+    newest = ", ".join(f"{chunk.sql(window)} AS sum{place}" for place, chunk in enumerate(summed))
+    others = [f"{measure.sql(window)} AS `{name}`" for name, measure in measures.items() if name not in chunked]
 
+    def from_chunks(measure: Recent) -> str:
+        place = summed.index(replace(measure, rows=length))
+        return " + ".join(f"coalesce(_chunk{age}.sum{place}, 0)" for age in range(measure.rows // length))
 
-def _window_sql(keys: Sequence[str], order: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(f'{name} NULLS LAST' for name in order)}"
+    return (
+        rows.selectExpr("*", *others, f"struct({newest}) AS _chunk0")
+        .selectExpr("*", *(f"lag(_chunk0, {age * length}) OVER ({window}) AS _chunk{age}" for age in range(1, chunks)))
+        .selectExpr("*", *(f"{from_chunks(measure)} AS `{name}`" for name, measure in chunked.items()))
+    )
 
 
 def _in_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
+    """Compute the measures with each block of the sorted rows in one task."""
     totals = {name: measure for name, measure in measures.items() if isinstance(measure, Total)}
     reach = max((measure.rows for name, measure in measures.items() if name not in totals), default=0)
 
@@ -115,16 +132,10 @@ def _in_blocks(
         lent = tails.withColumn("_block", F.explode("_next_blocks")).withColumn("_own", F.lit(False))
         padded = padded.unionByName(lent)
 
-    window = _window_sql([*keys, "_block"], order)
-    expressions = {name: measure.sql(window) for name, measure in measures.items()}
-    for name, total in totals.items():
-        expressions[name] = f"{Total(f'if(_own, {total.value}, null)').sql(window)} + coalesce(`_before_{name}`, 0)"
-    return (
-        padded.repartitionById(_task_count(rows), "_block")
-        .selectExpr("*", *(f"{sql} AS `{name}`" for name, sql in expressions.items()))
-        .filter("_own")
-        .selectExpr(*(f"`{name}`" for name in [*rows.columns, *measures]))
-    )
+    one_per_task = padded.drop("_key", "_next_blocks").repartitionById(task_count(rows), "_block")
+    own_totals = {name: Total(f"if(_own, {total.value}, NULL)") for name, total in totals.items()}
+    measured = _in_windows(one_per_task, [*keys, "_block"], order, {**measures, **own_totals}).filter("_own")
+    return measured.withColumns({name: F.expr(f"`{name}` + coalesce(`_before_{name}`, 0)") for name in totals})
 
 
 def _split_pieces(blocks: DataFrame, totals: Mapping[str, Total], reach: int) -> DataFrame:

@@ -14,6 +14,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one gives timestamps Parquet statistics to skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM interprets longer methods than this, so Spark should split its generated code instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site per expression dominates planning time for wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -26,11 +26,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A partition column and how its value follows from a row."""
+    """A partition column and how its value follows from a row.
+
+    With ``many_values``, a load is first shuffled by partition, as otherwise every task would write a
+    small file into every partition. Without, a load needs no shuffle.
+    """
 
     column: str
     kind: T.DataType
     value: Callable[[], Column]
+    many_values: bool = False
 
 
 @dataclass(frozen=True)
@@ -125,12 +130,13 @@ class Table:
         load_id = uuid.uuid4().hex
         by = [part.column for part in self._partitions]
         typed = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self.layout.schema))
+        placed = typed.withColumns({part.column: part.value() for part in self._partitions})
+        if any(part.many_values for part in self._partitions):
+            # Unlike a repartition, this splits a large partition and merges small ones.
+            placed = placed.hint("rebalance", *by)
         written = Observation()
         (
-            typed.withColumns({part.column: part.value() for part in self._partitions})
-            # Unlike a repartition, this splits a large partition and merges small ones.
-            .hint("rebalance", *by)
-            .sortWithinPartitions(*by, self.key[0])
+            placed.sortWithinPartitions(*by, self.key[0])
             .withColumn("load_id", F.lit(load_id))
             .observe(written, F.count("*").alias("rows"))
             .write.partitionBy(*by)

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from courtline.operators.timeline import HOT_KEY_SETTING
+from courtline.operators.skew import HOT_KEY_SETTING
 from courtline.session import build_session
 from courtline.storage.warehouse import Warehouse
 from tests.support.messy import write_messy_tables

@@ -24,6 +24,10 @@ def decode(spark, texts):
     return evaluate(spark, lambda column: nested.literal_records(column, NAMED), texts)
 
 
+def read_table(spark, part, html):
+    return evaluate(spark, lambda page: part(F.get(markup.tables(page, F.lit("x")), 0)), [html])[0]
+
+
 def test_trimmed_removes_unicode_white_space_only_at_the_ends(spark):
     check(spark, text.trimmed, {"\t\xa0a  b\u2003\n": "a  b", " ": "", "\u200bx": "\u200bx", None: None})
 
@@ -150,7 +154,7 @@ def test_json_is_strict(spark):
     ],
 )
 def test_the_wanted_table_is_found(spark, html, expected):
-    assert evaluate(spark, lambda page: markup.body_rows(F.get(markup.tables(page, F.lit("x")), 0)), [html]) == [expected]
+    assert read_table(spark, markup.body_rows, html) == expected
 
 
 def test_cells_become_plain_text(spark):
@@ -162,9 +166,9 @@ def test_cells_become_plain_text(spark):
         "R&D &unknown; 1 < 2": "R&D &unknown; 1 < 2",
         "&eacute;&#127936;&#99999999;": "é🏀\ufffd",
     }
-    assert evaluate(spark, markup.body_rows, [table_html([], [list(cells)])]) == [[list(cells.values())]]
+    assert read_table(spark, markup.body_rows, table_html([], [list(cells)], "x")) == [list(cells.values())]
 
 
 def test_header_names_are_unambiguous(spark):
-    names = evaluate(spark, markup.header_names, [table_html(["Opp", "", "Opp", " Opp ", "opp"], [])])
-    assert names == [["Opp", "Unnamed: 1", "Opp.1", "Opp.2", "opp"]]
+    names = read_table(spark, markup.header_names, table_html(["Opp", "", "Opp", " Opp ", "opp"], [], "x"))
+    assert names == ["Opp", "Unnamed: 1", "Opp.1", "Opp.2", "opp"]
