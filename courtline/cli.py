@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from courtline.jobs.database_load import load_database
 from courtline.models.evaluation import METRICS, MODEL_NAMES, EvaluationSettings
 from courtline.models.folds import FoldSettings
 from courtline.operators.features import FeatureSettings
+from courtline.operators.quotes import taken_on_days
 from courtline.plans.catalog import named_queries
 from courtline.session import build_session
 from courtline.sources.feed_files import read_snapshots, stream_live_snapshots
@@ -171,9 +172,8 @@ def _live_ingest(spark: SparkSession, args: Namespace) -> None:
 def _promote(spark: SparkSession, args: Namespace) -> None:
     """Promote the staged quotes whose game log has arrived since they were staged."""
     warehouse = Warehouse(spark, args.warehouse)
-    start = args.since and datetime.combine(args.since, time(), ZoneInfo(PACIFIC))
-    end = args.until and datetime.combine(args.until + timedelta(days=1), time(), ZoneInfo(PACIFIC))
-    odds_loads.promote_staged(warehouse.odds_staging.read(), warehouse.game_logs.read(), warehouse.odds, start, end)
+    staged = taken_on_days(warehouse.odds_staging.read(), args.since, args.until)
+    odds_loads.promote_staged(staged, warehouse.game_logs.read(), warehouse.odds)
 
 
 @_command("load-database", "warehouse")
@@ -184,7 +184,9 @@ def _load_database(spark: SparkSession, args: Namespace) -> None:
     load_database(warehouse.game_logs.read(), warehouse.odds.read(), database, warehouse.reports)
 
 
-@_command("evaluate", "warehouse history", "n-splits test-days min-train-days windows holdout-start models max-trees comment")
+@_command(
+    "evaluate", "warehouse history", "n-splits test-days min-train-days windows holdout-start models max-trees comment"
+)
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
     """Score the baselines and models on walk-forward folds and save the run."""
     settings = EvaluationSettings(

@@ -59,7 +59,8 @@ def literal_records(text: ColumnOrName, element: T.StructType) -> Column:
     differences = ["\\", *_PYTHON_WORDS, *_PYTHON_WORDS.values()]
     reads_alike = ~reduce(operator.or_, map(text.contains, differences))
     rewritten = let(_swap_bare_tokens(trimmed(text), _JSON_TOKENS), _with_json_escapes)
-    return F.coalesce(*(json_records(each, element, _PYTHON_STRINGS) for each in (F.when(reads_alike, text), rewritten)))
+    attempts = [F.when(reads_alike, text), rewritten]
+    return F.coalesce(*(json_records(attempt, element, _PYTHON_STRINGS) for attempt in attempts))
 
 
 def python_literal(json_text: ColumnOrName) -> Column:

@@ -35,7 +35,7 @@ def calendar_date(text: ColumnOrName) -> Column:
 
 def leading_date(text: ColumnOrName) -> Column:
     """Like :func:`calendar_date`, but ignoring padding and a time of day after the date."""
-    return F.regexp_extract(text, rf"^ *({_DATE})(?:[ T]{_CLOCK}{_OFFSET}?)? *\z", 1).try_cast("date")
+    return F.regexp_extract(text, rf"^ *({_DATE})(?:(?:T| +)\d\d?:\d\d.*)? *\z", 1).try_cast("date")
 
 
 def local_date(moment: ColumnOrName, zone: str) -> Column:

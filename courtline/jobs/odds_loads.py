@@ -11,8 +11,8 @@ from typing import Literal, get_args
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.functions.times import PACIFIC, local_date
 from courtline.operators.integrity import clashes_by_batch, key_clashes, missing_game_logs, with_game_log
+from courtline.operators.quotes import taken_between
 from courtline.operators.relational import look_up
 from courtline.storage.reports import Reports
 from courtline.storage.scratch import materialize
@@ -99,15 +99,7 @@ def promote_staged(
 
     Staging is left as it is. Of the rows that share a new key, the first to be staged wins.
     """
-    taken_at = F.col("snapshot_time_pacific")
-    in_window = taken_at.isNotNull()
-    # Bounding the day as well lets a table that is laid out by day skip partitions.
-    day = F.col("snapshot_day") if "snapshot_day" in staged.columns else local_date(taken_at, PACIFIC)
-    if start is not None:
-        in_window &= (taken_at >= start) & (day >= local_date(F.lit(start), PACIFIC))
-    if end is not None:
-        in_window &= (taken_at < end) & (day <= local_date(F.lit(end), PACIFIC))
-    eligible = materialize(with_game_log(staged.filter(in_window), logs))
+    eligible = materialize(with_game_log(taken_between(staged, start, end), logs))
     promotion = Promotion(eligible.count(), odds.insert_if_absent(eligible, ["stage_id"]))
     log.info("%d staged quotes were eligible, %d were promoted", promotion.eligible, promotion.promoted.rows)
     return promotion

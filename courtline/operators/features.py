@@ -187,7 +187,8 @@ def _history(logs: DataFrame, settings: FeatureSettings, *, include_current: boo
     require_columns(logs, [*IDENTITY_COLUMNS, *FORM_STATS], "game logs")
     values = {stat: f"double({stat})" for stat in FORM_STATS}
     if settings.team_signed_margin:
-        values[LABEL] += " * CASE home WHEN true THEN 1 WHEN false THEN -1 END"
+        # A log of unknown venue stores its margin as an away log does.
+        values[LABEL] += " * if(home, 1, -1)"
     # A gap is summed as NaN, which spoils exactly the windows that hold it and saves counting values.
     summands = [f"if(abs({sql}) < double('inf'), {sql}, double('nan')) AS _{stat}" for stat, sql in values.items()]
     played = logs.filter(is_placed()).selectExpr(*IDENTITY_COLUMNS, f"double({LABEL}) AS {LABEL}", *summands)

@@ -63,7 +63,9 @@ def unpaired_games(logs: DataFrame) -> DataFrame:
     require_columns(logs, ["game_id", "home"], "game logs")
     home = F.col("home")
     sides = logs.groupBy("game_id").agg(
-        F.count_if(home).alias("n_home"), F.count_if(~home).alias("n_away"), F.count_if(home.isNull()).alias("n_unknown")
+        F.count_if(home).alias("n_home"),
+        F.count_if(~home).alias("n_away"),
+        F.count_if(home.isNull()).alias("n_unknown"),
     )
     problem = (
         F.when(F.greatest("n_home", "n_away") > 1, "repeated_side")

@@ -84,7 +84,9 @@ def common_opponents(logs: DataFrame) -> DataFrame:
 
     shared = with_record(with_record(oriented, "smaller", []), "larger", ["rival"])
     difference = F.col("sign") * (F.col("smaller_mean") - F.col("larger_mean"))
-    compared = shared.groupBy(fixture).agg(F.count("*").alias("n_common"), F.avg(difference).alias("common_margin_diff"))
+    compared = shared.groupBy(fixture).agg(
+        F.count("*").alias("n_common"), F.avg(difference).alias("common_margin_diff")
+    )
     return look_up(games, compared, fixture).select("game_id", "n_common", "common_margin_diff").fillna(0, ["n_common"])
 
 

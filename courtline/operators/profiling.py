@@ -61,3 +61,13 @@ def odds_coverage(flat: DataFrame) -> DataFrame:
     )
     dates = [local_date(f"{end}_tip", EASTERN).alias(f"{end}_date") for end in ("first", "last")]
     return files.select("file_name", "n_rows", "first_tip", "last_tip", *dates, "fetch_days")
+
+
+def table_layouts(tables: DataFrame) -> DataFrame:
+    """Per kind of page and table header, how many tables and rows have it and when they were fetched."""
+    return tables.groupBy("kind", F.array_join("header", "|").alias("header")).agg(
+        F.count("*").alias("n_tables"),
+        F.sum(F.array_size("body")).alias("n_rows"),
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
+    )

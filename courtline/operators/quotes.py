@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from courtline.functions.columns import within
 from courtline.functions.naming import game_id
 from courtline.functions.numbers import decimal_number, finite
 from courtline.functions.text import trimmed
-from courtline.functions.times import EASTERN, PACIFIC, instant, local_date, local_instant
+from courtline.functions.times import EASTERN, PACIFIC, instant, local_date
 from courtline.operators.relational import first_per_key, union_by_name
 from courtline.schemas import QUOTE_COLUMNS, SNAPSHOT_TIMES, require_columns
 
@@ -62,15 +63,23 @@ def tipping_off_between(flat: DataFrame, since: date | None = None, until: date
     return flat.filter(within(tip_off_date(), since, until))
 
 
-def taken_on_days(quotes: DataFrame, first: date, last: date, zone: str = PACIFIC) -> DataFrame:
-    """Quotes whose snapshot falls on the local days ``first`` to ``last``.
+def taken_between(quotes: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    """Quotes whose snapshot time lies in ``[start, end)``; each bound is optional.
 
-    Each midnight is converted on its own, as days have 23 to 25 hours, and the bare timestamp is
-    compared with the two constants, so the filter reaches the scan.
+    The bare timestamp is compared with constants, so the filter reaches the scan, and a table that is
+    laid out by ``snapshot_day`` skips its other days.
     """
-    start, end = (local_instant(F.lit(day), zone) for day in (first, last + timedelta(days=1)))
     taken_at = F.col("snapshot_time_pacific")
-    return quotes.filter((taken_at >= start) & (taken_at < end))
+    inside = within(taken_at, low=start) if end is None else within(taken_at, low=start) & (taken_at < end)
+    if "snapshot_day" in quotes.columns:
+        inside &= within("snapshot_day", *(bound and local_date(F.lit(bound), PACIFIC) for bound in (start, end)))
+    return quotes.filter(inside)
+
+
+def taken_on_days(quotes: DataFrame, first: date | None, last: date | None, zone: str = PACIFIC) -> DataFrame:
+    """Quotes taken on the local days ``first`` to ``last``, which may have 23 to 25 hours each."""
+    days = (first, last and last + timedelta(days=1))
+    return taken_between(quotes, *(day and datetime.combine(day, time(), ZoneInfo(zone)) for day in days))
 
 
 def latest_quotes(odds: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from courtline.operators.relational import look_up
 
 # A key with at most this many rows is never worth splitting.
 HOT_KEY_SETTING = "spark.courtline.hotKeyMinRows"
-_HOT_KEY_MIN_ROWS = 10_000
+_HOT_KEY_MIN_ROWS = 2_000
 _BUCKETS_PER_TASK = 16
 
 

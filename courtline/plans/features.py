@@ -8,9 +8,24 @@ from courtline.operators import features, form, matchups, ratings
 from courtline.sources.tables import read_table, read_tables
 
 
+def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table as a model reads it: one row per complete game, with its label and 138 features."""
+    return features.training_table(read_table(spark, data_dir, "game_logs"))
+
+
+def team_form_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log with its team's rest and its rolling and all-time form, as 83 further columns."""
+    return form.team_form(read_table(spark, data_dir, "game_logs"))
+
+
+def game_form_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every game's home log with both teams' form, however short their history, as 166 further columns."""
+    return form.game_form(read_table(spark, data_dir, "game_logs"))
+
+
 def game_features_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table of complete games before the holdout, shown with one row per game and stat."""
-    return features.features_by_stat(features.training_table(read_table(spark, data_dir, "game_logs")))
+    return features.features_by_stat(model_matrix(spark, data_dir))
 
 
 def upcoming_game_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,12 +36,12 @@ def upcoming_game_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_prior_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log with its team's rest and its rolling and all-time form, with one row per log and stat."""
-    return form.team_form_by_stat(form.team_form(read_table(spark, data_dir, "game_logs")))
+    return form.team_form_by_stat(team_form_table(spark, data_dir))
 
 
 def game_features_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game with both teams' form, however short their history, with one row per game and stat."""
-    return form.game_form_by_stat(form.game_form(read_table(spark, data_dir, "game_logs")))
+    return form.game_form_by_stat(game_form_table(spark, data_dir))
 
 
 def schedule_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """DuckDB statements of the results of the feature queries. The iterative ratings have none."""
 
 from courtline.plans.shared_sql import FINITE_LOGS, GAMES, SEASON, each, real_date
-from courtline.schemas import STATS
+from courtline.schemas import GAME_LOG, STATS
 
 _WINDOWS = [5, 10, 20]
+_STRICT_STATS = ["home_margin", *STATS]
+_DIFFERENCED = ["home_margin", "ortg", "drtg", "pace"]
+_LENIENT_STATS = ["tm_score", "opp_score", *STATS]
 _SCHEDULE = ["rest_days", "b2b", "games_last4", "games_last6"]
 _SIDE = [*_SCHEDULE, "roll5", "roll10", "roll20"]
 _PLACED = f"SELECT * FROM ({FINITE_LOGS}) WHERE game_date IS NOT NULL AND opp IS NOT NULL"
@@ -14,6 +17,11 @@ def _by_stat(logs: str, stats: list[str]) -> str:
     return f"SELECT *, unnest([{names}]) AS stat_name, unnest([{values}]) AS stat_value FROM ({logs})"
 
 
+def _widened(prefix: str, shared: list[str], means: list[tuple[str, str]]) -> str:
+    pivoted = [f"max({prefix}{mean}) FILTER (stat_name = '{stat}') AS {prefix}{stat}_{mean}" for stat, mean in means]
+    return ", ".join([each(prefix + "@", shared), *pivoted])
+
+
 def _with_schedule(logs: str) -> str:
     return f"""
     SELECT *, row_number() OVER timeline - 1 AS games_played_before,
@@ -28,7 +36,7 @@ def _with_schedule(logs: str) -> str:
 _BOTH_SIDES = f"""
 {each("CAST(host.@ AS DOUBLE) AS home_@", _SIDE)}, {each("CAST(guest.@ AS DOUBLE) AS away_@", _SIDE)},
 {each("CAST(host.@ - guest.@ AS DOUBLE) AS diff_@", _SCHEDULE)},
-{each("if(stat_name IN ('home_margin', 'ortg', 'drtg', 'pace'), host.roll@ - guest.roll@, NULL) AS diff_roll@", _WINDOWS)}
+{each(f"if(stat_name IN {tuple(_DIFFERENCED)}, host.roll@ - guest.roll@, NULL) AS diff_roll@", _WINDOWS)}
 """
 
 SCHEDULE_FEATURES = f"""
@@ -40,7 +48,7 @@ _FRAME = "OVER (series ROWS BETWEEN @ PRECEDING AND 1 PRECEDING)"
 GAME_FEATURES_STRICT = f"""
 WITH rolled AS (
   SELECT *, {each(f"CASE WHEN count(stat_value) {_FRAME} = @ THEN avg(stat_value) {_FRAME} END AS roll@", _WINDOWS)}
-  FROM ({_by_stat(_with_schedule(_PLACED + " AND game_date < DATE '2025-04-14'"), ["home_margin", *STATS])})
+  FROM ({_by_stat(_with_schedule(_PLACED + " AND game_date < DATE '2025-04-14'"), _STRICT_STATS)})
   WINDOW series AS (PARTITION BY team, stat_name ORDER BY game_date, game_id)),
 sides AS MATERIALIZED (SELECT * FROM rolled QUALIFY team = min(team) OVER (PARTITION BY game_id, home))
 SELECT game_id, stat_name, host.game_date, host.team, host.opp, CAST(host.home_margin AS DOUBLE) AS home_margin,
@@ -57,7 +65,8 @@ WITH unplayed AS (
          regexp_extract(game_id, '^(.{{10}})-([^-]+)-([^-]+)$', ['day', 'host', 'guest']) AS part
   FROM odds_staging ANTI JOIN game_logs USING (game_id)),
 clubs AS (
-  SELECT fixture, {real_date("part.day")} AS due, unnest([part.host, part.guest]) AS club, unnest([true, false]) AS hosts
+  SELECT fixture, {real_date("part.day")} AS due,
+         unnest([part.host, part.guest]) AS club, unnest([true, false]) AS hosts
   FROM unplayed),
 history AS (
   SELECT *, row_number() OVER (PARTITION BY fixture, hosts ORDER BY game_date DESC, game_id DESC) AS age
@@ -68,7 +77,7 @@ sides AS (
          CAST(rest_days IS NOT DISTINCT FROM 1 AS INT) AS b2b,
          count(*) FILTER (age <= 5 AND due - game_date <= 3) AS games_last4,
          count(*) FILTER (age <= 5 AND due - game_date <= 5) AS games_last6, {each(_LAST, _WINDOWS)}
-  FROM ({_by_stat("FROM history", ["home_margin", *STATS])}) GROUP BY fixture, stat_name, due, club, hosts)
+  FROM ({_by_stat("FROM history", _STRICT_STATS)}) GROUP BY fixture, stat_name, due, club, hosts)
 SELECT fixture AS game_id, stat_name, host.due AS game_date, host.club AS team, guest.club AS opp, {_BOTH_SIDES}
 FROM sides host JOIN sides guest USING (fixture, stat_name)
 WHERE host.hosts AND NOT guest.hosts
@@ -77,14 +86,17 @@ WHERE host.hosts AND NOT guest.hosts
 _LENIENT_MEAN = f"CASE WHEN count(stat_value) {_FRAME} >= 3 THEN avg(stat_value) {_FRAME} END"
 TEAM_PRIOR_FEATURES = f"""
 SELECT game_id, team, stat_name, game, game_date, home, opp, ot, home_margin, stat_value,
-       CAST(game_date - lag(game_date) OVER series AS INT) AS rest_days, rest_days IS NOT DISTINCT FROM 1 AS back_to_back,
+       CAST(game_date - lag(game_date) OVER series AS INT) AS rest_days,
+       rest_days IS NOT DISTINCT FROM 1 AS back_to_back,
        CAST(row_number() OVER series - 1 AS INT) AS games_played_before,
        {each(_LENIENT_MEAN + " AS roll@_mean", _WINDOWS)}, {each(_LENIENT_MEAN, ["UNBOUNDED"])} AS exp_mean
-FROM ({_by_stat(FINITE_LOGS, ["tm_score", "opp_score", *STATS])})
+FROM ({_by_stat(FINITE_LOGS, _LENIENT_STATS)})
 WINDOW series AS (PARTITION BY team, stat_name ORDER BY game_date NULLS LAST, game_id)
 """
 
-_FORM = ["rest_days", "back_to_back", "games_played_before", "roll5_mean", "roll10_mean", "roll20_mean", "exp_mean"]
+_REST = ["rest_days", "back_to_back", "games_played_before"]
+_MEANS = ["roll5_mean", "roll10_mean", "roll20_mean", "exp_mean"]
+_FORM = [*_REST, *_MEANS]
 GAME_FEATURES_LENIENT = f"""
 WITH sides AS MATERIALIZED (
   SELECT * FROM ({TEAM_PRIOR_FEATURES})
@@ -95,6 +107,30 @@ SELECT game_id, stat_name,
 FROM (FROM sides WHERE home) host LEFT JOIN (FROM sides WHERE NOT home) guest USING (game_id, stat_name)
 """
 
+_STRICT_MEANS = [f"roll{games}" for games in _WINDOWS]
+_ROLLED = {"home_": _STRICT_STATS, "away_": _STRICT_STATS, "diff_": _DIFFERENCED}
+_MATRIX_COLUMNS = ", ".join(
+    _widened(prefix, _SCHEDULE, [(stat, mean) for mean in _STRICT_MEANS for stat in stats])
+    for prefix, stats in _ROLLED.items()
+)
+MODEL_MATRIX = f"""
+SELECT game_id, game_date, team, opp, home_margin, {_MATRIX_COLUMNS} FROM ({GAME_FEATURES_STRICT}) GROUP BY ALL
+"""
+
+_LENIENT_MEANS = [(stat, mean) for stat in _LENIENT_STATS for mean in _MEANS]
+_OWN_LOG = ", ".join(
+    f"CAST(max(stat_value) FILTER (stat_name = '{field.name}') AS {field.dataType.simpleString()}) AS {field.name}"
+    if field.name in _LENIENT_STATS
+    else field.name
+    for field in GAME_LOG
+)
+TEAM_FORM_TABLE = f"SELECT {_OWN_LOG}, {_widened('', _REST, _LENIENT_MEANS)} FROM ({TEAM_PRIOR_FEATURES}) GROUP BY ALL"
+
+GAME_FORM_TABLE = f"""
+SELECT {_OWN_LOG}, {_widened("home_", _REST, _LENIENT_MEANS)}, {_widened("away_", _REST, _LENIENT_MEANS)}
+FROM ({GAME_FEATURES_LENIENT}) GROUP BY ALL
+"""
+
 _SEASON_MEAN = "CASE WHEN count(@) OVER earlier >= 3 THEN avg(@) OVER earlier END AS mean_@"
 SEASON_TO_DATE_FORM = f"""
 SELECT game_id, team, season, CAST(count(*) OVER earlier AS INT) AS games_before,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from courtline.jobs import landing, season_odds
 from courtline.operators import profiling, quotes, snapshots
 from courtline.schemas import EVENT_COLUMNS, FEED_TIMES, OUTCOME_COLUMNS, SNAPSHOT_TIMES
-from courtline.sources.tables import read_table, read_tables
+from courtline.sources.tables import read_table, read_tables, scan_table
 from courtline.storage.scratch import scratch_folder
 
 _GAME_SUMMARY = ["event_id", "sport_key", "commence_time", "home_team", "away_team", "n_bookmakers"]
@@ -39,7 +39,7 @@ def select_snapshot_files(
     spark: SparkSession, data_dir: str, since: date = date(2026, 4, 7), until: date = date(2026, 4, 13)
 ) -> DataFrame:
     """Every raw snapshot file, and whether its name dates it inside a backfill window."""
-    historical, live = read_tables(spark, data_dir, "historical_snapshots", "live_snapshots")
+    historical, live = (scan_table(spark, data_dir, name) for name in ("historical_snapshots", "live_snapshots"))
     files = _by_source(snapshots.snapshot_files(historical, since, until), snapshots.snapshot_files(live, since, until))
     return files.select("source", "file_name", "league", "file_day", "file_time", "selected", "n_rows")
 
@@ -84,7 +84,7 @@ def prepare_odds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_team_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team name in the odds feeds with its code and id, which are null for an unknown name."""
-    feeds = read_tables(spark, data_dir, "season_odds", "live_snapshots")
+    feeds = [scan_table(spark, data_dir, name) for name in ("season_odds", "live_snapshots")]
     return quotes.team_name_mentions(feeds, read_table(spark, data_dir, "teams"))
 
 

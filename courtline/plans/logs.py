@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtline.functions.times import leading_date
-from courtline.operators import game_logs, integrity, team_pages
+from courtline.operators import game_logs, integrity, profiling, team_pages
 from courtline.schemas import LOG_COLUMNS, LOG_KEY
-from courtline.sources.pages import page_tables, table_cells
+from courtline.sources.pages import all_page_tables, page_tables, table_cells
 from courtline.sources.tables import read_table, read_tables
 from courtline.storage.exports import export_game_logs, read_game_log_export
 from courtline.storage.scratch import scratch_folder
@@ -25,6 +25,16 @@ def clean_team_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_pages.page_logs(parsed).select(*team_pages.PAGE_ORDER, *LOG_COLUMNS)
 
 
+def skipped_team_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved team pages that give no game log, each with the reason."""
+    return team_pages.skipped_pages(team_pages.parse_team_pages(read_table(spark, data_dir, "stat_pages")))
+
+
+def page_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table header on the saved pages and when it was seen, which shows when the site changed."""
+    return profiling.table_layouts(all_page_tables(read_table(spark, data_dir, "stat_pages")))
+
+
 def page_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every team, season and phase, whether a usable page was saved, so that gaps can be refetched."""
     return team_pages.page_coverage(*read_tables(spark, data_dir, "stat_pages", "teams"))

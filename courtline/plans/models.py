@@ -100,6 +100,11 @@ def window_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.search_windows(read_table(spark, data_dir, "game_logs"))
 
 
+def margin_sign_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether predictions improve when a team's away wins count for its form instead of against it."""
+    return evaluation.compare_margin_signs(read_table(spark, data_dir, "game_logs"))
+
+
 def model_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of the ridge model and of each bookmaker on exactly the same games."""
     residuals = spread_residuals(*read_tables(spark, data_dir, "game_logs", "odds"))

@@ -29,7 +29,8 @@ def trimmed(text: str) -> str:
 
 def instant(text: str) -> str:
     """ISO 8601 text with a zone as an instant."""
-    return rf"CASE WHEN regexp_matches({text}, 'T.*(Z|[+-]\d\d:?\d\d) *$') THEN try_cast(trim({text}) AS TIMESTAMPTZ) END"
+    has_zone = rf"regexp_matches({text}, 'T.*(Z|[+-]\d\d:?\d\d) *$')"
+    return f"CASE WHEN {has_zone} THEN try_cast(trim({text}) AS TIMESTAMPTZ) END"
 
 
 def real_date(text: str) -> str:

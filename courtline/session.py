@@ -4,32 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# Settings that Spark reads only when it starts.
+_START_UP = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site per expression dominates planning time for wide tables.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative fits and stream batches run the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+# Settings that apply unless the cluster or the caller has chosen a value.
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.ui.explainMode": "simple",
     # Split a skewed join even where an aggregation after it then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one gives timestamps Parquet statistics to skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The JVM interprets longer methods than this, so Spark should split its generated code instead.
+    # The JVM interprets methods longer than this, so Spark should split its generated code instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Recording a Python call site per expression dominates planning time for wide tables.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.ui.enabled": "false",
+    # A board's state grows with the number of games, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or return the running one.
+    """Start a session. Leave ``master`` unset under ``spark-submit``.
 
-    The defaults only tune speed and housekeeping; results are the same in any session. Leave
-    ``master`` unset under ``spark-submit``.
+    The defaults only tune speed and housekeeping; results are the same in any session.
     """
-    conf = SparkConf().setAppName("courtline").setAll(list({**_DEFAULTS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("courtline").config(map={**_START_UP, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -11,7 +11,7 @@ from courtline.storage.filesystem import child
 # split can still hold enough parsing to occupy every core.
 _DOCUMENT_TABLES = {"historical_snapshots", "live_snapshots", "stat_pages", "api_responses"}
 
-STREAM_SCHEMAS = {
+_STREAM_SCHEMAS = {
     "game_logs": schemas.GAME_LOG,
     "odds": schemas.QUOTE,
     "odds_staging": schemas.STAGED_QUOTE,
@@ -20,14 +20,19 @@ STREAM_SCHEMAS = {
 }
 
 
+def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table, in the partitions that Spark chooses."""
+    return spark.read.parquet(child(data_dir, f"{name}.parquet"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one table."""
-    rows = _scan(spark, data_dir, name)
+    """One table, with a small table of documents dealt out to all cores for parsing."""
+    rows = scan_table(spark, data_dir, name)
     return _spread(rows, rows) if name in _DOCUMENT_TABLES else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Scan several tables, in the order named."""
+    """Several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
@@ -37,7 +42,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     By default a batch takes all waiting files, so rows are never split across batches out of order.
     Set ``files_per_batch`` where the files' modification times follow the order of their rows.
     """
-    reader = spark.readStream.schema(STREAM_SCHEMAS[name])
+    reader = spark.readStream.schema(_STREAM_SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file source refuses the path of a single file, but accepts a pattern that matches it.
@@ -47,10 +52,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return rows
 
 
-def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(child(data_dir, f"{name}.parquet"))
-
-
 def _spread(rows: DataFrame, scan: DataFrame) -> DataFrame:
     """Deal ``rows`` out to all cores if ``scan`` would leave most of them idle. Large tables are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

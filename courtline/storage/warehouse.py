@@ -14,7 +14,9 @@ from courtline.storage.table import Layout, Partitioning, Table
 
 # Taken from the game id, which is part of every key, so that key lookups can skip other seasons.
 BY_SEASON = Partitioning("season", INT, lambda: season_of(game_id_date("game_id")))
-BY_SNAPSHOT_DAY = Partitioning("snapshot_day", DATE, lambda: local_date("snapshot_time_pacific", PACIFIC), many_values=True)
+BY_SNAPSHOT_DAY = Partitioning(
+    "snapshot_day", DATE, lambda: local_date("snapshot_time_pacific", PACIFIC), many_values=True
+)
 
 INGEST_COUNTERS = [
     "inserted_game_logs_rows",

@@ -65,4 +65,7 @@ def _damaged(row: dict, protected: set[str], rate: float) -> dict:
     def spoiled(value):
         return chance.choice([None, float("nan"), float("inf")]) if isinstance(value, float) else None
 
-    return {name: spoiled(value) if name not in protected and chance.random() < rate else value for name, value in row.items()}
+    return {
+        name: spoiled(value) if name not in protected and chance.random() < rate else value
+        for name, value in row.items()
+    }

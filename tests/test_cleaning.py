@@ -18,7 +18,9 @@ def cleaned(spark, *pages):
 
 
 def test_flattening_keeps_one_row_for_an_empty_list_at_any_level(spark):
-    payloads = [None, "junk", "[]", "[{'key': 'a'}]", "[{'key': 'b', 'markets': [{'last_update': 'u', 'outcomes': []}]}]"]
+    payloads = [
+        None, "junk", "[]", "[{'key': 'a'}]", "[{'key': 'b', 'markets': [{'last_update': 'u', 'outcomes': []}]}]"
+    ]
     lines = [make.live_line(line_no=n, bookmakers=payload) for n, payload in enumerate(payloads)]
     flat = snapshots.flatten_live(make.frame(spark, schemas.LIVE_SNAPSHOT, [*lines, make.live_line(line_no=5)]))
     assert values_of(flat, "line_no", "bookmaker_key", "market_last_update", "unique_key") == [
@@ -130,7 +132,9 @@ def test_the_holdout_is_delivered_apart(spark):
 
 def test_games_need_exactly_one_log_per_side(spark):
     both_home = [row | {"home": True} for row in make.game(0)]
-    logs = make.logs(spark, both_home, make.game(1)[1:], make.game(2), make.game(3), make.game(3, team="COV", home=None)[:1])
+    logs = make.logs(
+        spark, both_home, make.game(1)[1:], make.game(2), make.game(3), make.game(3, team="COV", home=None)[:1]
+    )
     assert values_of(game_logs.home_games(logs), "game_date", "team") == [(make.day(n), "ASH") for n in (0, 2, 3)]
     problems = values_of(integrity.unpaired_games(logs), "game_id", "problem")
     assert [problem for _, problem in problems] == ["repeated_side", "missing_side", "unknown_side"]
@@ -154,7 +158,9 @@ def test_a_table_without_rows_is_in_order_and_has_a_profile(spark):
 
 
 def test_player_records_are_aligned_by_field_name(spark):
-    bodies = [json.dumps([{"playerName": " Zoë ", "games": "12", "points": 7}, {"usage": 1, "games": 1.5}]), "[1]", "{}"]
+    bodies = [
+        json.dumps([{"playerName": " Zoë ", "games": "12", "points": 7}, {"usage": 1, "games": 1.5}]), "[1]", "{}"
+    ]
     rows = [{"response_id": n, "endpoint": "player_totals", "body": body} for n, body in enumerate(bodies)]
     records = players.player_records(player_responses(make.frame(spark, schemas.API_RESPONSE, rows)))
     assert values_of(records, "record_no", "player_name", "games", "points", "usage") == [
@@ -166,7 +172,9 @@ def test_player_records_are_aligned_by_field_name(spark):
 def test_player_ids_ignore_case_but_not_accents(spark):
     lines = [(1, "LeRoy Éa", "old", "1.0"), (2, "leroy éa", None, "10.0"), (3, None, "x", "3")]
     ids = make.frame(spark, schemas.PLAYER_ID, [dict(zip(schemas.PLAYER_ID.names, line)) for line in lines])
-    names = make.frame(spark, schemas.text_record("player_name"), [{"player_name": "LEROY ÉA"}, {"player_name": "LeRoy Ea"}])
+    names = make.frame(
+        spark, schemas.text_record("player_name"), [{"player_name": "LEROY ÉA"}, {"player_name": "LeRoy Ea"}]
+    )
     assert values_of(players.with_player_ids(names, ids), "player_name", "found", "ref_id", "stats_id") == [
         ("LEROY ÉA", True, None, "10"),
         ("LeRoy Ea", False, None, None),

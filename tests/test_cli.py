@@ -16,21 +16,21 @@ from tests.support.compare import assert_same, run_sql, values_of
 
 @pytest.fixture
 def run(spark, league_dir, tmp_path, warehouse):
-    def run_command(command):
-        main(shlex.split(command.format(data=league_dir, out=tmp_path, warehouse=warehouse.root)))
-
-    return run_command
+    paths = {"data": league_dir, "teams": f"{league_dir}/teams.parquet", "out": tmp_path, "warehouse": warehouse.root}
+    return lambda command: main(shlex.split(command.format(**paths)))
 
 
 def test_csv_files_load_like_the_tables_that_they_came_from(spark, run, league_dir, tmp_path, warehouse):
     append_csv(read_table(spark, league_dir, "season_odds"), str(tmp_path / "odds"), prefix="odds")
     append_csv(read_table(spark, league_dir, "game_log_csv"), str(tmp_path / "logs"))
-    run("bulk-load --season-odds {out}/odds --game-log-csv {out}/logs --warehouse {warehouse} --teams {data}/teams.parquet")
-    assert_same(warehouse.odds.read().select(QUOTE_COLUMNS), run_sql(league_dir, loads_sql.BULK_LOAD).select(QUOTE_COLUMNS))
+    run("bulk-load --season-odds {out}/odds --game-log-csv {out}/logs --warehouse {warehouse} --teams {teams}")
+    assert_same(
+        warehouse.odds.read().select(QUOTE_COLUMNS), run_sql(league_dir, loads_sql.BULK_LOAD).select(QUOTE_COLUMNS)
+    )
 
 
 def test_from_saved_responses_and_pages_to_a_sound_warehouse(spark, run, tmp_path, warehouse):
-    shared = " --pages {data}/stat_pages.parquet --warehouse {warehouse} --teams {data}/teams.parquet"
+    shared = " --pages {data}/stat_pages.parquet --warehouse {warehouse} --teams {teams}"
     run("land-live --responses {data}/api_responses.parquet --output {out}/live")
     run("land-historical --responses {data}/api_responses.parquet --output {out}/historical")
     run("build-season-odds --snapshots {out}/historical --output {out}/seasons --regular 2021-01-01 2026-12-31")
@@ -39,7 +39,7 @@ def test_from_saved_responses_and_pages_to_a_sound_warehouse(spark, run, tmp_pat
     last_day = max(folder.name for folder in (tmp_path / "live").glob("day=*")).removeprefix("day=")
     run("live-ingest --snapshots {out}/live --days " + last_day + shared)
     run("promote --warehouse {warehouse} --since 2021-01-01 --until " + last_day)
-    run("stream-stage --snapshots {out}/live --output {out}/staged --checkpoint {out}/state --teams {data}/teams.parquet")
+    run("stream-stage --snapshots {out}/live --output {out}/staged --checkpoint {out}/state --teams {teams}")
 
     odds = warehouse.odds.read()
     assert list((tmp_path / "seasons").glob("version=1/season=2026/playoffs=false/odds*.csv"))
@@ -67,7 +67,9 @@ def test_queries_boards_and_exports(spark, run, league_dir, tmp_path):
     run("player-stats --responses {data}/api_responses.parquet --output {out}/players --seasons 2020 2025")
     run("box-scores --pages {data}/stat_pages.parquet --player-ids {data}/player_ids.parquet --output {out}/boxes")
     assert_same(spark.read.parquet(str(tmp_path / "benchmark")), run_sql(league_dir, market_sql.MARKET_BENCHMARK))
-    assert_same(DailyCounts(spark, str(tmp_path / "counts")).read(), run_sql(league_dir, streams_sql.STREAM_DAILY_COUNTS))
+    assert_same(
+        DailyCounts(spark, str(tmp_path / "counts")).read(), run_sql(league_dir, streams_sql.STREAM_DAILY_COUNTS)
+    )
     assert len(list(tmp_path.glob("players/version=1/endpoint=*"))) == 4
     assert list(tmp_path.glob("boxes/version=1/*.json"))
 

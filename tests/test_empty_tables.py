@@ -7,7 +7,7 @@ import pytest
 from courtline.plans.catalog import named_queries
 from tests.support.messy import write_empty_tables
 
-NEED_HOME_ROWS = {"bookmaker_accuracy", "home_games", "game_features_lenient"}
+NEED_HOME_ROWS = {"bookmaker_accuracy", "home_games", "game_form_table", "game_features_lenient"}
 SUMMARY_ROWS = {"flatten_row_counts": 2, "profile_columns": 19, "approx_profile_odds": 13, "check_date_order": 1}
 
 

@@ -103,15 +103,21 @@ def test_missing_columns_and_sides_are_errors(spark):
 
 
 def test_meetings_are_seen_from_the_present_home_team(spark):
-    logs = make.logs(spark, make.game(0, margin=4), make.game(1, margin=None), make.game(2, "BAY", "ASH", 10), make.game(2, margin=1))
-    assert values_of(matchups.head_to_head(logs), "game_id", "n_meetings", "home_team_wins", "mean_margin", "last_meeting")[2:] == [
+    logs = make.logs(
+        spark, make.game(0, margin=4), make.game(1, margin=None), make.game(2, "BAY", "ASH", 10), make.game(2, margin=1)
+    )
+    assert values_of(
+        matchups.head_to_head(logs), "game_id", "n_meetings", "home_team_wins", "mean_margin", "last_meeting"
+    )[2:] == [
         ("2024-01-03-ASH-BAY", 1, 1, 4.0, make.day(0)),
         ("2024-01-03-BAY-ASH", 1, 0, -4.0, make.day(0)),
     ]
 
 
 def test_common_opponents_count_only_earlier_games_of_the_season(spark):
-    earlier = [make.game(0, "ASH", "COV", 4), make.game(1, "COV", "ASH", -8), make.game(1, "BAY", "COV", 1), make.game(2)]
+    earlier = [
+        make.game(0, "ASH", "COV", 4), make.game(1, "COV", "ASH", -8), make.game(1, "BAY", "COV", 1), make.game(2)
+    ]
     unusable = [make.game(-300, "BAY", "DUN"), make.game(2, "ASH", "DUN"), make.game(3, "BAY", "DUN")]
     compared = matchups.common_opponents(make.logs(spark, *earlier, *unusable, make.game(3)))
     assert values_of(compared.filter("game_id = '2024-01-04-ASH-BAY'"), "n_common", "common_margin_diff") == [(1, 5.0)]

@@ -91,7 +91,12 @@ def test_seasons_turn_on_the_first_of_july(spark):
 
 
 def test_snapshot_file_names(spark):
-    stray = ["odds_2024-02-30_0900.csv", "odds_2024-01-05_0900.csv.bak", "ODDS_2024-01-05_0900.csv", "odds_2024-01-05_0900.csv\n"]
+    stray = [
+        "odds_2024-02-30_0900.csv",
+        "odds_2024-01-05_0900.csv.bak",
+        "ODDS_2024-01-05_0900.csv",
+        "odds_2024-01-05_0900.csv\n",
+    ]
     check(spark, naming.snapshot_file_day, dict.fromkeys(stray) | {"L1odds_2024-01-05_9999.csv": date(2024, 1, 5)})
 
 
@@ -103,7 +108,9 @@ def test_literals_decode_like_python(spark):
         "[{}]",
         "[]",
     ]
-    expected = [[{name: item.get(name) for name in NAMED.names} for item in ast.literal_eval(each.strip())] for each in texts]
+    expected = [
+        [{name: item.get(name) for name in NAMED.names} for item in ast.literal_eval(each.strip())] for each in texts
+    ]
     assert decode(spark, texts) == expected
 
 
@@ -115,7 +122,18 @@ def test_a_wrong_type_spoils_only_its_own_field(spark):
 def test_text_that_is_not_wholly_a_list_of_dicts_is_never_half_used(spark):
     whole = repr([{"name": "a]", "price": 1.5, "more": [{"x": None}]}, {"name": "b"}])
     cut_off = [whole[:length] for length in range(len(whole))]
-    wrong = [whole + " x", whole + "]", whole * 2, "{'name': 'a'}", "[1]", "[None]", "[[{}]]", "[{'name': null}]", "None", None]
+    wrong = [
+        whole + " x",
+        whole + "]",
+        whole * 2,
+        "{'name': 'a'}",
+        "[1]",
+        "[None]",
+        "[[{}]]",
+        "[{'name': null}]",
+        "None",
+        None,
+    ]
     assert decode(spark, cut_off + wrong) == [None] * (len(cut_off) + len(wrong))
 
 
@@ -146,7 +164,10 @@ def test_json_is_strict(spark):
     ("html", "expected"),
     [
         (f"<!-- {table_html([], [['old']], 'x')} -->{table_html([], [['new']], 'x')}", [["new"]]),
-        (table_html([], [["other"]], "x2") + table_html([], [["first"]], "x") + table_html([], [["b"]], "x"), [["first"]]),
+        (
+            table_html([], [["other"]], "x2") + table_html([], [["first"]], "x") + table_html([], [["b"]], "x"),
+            [["first"]],
+        ),
         ("<TABLE title='a > b' ID=x><TBODY><TR><TH>a<TD>b<TR><TD>c</TABLE>", [["a", "b"], ["c"]]),
         ('<table id="x"><tbody><tr><td>a</tbody><tbody><tr><td>b</tbody><tfoot><tr><td>c</table>', [["a"], ["b"]]),
         ('<table data-id="x" title=" id=x "><tbody><tr><td>a</td></tr></tbody></table>', None),

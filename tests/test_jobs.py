@@ -41,7 +41,9 @@ def test_landed_live_files_hold_the_whole_bookmaker_list(spark, tmp_path):
     (line,) = rows_of(landed)
     assert (tmp_path / "day=2024-01-01").is_dir()
     assert (line["file_name"], plain.literal_list(line["bookmakers"])) == ("L0odds_2024-01-01_1904.csv", books)
-    assert (line["snapshot_time_pacific"], line["snapshot_time_utc"]) == ("2024-01-01T19:04:05.678-08:00", "2024-01-02T03:04:05Z")
+    assert (line["snapshot_time_pacific"], line["snapshot_time_utc"]) == (
+        "2024-01-01T19:04:05.678-08:00", "2024-01-02T03:04:05Z"
+    )
     assert values_of(flatten_live(landed), "point") == [-3.5, 3.5]
     failed = Reports(spark, str(tmp_path)).read("failed_fetches")
     assert values_of(failed, "response_id", "status") == [(2, "undecodable"), (3, "missing")]
@@ -49,7 +51,9 @@ def test_landed_live_files_hold_the_whole_bookmaker_list(spark, tmp_path):
 
 def test_historical_responses_reach_the_season_files(spark, tmp_path):
     raw, seasons = str(tmp_path / "raw"), str(tmp_path / "seasons")
-    bodies = [json.dumps({"timestamp": "t", "data": [make.feed_game(0, make.bookmaker())]}), '{"data": []}', '{"data": [']
+    bodies = [
+        json.dumps({"timestamp": "t", "data": [make.feed_game(0, make.bookmaker())]}), '{"data": []}', '{"data": ['
+    ]
     landing.land_historical(responses(spark, "odds_historical", *bodies, request_day=make.day(0)), raw)
     assert values_of(Reports(spark, raw).read("days_without_games"), "response_id") == [1]
     assert values_of(Reports(spark, raw).read("failed_fetches"), "response_id") == [2]
@@ -77,7 +81,9 @@ def test_rebuilding_a_season_replaces_only_that_season(spark, tmp_path):
 
 def test_player_stats_are_written_per_endpoint(spark, tmp_path):
     body = json.dumps([{"playerName": "Al", "team": "ASH"}, {"playerName": "Bo", "team": "BAY"}])
-    saved = responses(spark, "player_totals", body, "timed out", season=2020).union(responses(spark, "team_advanced", body))
+    saved = responses(spark, "player_totals", body, "timed out", season=2020).union(
+        responses(spark, "team_advanced", body)
+    )
     saved = saved.union(responses(spark, "player_advanced", body, season=2019))
     players.consolidate_player_stats(saved, str(tmp_path), 2020, 2021, team="ASH")
     written = spark.read.json(str(tmp_path / "version=1"))
@@ -175,7 +181,9 @@ def test_a_backfill_switches_from_the_export_to_pages_at_the_cutoff(spark, wareh
     pages = make.pages(spark, make.page(7, *(make.page_row(n) for n in range(4))))
     inputs = (raw, lines, pages, make.teams(spark), warehouse)
     runs = [backfill.backfill(*inputs, make.day(1), make.day(2), cutoff=make.day(1)) for _ in range(2)]
-    assert [(run.files, run.prepared_quotes, run.logs.rows, run.quotes.inserted.rows) for run in runs] == [(2, 4, 2, 2), (2, 4, 0, 0)]
+    assert [(run.files, run.prepared_quotes, run.logs.rows, run.quotes.inserted.rows) for run in runs] == [
+        (2, 4, 2, 2), (2, 4, 0, 0)
+    ]
     assert values_of(warehouse.game_logs.read(), "game_date", "tm_score") == [(make.day(1), 111), (make.day(2), 105)]
     assert values_of(warehouse.odds.read(), "point") == [1.0, 1.0]
     with pytest.raises(backfill.NoSnapshotFilesError):
@@ -196,14 +204,21 @@ def test_each_ingest_day_sees_only_the_logs_that_had_come_by_then(spark, warehou
 
 
 def test_a_failed_ingest_is_recorded_and_can_be_restarted(spark, warehouse, monkeypatch):
-    inputs = (snapshots(spark, make.live_line(0)), make.pages(spark, make.page(1, make.page_row(0))), make.teams(spark), warehouse)
+    inputs = (
+        snapshots(spark, make.live_line(0)),
+        make.pages(spark, make.page(1, make.page_row(0))),
+        make.teams(spark),
+        warehouse,
+    )
     with pytest.raises(ValueError, match="negative"):
         live.ingest_days(*inputs, look_back_days=-1)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         stop_at(patch, warehouse.odds)
         live.ingest_days(*inputs)
     live.ingest_days(*inputs)
-    assert values_of(warehouse.ingest_status.read(), "outcome", "message", "inserted_game_logs_rows", "promoted_odds_rows") == [
+    assert values_of(
+        warehouse.ingest_status.read(), "outcome", "message", "inserted_game_logs_rows", "promoted_odds_rows"
+    ) == [
         ("error", "RuntimeError: made-up stop", 1, 0),
         ("success", None, 0, 1),
     ]

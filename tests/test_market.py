@@ -28,7 +28,9 @@ def test_a_feed_time_beats_a_later_live_quote(spark):
 
 def test_accuracy_leaves_out_quotes_without_a_point(spark):
     logs = make.logs(spark, make.game(0, margin=5), make.game(1, margin=-2))
-    odds = make.quotes(spark, make.quote(0, point=-2.0), make.quote(1, point=-2.0), make.quote(0, "beta", point=NAN), make.quote(2))
+    odds = make.quotes(
+        spark, make.quote(0, point=-2.0), make.quote(1, point=-2.0), make.quote(0, "beta", point=NAN), make.quote(2)
+    )
     residuals = market.spread_residuals(logs, odds)
     expected = [
         {"bookmaker_key": "alpha", "n": 2, "bias": -0.5, "mae": 3.5, "rmse": 12.5**0.5},
@@ -48,7 +50,9 @@ def test_the_sample_does_not_depend_on_the_layout(spark):
 def test_a_line_ends_at_tip_off_and_skips_missing_points(spark):
     points = {0: -3.0, 10: NAN, 20: -3.0, 30: -5.5, 359: -5.0, 360: 9.0}
     odds = make.quotes(spark, *(make.quote(minute=minute, point=point) for minute, point in points.items()))
-    assert values_of(lines.line_movement(odds), "n_quotes", "movement", "n_moves", "largest_move") == [(4, -2.0, 2, 2.5)]
+    assert values_of(lines.line_movement(odds), "n_quotes", "movement", "n_moves", "largest_move") == [
+        (4, -2.0, 2, 2.5)
+    ]
     graded = lines.graded_quotes(odds, make.logs(spark, make.game(0, margin=5)))
     assert values_of(graded, "minutes_to_tip", "cover", "line_value") == [
         (1, "push", 0.0),
@@ -60,12 +64,21 @@ def test_a_line_ends_at_tip_off_and_skips_missing_points(spark):
 
 def test_consensus_averages_the_middle_two_and_breaks_ties_by_key(spark):
     points = {"d": -4.0, "c": -4.0, "b": -3.0, "a": -3.0, "e": None}
-    consensus = lines.consensus_lines(make.quotes(spark, *(make.quote(book=book, point=p) for book, p in points.items())))
+    consensus = lines.consensus_lines(
+        make.quotes(spark, *(make.quote(book=book, point=p) for book, p in points.items()))
+    )
     assert values_of(consensus, *consensus.columns[2:]) == [(4, -3.5, -3.0, "a", 4.0, "c")]
 
 
 def test_juice_needs_a_usable_first_price_on_both_sides(spark):
-    sides = [(0, "Ash Owls", "1.6"), (0, "Bay Elks", "2"), (0, "Bay Elks", "9"), (1, "Ash Owls", "n/a"), (1, "Ash Owls", "2"), (1, "Bay Elks", "2")]
+    sides = [
+        (0, "Ash Owls", "1.6"),
+        (0, "Bay Elks", "2"),
+        (0, "Bay Elks", "9"),
+        (1, "Ash Owls", "n/a"),
+        (1, "Ash Owls", "2"),
+        (1, "Bay Elks", "2"),
+    ]
     flat = [make.flat_line(n, number, outcome_name=name, price=price) for n, (number, name, price) in enumerate(sides)]
     juice = lines.bookmaker_juice(make.frame(spark, schemas.SEASON_ODDS_LINE, flat))
     assert values_of(juice, "n_markets", "mean_juice") == [(1, pytest.approx(0.125))]

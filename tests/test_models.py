@@ -48,7 +48,9 @@ def calendar(spark, days):
 @pytest.mark.parametrize(("days", "starts"), [(271, [240] * 5 + [241]), (600, [240, 306, 372, 438, 504, 570])])
 def test_folds_count_game_dates_not_calendar_days(spark, days, starts):
     folds = plan_folds(calendar(spark, days))
-    assert [(fold.n_train, fold.n_test, fold.test_start) for fold in folds] == [(n, 30, make.day(2 * n)) for n in starts]
+    assert [(fold.n_train, fold.n_test, fold.test_start) for fold in folds] == [
+        (n, 30, make.day(2 * n)) for n in starts
+    ]
     roles = fold_roles(calendar(spark, days), folds).groupBy("fold", "fold_role").count()
     expected = [(fold.fold, role, size) for fold in folds for role, size in (("test", 30), ("train", fold.n_train))]
     assert values_of(roles, "fold", "fold_role", "count") == expected

@@ -25,7 +25,9 @@ def test_insert_if_absent_never_changes_or_repeats_a_key(spark, warehouse):
     assert table.read().count() == 0 and not table.exists()
     assert table.insert_if_absent(make.logs(spark, make.game(0, ortg=None)[:1])).rows == 1
 
-    batch = make.logs(spark, make.game(0, ortg=120.0), make.game(400, margin=1), make.game(400, margin=2), [{"team": "ASH"}])
+    batch = make.logs(
+        spark, make.game(0, ortg=120.0), make.game(400, margin=1), make.game(400, margin=2), [{"team": "ASH"}]
+    )
     load = table.insert_if_absent(batch, [F.desc("home_margin")])
     assert values_of(table.read_load(load), "team", "home_margin") == [("ASH", 2), ("BAY", 2), ("BAY", 5)]
     assert values_of(table.read().filter(~load.is_source), "ortg") == [None]
@@ -63,7 +65,9 @@ def test_a_rerun_replaces_the_export_and_deletes_nothing(spark, tmp_path):
     before = set(tmp_path.rglob("*"))
     export_game_logs(make.logs(spark, make.game(1, pace=float("nan"), opp="", game_date=None)), str(tmp_path))
     exported = read_game_log_export(spark, str(tmp_path))
-    assert values_of(exported, "team", "season", "pace", "opp") == [("ASH", None, None, None), ("BAY", 2024, 1.0, "ASH")]
+    assert values_of(exported, "team", "season", "pace", "opp") == [
+        ("ASH", None, None, None), ("BAY", 2024, 1.0, "ASH")
+    ]
     assert before <= set(tmp_path.rglob("*"))
 
 

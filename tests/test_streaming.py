@@ -55,26 +55,57 @@ def test_boards(spark, tiny_dir, tmp_path, kind, name, order, statement):
     inbox, folder = tmp_path / "inbox", tmp_path / "board"
     for wave in range(WAVES):
         deliver(tiny_dir, inbox, name, wave, order)
-        run_with_replay(lambda: kind(spark, str(folder)).follow(stream_table(spark, str(inbox), name)), folder / "checkpoint", wave == 1)
+        run_with_replay(
+            lambda: kind(spark, str(folder)).follow(stream_table(spark, str(inbox), name)),
+            folder / "checkpoint",
+            wave == 1,
+        )
     assert_same(kind(spark, str(folder)).read(), run_sql(tiny_dir, statement))
 
 
 def test_a_line_is_remembered_across_batches_without_it(spark, tmp_path):
     board = boards.LineMoves(spark, str(tmp_path / "board"))
-    arrivals = [make.quote(point=-1.0), make.quote(book="beta", minute=1), make.quote(minute=2, point=None), make.quote(minute=3, point=-2.0)]
+    arrivals = [
+        make.quote(point=-1.0),
+        make.quote(book="beta", minute=1),
+        make.quote(minute=2, point=None),
+        make.quote(minute=3, point=-2.0),
+    ]
     for row in arrivals:
         make.quotes(spark, row).write.mode("append").parquet(str(tmp_path / "odds.parquet"))
-        run_with_replay(lambda: board.follow(stream_table(spark, str(tmp_path), "odds")), tmp_path / "board/checkpoint", row is arrivals[-1])
+        run_with_replay(
+            lambda: board.follow(stream_table(spark, str(tmp_path), "odds")),
+            tmp_path / "board/checkpoint",
+            row is arrivals[-1],
+        )
     assert values_of(board.read(), "previous_point", "point", "point_change") == [(-1.0, -2.0, -1.0)]
 
 
+def test_a_backlog_can_be_worked_off_in_several_batches(spark, tiny_dir, tmp_path):
+    for wave in range(WAVES):
+        deliver(tiny_dir, tmp_path, "odds_staging", wave, ("stage_id", "descending"))
+    board = boards.DailyCounts(spark, str(tmp_path / "board"))
+    query = board.follow(stream_table(spark, str(tmp_path), "odds_staging", files_per_batch=1))
+    query.awaitTermination()
+    assert query.lastProgress.batchId == WAVES - 1
+    assert_same(board.read(), run_sql(tiny_dir, streams_sql.STREAM_DAILY_COUNTS))
+
+
 def test_replayed_quotes_are_dropped_after_a_restart(spark, tmp_path, warehouse):
     def start():
-        return ingest.dedupe_quotes(stream_table(spark, str(tmp_path), "odds_staging"), warehouse, str(tmp_path / "checkpoint"))
+        return ingest.dedupe_quotes(
+            stream_table(spark, str(tmp_path), "odds_staging"), warehouse, str(tmp_path / "checkpoint")
+        )
 
-    waves = [[make.quote(0), make.quote(0, point=9.0), make.quote(book=None)], [make.quote(900)], [make.quote(0, point=8.0), make.quote(-900)]]
+    waves = [
+        [make.quote(0), make.quote(0, point=9.0), make.quote(book=None)],
+        [make.quote(900)],
+        [make.quote(0, point=8.0), make.quote(-900)],
+    ]
     for wave, rows in enumerate(waves):
-        make.quotes(spark, *rows, first_stage_id=10 * wave).write.mode("append").parquet(str(tmp_path / "odds_staging.parquet"))
+        make.quotes(spark, *rows, first_stage_id=10 * wave).write.mode("append").parquet(
+            str(tmp_path / "odds_staging.parquet")
+        )
         run_with_replay(start, tmp_path / "checkpoint", wave == 1)
     assert values_of(warehouse.distinct_quotes.read(), "stage_id") == [0, 10, 21]
 
@@ -125,9 +156,14 @@ def test_arriving_csv_snapshots_are_staged_once_by_day(spark, tmp_path):
     inbox, staging, checkpoint = (tmp_path / name for name in ("inbox", "staging", "checkpoint"))
 
     def start():
-        return ingest.stage_snapshots(stream_live_snapshots(spark, str(inbox)), make.teams(spark), str(staging), str(checkpoint))
+        return ingest.stage_snapshots(
+            stream_live_snapshots(spark, str(inbox)), make.teams(spark), str(staging), str(checkpoint)
+        )
 
-    waves = [[make.live_line(0), make.live_line(1, bookmakers="[{'key'")], [make.live_line(0), make.live_line(2, snapshot_time_pacific=None)]]
+    waves = [
+        [make.live_line(0), make.live_line(1, bookmakers="[{'key'")],
+        [make.live_line(0), make.live_line(2, snapshot_time_pacific=None)],
+    ]
     for rows in waves:
         append_csv(make.frame(spark, schemas.LIVE_SNAPSHOT, rows), str(inbox / "day=2024-01-01"))
         run_with_replay(start, checkpoint, rows is waves[0])
