@@ -34,10 +34,9 @@ class NoSnapshotFilesError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Backfill:
-    """The numbers of snapshot files and of prepared quotes, and the loads of the logs and the quotes."""
+    """The number of snapshot files, and the loads of the logs and the quotes."""
 
     files: int
-    prepared_quotes: int
     logs: Load
     quotes: QuoteLoad
 
@@ -72,16 +71,10 @@ def backfill(
 
     arrival = ["file_name", "line_no", *PAYLOAD_ORDER]
     flat = flatten_live(snapshots.filter(within(snapshot_file_day("file_name"), since, until)))
-    quotes = materialize(prepare_quotes(flat, teams, keep=arrival))
-    filled = Backfill(files, quotes.count(), logs, load_quotes(quotes, warehouse, arrival))
-    log.info(
-        "prepared %d quotes from %d files; inserted %d game logs and %d quotes",
-        filled.prepared_quotes,
-        files,
-        logs.rows,
-        filled.quotes.inserted.rows,
-    )
-    return filled
+    quotes = load_quotes(prepare_quotes(flat, teams, keep=arrival), warehouse, arrival)
+    log.info("prepared %d quotes from %d files", quotes.offered, files)
+    log.info("inserted %d game logs and %d quotes", logs.rows, quotes.inserted.rows)
+    return Backfill(files, logs, quotes)
 
 
 def backfill_from_files(

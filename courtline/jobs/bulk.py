@@ -9,23 +9,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.jobs.odds_loads import QuoteLoad, load_quotes
+from courtline.jobs.odds_loads import NothingToLoadError, QuoteLoad, load_quotes
 from courtline.operators.game_logs import conform_game_logs
-from courtline.operators.integrity import with_game_log
 from courtline.operators.quotes import prepare_quotes, tip_off_date, tipping_off_between
 from courtline.schemas import require_columns
 from courtline.sources.feed_files import read_game_log_lines, read_season_odds_lines
-from courtline.storage.scratch import materialize
 from courtline.storage.table import Load
 from courtline.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-class NothingToLoadError(ValueError):
-    """No quote could be stored, which usually means that the two inputs cover different dates."""
-
-
 @dataclass(frozen=True)
 class BulkLoad:
     """The span of the games in the odds, and the loads of the logs and the quotes."""
@@ -57,13 +51,9 @@ def bulk_load(
         raise NothingToLoadError("the odds hold no game inside the chosen dates")
 
     logs = warehouse.game_logs.insert_if_absent(conform_game_logs(log_lines, first_day, last_day))
-    quotes = materialize(prepare_quotes(wanted, teams, keep=["row_id"]))
-    if with_game_log(quotes, warehouse.game_logs.read()).isEmpty():
-        raise NothingToLoadError(f"no quote from {first_day} to {last_day} has a game log ({logs.rows} logs loaded)")
-
-    loaded = BulkLoad(first_day, last_day, logs, load_quotes(quotes, warehouse, ["row_id"]))
-    log.info("loaded %d game logs and %d quotes", logs.rows, loaded.quotes.inserted.rows)
-    return loaded
+    quotes = load_quotes(prepare_quotes(wanted, teams, keep=["row_id"]), warehouse, ["row_id"], insist=True)
+    log.info("loaded %d game logs and %d quotes", logs.rows, quotes.inserted.rows)
+    return BulkLoad(first_day, last_day, logs, quotes)
 
 
 def bulk_load_files(

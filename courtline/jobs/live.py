@@ -98,12 +98,14 @@ def _refresh_logs(pages: DataFrame, warehouse: Warehouse, look_back_days: int, p
 def _stage(snapshots: DataFrame, teams: DataFrame, warehouse: Warehouse, progress: _Progress) -> None:
     progress.count(snapshots, "run_day", "odds_rows_raw")
     arrival = ["run_day", "file_name", "line_no", *PAYLOAD_ORDER]
-    quotes = materialize(prepare_quotes(flatten_live(snapshots), teams, keep=arrival))
+    prepared = prepare_quotes(flatten_live(snapshots), teams, keep=arrival)
+    # Redelivered lines tie in arrival order. Telling them apart lets many tasks share their numbering.
+    quotes = materialize(prepared.withColumn("copy_no", F.monotonically_increasing_id()))
     progress.count(quotes, "run_day", "odds_rows_prepped")
 
     last_id = warehouse.odds_staging.read().agg(F.max("stage_id")).first()[0] or 0
-    numbered = number_rows(quotes, arrival, "arrival_no").withColumn("stage_id", F.col("arrival_no") + last_id)
-    warehouse.odds_staging.append(numbered)
+    numbered = number_rows(quotes, [*arrival, "copy_no"], "arrival_no")
+    warehouse.odds_staging.append(numbered.withColumn("stage_id", F.col("arrival_no") + last_id))
     progress.counters["staged_odds_rows"] = progress.counters["odds_rows_prepped"]
 
 

@@ -11,7 +11,13 @@ from typing import Literal, get_args
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.operators.integrity import clashes_by_batch, key_clashes, missing_game_logs, with_game_log
+from courtline.operators.integrity import (
+    clashes_by_batch,
+    collapse_copies,
+    key_clashes,
+    missing_game_logs,
+    with_game_log,
+)
 from courtline.operators.quotes import taken_between
 from courtline.operators.relational import look_up
 from courtline.storage.reports import Reports
@@ -24,10 +30,15 @@ log = logging.getLogger(__name__)
 IfExists = Literal["append", "replace", "fail"]
 
 
+class NothingToLoadError(ValueError):
+    """No quote could be stored, which usually means that the odds and the logs cover different dates."""
+
+
 @dataclass(frozen=True)
 class QuoteLoad:
-    """How many games lacked a log, how many keys were rejected, and what was inserted."""
+    """How many quotes were offered, games lacked a log and keys were rejected, and what was inserted."""
 
+    offered: int
     games_without_log: int
     rejected_keys: int
     inserted: Load
@@ -49,17 +60,23 @@ class Promotion:
     promoted: Load
 
 
-def load_quotes(quotes: DataFrame, warehouse: Warehouse, order: Sequence[str]) -> QuoteLoad:
+def load_quotes(quotes: DataFrame, warehouse: Warehouse, order: Sequence[str], *, insist: bool = False) -> QuoteLoad:
     """Insert the quotes that have a stored game log and a new key; ``order`` decides among repeats.
 
-    The rest go to the reports ``games_without_log`` and ``rejected_keys``. ``quotes`` is read
-    several times and should be materialized.
+    The rest go to the reports ``games_without_log`` and ``rejected_keys``. With ``insist``, it is an
+    error if no quote has a log.
     """
+    quotes = materialize(collapse_copies(quotes, order))
     logs = warehouse.game_logs.read_near(quotes)
-    valid = with_game_log(quotes, logs)
-    clashes = key_clashes(valid, warehouse.odds.read_near(quotes), warehouse.odds.key)
+    games_without_log = warehouse.reports.write("games_without_log", missing_game_logs(quotes, logs))
+    valid = materialize(with_game_log(quotes, logs))
+    if insist and valid.isEmpty():
+        raise NothingToLoadError(f"no quote has a game log; the logs lack {games_without_log} quoted games")
+
+    clashes = key_clashes(valid, warehouse.odds.read_near(valid), warehouse.odds.key)
     return QuoteLoad(
-        games_without_log=warehouse.reports.write("games_without_log", missing_game_logs(quotes, logs)),
+        offered=quotes.agg(F.sum("copies")).first()[0] or 0,
+        games_without_log=games_without_log,
         rejected_keys=warehouse.reports.write("rejected_keys", clashes),
         inserted=warehouse.odds.insert_if_absent(valid, order),
     )

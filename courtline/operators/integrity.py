@@ -1,10 +1,13 @@
-"""Primary-key, foreign-key and ordering checks."""
+"""Primary-key, foreign-key and ordering checks.
+
+Where an input has the column ``copies``, each of its rows is counted that many times.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.times import PACIFIC, local_date
@@ -13,6 +16,15 @@ from courtline.operators.timeline import Previous, look_back
 from courtline.schemas import LOG_KEY, QUOTE_KEY, require_columns
 
 
+def collapse_copies(quotes: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The first row, by ``order``, of each quote key and team, with its number of ``copies``.
+
+    Done before any join, this keeps a quote that was delivered millions of times from weighing on them.
+    """
+    first = F.min_by(F.struct(*quotes.columns), F.struct(*order)).alias("first")
+    return quotes.groupBy(*QUOTE_KEY, "team").agg(first, F.count("*").alias("copies")).select("first.*", "copies")
+
+
 def with_game_log(quotes: DataFrame, logs: DataFrame) -> DataFrame:
     """The quotes whose game and home team have a log, unchanged and never multiplied."""
     require_columns(quotes, LOG_KEY, "quotes")
@@ -23,7 +35,7 @@ def with_game_log(quotes: DataFrame, logs: DataFrame) -> DataFrame:
 def missing_game_logs(quotes: DataFrame, logs: DataFrame) -> DataFrame:
     """The log keys that quotes refer to in vain, each with its ``n_quotes``."""
     require_columns(quotes, LOG_KEY, "quotes")
-    wanted = quotes.dropna(subset=LOG_KEY).groupBy(LOG_KEY).agg(F.count("*").alias("n_quotes"))
+    wanted = quotes.dropna(subset=LOG_KEY).groupBy(LOG_KEY).agg(_row_count(quotes).alias("n_quotes"))
     return wanted.join(logs.select(LOG_KEY), LOG_KEY, "left_anti")
 
 
@@ -39,7 +51,7 @@ def key_clashes(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     The reason is the first of ``null_in_key``, ``already_stored`` and ``repeated`` that applies.
     """
     key = list(key)
-    counted = rows.groupBy(key).agg(F.count("*").alias("n_rows"))
+    counted = rows.groupBy(key).agg(_row_count(rows).alias("n_rows"))
     matched = counted.join(stored.select(*key, F.lit(True).alias("is_stored")), key, "left")
     reason = (
         F.when(F.array_contains(F.array(*map(F.isnull, key)), True), "null_in_key")
@@ -54,7 +66,7 @@ def clashes_by_batch(rows: DataFrame, stored: DataFrame, key: Sequence[str], bat
     whole_key = F.struct(*key).alias("_key")
     reasons = key_clashes(rows, stored, key).select(whole_key, "reason")
     # Unlike its columns, a struct with a null inside equals itself in a join.
-    counted = rows.groupBy(batch, whole_key).agg(F.count("*").alias("n_rows"))
+    counted = rows.groupBy(batch, whole_key).agg(_row_count(rows).alias("n_rows"))
     return look_up(counted, reasons, ["_key"]).select(batch, "_key.*", "n_rows", "reason")
 
 
@@ -109,3 +121,7 @@ def staging_backlog(staged: DataFrame, odds: DataFrame, logs: DataFrame) -> Data
     ]
     day = local_date("snapshot_time_pacific", PACIFIC).alias("snapshot_day")
     return flagged.groupBy(day).agg(F.sum("count").alias("n_staged"), *counts)
+
+
+def _row_count(rows: DataFrame) -> Column:
+    return F.sum("copies") if "copies" in rows.columns else F.count("*")

@@ -66,8 +66,8 @@ Measure = Previous | Recent | Total
 def look_back(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
     """Add one column per measure, computed along each key's rows in ``order`` (ascending, nulls last).
 
-    Without ``keys`` the whole table is one timeline. The input is read more than once, so
-    materialize it first if it is costly.
+    ``order`` should leave no ties. Without ``keys`` the whole table is one timeline. The input is
+    read more than once, so materialize it first if it is costly.
     """
     if not keys:
         measured = _in_blocks(rows.withColumn("_all", F.lit(0)), ["_all"], order, measures)

@@ -55,7 +55,7 @@ def spread_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_cover_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's record against the market's spread, season by season."""
-    return market.team_cover_rates(_residuals(spark, data_dir))
+    return market.team_cover_rates(*read_tables(spark, data_dir, "game_logs", "odds"))
 
 
 def large_market_bias(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,14 +42,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     By default a batch takes all waiting files, so rows are never split across batches out of order.
     Set ``files_per_batch`` where the files' modification times follow the order of their rows.
     """
-    reader = spark.readStream.schema(_STREAM_SCHEMAS[name])
+    schema = _STREAM_SCHEMAS[name]
+    # Unlike the pattern below, this fails for a table that does not exist.
+    backlog = spark.read.schema(schema).parquet(child(data_dir, f"{name}.parquet"))
+    reader = spark.readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file source refuses the path of a single file, but accepts a pattern that matches it.
     rows = reader.parquet(child(data_dir, f"{{{name}.parquet}}"))
-    if name in _DOCUMENT_TABLES:
-        return _spread(rows, spark.read.schema(rows.schema).parquet(child(data_dir, f"{name}.parquet")))
-    return rows
+    return _spread(rows, backlog) if name in _DOCUMENT_TABLES else rows
 
 
 def _spread(rows: DataFrame, scan: DataFrame) -> DataFrame:

@@ -168,7 +168,7 @@ def test_a_bulk_load_that_stopped_can_be_repeated(spark, warehouse, monkeypatch)
 def test_a_bulk_load_without_matching_logs_is_refused(spark, warehouse):
     odds = make.frame(spark, schemas.SEASON_ODDS_LINE, [make.flat_line(1, 1)])
     lines = make.frame(spark, schemas.GAME_LOG_LINE, [make.log_line(1, 7)])
-    with pytest.raises(bulk.NothingToLoadError):
+    with pytest.raises(odds_loads.NothingToLoadError):
         bulk.bulk_load(odds, lines, make.teams(spark), warehouse)
     with pytest.raises(schemas.MissingColumnsError, match="commence_time"):
         bulk.bulk_load(odds.drop("commence_time"), lines, make.teams(spark), warehouse)
@@ -181,7 +181,7 @@ def test_a_backfill_switches_from_the_export_to_pages_at_the_cutoff(spark, wareh
     pages = make.pages(spark, make.page(7, *(make.page_row(n) for n in range(4))))
     inputs = (raw, lines, pages, make.teams(spark), warehouse)
     runs = [backfill.backfill(*inputs, make.day(1), make.day(2), cutoff=make.day(1)) for _ in range(2)]
-    assert [(run.files, run.prepared_quotes, run.logs.rows, run.quotes.inserted.rows) for run in runs] == [
+    assert [(run.files, run.quotes.offered, run.logs.rows, run.quotes.inserted.rows) for run in runs] == [
         (2, 4, 2, 2), (2, 4, 0, 0)
     ]
     assert values_of(warehouse.game_logs.read(), "game_date", "tm_score") == [(make.day(1), 111), (make.day(2), 105)]

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from courtline import schemas
 from courtline.plans import streams_sql
@@ -91,6 +92,11 @@ def test_a_backlog_can_be_worked_off_in_several_batches(spark, tiny_dir, tmp_pat
     assert_same(board.read(), run_sql(tiny_dir, streams_sql.STREAM_DAILY_COUNTS))
 
 
+def test_following_a_table_that_does_not_exist_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stream_table(spark, str(tmp_path), "odds")
+
+
 def test_replayed_quotes_are_dropped_after_a_restart(spark, tmp_path, warehouse):
     def start():
         return ingest.dedupe_quotes(
