@@ -110,13 +110,18 @@ def append_strict(
 
 
 def promote_staged(
-    staged: DataFrame, logs: DataFrame, odds: Table, start: datetime | None = None, end: datetime | None = None
+    staged: DataFrame,
+    logs: DataFrame,
+    odds: Table,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    load_id: str | None = None,
 ) -> Promotion:
     """Copy the staged quotes taken in ``[start, end)`` that have a game log into ``odds``.
 
     Staging is left as it is. Of the rows that share a new key, the first to be staged wins.
     """
     eligible = materialize(with_game_log(taken_between(staged, start, end), logs))
-    promotion = Promotion(eligible.count(), odds.insert_if_absent(eligible, ["stage_id"]))
+    promotion = Promotion(eligible.count(), odds.insert_if_absent(eligible, ["stage_id"], load_id))
     log.info("%d staged quotes were eligible, %d were promoted", promotion.eligible, promotion.promoted.rows)
     return promotion

@@ -175,7 +175,8 @@ def load_model(spark: SparkSession, folder: str) -> tuple[LinearModel, FeatureSe
         return None
     saved = spark.read.schema(_SAVED_MODEL).parquet(literal_pattern(location)).first()
     settings = json.loads(saved.settings)
-    settings |= {"windows": tuple(settings["windows"]), "holdout_start": date.fromisoformat(settings["holdout_start"])}
+    settings |= {name: tuple(settings[name]) for name in ("windows", "stats")}
+    settings["holdout_start"] = date.fromisoformat(settings["holdout_start"])
     model = LinearModel(dict(zip(saved.features, saved.weights)), saved.intercept, saved.n_train)
     return model, FeatureSettings(**settings)
 

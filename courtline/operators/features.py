@@ -6,7 +6,7 @@ what it was trained on. The wide column lists are written as SQL text, which Spa
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -38,25 +38,39 @@ class FeatureSettings:
 
     ``home_margin`` is stored as home minus away on both logs of a game, and by default it is
     averaged as stored. With ``team_signed_margin`` an away win counts in the team's favour.
+
+    Naming fewer ``stats`` saves work but selects the same games, so results stay comparable.
     """
 
     windows: tuple[int, ...] = (5, 10, 20)
     holdout_start: date = HOLDOUT_START
     team_signed_margin: bool = False
+    stats: tuple[str, ...] = tuple(FORM_STATS)
 
     def __post_init__(self) -> None:
         if not self.windows or min(self.windows) < 1 or len(set(self.windows)) < len(self.windows):
             raise ValueError(f"windows must be distinct positive game counts, got {self.windows}")
+        if not set(self.stats) <= set(FORM_STATS):
+            raise ValueError(f"stats must be among {FORM_STATS}, got {self.stats}")
 
-    def side_features(self, stats: Sequence[str] = tuple(FORM_STATS)) -> list[str]:
+    @property
+    def side_features(self) -> list[str]:
         """The features of one team, without a prefix."""
-        return [*SCHEDULE_FEATURES, *(f"{stat}_roll{games}" for games in self.windows for stat in stats)]
+        return self._features_of(self.stats)
+
+    @property
+    def differenced_features(self) -> list[str]:
+        """The side features whose home-minus-away difference is a feature too."""
+        return self._features_of([stat for stat in self.stats if stat in DIFFERENCED_STATS])
 
     @property
     def feature_names(self) -> list[str]:
         """The model's inputs. Nothing else in a feature table may be shown to a model."""
-        own = [f"{side}_{name}" for side in SIDES for name in self.side_features()]
-        return own + [f"diff_{name}" for name in self.side_features(DIFFERENCED_STATS)]
+        own = [f"{side}_{name}" for side in SIDES for name in self.side_features]
+        return own + [f"diff_{name}" for name in self.differenced_features]
+
+    def _features_of(self, stats: Sequence[str]) -> list[str]:
+        return [*SCHEDULE_FEATURES, *(f"{stat}_roll{games}" for games in self.windows for stat in stats)]
 
 
 def schedule_features(logs: DataFrame) -> DataFrame:
@@ -69,14 +83,18 @@ def schedule_features(logs: DataFrame) -> DataFrame:
 
 
 def pregame_form(logs: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
-    """One row per placed log with its label and its team's features going into that game."""
+    """One row per placed log with its label and its team's features going into that game.
+
+    ``complete`` tells whether the longest window is full and has no gap in any stat.
+    """
     history = _history(logs, settings, include_current=False)
-    return history.selectExpr(*IDENTITY_COLUMNS, LABEL, *_form_sql(settings))
+    complete = f"gapless_games = {max(settings.windows)} AS complete"
+    return history.selectExpr(*IDENTITY_COLUMNS, LABEL, complete, *_form_sql(settings))
 
 
 def complete_games(form: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """Pair the logs of :func:`pregame_form` into games, keeping those with a label and every feature."""
-    # One flag per side, not one condition over all features: Catalyst derives a constraint for every
+    # One flag per side, not ``dropna`` over all features: Catalyst derives a constraint for every
     # combination of aliases inside a condition, and would never finish.
     complete = _pair_sides(form, settings).filter(f"home.complete AND away.complete AND home.{LABEL} IS NOT NULL")
     return _one_column_per_feature(complete, settings, [LABEL])
@@ -117,33 +135,6 @@ def upcoming_table(games: DataFrame, logs: DataFrame, settings: FeatureSettings
     return _one_column_per_feature(_pair_sides(going_in, settings), settings, [])
 
 
-def features_by_stat(games: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
-    """A feature table with one row per game and stat, which is easier to read than one wide row."""
-    columns = {name: name for name in ("game_date", "team", "opp", LABEL) if name in games.columns}
-    for prefix in (*SIDES, "diff"):
-        columns |= {f"{prefix}_{name}": f"{prefix}_{name}" for name in SCHEDULE_FEATURES}
-        columns |= {f"{prefix}_roll{n}": f"{prefix}_{{stat}}_roll{n}" for n in settings.windows}
-    return stack_stats(games, ["game_id"], FORM_STATS, columns)
-
-
-def stack_stats(wide: DataFrame, keys: Sequence[str], stats: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
-    """One row per input row and ``stat_name``.
-
-    ``columns`` maps each output column to an input column, in whose name ``{stat}`` stands for the
-    row's stat. Where a stat has no such column, the value is null.
-    """
-    present = set(wide.columns)
-    varying = {name: source for name, source in columns.items() if "{stat}" in source}
-
-    def entry(stat: str) -> str:
-        sources = [source.format(stat=stat) for source in varying.values()]
-        return ", ".join([f"'{stat}'", *(f"double({source if source in present else 'NULL'})" for source in sources)])
-
-    stacked = f"stack({len(stats)}, {', '.join(map(entry, stats))}) AS (stat_name, {', '.join(varying)})"
-    shared = [f"{source} AS {name}" for name, source in columns.items() if name not in varying]
-    return wide.selectExpr(*keys, *shared, stacked).select(*keys, "stat_name", *columns)
-
-
 def _days_that_matter(upcoming: DataFrame, logs: DataFrame, reach: int) -> DataFrame:
     """Each team's upcoming days with the day ``last_played``, and the days of the ``reach`` games before them.
 
@@ -189,14 +180,20 @@ def _history(logs: DataFrame, settings: FeatureSettings, *, include_current: boo
     if settings.team_signed_margin:
         # A log of unknown venue stores its margin as an away log does.
         values[LABEL] += " * if(home, 1, -1)"
-    # A gap is summed as NaN, which spoils exactly the windows that hold it and saves counting values.
-    summands = [f"if(abs({sql}) < double('inf'), {sql}, double('nan')) AS _{stat}" for stat, sql in values.items()]
-    played = logs.filter(is_placed()).selectExpr(*IDENTITY_COLUMNS, f"double({LABEL}) AS {LABEL}", *summands)
+    present = {stat: f"abs({sql}) < double('inf')" for stat, sql in values.items()}
+    played = logs.filter(is_placed()).selectExpr(
+        *IDENTITY_COLUMNS,
+        f"double({LABEL}) AS {LABEL}",
+        f"if({' AND '.join(present.values())}, 1, 0) AS gapless",
+        # A gap is summed as NaN, which spoils exactly the windows that hold it and saves counting values.
+        *(f"if({present[stat]}, {values[stat]}, double('nan')) AS _{stat}" for stat in settings.stats),
+    )
 
     measures = _recent_dates(0 if include_current else 1)
+    measures["gapless_games"] = Recent("gapless", max(settings.windows), include_current)
     for games in settings.windows:
         measures[f"games{games}"] = Recent("1", games, include_current)
-        measures |= {f"{stat}_sum{games}": Recent(f"_{stat}", games, include_current) for stat in FORM_STATS}
+        measures |= {f"{stat}_sum{games}": Recent(f"_{stat}", games, include_current) for stat in settings.stats}
     return look_back(played, ["team"], GAME_ORDER, measures)
 
 
@@ -205,7 +202,7 @@ def _form_sql(settings: FeatureSettings) -> list[str]:
     means = [
         f"if(games{games} = {games}, nanvl({stat}_sum{games} / {games}, NULL), NULL) AS {stat}_roll{games}"
         for games in settings.windows
-        for stat in FORM_STATS
+        for stat in settings.stats
     ]
     return [*_schedule_sql("DOUBLE"), *means]
 
@@ -215,8 +212,7 @@ def _pair_sides(form: DataFrame, settings: FeatureSettings) -> DataFrame:
 
     Grouping, unlike a self-join, computes the windows underneath only once.
     """
-    complete = f"isnotnull({' + '.join(settings.side_features())}) AS complete"
-    side = f"struct({', '.join([*form.columns, complete])})"
+    side = f"struct({', '.join(form.columns)})"
     return form.groupBy("game_id").agg(
         F.expr(f"min_by({side}, if(home, team, NULL)) AS home"),
         F.expr(f"min_by({side}, if(NOT home, team, NULL)) AS away"),
@@ -227,6 +223,6 @@ def _one_column_per_feature(paired: DataFrame, settings: FeatureSettings, result
     return paired.selectExpr(
         "game_id",
         *(f"home.{name}" for name in ("game_date", "team", "opp", *results)),
-        *(f"{side}.{name} AS {side}_{name}" for side in SIDES for name in settings.side_features()),
-        *(f"home.{name} - away.{name} AS diff_{name}" for name in settings.side_features(DIFFERENCED_STATS)),
+        *(f"{side}.{name} AS {side}_{name}" for side in SIDES for name in settings.side_features),
+        *(f"home.{name} - away.{name} AS diff_{name}" for name in settings.differenced_features),
     )

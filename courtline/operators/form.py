@@ -16,17 +16,15 @@ from pyspark.sql import types as T
 
 from courtline.functions.numbers import finite
 from courtline.functions.times import season_of
-from courtline.operators.features import SIDES, stack_stats
+from courtline.operators.features import SIDES
 from courtline.operators.game_logs import GAME_ORDER, require_side
 from courtline.operators.relational import with_finite_numbers
 from courtline.operators.timeline import Measure, Previous, Recent, Total, look_back
-from courtline.schemas import LABEL, LOG_KEY, STATS, require_columns
+from courtline.schemas import LABEL, LOG_KEY, require_columns
 
-SCORES_AND_STATS = ("tm_score", "opp_score", *STATS)
 REST_FEATURES = ["rest_days", "back_to_back", "games_played_before"]
 
 _NOT_STATS = {"game", "season", "page_id", "row_id", "row_no", LABEL}
-_DESCRIPTION = ["game", "game_date", "home", "opp", "ot", LABEL]
 
 
 @dataclass(frozen=True)
@@ -98,19 +96,6 @@ def game_form(logs: DataFrame, settings: FormSettings = FormSettings()) -> DataF
     )
 
 
-def team_form_by_stat(form: DataFrame, settings: FormSettings = FormSettings()) -> DataFrame:
-    """:func:`team_form` with one row per log and stat."""
-    columns = {name: name for name in _DESCRIPTION} | {"stat_value": "{stat}"} | _side_columns("", settings)
-    return stack_stats(form, LOG_KEY, settings.stats or SCORES_AND_STATS, columns)
-
-
-def game_form_by_stat(games: DataFrame, settings: FormSettings = FormSettings()) -> DataFrame:
-    """:func:`game_form` with one row per game and stat."""
-    columns = {name: name for name in ("team", *_DESCRIPTION)} | {"stat_value": "{stat}"}
-    columns |= _side_columns("home_", settings) | _side_columns("away_", settings)
-    return stack_stats(games, ["game_id"], settings.stats or SCORES_AND_STATS, columns)
-
-
 def season_to_date(logs: DataFrame, min_count: int = 3) -> DataFrame:
     """Every dated log with its team's record, own margin and net rating earlier in that season."""
     require_columns(logs, [*LOG_KEY, "game_date", "tm_score", "opp_score", "ortg", "drtg"], "game logs")
@@ -138,8 +123,3 @@ def _sum_and_count(name: str, stat: str, games: int | None = None) -> dict[str,
 
 def _mean_sql(name: str, min_count: int) -> str:
     return f"if(_count_{name} >= {min_count}, double(_sum_{name}) / _count_{name}, NULL) AS `{name}`"
-
-
-def _side_columns(prefix: str, settings: FormSettings) -> dict[str, str]:
-    rest = {f"{prefix}{name}": f"{prefix}{name}" for name in REST_FEATURES}
-    return rest | {f"{prefix}{suffix}": f"{prefix}{{stat}}_{suffix}" for suffix in settings.means}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.operators import features, form, matchups, ratings
+from courtline.operators import by_stat, features, form, matchups, ratings
 from courtline.sources.tables import read_table, read_tables
 
 
@@ -25,23 +25,23 @@ def game_form_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_features_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table of complete games before the holdout, shown with one row per game and stat."""
-    return features.features_by_stat(model_matrix(spark, data_dir))
+    return by_stat.features_by_stat(model_matrix(spark, data_dir))
 
 
 def upcoming_game_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's features for quoted games without a result, shown with one row per game and stat."""
     staged, logs = read_tables(spark, data_dir, "odds_staging", "game_logs")
-    return features.features_by_stat(features.upcoming_table(features.upcoming_games(staged, logs), logs))
+    return by_stat.features_by_stat(features.upcoming_table(features.upcoming_games(staged, logs), logs))
 
 
 def team_prior_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log with its team's rest and its rolling and all-time form, with one row per log and stat."""
-    return form.team_form_by_stat(team_form_table(spark, data_dir))
+    return by_stat.team_form_by_stat(team_form_table(spark, data_dir))
 
 
 def game_features_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game with both teams' form, however short their history, with one row per game and stat."""
-    return form.game_form_by_stat(game_form_table(spark, data_dir))
+    return by_stat.game_form_by_stat(game_form_table(spark, data_dir))
 
 
 def schedule_features(spark: SparkSession, data_dir: str) -> DataFrame:

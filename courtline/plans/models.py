@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtline.jobs import training
 from courtline.models import bets, boosting, edges, evaluation, linear
-from courtline.models.baselines import BASELINE_INPUTS, baseline_predictions
+from courtline.models.baselines import BASELINE_INPUTS, baseline_predictions, for_baselines
 from courtline.models.folds import FOLD, fold_roles, fold_table, plan_folds
 from courtline.operators.features import FeatureSettings, training_table
 from courtline.operators.market import spread_residuals
@@ -24,18 +24,18 @@ QUICK_TREES = boosting.MIN_TREES
 
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates and sizes of the expanding, time-ordered folds of the training games."""
-    return fold_table(spark, plan_folds(_games(spark, data_dir)))
+    return fold_table(spark, plan_folds(_games(spark, data_dir, for_baselines())))
 
 
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which folds each game is used for training or for testing."""
-    games = materialize(_games(spark, data_dir).select("game_id", "game_date", LABEL))
+    games = materialize(_games(spark, data_dir, for_baselines()).select("game_id", "game_date", LABEL))
     return fold_roles(games, plan_folds(games)).select("fold", "game_id", "fold_role", "game_date", LABEL)
 
 
 def baseline_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of the three naive predictors on every fold and overall."""
-    games = materialize(_games(spark, data_dir).select(BASELINE_INPUTS))
+    games = materialize(_games(spark, data_dir, for_baselines()).select(BASELINE_INPUTS))
     folds = plan_folds(games)
     return evaluation.fold_summary(baseline_predictions(games, folds), folds)
 
@@ -138,8 +138,8 @@ def score_upcoming_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.score_upcoming_games(staged, logs, model_folder, scratch_folder(spark, "signals"))
 
 
-def _games(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_table(read_table(spark, data_dir, "game_logs"))
+def _games(spark: SparkSession, data_dir: str, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
+    return training_table(read_table(spark, data_dir, "game_logs"), settings)
 
 
 def _ridge_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

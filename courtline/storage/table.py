@@ -104,30 +104,34 @@ class Table:
         """The rows that one load wrote. Parquet statistics skip the files of all other loads."""
         return self.read().filter(load.is_source)
 
-    def append(self, rows: DataFrame) -> Load:
+    def append(self, rows: DataFrame, load_id: str | None = None) -> Load:
         """Add rows without checking keys."""
         location = current_version(self.spark, self.folder)
-        return self._write(rows, location) if location else self.replace(rows)
+        return self._write(rows, location, load_id) if location else self.replace(rows, load_id)
 
-    def replace(self, rows: DataFrame) -> Load:
+    def replace(self, rows: DataFrame, load_id: str | None = None) -> Load:
         """Make ``rows`` the table's whole content. They may be derived from the table itself."""
         with new_version(self.spark, self.folder) as location:
-            return self._write(rows, location)
+            return self._write(rows, location, load_id)
 
-    def insert_if_absent(self, rows: DataFrame, order: Sequence[ColumnOrName] = ()) -> Load:
+    def insert_if_absent(self, rows: DataFrame, order: Sequence[ColumnOrName] = (), load_id: str | None = None) -> Load:
         """Add the rows whose key is complete and new; stored rows never change.
 
-        ``order`` picks the winner among rows that share a key. Loading the same rows again adds
-        nothing. They are read twice, so materialize them first if they are costly.
+        ``order`` picks the winner among rows that share a key. The rows are read twice, so materialize
+        them first if they are costly. Loading them again adds nothing; if both attempts have the same
+        ``load_id``, the second also counts the rows that the first wrote.
         """
+        stored = self.read_near(rows)
+        earlier = stored.filter(F.col("load_id") == load_id).count() if load_id and self.exists() else 0
         candidates = first_per_key(rows.dropna(subset=self.key), self.key, order or self.key)
-        return self.append(candidates.join(self.read_near(rows).select(self.key), self.key, "left_anti"))
+        load = self.append(candidates.join(stored.select(self.key), self.key, "left_anti"), load_id)
+        return Load(load.id, earlier + load.rows)
 
-    def _write(self, rows: DataFrame, location: str) -> Load:
+    def _write(self, rows: DataFrame, location: str, load_id: str | None) -> Load:
         absent = [name for name in self.layout.optional if name not in rows.columns]
         rows = rows.withColumns(dict.fromkeys(absent, F.lit(None)))
         require_columns(rows, self.layout.schema.names, f"rows for {self.folder}")
-        load_id = uuid.uuid4().hex
+        load_id = load_id or uuid.uuid4().hex
         by = [part.column for part in self._partitions]
         typed = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self.layout.schema))
         placed = typed.withColumns({part.column: part.value() for part in self._partitions})

@@ -7,6 +7,8 @@ idempotent, so a restart neither loses nor doubles a row.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -87,12 +89,14 @@ def promote_quotes(
     is_quote = F.col("is_quote")
 
     def promote(batch: DataFrame, batch_id: int) -> None:
+        # With the same load id, a replayed batch records the same counts although it adds nothing.
+        load_id = uuid.uuid5(uuid.NAMESPACE_URL, child(checkpoint, str(batch_id))).hex
         batch = materialize(batch)
         warehouse.game_logs.insert_if_absent(batch.filter(~is_quote))
-        staged = warehouse.distinct_quotes.insert_if_absent(batch.filter(is_quote), ["stage_id"])
+        staged = warehouse.distinct_quotes.insert_if_absent(batch.filter(is_quote), ["stage_id"], load_id)
         touched = batch.select(LOG_KEY).distinct()
         waiting = look_up(warehouse.distinct_quotes.read_near(batch), touched, LOG_KEY, "left_semi")
-        promotion = promote_staged(waiting, warehouse.game_logs.read_near(batch), warehouse.odds)
+        promotion = promote_staged(waiting, warehouse.game_logs.read_near(batch), warehouse.odds, load_id=load_id)
         row = {"staged": staged.rows, "eligible": promotion.eligible, "promoted": promotion.promoted.rows}
         counts.upsert(small_frame(warehouse.spark, [{"batch": batch_id, **row}], _PROMOTION_COUNTS.schema), batch_id)
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,8 @@ import pytest
 from courtline.operators.skew import HOT_KEY_SETTING
 from courtline.session import build_session
 from courtline.storage.warehouse import Warehouse
-from tests.support.messy import write_messy_tables
+from tests.support.messy import write_empty_tables, write_messy_tables
+from tests.support.runs import QueryRun
 
 
 @pytest.fixture(scope="session")
@@ -74,12 +76,41 @@ def messy_dir(league_dir, tmp_path_factory) -> str:
     return str(target)
 
 
-@pytest.fixture(params=["league", "messy"])
-def data_dir(request, set_conf) -> str:
-    """Both sets of tables in turn. Hot keys are split even though they are small."""
-    if request.param == "messy":
-        set_conf({HOT_KEY_SETTING: "10"})
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="session")
+def empty_dir(tiny_dir, tmp_path_factory) -> str:
+    """Tables without any rows."""
+    target = tmp_path_factory.mktemp("empty")
+    write_empty_tables(Path(tiny_dir), target)
+    return str(target)
+
+
+@pytest.fixture(scope="module")
+def started_runs(request, spark):
+    """Start the queries of all of a module's selected tests, as one small query leaves most cores idle.
+
+    The league's tables get a session with Spark's own defaults. The messy ones get one that splits
+    even small hot keys.
+    """
+    eager_to_split = spark.newSession()
+    eager_to_split.conf.set(HOT_KEY_SETTING, "10")
+    sessions = {"league": spark.newSession(), "messy": eager_to_split}
+    selected = [item for item in request.session.items if item.module is request.module and "run" in item.fixturenames]
+
+    def fetch(query, tables, data_dir):
+        return query(sessions.get(tables, spark), data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        started = {}
+        for query, tables in (item.callspec.params["run"] for item in selected):
+            data_dir = request.getfixturevalue(f"{tables}_dir")
+            started[query, tables] = QueryRun(query.__name__, data_dir, pool.submit(fetch, query, tables, data_dir))
+        yield started
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(request, started_runs) -> QueryRun:
+    return started_runs[request.param]
 
 
 @pytest.fixture

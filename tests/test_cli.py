@@ -15,31 +15,31 @@ from tests.support.compare import assert_same, run_sql, values_of
 
 
 @pytest.fixture
-def run(spark, league_dir, tmp_path, warehouse):
+def command(spark, league_dir, tmp_path, warehouse):
     paths = {"data": league_dir, "teams": f"{league_dir}/teams.parquet", "out": tmp_path, "warehouse": warehouse.root}
-    return lambda command: main(shlex.split(command.format(**paths)))
+    return lambda line: main(shlex.split(line.format(**paths)))
 
 
-def test_csv_files_load_like_the_tables_that_they_came_from(spark, run, league_dir, tmp_path, warehouse):
+def test_csv_files_load_like_the_tables_that_they_came_from(spark, command, league_dir, tmp_path, warehouse):
     append_csv(read_table(spark, league_dir, "season_odds"), str(tmp_path / "odds"), prefix="odds")
     append_csv(read_table(spark, league_dir, "game_log_csv"), str(tmp_path / "logs"))
-    run("bulk-load --season-odds {out}/odds --game-log-csv {out}/logs --warehouse {warehouse} --teams {teams}")
+    command("bulk-load --season-odds {out}/odds --game-log-csv {out}/logs --warehouse {warehouse} --teams {teams}")
     assert_same(
         warehouse.odds.read().select(QUOTE_COLUMNS), run_sql(league_dir, loads_sql.BULK_LOAD).select(QUOTE_COLUMNS)
     )
 
 
-def test_from_saved_responses_and_pages_to_a_sound_warehouse(spark, run, tmp_path, warehouse):
+def test_from_saved_responses_and_pages_to_a_sound_warehouse(spark, command, tmp_path, warehouse):
     shared = " --pages {data}/stat_pages.parquet --warehouse {warehouse} --teams {teams}"
-    run("land-live --responses {data}/api_responses.parquet --output {out}/live")
-    run("land-historical --responses {data}/api_responses.parquet --output {out}/historical")
-    run("build-season-odds --snapshots {out}/historical --output {out}/seasons --regular 2021-01-01 2026-12-31")
-    run("ingest-history --pages {data}/stat_pages.parquet --game-log-csv {out}/logs")
-    run("backfill --snapshots {out}/live --game-log-csv {out}/logs --since 2021-01-01" + shared)
+    command("land-live --responses {data}/api_responses.parquet --output {out}/live")
+    command("land-historical --responses {data}/api_responses.parquet --output {out}/historical")
+    command("build-season-odds --snapshots {out}/historical --output {out}/seasons --regular 2021-01-01 2026-12-31")
+    command("ingest-history --pages {data}/stat_pages.parquet --game-log-csv {out}/logs")
+    command("backfill --snapshots {out}/live --game-log-csv {out}/logs --since 2021-01-01" + shared)
     last_day = max(folder.name for folder in (tmp_path / "live").glob("day=*")).removeprefix("day=")
-    run("live-ingest --snapshots {out}/live --days " + last_day + shared)
-    run("promote --warehouse {warehouse} --since 2021-01-01 --until " + last_day)
-    run("stream-stage --snapshots {out}/live --output {out}/staged --checkpoint {out}/state --teams {teams}")
+    command("live-ingest --snapshots {out}/live --days " + last_day + shared)
+    command("promote --warehouse {warehouse} --since 2021-01-01 --until " + last_day)
+    command("stream-stage --snapshots {out}/live --output {out}/staged --checkpoint {out}/state --teams {teams}")
 
     odds = warehouse.odds.read()
     assert list((tmp_path / "seasons").glob("version=1/season=2026/playoffs=false/odds*.csv"))
@@ -51,21 +51,21 @@ def test_from_saved_responses_and_pages_to_a_sound_warehouse(spark, run, tmp_pat
     assert_same(streamed.select(QUOTE_COLUMNS), staged)
 
 
-def test_evaluate_train_and_score(spark, run, league_dir, tmp_path, warehouse):
+def test_evaluate_train_and_score(spark, command, league_dir, tmp_path, warehouse):
     for name in ("game_logs", "odds_staging"):
         getattr(warehouse, name).append(read_table(spark, league_dir, name))
-    run("evaluate --warehouse {warehouse} --history {out}/runs --n-splits 2 --windows 10 --models model_ridge")
-    run("train --warehouse {warehouse} --model {out}/model --windows 10")
-    run("score --warehouse {warehouse} --model {out}/model --output {out}/signals")
+    command("evaluate --warehouse {warehouse} --history {out}/runs --n-splits 2 --windows 10 --models model_ridge")
+    command("train --warehouse {warehouse} --model {out}/model --windows 10")
+    command("score --warehouse {warehouse} --model {out}/model --output {out}/signals")
     assert set(values_of(RunHistory(spark, str(tmp_path / "runs")).read(), "fold")) == {"1", "2", "overall"}
     assert set(values_of(spark.read.json(str(tmp_path / "signals/version=1")), "side")) == {"home", "away"}
 
 
-def test_queries_boards_and_exports(spark, run, league_dir, tmp_path):
-    run("query --name market_benchmark --data-dir {data} --output {out}/benchmark")
-    run("stream-board --board daily-counts --data-dir {data} --output {out}/counts")
-    run("player-stats --responses {data}/api_responses.parquet --output {out}/players --seasons 2020 2025")
-    run("box-scores --pages {data}/stat_pages.parquet --player-ids {data}/player_ids.parquet --output {out}/boxes")
+def test_queries_boards_and_exports(spark, command, league_dir, tmp_path):
+    command("query --name market_benchmark --data-dir {data} --output {out}/benchmark")
+    command("stream-board --board daily-counts --data-dir {data} --output {out}/counts")
+    command("player-stats --responses {data}/api_responses.parquet --output {out}/players --seasons 2020 2025")
+    command("box-scores --pages {data}/stat_pages.parquet --player-ids {data}/player_ids.parquet --output {out}/boxes")
     assert_same(spark.read.parquet(str(tmp_path / "benchmark")), run_sql(league_dir, market_sql.MARKET_BENCHMARK))
     assert_same(
         DailyCounts(spark, str(tmp_path / "counts")).read(), run_sql(league_dir, streams_sql.STREAM_DAILY_COUNTS)
@@ -74,8 +74,8 @@ def test_queries_boards_and_exports(spark, run, league_dir, tmp_path):
     assert list(tmp_path.glob("boxes/version=1/*.json"))
 
 
-def test_bad_arguments_are_refused(run):
+def test_bad_arguments_are_refused(command):
     with pytest.raises(SystemExit):
-        run("evaluate --warehouse {warehouse} --history {out}/runs --models model_forest")
+        command("evaluate --warehouse {warehouse} --history {out}/runs --models model_forest")
     with pytest.raises(ValueError, match="target"):
-        run("ingest-history --pages {data}/stat_pages.parquet")
+        command("ingest-history --pages {data}/stat_pages.parquet")

@@ -1,28 +1,15 @@
 """A new deployment starts without rows; no query may trip over that."""
 
-from pathlib import Path
-
-import pytest
-
 from courtline.plans.catalog import named_queries
-from tests.support.messy import write_empty_tables
+from tests.support.runs import runs
 
 NEED_HOME_ROWS = {"bookmaker_accuracy", "home_games", "game_form_table", "game_features_lenient"}
 SUMMARY_ROWS = {"flatten_row_counts": 2, "profile_columns": 19, "approx_profile_odds": 13, "check_date_order": 1}
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tiny_dir, tmp_path_factory):
-    target = tmp_path_factory.mktemp("empty")
-    write_empty_tables(Path(tiny_dir), target)
-    return str(target)
-
-
-@pytest.mark.parametrize("name", named_queries())
-def test_query_on_empty_tables(spark, empty_dir, name):
-    query = named_queries()[name]
-    if name in NEED_HOME_ROWS:
-        with pytest.raises(ValueError, match="no home rows"):
-            query(spark, empty_dir)
+@runs(*named_queries().values(), on=["empty"])
+def test_query_on_empty_tables(run):
+    if run.name in NEED_HOME_ROWS:
+        assert "no home rows" in str(run.pending.exception())
     else:
-        assert len(query(spark, empty_dir).collect()) == SUMMARY_ROWS.get(name, 0)
+        assert run.result.num_rows == SUMMARY_ROWS.get(run.name, 0)

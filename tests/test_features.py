@@ -50,6 +50,13 @@ def test_the_margin_is_rolled_as_stored_or_from_the_teams_side(spark, signed, ex
     assert values_of(table, "home_home_margin_roll2", "away_home_margin_roll2") == [expected]
 
 
+def test_fewer_stats_select_the_same_games(spark):
+    logs = make.logs(spark, *(make.game(n, ftr=None if n == 2 else 0.3) for n in range(7)))
+    narrow = features.training_table(logs, FeatureSettings(windows=(2,), stats=("pace",)))
+    assert narrow.count() == 3
+    assert_same(narrow, features.training_table(logs, SHORT).select(narrow.columns))
+
+
 def test_results_never_reach_their_own_or_earlier_features(spark):
     games = make.random_games(12)
     changed = {"home_margin": 99, **dict.fromkeys(STATS, -1.0)}

@@ -34,6 +34,12 @@ def test_insert_if_absent_never_changes_or_repeats_a_key(spark, warehouse):
     assert (load.rows, table.insert_if_absent(batch).rows, table.read().count()) == (3, 0, 4)
 
 
+def test_a_repeated_attempt_at_one_load_reports_the_same_count(spark, warehouse):
+    attempts = [warehouse.game_logs.insert_if_absent(make.logs(spark, make.game(0)), load_id="one") for _ in range(2)]
+    assert [attempt.rows for attempt in attempts] == [2, 2]
+    assert warehouse.game_logs.read().count() == 2
+
+
 def test_keys_without_a_date_are_found_again(spark, warehouse):
     odd = make.logs(spark, [{"game_id": "no date", "team": "ASH"}], make.game(0))
     assert [warehouse.game_logs.insert_if_absent(odd).rows for _ in range(2)] == [3, 0]
