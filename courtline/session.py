@@ -25,6 +25,8 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Pages and payloads are tens of kilobytes each, and a task holds a whole batch of them.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # The tables compress so well that even a file of a few megabytes is worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
     # The JVM interprets methods longer than this, so Spark should split its generated code instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A board's state grows with the number of games, so it is kept off the heap.

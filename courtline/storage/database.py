@@ -31,7 +31,8 @@ _SQL_TYPES = {
     schemas.DATE: "DATE",
     schemas.TIMESTAMP: "TIMESTAMP",
 }
-_MAX_TEXT_LENGTH = 255
+# Spark sends null text in a type that Derby rejects, so it crosses the work table as this noncharacter.
+_NULL_TEXT = "\uffff"
 # Stats that are ratios keep three decimals; ratings and percentages keep one.
 _RATIO_STATS = {"ftr", "three_par", "ts_pct", "efg_pct", "ft_fga", "opp_efg_pct", "opp_ft_fga"}
 
@@ -48,12 +49,8 @@ class Relation:
     parent: Relation | None = None
 
     def stored_value(self, name: str) -> Column:
-        """A column as the table can hold it: null where a number or a text is too large for it."""
-        if name in self.decimals:
-            return F.col(name).try_cast(self.decimals[name])
-        if self.schema[name].dataType == schemas.STRING:
-            return F.when(F.length(name).between(1, _MAX_TEXT_LENGTH), F.col(name))
-        return F.col(name)
+        """A column in the table's type. A stat with too many digits for it cannot be real, and becomes null."""
+        return F.col(name).try_cast(self.decimals.get(name, self.schema[name].dataType))
 
 
 GAME_LOGS = Relation(
@@ -76,9 +73,9 @@ class Database:
 
     def create(self, relation: Relation) -> None:
         """Create a table with its primary and foreign keys, unless it exists."""
-        constraints = [f"PRIMARY KEY ({_names(relation.key)})"]
+        constraints = [f"PRIMARY KEY ({_quoted(*relation.key)})"]
         if relation.parent:
-            constraints.append(f'FOREIGN KEY ({_names(relation.parent.key)}) REFERENCES "{relation.parent.name}"')
+            constraints.append(f'FOREIGN KEY ({_quoted(*relation.parent.key)}) REFERENCES "{relation.parent.name}"')
         with self._connection() as connection:
             exists = connection.getMetaData().getTables(None, connection.getSchema(), relation.name, None).next()
         if not exists:
@@ -90,17 +87,19 @@ class Database:
         The database refuses the whole load if two different rows share a key or a parent is missing.
         """
         texts = [column.name for column in relation.schema if column.dataType == schemas.STRING]
-        values = [f"NULLIF(\"{name}\", '')" if name in texts else f'"{name}"' for name in relation.schema.names]
+        values = [
+            f"NULLIF({_quoted(name)}, '{_NULL_TEXT}')" if name in texts else _quoted(name)
+            for name in relation.schema.names
+        ]
         same_key = " AND ".join(f'stored."{name}" = incoming."{name}"' for name in relation.key)
         work_table = f'"{relation.name}_load_{uuid.uuid4().hex}"'
         self.execute(f"CREATE TABLE {work_table} ({', '.join(self._columns(relation))})")
         try:
-            # Null text travels as empty text, since Spark sends Derby nulls of a type that it rejects.
             typed = rows.select(*(relation.stored_value(name).alias(name) for name in relation.schema.names))
-            writer = typed.fillna("", texts).write.options(numPartitions=self.connections, batchsize=10_000)
+            writer = typed.fillna(_NULL_TEXT, texts).write.options(numPartitions=self.connections, batchsize=10_000)
             writer.jdbc(self.url, work_table, mode="append")
             return self.execute(
-                f'INSERT INTO "{relation.name}" ({_names(relation.schema.names)}) '
+                f'INSERT INTO "{relation.name}" ({_quoted(*relation.schema.names)}) '
                 f"SELECT DISTINCT {', '.join(values)} FROM {work_table} incoming "
                 f'WHERE NOT EXISTS (SELECT 1 FROM "{relation.name}" stored WHERE {same_key})'
             )
@@ -159,5 +158,5 @@ def session_database(spark: SparkSession) -> Iterator[Database]:
             database._connection(";drop=true")
 
 
-def _names(columns: Sequence[str]) -> str:
-    return ", ".join(f'"{name}"' for name in columns)
+def _quoted(*names: str) -> str:
+    return ", ".join(f'"{name}"' for name in names)

@@ -9,6 +9,7 @@ import pytest
 from courtline.operators.skew import HOT_KEY_SETTING
 from courtline.session import build_session
 from courtline.storage.warehouse import Warehouse
+from tests.support.collisions import write_colliding_tables
 from tests.support.messy import write_empty_tables, write_messy_tables
 from tests.support.runs import QueryRun
 
@@ -76,6 +77,14 @@ def messy_dir(league_dir, tmp_path_factory) -> str:
     return str(target)
 
 
+@pytest.fixture(scope="session")
+def colliding_dir(tmp_path_factory) -> str:
+    """Tiny random tables full of ties, extremes and contradictions."""
+    target = tmp_path_factory.mktemp("colliding")
+    write_colliding_tables(target)
+    return str(target)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tiny_dir, tmp_path_factory) -> str:
     """Tables without any rows."""

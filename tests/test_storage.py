@@ -99,7 +99,7 @@ def database(spark):
 
 def test_the_database_holds_decimals_and_only_quotes_with_a_log(spark, database, warehouse):
     logs = make.logs(spark, make.game(0, ortg=117.26, ftr=0.2864, pace=12345.0, drtg=float("nan"), opp=None))
-    odds = make.quotes(spark, make.quote(0), make.quote(0, minute=1, point=None), make.quote(1)).select(QUOTE_COLUMNS)
+    odds = make.quotes(spark, make.quote(0), make.quote(0, book="", point=None), make.quote(1)).select(QUOTE_COLUMNS)
     assert load_database(logs, odds, database, warehouse.reports) == DatabaseLoad(2, 2, 1)
     assert load_database(logs, odds, database, warehouse.reports) == DatabaseLoad(0, 0, 1)
     home = database.read(jdbc.GAME_LOGS).filter("home")
