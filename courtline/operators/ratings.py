@@ -4,13 +4,13 @@ A team's rating is the sum over its games of the margin plus the opponent's rati
 number of games plus a shrinkage. Together these equations are a sparse, symmetric, positive definite
 system. It is solved by preconditioned conjugate gradients in the single-reduction form of
 Chronopoulos and Gear (1989): a step is one join and one aggregation over the schedule, and only three
-numbers per step leave the executors. A league needs a handful of steps, where substituting ratings
-back into the equations can need hundreds.
+numbers per step leave the executors. A league needs about ten steps, where substituting ratings back
+into the equations can need hundreds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from courtline.functions.times import season_of
@@ -36,32 +36,25 @@ def adjusted_ratings(
     zeros = dict.fromkeys(["rating", "direction", "direction_image"], F.lit(0.0))
     state = totals.withColumns({"residual": F.col("margin_sum").cast("double"), **zeros})
 
-    # How far each rating is from meeting its equation, and the system's matrix applied to that.
+    # How far each rating is from meeting its equation. An image is the system's matrix applied to a vector.
     miss = F.col("residual") / (F.col("games") + shrinkage)
     miss_image = F.col("residual") - F.col("opponent_miss")
-    previous_size, step = None, None
+    sums = [
+        F.max(F.abs(miss)).alias("worst"),
+        F.sum(F.col("residual") * miss).alias("size"),
+        F.sum(miss_image * miss).alias("curvature"),
+    ]
+    previous_size, step = float("inf"), 1.0
     for _ in range(max_steps):
-        misses = state.select("season", F.col("team").alias("opp"), miss.alias("miss"))
-        passed_on = meetings.join(misses, ["season", "opp"]).select(
-            *_TEAM_SEASON, (F.col("games") * F.col("miss")).alias("opponent_miss")
-        )
-        gathered = (
-            state.select(*_TEAM_SEASON, *_STATE)
-            .unionByName(passed_on, allowMissingColumns=True)
-            .groupBy(_TEAM_SEASON)
-            .agg(*(F.sum(name).alias(name) for name in [*_STATE, "opponent_miss"]))
-        )
-        state = materialize(gathered)
-        worst, size, curvature = state.agg(
-            F.max(F.abs(miss)), F.sum(F.col("residual") * miss), F.sum(miss_image * miss)
-        ).first()
+        observed = Observation()
+        state = materialize(_with_opponent_miss(state, meetings, miss).observe(observed, *sums))
+        worst, size, curvature = (observed.get[name] for name in ("worst", "size", "curvature"))
         if worst is None or worst <= tolerance:
             mean_margin = (F.col("margin_sum") / F.col("games")).alias("mean_margin")
             return state.select(*_TEAM_SEASON, "games", mean_margin, "rating")
 
-        carry = 0.0 if previous_size is None else size / previous_size
-        step = size / (curvature - (carry * size / step if carry else 0.0))
-        previous_size = size
+        carry = size / previous_size
+        previous_size, step = size, size / (curvature - carry * size / step)
         direction = miss + carry * F.col("direction")
         direction_image = miss_image + carry * F.col("direction_image")
         state = state.withColumns(
@@ -84,3 +77,17 @@ def _meetings(logs: DataFrame) -> DataFrame:
         .groupBy(*_TEAM_SEASON, "opp")
         .agg(F.count("*").alias("games"), F.sum("margin").alias("margin"))
     )
+
+
+def _with_opponent_miss(state: DataFrame, meetings: DataFrame, miss: Column) -> DataFrame:
+    """Give each team the sum of its opponents' ``miss`` over all of its games."""
+    misses = state.select("season", F.col("team").alias("opp"), miss.alias("miss"))
+    passed_on = meetings.join(misses, ["season", "opp"]).select(
+        *_TEAM_SEASON, (F.col("games") * F.col("miss")).alias("opponent_miss")
+    )
+    return (
+        state.select(*_TEAM_SEASON, *_STATE)
+        .unionByName(passed_on, allowMissingColumns=True)
+        .groupBy(_TEAM_SEASON)
+        .agg(*(F.sum(name).alias(name) for name in [*_STATE, "opponent_miss"]))
+    )
