@@ -16,6 +16,7 @@ from functools import reduce
 
 import numpy as np
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -134,17 +135,17 @@ def fit_standardised_lasso(
     """A sparse model of the standardised features, whose weights are comparable; ``None`` without games.
 
     It minimises half the mean squared error plus ``penalty`` times the absolute weights. MLlib's normal
-    solver reads the games once and iterates on their cross products.
+    solver iterates on the games' cross products, not on the games.
     """
     vectors = with_feature_vector(games, features).select("features", LABEL)
-    spreads = number_array([f"stddev_pop({name})" for name in features])
-    count, mean_label, spread = games.agg(F.count("*"), F.avg(LABEL), spreads).first()
+    count, mean_label = games.agg(F.count("*"), F.avg(LABEL)).first()
     if not count:
         return None
+    sample_variance = vectors.agg(Summarizer.variance(F.col("features"))).first()[0].toArray()
     lasso = LinearRegression(
         labelCol=LABEL, regParam=penalty, elasticNetParam=1.0, solver="normal", maxIter=5000, tol=1e-10
     )
-    weights = lasso.fit(vectors).coefficients.toArray() * np.array(spread)
+    weights = lasso.fit(vectors).coefficients.toArray() * np.sqrt(sample_variance * (count - 1) / count)
     return LinearModel(dict(zip(features, weights.tolist())), mean_label, count)
 
 

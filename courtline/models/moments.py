@@ -48,14 +48,15 @@ class Moments:
 def moments_by_period(rows: DataFrame, period: Column, values: Column, fan_in: int = 64) -> dict[int, Moments]:
     """The moments of the array ``values`` for each of a few integer periods, from one pass over ``rows``.
 
-    Summaries are merged in a tree, so that about ``fan_in`` per period at most meet in one place.
+    Summaries are merged in a tree, so that at most ``fan_in`` per period meet in one place.
     """
     vectors = rows.select(period.alias("period"), values.alias("values"))
     summaries = vectors.mapInArrow(_summarise, _SUMMARY)
     tasks = vectors.rdd.getNumPartitions()
     while tasks > fan_in:
         tasks = math.ceil(tasks / fan_in)
-        summaries = summaries.repartition(tasks, F.xxhash64("mean")).mapInArrow(_merge, _SUMMARY)
+        routed = summaries.withColumn("merger", F.spark_partition_id() % tasks).repartitionById(tasks, "merger")
+        summaries = routed.mapInArrow(_merge, _SUMMARY)
     return _merged(summaries.toArrow().to_batches())
 
 

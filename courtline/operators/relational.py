@@ -30,9 +30,10 @@ def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     """Join ``rows`` to a summary that was just grouped by the join keys.
 
     Adaptive execution can split a hot key of a join only if both sides come straight from a shuffle.
-    Rebalancing the summary arranges that, and reveals its true size for the choice of a broadcast.
+    Dealing the summary out by another hash arranges that, and reveals its true size for the choice of
+    a broadcast.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    return rows.join(summary.repartition(F.xxhash64(*keys)), list(keys), how)
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
