@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from courtline.functions.columns import ColumnOrName, as_column, let
 from courtline.functions.text import from_code_point, trimmed
-from courtline.schemas import BOOLEAN, record
+from courtline.schemas import BOOLEAN, STRING, record
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PYTHON_STRINGS = _STRICT_JSON | {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true"}
@@ -34,16 +34,27 @@ _NEXT_BARE_TOKEN = rf"""(?s)\G((?:{_QUOTED}|[^'"A-Za-z_,+]++|{_SEPARATOR}|{_EXPO
 # NUL is illegal in both notations: a token that stays marked makes the text undecodable.
 _MARK = "\0"
 
+_NUMERIC_ESCAPE = r"(?s)^\\(?:x(\p{XDigit}{2})|U(\p{XDigit}{8})|([0-7]{1,3}))(.*)"
+_PYTHON_ONLY_ESCAPES = {"\\a": "\a", "\\v": "\v", "\\\n": ""}
+# Before any other character, Python takes a backslash to mean itself.
+_PLAIN_BACKSLASH = r"""^\\[^'"bfnrtuxU]"""
+
 
 def json_value(text: ColumnOrName, schema: T.DataType, options: Mapping[str, str] = _STRICT_JSON) -> Column:
     """Text that is wholly one JSON value of ``schema``, else null.
 
-    ``from_json`` alone ignores trailing junk and salvages the start of cut-off text. Here the text
-    is wrapped in an object with a last field that the parser reaches only if all before it is sound.
+    ``from_json`` alone ignores trailing junk and salvages what it can of broken text. Here the text is
+    wrapped in an object with a last field, which the parser must reach. If it met an error on the
+    way, a second pass that converts nothing tells a field of the wrong type from broken syntax.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"reached_end":true}'))
-    parsed = F.from_json(wrapped, record(value=schema, reached_end=BOOLEAN), dict(options))
-    return let(parsed, lambda whole: F.when(whole["reached_end"], whole["value"]))
+    options = {**options, "columnNameOfCorruptRecord": "flawed"}
+
+    def parse(wrapped: Column) -> Column:
+        typed = F.from_json(wrapped, record(value=schema, reached_end=BOOLEAN, flawed=STRING), options)
+        well_formed = F.from_json(wrapped, record(reached_end=BOOLEAN), options).reached_end
+        return let(typed, lambda read: F.when(read.reached_end & (read.flawed.isNull() | well_formed), read.value))
+
+    return let(F.concat(F.lit('{"value":'), text, F.lit(',"reached_end":true}')), parse)
 
 
 def json_records(text: ColumnOrName, element: T.StructType, options: Mapping[str, str] = _STRICT_JSON) -> Column:
@@ -92,20 +103,14 @@ def _with_json_escapes(text: Column) -> Column:
 
 
 def _json_escape(piece: Column) -> Column:
-    """Rewrite the Python escape at the start of ``piece`` as one that JSON knows."""
-    numeric = r"(?s)^\\(?:x(\p{XDigit}{2})|U(\p{XDigit}{8})|([0-7]{1,3}))(.*)"
-    short, long, octal, rest = (F.regexp_extract(piece, numeric, group) for group in (1, 2, 3, 4))
+    """Rewrite the Python escape at the start of ``piece``, if there is one, as one that JSON knows."""
+    short, long, octal, rest = (F.regexp_extract(piece, _NUMERIC_ESCAPE, group) for group in (1, 2, 3, 4))
     number = F.when(octal != "", F.conv(octal, 8, 10)).otherwise(F.conv(F.concat(short, long), 16, 10))
     character = let(
         number.cast("long"),
         lambda code: F.when(code <= 0xFFFF, F.format_string("\\u%04x", code)).otherwise(from_code_point(code)),
     )
-    tail = F.substr(piece, F.lit(3))
-    return (
-        F.when(~piece.rlike(r"""^\\[^'"bfnrtuxU]""") & ~piece.rlike(numeric), piece)
-        .when(piece.rlike(numeric), F.concat(character, rest))
-        .when(piece.startswith("\\a"), F.concat(F.lit("\a"), tail))
-        .when(piece.startswith("\\v"), F.concat(F.lit("\v"), tail))
-        .when(piece.startswith("\\\n"), tail)
-        .otherwise(F.concat(F.lit("\\"), piece))
-    )
+    rewritten = F.when(piece.rlike(_NUMERIC_ESCAPE), F.concat(character, rest))
+    for escape, meaning in _PYTHON_ONLY_ESCAPES.items():
+        rewritten = rewritten.when(piece.startswith(escape), F.replace(piece, F.lit(escape), F.lit(meaning)))
+    return rewritten.when(piece.rlike(_PLAIN_BACKSLASH), F.concat(F.lit("\\"), piece)).otherwise(piece)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime, time, timedelta
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,6 +53,12 @@ def local_instant(day: ColumnOrName, zone: str, hour: int = 0) -> Column:
     return F.make_timestamp_ltz(F.year(day), F.month(day), F.day(day), F.lit(hour), zero, zero, F.lit(zone))
 
 
+def day_bounds(first: date | None, last: date | None, zone: str) -> tuple[datetime | None, datetime | None]:
+    """The instants at which the local day ``first`` starts and ``last`` ends. Days have 23 to 25 hours."""
+    start, end = (day and datetime.combine(day, time(), ZoneInfo(zone)) for day in (first, last))
+    return start, end and end + timedelta(days=1)
+
+
 def wall_clock(moment: ColumnOrName, zone: str) -> Column:
     """What clocks in ``zone`` show at an instant, as a timestamp without a zone."""
     micros = F.unix_micros(F.from_utc_timestamp(moment, zone))

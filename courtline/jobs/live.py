@@ -14,7 +14,8 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtline.functions.times import PACIFIC, instant, local_date
+from courtline.functions.columns import within
+from courtline.functions.times import PACIFIC, day_bounds, instant, local_date
 from courtline.operators.quotes import prepare_quotes
 from courtline.operators.relational import first_per_key, look_up, small_frame
 from courtline.operators.snapshots import PAYLOAD_ORDER, flatten_live
@@ -76,7 +77,10 @@ def ingest_days(
             with_input = pages.select("run_day").union(snapshots.select("run_day")).dropna().distinct()
             progress.days = sorted(row.run_day for row in with_input.collect())
         is_due = F.col("run_day").isin(progress.days)
-        new_logs = _refresh_logs(pages.filter(is_due), warehouse, look_back_days, progress)
+        # Bounds on the bare timestamp let the scan skip the pages of other days.
+        bounds = day_bounds(min(progress.days, default=None), max(progress.days, default=None), PACIFIC)
+        due_pages = pages.filter(within("fetched_at", *bounds) & is_due)
+        new_logs = _refresh_logs(due_pages, warehouse, look_back_days, progress)
         _stage(snapshots.filter(is_due), teams, warehouse, progress)
         _promote(new_logs, warehouse, progress)
     except Exception as error:

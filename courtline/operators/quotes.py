@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, time, timedelta
-from zoneinfo import ZoneInfo
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from courtline.functions.columns import within
 from courtline.functions.naming import game_id
 from courtline.functions.numbers import decimal_number, finite
 from courtline.functions.text import trimmed
-from courtline.functions.times import EASTERN, PACIFIC, instant, local_date
+from courtline.functions.times import EASTERN, PACIFIC, day_bounds, instant, local_date
 from courtline.operators.relational import first_per_key, union_by_name
 from courtline.schemas import QUOTE_COLUMNS, SNAPSHOT_TIMES, require_columns
 
@@ -77,9 +76,8 @@ def taken_between(quotes: DataFrame, start: datetime | None = None, end: datetim
 
 
 def taken_on_days(quotes: DataFrame, first: date | None, last: date | None, zone: str = PACIFIC) -> DataFrame:
-    """Quotes taken on the local days ``first`` to ``last``, which may have 23 to 25 hours each."""
-    days = (first, last and last + timedelta(days=1))
-    return taken_between(quotes, *(day and datetime.combine(day, time(), ZoneInfo(zone)) for day in days))
+    """Quotes taken on the local days ``first`` to ``last``; each bound is optional."""
+    return taken_between(quotes, *day_bounds(first, last, zone))
 
 
 def latest_quotes(odds: DataFrame) -> DataFrame:

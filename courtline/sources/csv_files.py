@@ -1,7 +1,8 @@
 """Folders of headed CSV files whose layouts differ.
 
 One Spark scan over many CSV files aligns their columns by position. Here a first distributed pass
-finds each file's header; then the files of each layout are scanned together and aligned by name.
+finds each file's header; then the files of each layout are scanned together and aligned by name. The
+same pass finds the files with line breaks inside cells, the only ones that Spark cannot split.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtline.functions.text import empty_to_null
+from courtline.functions.text import empty_to_null, trimmed
 from courtline.operators.relational import small_frame, union_by_name
 from courtline.operators.timeline import number_rows
 from courtline.schemas import MissingColumnsError, text_record
@@ -31,10 +32,11 @@ _ORDINALS = {"row_id": [], "line_no": ["_path"]}
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """The files that share one header."""
+    """The files that share one header and one way of ending their lines."""
 
     header: tuple[str, ...]
     line_end: str
+    breaks_in_cells: bool
     paths: tuple[str, ...]
 
     def require(self, *names: str) -> None:
@@ -61,37 +63,29 @@ def find_layouts(
     lines = spark.read.text(list(folders), lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=recursive)
     if wanted is not None:
         lines = lines.filter(wanted)
-    # Nearly every data line holds a date and no header does, which leaves few lines to compare.
-    candidates = lines.filter((F.col("_metadata.file_block_start") == 0) & ~F.col("value").rlike(r"\d{4}-\d\d-\d\d"))
-    placed = candidates.select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("position"))
-    paths_by_header = defaultdict(list)
-    for path, header in placed.groupBy("file_path").agg(F.min_by("value", "position")).toLocalIterator():
-        paths_by_header[header.removeprefix(_BYTE_ORDER_MARK)].append(unquote(path))
+    paths_by_kind = defaultdict(list)
+    for path, header, breaks_in_cells in _describe_files(lines).toLocalIterator():
+        paths_by_kind[header.removeprefix(_BYTE_ORDER_MARK), breaks_in_cells].append(unquote(path))
     return [
         CsvLayout(
             header=tuple(aliases.get(name, name) for name in next(csv.reader([header]))),
             line_end="\r\n" if header.endswith("\r") else "\n",
+            breaks_in_cells=breaks_in_cells,
             paths=tuple(sorted(paths)),
         )
-        for header, paths in sorted(paths_by_header.items())
-        if header.strip()
+        for (header, breaks_in_cells), paths in sorted(paths_by_kind.items())
     ]
 
 
-def read_layouts(
-    spark: SparkSession, layouts: Sequence[CsvLayout], schema: T.StructType, *, multi_line: bool = True
-) -> DataFrame:
+def read_layouts(spark: SparkSession, layouts: Sequence[CsvLayout], schema: T.StructType) -> DataFrame:
     """Read files as one table of the declared ``schema``; empty cells and absent columns are null.
 
     Where the schema asks for them and a file does not state them, ``file_name`` is the file's own
     name, ``line_no`` counts its rows and ``row_id`` counts all rows in path order.
-
-    A file whose cells may hold line breaks is read by one task. Turn ``multi_line`` off for very
-    large files without any, so that Spark can split them.
     """
     if not layouts:
         return small_frame(spark, [], schema)
-    rows = union_by_name(_read_layout(spark, layout, schema, multi_line) for layout in layouts)
+    rows = union_by_name(_read_layout(spark, layout, schema) for layout in layouts)
     for ordinal, keys in _ORDINALS.items():
         if ordinal in schema.names and not all(ordinal in layout.header for layout in layouts):
             numbered = number_rows(materialize(rows), _FILE_ORDER, "_number", keys)
@@ -100,13 +94,29 @@ def read_layouts(
     return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 
-def _read_layout(spark: SparkSession, layout: CsvLayout, schema: T.StructType, multi_line: bool) -> DataFrame:
+def _describe_files(lines: DataFrame) -> DataFrame:
+    """Per file that is not blank: its path, its header line, and whether a quoted cell spans lines."""
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    # Nearly every data line holds a date and no header does, which leaves few lines to compare.
+    undated = ~line.rlike(r"\d{4}-\d\d-\d\d") & (trimmed(line) != "")
+    marked = lines.select(
+        "_metadata.file_path",
+        F.when((F.col("_metadata.file_block_start") == 0) & undated, line).alias("candidate"),
+        (quotes % 2 == 1).alias("open_quote"),
+    )
+    telling = marked.filter("candidate IS NOT NULL OR open_quote").withColumn("place", F.monotonically_increasing_id())
+    header = F.min_by("candidate", F.when(F.isnotnull("candidate"), F.col("place")))
+    return telling.groupBy("file_path").agg(F.coalesce(header, F.lit("")), F.bool_or("open_quote"))
+
+
+def _read_layout(spark: SparkSession, layout: CsvLayout, schema: T.StructType) -> DataFrame:
     cells = spark.read.csv(
         [literal_pattern(path) for path in layout.paths],
         schema=text_record(*(f"_c{place}" for place in range(len(layout.header)))),
         header=True,
         escape='"',
-        multiLine=multi_line,
+        multiLine=layout.breaks_in_cells,
         lineSep=layout.line_end,
     )
     # The metadata holds the name as part of a URI, in which a plus sign stands for itself.

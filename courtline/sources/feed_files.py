@@ -85,7 +85,7 @@ def stream_live_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return reader.csv(folder, header=True, enforceSchema=False, escape='"', multiLine=True, lineSep="\n")
 
 
-def read_season_odds_lines(spark: SparkSession, folder: str, *, multi_line: bool = True) -> DataFrame:
+def read_season_odds_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All ``odds*.csv`` files of a folder as one table of text, aligned by column name."""
     folders = current_partitions(spark, folder, SEASON_PARTITIONS) or [folder]
     layouts = find_layouts(spark, folders, "odds*.csv", FEED_ALIASES)
@@ -93,21 +93,21 @@ def read_season_odds_lines(spark: SparkSession, folder: str, *, multi_line: bool
         raise FileNotFoundError(f"no odds*.csv file in {folder}")
     for layout in layouts:
         layout.require("commence_time")
-    return read_layouts(spark, layouts, schemas.SEASON_ODDS_LINE, multi_line=multi_line)
+    return read_layouts(spark, layouts, schemas.SEASON_ODDS_LINE)
 
 
-def read_season_odds(spark: SparkSession, folder: str, *, multi_line: bool = True) -> DataFrame:
+def read_season_odds(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`read_season_odds_lines` with numeric prices and points and a typed fetch date."""
-    return read_season_odds_lines(spark, folder, multi_line=multi_line).withColumns(
+    return read_season_odds_lines(spark, folder).withColumns(
         {"price": decimal_number("price"), "point": decimal_number("point"), "fetch_date": calendar_date("fetch_date")}
     )
 
 
-def read_game_log_lines(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
+def read_game_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """An exported game-log file, or a folder of them, as one table of text."""
     layouts = find_layouts(spark, [current_version(spark, path) or path], "*.csv", GAME_LOG_ALIASES)
     if not layouts:
         raise FileNotFoundError(f"no CSV file at {path}")
     for layout in layouts:
         layout.require("game_date", *schemas.LOG_KEY)
-    return read_layouts(spark, layouts, schemas.GAME_LOG_LINE, multi_line=multi_line)
+    return read_layouts(spark, layouts, schemas.GAME_LOG_LINE)

@@ -76,7 +76,7 @@ class Database:
         constraints = [f"PRIMARY KEY ({_quoted(*relation.key)})"]
         if relation.parent:
             constraints.append(f'FOREIGN KEY ({_quoted(*relation.parent.key)}) REFERENCES "{relation.parent.name}"')
-        with self._connection() as connection:
+        with _connect(self.spark, self.url) as connection:
             exists = connection.getMetaData().getTables(None, connection.getSchema(), relation.name, None).next()
         if not exists:
             self.execute(f'CREATE TABLE "{relation.name}" ({", ".join([*self._columns(relation), *constraints])})')
@@ -120,12 +120,9 @@ class Database:
 
     def execute(self, statement: str) -> int:
         """Run one SQL statement in its own transaction and return the number of rows that it changed."""
-        with self._connection() as connection:
+        with _connect(self.spark, self.url) as connection:
             return connection.createStatement().executeUpdate(statement)
 
-    def _connection(self, attributes: str = ""):
-        return closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url + attributes))
-
     def _columns(self, relation: Relation) -> list[str]:
         kinds = dict(_SQL_TYPES)
         if self.url.startswith("jdbc:postgresql:"):
@@ -148,14 +145,17 @@ def session_database(spark: SparkSession) -> Iterator[Database]:
         raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
     spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
     database = Database(spark, f"jdbc:derby:memory:courtline_{uuid.uuid4().hex}")
-    with database._connection(";create=true"):
-        pass
     try:
-        yield database
+        with _connect(spark, f"{database.url};create=true"):
+            yield database
     finally:
         # Derby signals a successful drop with an exception.
         with suppress(Py4JJavaError):
-            database._connection(";drop=true")
+            _connect(spark, f"{database.url};drop=true")
+
+
+def _connect(spark: SparkSession, url: str) -> closing:
+    return closing(spark._jvm.java.sql.DriverManager.getConnection(url))
 
 
 def _quoted(*names: str) -> str:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from courtline import schemas
 from courtline.functions import markup, naming, nested, numbers, text, times
-from tests.support.rows import evaluate, table_html, utc
+from tests.support import plain
+from tests.support.rows import bookmaker, evaluate, feed_game, table_html, utc
 
 NAMED = schemas.record(name=schemas.STRING, price=schemas.DOUBLE)
 
@@ -138,6 +139,15 @@ def test_text_that_is_not_wholly_a_list_of_dicts_is_never_half_used(spark):
     assert decode(spark, cut_off + wrong) == [None] * (len(cut_off) + len(wrong))
 
 
+def test_damage_anywhere_in_a_text_is_noticed(spark):
+    whole = repr([feed_game(0, bookmaker(None), bookmaker())])
+    marks = ["", "]", "}", "[", "{", "'", ":", "x"]
+    damaged = [whole[:at] + mark + whole[at + lost :] for at in range(len(whole)) for mark in marks for lost in (0, 1)]
+    unreadable = [each for each in damaged if plain.literal_list(each) is None]
+    decoded = evaluate(spark, lambda column: nested.literal_records(column, schemas.GAME), unreadable)
+    assert len(decoded) > 1000 and decoded == [None] * len(unreadable)
+
+
 def test_a_very_long_literal_is_decoded_whole(spark):
     items = [{"name": f"it's \t{n}", "price": None} for n in range(20_000)] + [{"name": "x\\" * 50_000, "price": 1.0}]
     assert decode(spark, [repr(items)]) == [items]
@@ -182,7 +192,7 @@ def test_the_wanted_table_is_found(spark, html, expected):
 def test_cells_become_plain_text(spark):
     cells = {
         '<a href="/x?a>b">L<b>ink</b></a>': "Link",
-        "&nbsp; ": None,
+        "&nbsp; &nbsp": None,
         "&#64;&#x40;&commat;": "@@@",
         "&amp;lt; &lt;b&gt;": "&lt; <b>",
         "R&D &unknown; 1 < 2": "R&D &unknown; 1 < 2",

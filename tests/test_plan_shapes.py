@@ -30,7 +30,8 @@ def test_documents_are_parsed_once_in_the_jvm_without_a_shuffle(table):
     flat = plan_of(flatten_live(table("live_snapshots")).filter("point > 0"))
     cleaned = plan_of(page_logs(parse_team_pages(table("stat_pages"))).filter("home"))
     assert not re.search("Exchange|EvalPython|InPandas|InArrow", flat + cleaned)
-    assert flat.count("from_json") == 2
+    # One attempt on the text as it is, and one on the rewritten text for rows where that fails.
+    assert flat.count("from_json(StructField(value") == 2
     assert cleaned.count("<!--") == 1
 
 
