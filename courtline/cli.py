@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from zoneinfo import ZoneInfo
@@ -50,6 +50,7 @@ _OPTIONS = {
     "output": {"help": "folder to write to"},
     "model": {"help": "folder of the saved margin model"},
     "history": {"help": "folder of the evaluation history"},
+    "staging": {"help": "folder of the streamed staging table"},
     "checkpoint": {"help": "the stream's checkpoint folder"},
     "interval": {"help": "keep running, with this time between batches (default: catch up and stop)"},
     "since": {**_DAY, "help": "first day"},
@@ -70,7 +71,7 @@ _OPTIONS = {
     "max-trees": {"type": int, "help": "lower the boosted models' tree counts to this"},
     "comment": {"help": "a note to store with the run"},
     "board": {"choices": list(_BOARDS), "help": "the summary to keep current"},
-    "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of the queries below"},
 }
 
 Handler = Callable[[SparkSession, Namespace], None]
@@ -82,10 +83,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(prog="courtline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (handler, required, optional) in _COMMANDS.items():
-        command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        command = commands.add_parser(
+            name, help=handler.__doc__, description=handler.__doc__, formatter_class=RawDescriptionHelpFormatter
+        )
         command.set_defaults(handler=handler)
         for option in (*required, *optional):
             command.add_argument(f"--{option}", required=option in required, **_OPTIONS[option])
+    summaries = (f"  {name}: {query.__doc__.splitlines()[0]}" for name, query in named_queries().items())
+    commands.choices["query"].epilog = "\n".join(["queries:", *summaries])
     args = parser.parse_args(arguments)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -215,11 +220,11 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     training.score_upcoming_games(warehouse.odds_staging.read(), warehouse.game_logs.read(), args.model, args.output)
 
 
-@_command("stream-stage", "snapshots output checkpoint", "teams interval")
+@_command("stream-stage", "snapshots staging checkpoint", "teams interval")
 def _stream_stage(spark: SparkSession, args: Namespace) -> None:
     """Stage the quotes of landed live snapshots as they arrive."""
     snapshots = stream_live_snapshots(spark, args.snapshots)
-    query = ingest.stage_snapshots(snapshots, _teams(spark, args), args.output, args.checkpoint, args.interval)
+    query = ingest.stage_snapshots(snapshots, _teams(spark, args), args.staging, args.checkpoint, args.interval)
     query.awaitTermination()
 
 
@@ -230,12 +235,11 @@ def _stream_refresh(spark: SparkSession, args: Namespace) -> None:
     ingest.refresh_game_logs(pages, warehouse, args.checkpoint, args.look_back_days, args.interval).awaitTermination()
 
 
-@_command("stream-promote", "data-dir warehouse checkpoint", "interval")
+@_command("stream-promote", "staging warehouse checkpoint", "interval")
 def _stream_promote(spark: SparkSession, args: Namespace) -> None:
-    """Promote the quotes that arrive in odds_staging once their logs arrive in game_logs."""
-    quotes, logs = (stream_table(spark, args.data_dir, name) for name in ("odds_staging", "game_logs"))
-    query = ingest.promote_quotes(quotes, logs, Warehouse(spark, args.warehouse), args.checkpoint, args.interval)
-    query.awaitTermination()
+    """Promote the quotes of stream-stage as soon as the warehouse has their game logs."""
+    quotes, warehouse = ingest.stream_staged(spark, args.staging), Warehouse(spark, args.warehouse)
+    ingest.promote_quotes(quotes, None, warehouse, args.checkpoint, args.interval).awaitTermination()
 
 
 @_command("stream-board", "board data-dir output", "interval")

@@ -15,7 +15,7 @@ from courtline.jobs.odds_loads import QuoteLoad, load_quotes
 from courtline.operators.game_logs import conform_game_logs
 from courtline.operators.quotes import prepare_quotes
 from courtline.operators.relational import union_by_name
-from courtline.operators.snapshots import PAYLOAD_ORDER, flatten_live, snapshot_files
+from courtline.operators.snapshots import LISTING_ORDER, flatten_live, snapshot_files
 from courtline.operators.team_pages import PAGE_ORDER, page_logs, parse_team_pages
 from courtline.sources.feed_files import read_game_log_lines, read_snapshots
 from courtline.storage.scratch import materialize
@@ -69,9 +69,8 @@ def backfill(
     # Exported rows have no page and so sort first.
     logs = warehouse.game_logs.insert_if_absent(offered, PAGE_ORDER)
 
-    arrival = ["file_name", "line_no", *PAYLOAD_ORDER]
     flat = flatten_live(snapshots.filter(within(snapshot_file_day("file_name"), since, until)))
-    quotes = load_quotes(prepare_quotes(flat, teams, keep=arrival), warehouse, arrival)
+    quotes = load_quotes(prepare_quotes(flat, teams, keep=LISTING_ORDER), warehouse, LISTING_ORDER)
     log.info("prepared %d quotes from %d files", quotes.offered, files)
     log.info("inserted %d game logs and %d quotes", logs.rows, quotes.inserted.rows)
     return Backfill(files, logs, quotes)

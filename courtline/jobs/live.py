@@ -18,7 +18,7 @@ from courtline.functions.columns import within
 from courtline.functions.times import PACIFIC, day_bounds, instant, local_date
 from courtline.operators.quotes import prepare_quotes
 from courtline.operators.relational import first_per_key, look_up, small_frame
-from courtline.operators.snapshots import PAYLOAD_ORDER, flatten_live
+from courtline.operators.snapshots import LISTING_ORDER, flatten_live
 from courtline.operators.team_pages import PAGE_ORDER, check_look_back, page_logs, parse_team_pages, recent_logs
 from courtline.operators.timeline import number_rows
 from courtline.schemas import LOG_KEY
@@ -101,7 +101,7 @@ def _refresh_logs(pages: DataFrame, warehouse: Warehouse, look_back_days: int, p
 
 def _stage(snapshots: DataFrame, teams: DataFrame, warehouse: Warehouse, progress: _Progress) -> None:
     progress.count(snapshots, "run_day", "odds_rows_raw")
-    arrival = ["run_day", "file_name", "line_no", *PAYLOAD_ORDER]
+    arrival = ["run_day", *LISTING_ORDER]
     prepared = prepare_quotes(flatten_live(snapshots), teams, keep=arrival)
     # Redelivered lines tie in arrival order. Telling them apart lets many tasks share their numbering.
     quotes = materialize(prepared.withColumn("copy_no", F.monotonically_increasing_id()))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.naming import game_id_date, game_id_teams
-from courtline.operators.game_logs import GAME_ORDER, HOLDOUT_START, IDENTITY_COLUMNS, is_placed
+from courtline.operators.game_logs import GAME_ORDER, HOLDOUT_START, IDENTITY_COLUMNS, is_placed, split_holdout
 from courtline.operators.relational import first_per_key, look_up
 from courtline.operators.timeline import Measure, Previous, Recent, Total, look_back
 from courtline.schemas import LABEL, STATS, require_columns
@@ -105,8 +105,7 @@ def training_table(logs: DataFrame, settings: FeatureSettings = FeatureSettings(
 
     Holdout logs are set aside at the scan, before any feature is computed.
     """
-    require_columns(logs, IDENTITY_COLUMNS, "game logs")
-    return complete_games(pregame_form(logs.filter(F.col("game_date") < settings.holdout_start), settings), settings)
+    return complete_games(pregame_form(split_holdout(logs, settings.holdout_start).model, settings), settings)
 
 
 def upcoming_games(quotes: DataFrame, logs: DataFrame) -> DataFrame:

@@ -55,18 +55,15 @@ def is_placed() -> Column:
     return F.col("game_date").isNotNull() & F.col("opp").isNotNull()
 
 
-def label_split(logs: DataFrame, holdout_start: date = HOLDOUT_START) -> DataFrame:
-    """Add ``split``: ``invalid``, ``holdout`` or ``model``. Each row is labelled on its own."""
-    require_columns(logs, IDENTITY_COLUMNS, "game logs")
-    valid = is_placed() & F.col("game_id").isNotNull() & F.col("team").isNotNull()
-    split = F.when(~valid, "invalid").when(F.col("game_date") >= holdout_start, "holdout").otherwise("model")
-    return logs.withColumn("split", split)
+def split_holdout(logs: DataFrame, holdout_start: date = HOLDOUT_START) -> HoldoutSplit:
+    """Lock the holdout away. Each row is placed on its own and keeps all of its columns."""
+    return HoldoutSplit(**{name: logs.filter(rule) for name, rule in _split_rules(logs, holdout_start).items()})
 
 
-def split_holdout(logs: DataFrame, holdout_start: date = HOLDOUT_START) -> HoldoutSplit:
-    """The three parts of :func:`label_split` as separate frames with all input columns."""
-    labelled = label_split(logs, holdout_start)
-    return HoldoutSplit(*(labelled.filter(F.col("split") == name).drop("split") for name in HoldoutSplit._fields))
+def label_split(logs: DataFrame, holdout_start: date = HOLDOUT_START) -> DataFrame:
+    """Add ``split``, the name of the part of :func:`split_holdout` that a row belongs to."""
+    labels = [F.when(rule, name) for name, rule in _split_rules(logs, holdout_start).items()]
+    return logs.withColumn("split", F.coalesce(*labels))
 
 
 def require_side(logs: DataFrame, *, home: bool) -> None:
@@ -100,3 +97,10 @@ def revisions(incoming: DataFrame, stored: DataFrame, tolerance: float = 1e-6) -
     old, new = finite("stored_value"), finite("incoming_value")
     changed = cells.filter((old.isNull() != new.isNull()) | (F.abs(old - new) > tolerance))
     return changed.withColumns({"stored_value": old, "incoming_value": new})
+
+
+def _split_rules(logs: DataFrame, holdout_start: date) -> dict[str, Column]:
+    require_columns(logs, IDENTITY_COLUMNS, "game logs")
+    valid = is_placed() & F.col("game_id").isNotNull() & F.col("team").isNotNull()
+    early = F.col("game_date") < holdout_start
+    return {"model": valid & early, "holdout": valid & ~early, "invalid": ~valid}

@@ -18,8 +18,9 @@ from courtline.functions.numbers import finite
 from courtline.operators.relational import evaluate_once
 from courtline.schemas import BOOKMAKER, GAME, GAME_FIELDS, require_columns
 
-# With ``game_no`` or ``line_no`` before them, these positions order a file's quotes as it lists them.
-PAYLOAD_ORDER = ["bookmaker_no", "market_no", "outcome_no"]
+_PAYLOAD_ORDER = ["bookmaker_no", "market_no", "outcome_no"]
+# These columns order flattened live quotes as their files list them.
+LISTING_ORDER = ["file_name", "line_no", *_PAYLOAD_ORDER]
 
 
 def decode_historical(snapshots: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def level_counts(flat: DataFrame) -> DataFrame:
     """
     if "game_no" not in flat.columns:
         flat = flat.withColumn("game_no", F.lit(1))
-    positions = ["game_no", *PAYLOAD_ORDER]
+    positions = ["game_no", *_PAYLOAD_ORDER]
     counts = [
         F.count_if(F.greatest(F.lit(1), *positions[depth:]) == 1).alias(f"{level}_rows")
         for depth, level in enumerate(["input", "game", "bookmaker", "market"])

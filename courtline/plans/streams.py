@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtline.plans.workspace import scratch_warehouse
-from courtline.schemas import INT, LOG_COLUMNS, QUOTE, QUOTE_COLUMNS, STAGED_QUOTE, STRING, joined, record
+from courtline.schemas import LOG_COLUMNS, QUOTE_COLUMNS, STAGED_QUOTE
 from courtline.sources.tables import read_table, stream_table
 from courtline.storage.scratch import scratch_folder
 from courtline.streaming import boards, ingest
@@ -16,8 +16,7 @@ def stream_odds_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots, teams = stream_table(spark, data_dir, "live_snapshots"), read_table(spark, data_dir, "teams")
     staging = scratch_folder(spark, "staging")
     ingest.stage_snapshots(snapshots, teams, staging, _checkpoint(spark)).awaitTermination()
-    staged = joined(record(file_name=STRING, line_no=INT), QUOTE)
-    return spark.read.schema(staged).parquet(staging).select(staged.names)
+    return spark.read.schema(ingest.LISTED_QUOTE).parquet(staging).select("file_name", "line_no", *QUOTE_COLUMNS)
 
 
 def stream_dedupe_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,6 +84,13 @@ class Table:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(literal_pattern(location))
 
+    def stream(self) -> DataFrame:
+        """The rows as a stream that goes on with every later append, until the table is replaced."""
+        if not self.exists():
+            self.replace(self.read())
+        reader = self.spark.readStream.schema(self.layout.schema).option("recursiveFileLookup", True)
+        return reader.parquet(literal_pattern(current_version(self.spark, self.folder)))
+
     def read_near(self, rows: DataFrame) -> DataFrame:
         """A part of the table that holds every stored row sharing a key with ``rows``.
 

@@ -31,7 +31,7 @@ INGEST_COUNTERS = [
 GAME_LOGS = Layout(joined(schemas.GAME_LOG, record(page_id=LONG)), schemas.LOG_KEY, BY_SEASON, optional=["page_id"])
 ODDS = Layout(schemas.QUOTE, schemas.QUOTE_KEY, BY_SEASON)
 ODDS_STAGING = Layout(schemas.STAGED_QUOTE, ["stage_id"], BY_SNAPSHOT_DAY)
-DISTINCT_QUOTES = Layout(schemas.STAGED_QUOTE, schemas.QUOTE_KEY, BY_SEASON)
+DISTINCT_QUOTES = Layout(schemas.STAGED_QUOTE, schemas.QUOTE_KEY, BY_SEASON, optional=["stage_id"])
 INGEST_STATUS = Layout(
     record(
         run_day=DATE,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,10 +17,10 @@ from courtline.functions.times import PACIFIC, local_date
 from courtline.jobs.live import LOOK_BACK_DAYS
 from courtline.jobs.odds_loads import promote_staged
 from courtline.operators.quotes import prepare_quotes
-from courtline.operators.relational import look_up, small_frame
-from courtline.operators.snapshots import flatten_live
+from courtline.operators.relational import look_up, small_frame, union_by_name
+from courtline.operators.snapshots import LISTING_ORDER, flatten_live
 from courtline.operators.team_pages import PAGE_ORDER, check_look_back, page_logs, parse_team_pages, recent_logs
-from courtline.schemas import LOG_KEY, LONG, record
+from courtline.schemas import DATE, INT, LOG_KEY, LONG, QUOTE, STRING, joined, record
 from courtline.storage.filesystem import child
 from courtline.storage.scratch import materialize
 from courtline.storage.table import Layout
@@ -28,6 +28,9 @@ from courtline.storage.warehouse import Warehouse
 from courtline.streaming.runner import start
 from courtline.streaming.upserts import UpsertTable
 
+# What :func:`stage_snapshots` writes: each quote with its place in its snapshot file.
+LISTED_QUOTE = joined(record(file_name=STRING, **dict.fromkeys(LISTING_ORDER[1:], INT)), QUOTE)
+
 _PROMOTION_COUNTS = Layout(record(batch=LONG, staged=LONG, eligible=LONG, promoted=LONG), ["batch"])
 
 
@@ -38,12 +41,17 @@ def stage_snapshots(
 
     No key is checked. The file sink's own commit log makes each batch appear exactly once.
     """
-    quotes = prepare_quotes(flatten_live(snapshots), teams, keep=["file_name", "line_no"])
+    quotes = prepare_quotes(flatten_live(snapshots), teams, keep=LISTING_ORDER)
     by_day = quotes.withColumn("snapshot_day", local_date("snapshot_time_pacific", PACIFIC))
     writer = by_day.hint("rebalance", "snapshot_day").writeStream.format("parquet").partitionBy("snapshot_day")
     return start(writer.option("path", staging_folder), checkpoint, interval)
 
 
+def stream_staged(spark: SparkSession, staging_folder: str) -> DataFrame:
+    """Follow the output of :func:`stage_snapshots`."""
+    return spark.readStream.schema(joined(LISTED_QUOTE, record(snapshot_day=DATE))).parquet(staging_folder)
+
+
 def dedupe_quotes(
     quotes: DataFrame, warehouse: Warehouse, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -78,13 +86,17 @@ def promotion_counts(warehouse: Warehouse) -> UpsertTable:
 
 
 def promote_quotes(
-    quotes: DataFrame, logs: DataFrame, warehouse: Warehouse, checkpoint: str, interval: str | None = None
+    quotes: DataFrame, logs: DataFrame | None, warehouse: Warehouse, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Hold arriving quotes in ``distinct_quotes`` until their game log has arrived, then add them to ``odds``.
 
     Either may come first. A batch looks only at the games that it brings a quote or a log for, so its
     cost does not grow with the number of quotes that are waiting.
+
+    ``quotes`` have a ``stage_id`` or come from :func:`stage_snapshots`. ``logs`` are stored as they
+    arrive; with ``None``, the job follows the logs that another job stores in the warehouse.
     """
+    arrival_order = ["stage_id"] if "stage_id" in quotes.columns else LISTING_ORDER
     counts = promotion_counts(warehouse)
     is_quote = F.col("is_quote")
 
@@ -92,15 +104,15 @@ def promote_quotes(
         # With the same load id, a replayed batch records the same counts although it adds nothing.
         load_id = uuid.uuid5(uuid.NAMESPACE_URL, child(checkpoint, str(batch_id))).hex
         batch = materialize(batch)
-        warehouse.game_logs.insert_if_absent(batch.filter(~is_quote))
-        staged = warehouse.distinct_quotes.insert_if_absent(batch.filter(is_quote), ["stage_id"], load_id)
+        if logs is not None:
+            warehouse.game_logs.insert_if_absent(batch.filter(~is_quote))
+        staged = warehouse.distinct_quotes.insert_if_absent(batch.filter(is_quote), arrival_order, load_id)
         touched = batch.select(LOG_KEY).distinct()
         waiting = look_up(warehouse.distinct_quotes.read_near(batch), touched, LOG_KEY, "left_semi")
         promotion = promote_staged(waiting, warehouse.game_logs.read_near(batch), warehouse.odds, load_id=load_id)
         row = {"staged": staged.rows, "eligible": promotion.eligible, "promoted": promotion.promoted.rows}
         counts.upsert(small_frame(warehouse.spark, [{"batch": batch_id, **row}], _PROMOTION_COUNTS.schema), batch_id)
 
-    arrivals = quotes.withColumn("is_quote", F.lit(True)).unionByName(
-        logs.withColumn("is_quote", F.lit(False)), allowMissingColumns=True
-    )
+    results = warehouse.game_logs.stream().select(LOG_KEY) if logs is None else logs
+    arrivals = union_by_name([quotes.withColumn("is_quote", F.lit(True)), results.withColumn("is_quote", F.lit(False))])
     return start(arrivals.writeStream.foreachBatch(promote), checkpoint, interval)

@@ -6,11 +6,12 @@ import pytest
 
 from courtline.cli import main
 from courtline.plans import loads_sql, market_sql, streams_sql
-from courtline.schemas import LOG_KEY, QUOTE_COLUMNS, QUOTE_KEY
+from courtline.schemas import LIVE_SNAPSHOT, LOG_KEY, QUOTE_COLUMNS, QUOTE_KEY
 from courtline.sources.tables import read_table
 from courtline.storage.exports import append_csv
 from courtline.storage.run_history import RunHistory
 from courtline.streaming.boards import DailyCounts
+from tests.support import rows as make
 from tests.support.compare import assert_same, run_sql, values_of
 
 
@@ -39,7 +40,7 @@ def test_from_saved_responses_and_pages_to_a_sound_warehouse(spark, command, tmp
     last_day = max(folder.name for folder in (tmp_path / "live").glob("day=*")).removeprefix("day=")
     command("live-ingest --snapshots {out}/live --days " + last_day + shared)
     command("promote --warehouse {warehouse} --since 2021-01-01 --until " + last_day)
-    command("stream-stage --snapshots {out}/live --output {out}/staged --checkpoint {out}/state --teams {teams}")
+    command("stream-stage --snapshots {out}/live --staging {out}/staged --checkpoint {out}/state --teams {teams}")
 
     odds = warehouse.odds.read()
     assert list((tmp_path / "seasons").glob("version=1/season=2026/playoffs=false/odds*.csv"))
@@ -51,6 +52,22 @@ def test_from_saved_responses_and_pages_to_a_sound_warehouse(spark, command, tmp
     assert_same(streamed.select(QUOTE_COLUMNS), staged)
 
 
+def test_the_three_ingest_streams_feed_each_other(spark, command, tmp_path, warehouse):
+    def catch_up(snapshots, pages):
+        append_csv(make.frame(spark, LIVE_SNAPSHOT, snapshots), str(tmp_path / "live"))
+        make.pages(spark, *pages).write.mode("append").parquet(str(tmp_path / "stat_pages.parquet"))
+        command("stream-stage --snapshots {out}/live --staging {out}/staged --checkpoint {out}/a --teams {out}/clubs")
+        command("stream-refresh --data-dir {out} --warehouse {warehouse} --checkpoint {out}/b")
+        command("stream-promote --staging {out}/staged --warehouse {warehouse} --checkpoint {out}/c")
+        return values_of(warehouse.odds.read(), "game_id", "point")
+
+    make.teams(spark).write.parquet(str(tmp_path / "clubs"))
+    listed_twice = make.live_line(9, make.bookmaker(point=1.0), make.bookmaker(point=2.0), fetched_on=0)
+    assert catch_up([], []) == []
+    assert catch_up([listed_twice], []) == []
+    assert catch_up([], [make.page(1, make.page_row(9), fetched_on=10)]) == [("2024-01-10-ASH-BAY", 1.0)]
+
+
 def test_evaluate_train_and_score(spark, command, league_dir, tmp_path, warehouse):
     for name in ("game_logs", "odds_staging"):
         getattr(warehouse, name).append(read_table(spark, league_dir, name))
