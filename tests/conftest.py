@@ -10,8 +10,10 @@ from courtline.operators.skew import HOT_KEY_SETTING
 from courtline.session import build_session
 from courtline.storage.warehouse import Warehouse
 from tests.support.collisions import write_colliding_tables
+from tests.support.documents import write_odd_documents
 from tests.support.messy import write_empty_tables, write_messy_tables
 from tests.support.runs import QueryRun
+from tests.support.seasons import write_small_league
 
 
 @pytest.fixture(scope="session")
@@ -85,6 +87,22 @@ def colliding_dir(tmp_path_factory) -> str:
     return str(target)
 
 
+@pytest.fixture(scope="session")
+def documents_dir(tmp_path_factory) -> str:
+    """A few snapshots and pages with every kind of flaw."""
+    target = tmp_path_factory.mktemp("documents")
+    write_odd_documents(target)
+    return str(target)
+
+
+@pytest.fixture(scope="session")
+def small_league_dir(tmp_path_factory) -> str:
+    """Logs and quotes of four teams, with odd rows among them."""
+    target = tmp_path_factory.mktemp("small_league")
+    write_small_league(target)
+    return str(target)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tiny_dir, tmp_path_factory) -> str:
     """Tables without any rows."""

@@ -10,12 +10,8 @@ import random
 from datetime import date, timedelta
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-
 from courtline import schemas
-from tests.support.rows import utc
+from tests.support.rows import utc, write_table
 
 NAN, INFINITY = float("nan"), float("inf")
 CODES = ["A", "B", "a", "É"]
@@ -40,7 +36,7 @@ def write_colliding_tables(target: Path, seed: int = 0) -> None:
         if unique:
             rows = list({tuple(row[column] for column in unique): row for row in rows}.values())
         chance.shuffle(rows)
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), target / f"{name}.parquet")
+        write_table(target, name, schema, rows)
 
     scores = [100, 101, 103] * 30 + [32767, -32768, None]
     quote = {

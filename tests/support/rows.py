@@ -4,11 +4,22 @@ from __future__ import annotations
 
 import random
 from datetime import date, datetime, timedelta, timezone
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from courtline import schemas
 from courtline.operators.relational import small_frame
 
 OPENING_DAY = date(2024, 1, 1)
+TEAMS = [
+    {"full_name": "Ash Owls", "team": "ASH", "team_id": 1, "large_market": True},
+    {"full_name": "Ashford Owls", "team": "ASH", "team_id": 1, "large_market": True},
+    {"full_name": "Bay Elks", "team": "BAY", "team_id": 2, "large_market": False},
+    {"full_name": "Cove Rays", "team": "COV", "team_id": 3, "large_market": False},
+]
 TEAM_HEADER = ["Rk", "Gtm", "Date", "", "Opp", "Rslt", "Tm", "Opp", "OT", *schemas.TEAM_STAT_HEADINGS.values()]
 TEAM_HEADER += ["eFG%", "TOV%", "ORB%", "FT/FGA"]
 
@@ -32,10 +43,12 @@ def evaluate(spark, function, values, kind=schemas.STRING) -> list:
     return rows.select(function("value").alias("result")).toArrow()["result"].to_pylist()
 
 
+def write_table(folder: Path, name: str, schema, rows: list[dict]) -> None:
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), folder / f"{name}.parquet")
+
+
 def teams(spark):
-    spellings = [("Ash Owls", "ASH", 1), ("Ashford Owls", "ASH", 1), ("Bay Elks", "BAY", 2), ("Cove Rays", "COV", 3)]
-    rows = [dict(zip(schemas.TEAM.names, (*spelling, spelling[1] == "ASH"))) for spelling in spellings]
-    return frame(spark, schemas.TEAM, rows)
+    return frame(spark, schemas.TEAM, TEAMS)
 
 
 def game(number: int, host: str = "ASH", guest: str = "BAY", margin: int | None = 5, **stats) -> list[dict]:

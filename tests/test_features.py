@@ -113,9 +113,8 @@ def test_meetings_are_seen_from_the_present_home_team(spark):
     logs = make.logs(
         spark, make.game(0, margin=4), make.game(1, margin=None), make.game(2, "BAY", "ASH", 10), make.game(2, margin=1)
     )
-    assert values_of(
-        matchups.head_to_head(logs), "game_id", "n_meetings", "home_team_wins", "mean_margin", "last_meeting"
-    )[2:] == [
+    meetings = matchups.head_to_head(logs)
+    assert values_of(meetings, "game_id", "n_meetings", "home_team_wins", "mean_margin", "last_meeting")[2:] == [
         ("2024-01-03-ASH-BAY", 1, 1, 4.0, make.day(0)),
         ("2024-01-03-BAY-ASH", 1, 0, -4.0, make.day(0)),
     ]

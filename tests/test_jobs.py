@@ -216,9 +216,8 @@ def test_a_failed_ingest_is_recorded_and_can_be_restarted(spark, warehouse, monk
         stop_at(patch, warehouse.odds)
         live.ingest_days(*inputs)
     live.ingest_days(*inputs)
-    assert values_of(
-        warehouse.ingest_status.read(), "outcome", "message", "inserted_game_logs_rows", "promoted_odds_rows"
-    ) == [
+    status = warehouse.ingest_status.read()
+    assert values_of(status, "outcome", "message", "inserted_game_logs_rows", "promoted_odds_rows") == [
         ("error", "RuntimeError: made-up stop", 1, 0),
         ("success", None, 0, 1),
     ]

@@ -12,12 +12,14 @@ from tests.support import plain
 from tests.support.compare import assert_same, run_sql, table_rows
 from tests.support.runs import runs
 
+TABLE_SETS = ["league", "messy", "documents"]
+
 
 def tables(data_dir, *names):
     return [table_rows(data_dir, name) for name in names]
 
 
-@runs(feeds.decode_payloads)
+@runs(feeds.decode_payloads, on=TABLE_SETS)
 def test_decode_payloads(run):
     def described(source, row, text):
         items = plain.literal_list(text)
@@ -34,20 +36,20 @@ def test_decode_payloads(run):
     assert_same(run.result, expected)
 
 
-@runs(feeds.unnest_games)
+@runs(feeds.unnest_games, on=TABLE_SETS)
 def test_unnest_games(run):
     games = [game for row in table_rows(run.data_dir, "historical_snapshots") for game in plain.games_of(row)]
     expected = [game | {"n_bookmakers": None if game["books"] is None else len(game["books"])} for game in games]
     assert_same(run.result, expected)
 
 
-@runs(feeds.flatten_live_odds)
+@runs(feeds.flatten_live_odds, on=TABLE_SETS)
 def test_flatten_live_odds(run):
     games = plain.live_games(table_rows(run.data_dir, "live_snapshots"))
     assert_same(run.result, [row for game in games for row in plain.outcomes_of(game)])
 
 
-@runs(feeds.flatten_row_counts)
+@runs(feeds.flatten_row_counts, on=TABLE_SETS)
 def test_flatten_row_counts(run):
     def counts(source, rows, games):
         books = [book for game in games for book in game["books"] or [{}]]
@@ -64,7 +66,7 @@ def test_flatten_row_counts(run):
     assert_same(run.result, expected)
 
 
-@runs(feeds.build_season_odds)
+@runs(feeds.build_season_odds, on=TABLE_SETS)
 def test_build_season_odds(run):
     expected = [
         outcome | {"season": phase.last_day.year, "playoffs": phase.playoffs, "fetch_date": day}
@@ -78,7 +80,7 @@ def test_build_season_odds(run):
     assert_same(run.result, expected)
 
 
-@runs(logs.extract_html_tables)
+@runs(logs.extract_html_tables, on=TABLE_SETS)
 def test_extract_html_tables(run):
     expected = []
     for page in table_rows(run.data_dir, "stat_pages"):
@@ -92,12 +94,12 @@ def test_extract_html_tables(run):
     assert_same(run.result, expected)
 
 
-@runs(logs.clean_team_logs)
+@runs(logs.clean_team_logs, on=TABLE_SETS)
 def test_clean_team_logs(run):
     assert_same(run.result, plain.team_logs(table_rows(run.data_dir, "stat_pages")))
 
 
-@runs(logs.skipped_team_pages, on=["league"])
+@runs(logs.skipped_team_pages, on=TABLE_SETS)
 def test_skipped_team_pages(run):
     pages = [page for page in table_rows(run.data_dir, "stat_pages") if page["kind"] == "team"]
     used = {log["page_id"] for log in plain.team_logs(pages)}
@@ -105,7 +107,7 @@ def test_skipped_team_pages(run):
     assert_same(run.result.drop_columns("problem"), skipped)
 
 
-@runs(logs.page_layouts, on=["league"])
+@runs(logs.page_layouts, on=TABLE_SETS)
 def test_page_layouts(run):
     seen = defaultdict(list)
     for page in table_rows(run.data_dir, "stat_pages"):
@@ -121,7 +123,7 @@ def test_page_layouts(run):
     assert_same(run.result, expected)
 
 
-@runs(logs.page_coverage)
+@runs(logs.page_coverage, on=TABLE_SETS)
 def test_page_coverage(run):
     pages = [page for page in table_rows(run.data_dir, "stat_pages") if page["kind"] == "team"]
     usable = {log["page_id"] for log in plain.team_logs(pages, min_body_rows=2)}
@@ -137,7 +139,7 @@ def test_page_coverage(run):
     assert_same(run.result, expected)
 
 
-@runs(players.player_box_scores)
+@runs(players.player_box_scores, on=TABLE_SETS)
 def test_player_box_scores(run):
     pages, ids = tables(run.data_dir, "stat_pages", "player_ids")
     names = {row["ref_id"]: row["player_name"] for row in sorted(ids, key=lambda row: row["row_id"])}
@@ -158,7 +160,7 @@ def test_player_box_scores(run):
     assert_same(run.result, expected)
 
 
-@runs(loads.ingest_game_log_history)
+@runs(loads.ingest_game_log_history, on=TABLE_SETS)
 def test_ingest_game_log_history(run):
     pages, stored = tables(run.data_dir, "stat_pages", "game_logs")
     known = set(map(plain.log_key, stored))
@@ -167,7 +169,7 @@ def test_ingest_game_log_history(run):
     assert_same(run.result, expected)
 
 
-@runs(loads.backfill_from_raw)
+@runs(loads.backfill_from_raw, on=TABLE_SETS)
 def test_backfill_from_raw(run):
     snapshots, pages, teams, stored, odds = tables(
         run.data_dir, "live_snapshots", "stat_pages", "teams", "game_logs", "odds"
@@ -191,19 +193,19 @@ def test_backfill_from_raw(run):
     assert_same(run.result, expected)
 
 
-@runs(loads.live_ingest)
+@runs(loads.live_ingest, on=TABLE_SETS)
 def test_live_ingest_equals_running_the_days_in_turn(run):
     inputs = tables(run.data_dir, "live_snapshots", "stat_pages", "teams", "game_logs", "odds_staging", "odds")
     assert_same(run.result, list(plain.ingest_day_by_day(*inputs)))
 
 
-@runs(streams.stream_odds_ingest)
+@runs(streams.stream_odds_ingest, on=TABLE_SETS)
 def test_stream_odds_ingest(run):
     expected = list(plain.live_quotes(*tables(run.data_dir, "live_snapshots", "teams")))
     assert_same(run.result, expected)
 
 
-@runs(streams.stream_refresh_game_logs)
+@runs(streams.stream_refresh_game_logs, on=TABLE_SETS)
 def test_stream_refresh_game_logs(run):
     pages, stored = tables(run.data_dir, "stat_pages", "game_logs")
     known = set(map(plain.log_key, stored))
