@@ -10,9 +10,10 @@ from courtline.functions.text import trimmed
 from courtline.functions.times import season_of
 from courtline.operators.game_logs import home_games
 from courtline.operators.quotes import pregame_quotes
-from courtline.operators.skew import with_group_values
-from courtline.operators.timeline import Previous, look_back
+from courtline.operators.skew import has_hot_key, with_group_values
+from courtline.operators.timeline import Previous, look_back, number_rows
 from courtline.schemas import LOG_KEY, QUOTE_KEY
+from courtline.storage.scratch import materialize
 
 # One bookmaker's successive quotes for one game form a line.
 LINE_KEY = ["game_id", "bookmaker_key"]
@@ -89,25 +90,27 @@ def closing_line_accuracy(odds: DataFrame, logs: DataFrame) -> DataFrame:
 def consensus_lines(odds: DataFrame) -> DataFrame:
     """Per snapshot of a game, the median spread and the bookmaker with the best line for each side.
 
-    The median is exact. Its state is one counter per distinct point, and points come in halves, so
-    it stays small however many bookmakers quote.
+    The median is exact. Spark's own holds a snapshot's points in one task, so if one snapshot is hot,
+    the quotes are ranked in parallel and the middle ones are averaged.
     """
-    point = F.col("point")
+    point, snapshot = F.col("point"), ["game_id", TAKEN_AT]
+    quotes = odds.filter(finite(point).isNotNull()).select(*QUOTE_KEY, point)
+    median = F.median(point)
+    if has_hot_key(quotes, snapshot):
+        counted = with_group_values(quotes, snapshot, {"size": F.count("*")})
+        quotes = number_rows(materialize(counted), ["point", "bookmaker_key"], "rank", snapshot)
+        median = F.avg(F.when(F.abs(F.col("rank") - (F.col("size") + 1) / 2) < 1, point))
 
     def best_book(disadvantage: Column) -> Column:
         return F.min_by("bookmaker_key", F.struct(disadvantage, "bookmaker_key"))
 
-    return (
-        odds.filter(finite(point).isNotNull())
-        .groupBy("game_id", TAKEN_AT)
-        .agg(
-            F.count("*").alias("n_books"),
-            F.median(point).alias("median_point"),
-            F.max(point).alias("best_home_point"),
-            best_book(-point).alias("best_home_book"),
-            (0.0 - F.min(point)).alias("best_away_point"),
-            best_book(point).alias("best_away_book"),
-        )
+    return quotes.groupBy(snapshot).agg(
+        F.count("*").alias("n_books"),
+        median.alias("median_point"),
+        F.max(point).alias("best_home_point"),
+        best_book(-point).alias("best_home_book"),
+        (0.0 - F.min(point)).alias("best_away_point"),
+        best_book(point).alias("best_away_book"),
     )
 
 

@@ -120,6 +120,7 @@ def started_runs(request, spark):
     """
     eager_to_split = spark.newSession()
     eager_to_split.conf.set(HOT_KEY_SETTING, "10")
+    eager_to_split.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
     sessions = {"league": spark.newSession(), "messy": eager_to_split}
     selected = [item for item in request.session.items if item.module is request.module and "run" in item.fixturenames]
 

@@ -6,6 +6,7 @@ from courtline import schemas
 from courtline.models import edges
 from courtline.operators import lines, market
 from courtline.operators.quotes import latest_quotes
+from courtline.operators.skew import HOT_KEY_SETTING
 from tests.support import rows as make
 from tests.support.compare import assert_same, values_of
 
@@ -70,6 +71,14 @@ def test_consensus_averages_the_middle_two_and_breaks_ties_by_key(spark):
     assert values_of(consensus, *consensus.columns[2:]) == [(4, -3.5, -3.0, "a", 4.0, "c")]
 
 
+def test_the_median_of_a_hot_snapshot_is_the_same(spark, set_conf):
+    sizes = {0: 200, 1: 1, 2: 2, 3: 5}
+    rows = [make.quote(0, f"book{n}", minute, n * n % 97 / 3) for minute, size in sizes.items() for n in range(size)]
+    in_one_task = lines.consensus_lines(make.quotes(spark, *rows))
+    set_conf({HOT_KEY_SETTING: "0", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert_same(lines.consensus_lines(make.quotes(spark, *rows)), in_one_task)
+
+
 def test_juice_needs_a_usable_first_price_on_both_sides(spark):
     sides = [
         (0, "Ash Owls", "1.6"),
