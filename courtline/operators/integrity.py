@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.times import PACIFIC, local_date
+from courtline.operators.pruning import narrowed_to
 from courtline.operators.relational import look_up
 from courtline.operators.timeline import Previous, look_back
 from courtline.schemas import LOG_KEY, QUOTE_KEY, require_columns
@@ -105,6 +106,7 @@ def staging_backlog(staged: DataFrame, odds: DataFrame, logs: DataFrame) -> Data
 
     A stranded quote has its log by now but was never promoted, because the log came on a later day.
     """
+    odds = narrowed_to(odds, staged, "game_id")
     copies = staged.groupBy(*QUOTE_KEY, "team").count()
     flagged = copies.join(odds.select(*QUOTE_KEY, F.lit(True).alias("is_stored")), QUOTE_KEY, "left").join(
         logs.select(*LOG_KEY, F.lit(True).alias("has_log")), LOG_KEY, "left"

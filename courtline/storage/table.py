@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtline.functions.columns import ColumnOrName
+from courtline.operators.pruning import narrowed_to
 from courtline.operators.relational import first_per_key, small_frame
 from courtline.schemas import STRING, joined, record, require_columns
 from courtline.storage.filesystem import literal_pattern
@@ -94,18 +95,10 @@ class Table:
     def read_near(self, rows: DataFrame) -> DataFrame:
         """A part of the table that holds every stored row sharing a key with ``rows``.
 
-        It is limited to the partitions of ``rows`` and to their range of the leading key column, so
-        a small load scans little of a large table. The partitioning must follow from the key.
+        A small load thus scans little of a large table. The partitioning must follow from the key.
         """
-        stored = self.read()
-        if not self.exists():
-            return stored
-        leading = self.key[0]
-        wanted = [F.collect_set(part.value()) for part in self._partitions]
-        low, high, *values = rows.agg(F.min(leading), F.max(leading), *wanted).first()
-        for part, present in zip(self._partitions, values):
-            stored = stored.filter(F.col(part.column).isin(present) | F.col(part.column).isNull())
-        return stored.filter(F.col(leading).between(F.lit(low), F.lit(high)))
+        partitions = {part.column: part.value() for part in self._partitions}
+        return narrowed_to(self.read(), rows, self.key[0], partitions) if self.exists() else self.read()
 
     def read_load(self, load: Load) -> DataFrame:
         """The rows that one load wrote. Parquet statistics skip the files of all other loads."""
@@ -124,9 +117,9 @@ class Table:
     def insert_if_absent(self, rows: DataFrame, order: Sequence[ColumnOrName] = (), load_id: str | None = None) -> Load:
         """Add the rows whose key is complete and new; stored rows never change.
 
-        ``order`` picks the winner among rows that share a key. The rows are read twice, so materialize
-        them first if they are costly. Loading them again adds nothing; if both attempts have the same
-        ``load_id``, the second also counts the rows that the first wrote.
+        ``order`` picks the winner among rows that share a key. The rows are read more than once, so
+        materialize them first if they are costly. Loading them again adds nothing; if both attempts have
+        the same ``load_id``, the second also counts the rows that the first wrote.
         """
         stored = self.read_near(rows)
         earlier = stored.filter(F.col("load_id") == load_id).count() if load_id and self.exists() else 0

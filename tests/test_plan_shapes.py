@@ -4,12 +4,14 @@ import re
 
 import pytest
 
+from courtline.operators.pruning import narrowed_to
 from courtline.operators.quotes import taken_on_days
 from courtline.operators.relational import look_up
 from courtline.operators.snapshots import flatten_live
 from courtline.operators.team_pages import page_logs, parse_team_pages
 from courtline.plans import features, feeds, market
 from tests.support import rows as make
+from tests.support.compare import values_of
 
 
 def plan_of(frame) -> str:
@@ -66,6 +68,13 @@ def test_nothing_that_grows_with_the_data_is_forced_into_a_broadcast(spark, tiny
     assert not re.search("Broadcast|CartesianProduct", plan_of(query(spark, tiny_dir)))
 
 
+@pytest.mark.parametrize(("limit", "kept"), [(2, [3, 6]), (1, [3, 4, 5, 6])])
+def test_a_batchs_keys_are_broadcast_only_while_they_are_few(spark, limit, kept):
+    narrowed = narrowed_to(spark.range(10), spark.range(3, 7, 3), "id", max_broadcast_values=limit)
+    assert ("Broadcast" in plan_of(narrowed)) == (limit == 2)
+    assert values_of(narrowed, "id") == kept
+
+
 def test_a_hot_key_of_a_lookup_is_split(spark, set_conf):
     set_conf(
         {
