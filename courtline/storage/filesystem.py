@@ -25,6 +25,13 @@ def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
 
 
+def is_inside(spark: SparkSession, location: str, folder: str) -> bool:
+    """Whether ``location`` lies below ``folder``, with or without a scheme in either path."""
+    resolved = (_resolve(spark, each) for each in (location, folder))
+    inner, outer = (file_system.makeQualified(path).toString() for file_system, path in resolved)
+    return inner.startswith(child(outer, ""))
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file unless it exists."""
     file_system, path = _resolve(spark, location)

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.storage.filesystem import child
+from courtline.storage.filesystem import child, is_inside
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -18,11 +18,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session, whose tasks all see the same disk, may leave that setting unset.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+    configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured and not (in_use and is_inside(spark, in_use, configured)):
+        context.setCheckpointDir(configured)
+    elif not in_use:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="courtline-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="courtline-"))
     return context.getCheckpointDir()
 
 

@@ -82,6 +82,21 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert scratch_folder(spark, "trial") != scratch_folder(spark, "trial")
 
 
+def test_the_sessions_setting_wins_over_another_checkpoint_folder(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    folder = shared_folder(spark)
+    assert spark.conf.get("spark.checkpoint.dir") in folder
+    assert shared_folder(spark) == folder
+
+
+def test_a_local_session_without_the_setting_gets_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    unconfigured = SimpleNamespace(sparkContext=context, conf={})
+    assert shared_folder(unconfigured) == shared_folder(unconfigured) == str(next(tmp_path.iterdir()))
+
+
 def test_a_cluster_must_name_shared_storage_and_a_database():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     unconfigured = SimpleNamespace(sparkContext=context, conf={})
