@@ -52,7 +52,7 @@ def contamination(docs: DataFrame, items: DataFrame, settings: OverlapSettings =
     hits = settle(_occurrences(docs, windows, settings))
     named = hits.select("doc_id", "window").distinct().join(windows, "window")
     item_ids = named.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    sizes = docs.select("doc_id", F.size(_words()).cast("long").alias("n_words"))
+    sizes = docs.select("doc_id", F.size(words("text", PUNCTUATION)).cast("long").alias("n_words"))
     report = sizes.join(merge_spans(hits), "doc_id", "left").join(item_ids, "doc_id", "left")
     return report.withColumns({"spans": F.coalesce("spans", no_spans()), "item_ids": F.coalesce("item_ids", F.array())})
 

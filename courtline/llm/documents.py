@@ -11,8 +11,8 @@ from courtline.functions.columns import ColumnOrName
 from courtline.operators.relational import first_per_key
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-# Every ASCII character but the digits and the lower-case letters.
-PUNCTUATION = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Every ASCII character but the digits and the letters.
+PUNCTUATION = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def identified(docs: DataFrame) -> DataFrame:
@@ -35,7 +35,9 @@ def texts(docs: DataFrame) -> DataFrame:
 
 def ascii_lower(text: ColumnOrName) -> Column:
     """The text with A to Z in lower case and every other character as it is."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # Spark's own function is several times faster, but would also change letters outside ASCII.
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(by_letter)
 
 
 def words(text: ColumnOrName, separators: str = WHITE_SPACE) -> Column:

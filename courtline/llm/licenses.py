@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtline.functions.columns import let
-from courtline.llm.documents import texts, window_starts, words
+from courtline.llm.documents import ascii_lower, texts, window_starts, words
 from courtline.llm.license_templates import CATEGORIES, TEMPLATES, Template
 from courtline.operators.relational import evaluate_once, small_frame
 
@@ -33,9 +33,9 @@ _TEMPLATES = T.StructType(
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """Per document: ``doc_id``, the best ``license`` and its ``dice``, all ``licenses`` and their strictest ``category``.
 
-    Texts are compared in lower case, without punctuation and with "licence" spelled "license". Each passage
-    counts for the one template that it resembles most, if that reaches ``threshold``. Ties go to the larger
-    overlap and then to the first identifier in the alphabet.
+    Texts are compared with A to Z in lower case, without punctuation and with "licence" spelled "license".
+    Each passage counts for the one template that it resembles most, if that reaches ``threshold``. Ties go to
+    the larger overlap and then to the first identifier in the alphabet.
 
     A document without a match, such as a null or empty one, has no licences and nulls elsewhere. Long texts
     are scanned in full. Rows without an id are left out, rows that share one count once, other columns are
@@ -45,9 +45,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
         raise ValueError("the threshold must be in (0, 1]")
     docs, known = texts(docs), _template_table(docs.sparkSession, templates)
     index = known.select("template", F.size("bigrams").alias("template_size"), F.explode("bigrams").alias("bigram"))
-    passages = F.concat(F.split("text", _SENTENCE_END), F.array_union(F.split("text", _PARAGRAPH_END), F.array("text")))
-    passages = evaluate_once(docs.select("doc_id", F.posexplode(passages).alias("passage", "text")), bigrams=_bigrams())
-    postings = passages.select("doc_id", "passage", F.size("bigrams").alias("size"), F.explode("bigrams").alias("bigram"))
+    passages = evaluate_once(_passages(_normalised(docs)), bigrams=_bigrams()).withColumn("size", F.size("bigrams"))
+    postings = passages.select("doc_id", "passage", "size", F.explode("bigrams").alias("bigram"))
 
     sizes = F.col("size") + F.col("template_size")
     within_bounds = 2 * F.least("size", "template_size") / sizes >= threshold - _ROUNDING
@@ -74,14 +73,23 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
     if sum(len(template.text) for template in templates) > _MAX_TEMPLATE_CHARS:
         raise ValueError(f"templates may have at most {_MAX_TEMPLATE_CHARS} characters in all")
     records = ({"template": number, **template._asdict()} for number, template in enumerate(templates))
-    return small_frame(spark, records, _TEMPLATES).withColumn("bigrams", _bigrams()).drop("text")
+    return _normalised(small_frame(spark, records, _TEMPLATES)).withColumn("bigrams", _bigrams()).drop("text")
+
+
+def _normalised(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("text", F.replace(ascii_lower("text"), F.lit("licenc"), F.lit("licens")))
+
+
+def _passages(docs: DataFrame) -> DataFrame:
+    """The numbered sentences, paragraphs and whole ``text`` of each document."""
+    longer = F.array_union(F.split("text", _PARAGRAPH_END), F.array("text"))
+    return docs.select("doc_id", F.posexplode(F.concat(F.split("text", _SENTENCE_END), longer)).alias("passage", "text"))
 
 
 def _bigrams() -> Column:
-    """64-bit hashes of the distinct pairs of neighbouring words in the normalised ``text``."""
+    """64-bit hashes of the distinct pairs of neighbouring words in ``text``."""
 
     def pairs(tokens: Column) -> Column:
         return F.transform(window_starts(tokens, 2), lambda at: F.xxhash64(F.get(tokens, at), F.get(tokens, at + 1)))
 
-    normalised = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
-    return F.array_distinct(let(words(normalised, _NOT_A_WORD), pairs))
+    return F.array_distinct(let(words("text", _NOT_A_WORD), pairs))
