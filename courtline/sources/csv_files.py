@@ -95,19 +95,17 @@ def read_layouts(spark: SparkSession, layouts: Sequence[CsvLayout], schema: T.St
 
 
 def _describe_files(lines: DataFrame) -> DataFrame:
-    """Per file that is not blank: its path, its header line, and whether a quoted cell spans lines."""
+    """Per file that is not blank: its path, its first line with any text, and whether a quoted cell spans lines."""
     line = F.col("value")
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    # Nearly every data line holds a date and no header does, which leaves few lines to compare.
-    undated = ~line.rlike(r"\d{4}-\d\d-\d\d") & (trimmed(line) != "")
-    marked = lines.select(
+    at_start = F.col("_metadata.file_block_start") == 0
+    marked = lines.filter(~trimmed(line).isin("", _BYTE_ORDER_MARK)).select(
         "_metadata.file_path",
-        F.when((F.col("_metadata.file_block_start") == 0) & undated, line).alias("candidate"),
+        F.when(at_start, line).alias("line"),
+        F.when(at_start, F.monotonically_increasing_id()).alias("place"),
         (quotes % 2 == 1).alias("open_quote"),
     )
-    telling = marked.filter("candidate IS NOT NULL OR open_quote").withColumn("place", F.monotonically_increasing_id())
-    header = F.min_by("candidate", F.when(F.isnotnull("candidate"), F.col("place")))
-    return telling.groupBy("file_path").agg(F.coalesce(header, F.lit("")), F.bool_or("open_quote"))
+    return marked.groupBy("file_path").agg(F.coalesce(F.min_by("line", "place"), F.lit("")), F.bool_or("open_quote"))
 
 
 def _read_layout(spark: SparkSession, layout: CsvLayout, schema: T.StructType) -> DataFrame:
