@@ -1,7 +1,8 @@
 """All-or-nothing decoding of nested text: JSON bodies and the Python literals in snapshot files.
 
-A Python literal differs from JSON only in its quotes, three bare words and a few escapes, so it is
-rewritten with string functions and handed to ``from_json``. The text never leaves the JVM.
+What ``repr`` writes differs from JSON only in its quotes, three bare words and a few escapes, so it is
+rewritten with string functions and handed to ``from_json``. Literals that were written by hand, with tuples
+or numbers like ``.5``, are rewritten token by token. The text never leaves the JVM.
 """
 
 from __future__ import annotations
@@ -22,15 +23,16 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PYTHON_STRINGS = _STRICT_JSON | {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true"}
 
 _PYTHON_WORDS = {"null": "None", "true": "True", "false": "False"}
-# JSON has no trailing commas and no plus signs, so those tokens are simply dropped.
-_JSON_TOKENS = {python: json for json, python in _PYTHON_WORDS.items()} | {",": "", "+": ""}
+_JSON_WORDS = {python: json for json, python in _PYTHON_WORDS.items()}
 
 _QUOTED = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
-_EXPONENT = r"(?<=[\d.])[eE]\+?"
-_SEPARATOR = r",(?!\s*+[\]}])"
+_EXPONENT = r"(?<=[\d.])[eE]"
 # Each match resumes where the last one ended (\G) and skips whole strings, so a word inside quotes
 # is never taken for a token.
-_NEXT_BARE_TOKEN = rf"""(?s)\G((?:{_QUOTED}|[^'"A-Za-z_,+]++|{_SEPARATOR}|{_EXPONENT})*+)([A-Za-z_]\w*+|[,+])"""
+_NEXT_BARE_TOKEN = rf"""(?s)\G((?:{_QUOTED}|[^'"A-Za-z_]++|{_EXPONENT})*+)([A-Za-z_]\w*+)"""
+_TOKEN = rf"(?s)[uUrR]?(?:{_QUOTED})|[+-]?(?:[eE][+-]|[\w.])++|\S"
+_JSON_SCALAR = r"^(null|true|false|-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?)\z"
+_OPENERS, _CLOSERS = "([{", ")]}"
 # NUL is illegal in both notations: a token that stays marked makes the text undecodable.
 _MARK = "\0"
 
@@ -44,17 +46,29 @@ def json_value(text: ColumnOrName, schema: T.DataType, options: Mapping[str, str
     """Text that is wholly one JSON value of ``schema``, else null.
 
     ``from_json`` alone ignores trailing junk and salvages what it can of broken text. Here the text is
-    wrapped in an object with a last field, which the parser must reach. If it met an error on the
-    way, a second pass that converts nothing tells a field of the wrong type from broken syntax.
+    wrapped in an array that must end after one more null, in an object whose last field must be reached.
+    If the parser met an error, or the text might have supplied that null itself, passes that convert nothing
+    decide: only one whole value is well formed both as an element and as a field.
     """
     options = {**options, "columnNameOfCorruptRecord": "flawed"}
 
-    def parse(wrapped: Column) -> Column:
-        typed = F.from_json(wrapped, record(value=schema, reached_end=BOOLEAN, flawed=STRING), options)
-        well_formed = F.from_json(wrapped, record(reached_end=BOOLEAN), options).reached_end
-        return let(typed, lambda read: F.when(read.reached_end & (read.flawed.isNull() | well_formed), read.value))
+    def parse(text: Column) -> Column:
+        as_element = F.concat(F.lit('{"value":['), text, F.lit(',null],"reached_end":true}'))
+        as_field = F.concat(F.lit('{"value":'), text, F.lit(',"reached_end":true}'))
 
-    return let(F.concat(F.lit('{"value":'), text, F.lit(',"reached_end":true}')), parse)
+        def well_formed(wrapped: Column) -> Column:
+            return F.from_json(wrapped, record(reached_end=BOOLEAN), options).reached_end
+
+        def checked(read: Column) -> Column:
+            alone = read.reached_end & (F.array_size(read.value) == 2) & F.get(read.value, 1).isNull()
+            sound = read.flawed.isNull()
+            whole = (sound | well_formed(as_element)) & (sound & ~text.contains("null") | well_formed(as_field))
+            return F.when(alone & whole, F.get(read.value, 0))
+
+        layout = record(value=T.ArrayType(schema), reached_end=BOOLEAN, flawed=STRING)
+        return let(F.from_json(as_element, layout, options), checked)
+
+    return let(as_column(text), parse)
 
 
 def json_records(text: ColumnOrName, element: T.StructType, options: Mapping[str, str] = _STRICT_JSON) -> Column:
@@ -64,14 +78,14 @@ def json_records(text: ColumnOrName, element: T.StructType, options: Mapping[str
 
 
 def literal_records(text: ColumnOrName, element: T.StructType) -> Column:
-    """Text that is wholly a Python literal list of dicts, else null."""
+    """Text that is wholly a Python literal list of dicts, else null. Sets and bytes are not understood."""
     text = as_column(text)
     # Most texts hold nothing that the two notations read differently, and skip the rewriting.
     differences = ["\\", *_PYTHON_WORDS, *_PYTHON_WORDS.values()]
     reads_alike = ~reduce(operator.or_, map(text.contains, differences))
-    rewritten = let(_swap_bare_tokens(trimmed(text), _JSON_TOKENS), _with_json_escapes)
-    attempts = [F.when(reads_alike, text), rewritten]
-    return F.coalesce(*(json_records(attempt, element, _PYTHON_STRINGS) for attempt in attempts))
+    as_printed = F.when(reads_alike, text).otherwise(let(_swap_bare_tokens(text, _JSON_WORDS), _with_json_escapes))
+    as_typed = let(let(F.regexp_extract_all(trimmed(text), F.lit(_TOKEN), 0), _tokens_as_json), _with_json_escapes)
+    return F.coalesce(*(json_records(attempt, element, _PYTHON_STRINGS) for attempt in (as_printed, as_typed)))
 
 
 def python_literal(json_text: ColumnOrName) -> Column:
@@ -96,6 +110,47 @@ def _swap_bare_tokens(text: Column, replacements: Mapping[str, str]) -> Column:
     return text
 
 
+def _tokens_as_json(tokens: Column) -> Column:
+    """The tokens of a Python list in JSON's spelling, but for the escapes; null if it cannot be a list."""
+
+    def among(place: Column, marks: str) -> Column:
+        return F.get(tokens, place).isin(*marks)
+
+    def is_bracketed_scalar(place: Column) -> Column:
+        return among(place - 1, "(") & ~among(place, f"{_OPENERS}{_CLOSERS},:") & among(place + 1, ")")
+
+    def respelled(token: Column, place: Column) -> Column:
+        is_trailing_comma = (token == ",") & among(place + 1, _CLOSERS) & ~among(place - 1, _OPENERS)
+        return (
+            F.when(is_trailing_comma | is_bracketed_scalar(place + 1) | is_bracketed_scalar(place - 1), "")
+            .when(among(place, f"{_OPENERS}{_CLOSERS},:"), F.translate(token, "()", "[]"))
+            .when(token.rlike("^[uUrR]?['\"]"), _json_string(token))
+            .otherwise(_json_scalar(token, is_key=among(place + 1, ":")))
+        )
+
+    def still_open(before: Column, bracket: Column) -> Column:
+        return F.regexp_replace(F.concat(before, bracket), r"(\(\)|\[]|\{})\z", "")
+
+    unmatched = F.aggregate(F.filter(tokens, lambda token: token.isin(*_OPENERS, *_CLOSERS)), F.lit(""), still_open)
+    return F.when(among(F.lit(0), "[") & (unmatched == ""), F.array_join(F.transform(tokens, respelled), " "))
+
+
+def _json_string(token: Column) -> Column:
+    """A quoted string without its prefix. Inside a raw string, backslashes and quotes stand for themselves."""
+    unprefixed = F.regexp_replace(token, "^[uUrR]", "")
+    escaped = F.regexp_replace(unprefixed, r"""(?<!^)[\\'"](?!\z)""", r"\\$0")
+    return F.when(F.length(token) == 1, _MARK).when(token.rlike("^[rR]"), escaped).otherwise(unprefixed)
+
+
+def _json_scalar(token: Column, is_key: Column) -> Column:
+    """A number or a bare word. JSON wants digits on both sides of a point, no plus sign, and text as keys."""
+    spelled = F.regexp_replace(token, r"^\+(?=[\d.])|(?<=\d)_(?=\d)", "")
+    spelled = F.regexp_replace(F.regexp_replace(spelled, r"(?<!\d)\.(?=\d)", "0."), r"(?<=\d)\.(?!\d)", ".0")
+    for json, python in _PYTHON_WORDS.items():
+        spelled = F.when(token == python, json).when(token == json, _MARK).otherwise(spelled)
+    return F.when(is_key, F.regexp_replace(spelled, _JSON_SCALAR, '"$0"')).otherwise(spelled)
+
+
 def _with_json_escapes(text: Column) -> Column:
     # Once doubled backslashes are out of the way, every backslash starts an escape.
     pieces = F.split(F.replace(text, F.lit("\\\\"), F.lit("\\u005c")), r"(?=\\)")

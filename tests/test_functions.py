@@ -116,6 +116,24 @@ def test_literals_decode_like_python(spark):
     assert decode(spark, texts) == expected
 
 
+def test_rare_spellings_are_valid_exactly_where_python_says_so(spark):
+    prices = ["-.5", "2.", "+1.e1", "1_000", "(3)", ".", "1 2", "1__0", "01", "+None", "(,)", "true"]
+    names = ["u'a'", r"r'a\n\'b'", 'R"\\\\"', "('a')", "x'a'", "u 'a'"]
+    others = ["(1,2)", "()", "(1,)", "{1:2}", "{None: (), -1.5: [(0, {}),]}", "(1,2]", "[1,2)", "{x:1}", "{,}", "[1,,]"]
+    texts = [f"[{{'price': {price}}}]" for price in prices] + [f"[{{'name': {name}}}]" for name in names]
+    texts += [f"[{{'more': {other}, 'name': 'a'}}]" for other in others]
+    texts += ["[{'key':'a'}], 'x': 1", "[,]", "({'name': 'a'},)", "[{}], None], 'x': [1", "[{}], []", "[{}], None"]
+    texts += ["[{}], 'reached_end': True} x", "[{}], None], 'reached_end': True} x"]
+    read = map(plain.literal_list, texts)
+    expected = [items and [{name: item.get(name) for name in NAMED.names} for item in items] for items in read]
+    assert dict(zip(texts, decode(spark, texts))) == dict(zip(texts, expected))
+
+
+def test_json_cannot_break_out_of_its_place(spark):
+    texts = ['{"name": "a"}, "x": 1', '{"name": "a"}, null], "x": [1', '{"name": "a"}, {}', '{"name": null} ']
+    assert evaluate(spark, lambda column: nested.json_value(column, NAMED).isNull(), texts) == [True, True, True, False]
+
+
 def test_a_wrong_type_spoils_only_its_own_field(spark):
     decoded = decode(spark, ["[{'price': 'n/a', 'name': 'a'}, {'price': [1], 'name': 'b'}, {'price': True}]"])
     assert decoded == [[{"name": "a", "price": None}, {"name": "b", "price": None}, {"name": None, "price": None}]]
