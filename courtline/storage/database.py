@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from courtline import schemas
 
 URL_SETTING = "spark.courtline.jdbc.url"
+CONNECTIONS_SETTING = "spark.courtline.jdbc.connections"
 
 _SQL_TYPES = {
     schemas.STRING: "VARCHAR(255)",
@@ -52,6 +53,12 @@ class Relation:
         """A column in the table's type. A stat with too many digits for it cannot be real, and becomes null."""
         return F.col(name).try_cast(self.decimals.get(name, self.schema[name].dataType))
 
+    def oversized_values(self, rows: DataFrame) -> DataFrame:
+        """The key, ``column_name`` and ``value`` of each stat that :meth:`stored_value` turns into null."""
+        lost = (F.when(self.stored_value(name).isNull(), F.col(name)).alias(name) for name in self.decimals)
+        stats = rows.select(*self.key, *lost).unpivot(list(self.key), None, "column_name", "value")
+        return stats.dropna(subset=["value"])
+
 
 GAME_LOGS = Relation(
     "game_logs",
@@ -64,12 +71,12 @@ ODDS = Relation("odds", schemas.QUOTE, schemas.QUOTE_KEY, split_by="snapshot_tim
 
 
 class Database:
-    """A database that at most ``connections`` tasks read or write at a time."""
+    """A database that as many tasks read or write at a time as ``spark.courtline.jdbc.connections`` says."""
 
-    def __init__(self, spark: SparkSession, url: str, connections: int = 8) -> None:
+    def __init__(self, spark: SparkSession, url: str) -> None:
         self.spark = spark
         self.url = url
-        self.connections = connections
+        self.connections = int(spark.conf.get(CONNECTIONS_SETTING, "8"))
 
     def create(self, relation: Relation) -> None:
         """Create a table with its primary and foreign keys, unless it exists."""

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from courtline.storage.filesystem import child, is_inside
 
@@ -15,16 +15,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session, whose tasks all see the same disk, may leave that setting unset.
+    Where that is unset, it lies in Spark's warehouse folder, which every executor must reach as well.
     """
     context = spark.sparkContext
     configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
     if configured and not (in_use and is_inside(spark, in_use, configured)):
         context.setCheckpointDir(configured)
     elif not in_use:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="courtline-"))
+        context.setCheckpointDir(child(spark.conf.get("spark.sql.warehouse.dir"), "courtline-scratch"))
     return context.getCheckpointDir()
 
 
@@ -37,3 +35,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a reliable checkpoint, for a result that several steps read."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_with_totals(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize` the rows, and take aggregates over all of them from the same pass."""
+    totals = Observation()
+    return materialize(rows.observe(totals, *(value.alias(name) for name, value in aggregates.items()))), totals.get

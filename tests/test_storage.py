@@ -89,19 +89,17 @@ def test_the_sessions_setting_wins_over_another_checkpoint_folder(spark, tmp_pat
     assert shared_folder(spark) == folder
 
 
-def test_a_local_session_without_the_setting_gets_a_temporary_folder(tmp_path, monkeypatch):
-    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+@pytest.mark.parametrize("master", ["local[2]", "yarn"])
+def test_without_the_setting_scratch_space_lies_in_sparks_warehouse(master):
     chosen = [None]
-    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
-    unconfigured = SimpleNamespace(sparkContext=context, conf={})
-    assert shared_folder(unconfigured) == shared_folder(unconfigured) == str(next(tmp_path.iterdir()))
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    unconfigured = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:///tables"})
+    assert shared_folder(unconfigured) == shared_folder(unconfigured) == "hdfs:///tables/courtline-scratch"
+    assert len(chosen) == 2
 
 
-def test_a_cluster_must_name_shared_storage_and_a_database():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    unconfigured = SimpleNamespace(sparkContext=context, conf={})
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(unconfigured)
+def test_a_cluster_must_name_a_database():
+    unconfigured = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf={})
     with pytest.raises(RuntimeError, match=jdbc.URL_SETTING), jdbc.session_database(unconfigured):
         pass
 
@@ -116,6 +114,8 @@ def test_the_database_holds_decimals_and_only_quotes_with_a_log(spark, database,
     logs = make.logs(spark, make.game(0, ortg=117.26, ftr=0.2864, pace=12345.0, drtg=float("nan"), opp=None))
     odds = make.quotes(spark, make.quote(0), make.quote(0, book="", point=None), make.quote(1)).select(QUOTE_COLUMNS)
     assert load_database(logs, odds, database, warehouse.reports) == DatabaseLoad(2, 2, 1)
+    oversized = warehouse.reports.read("oversized_stats")
+    assert values_of(oversized, "team", "column_name", "value") == [("ASH", "pace", 12345)]
     assert load_database(logs, odds, database, warehouse.reports) == DatabaseLoad(0, 0, 1)
     home = database.read(jdbc.GAME_LOGS).filter("home")
     assert values_of(home, "ortg", "ftr", "pace", "drtg", "opp") == [(117.3, 0.286, None, None, None)]
