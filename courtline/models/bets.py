@@ -14,56 +14,79 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.concurrency import run_concurrently
-from courtline.functions.numbers import finite
-from courtline.models.folds import Fold
+from courtline.models.edges import cover_margin, quote_edges, with_side_price
+from courtline.models.folds import Fold, FoldSettings, plan_folds, plan_gapless_folds
 from courtline.models.inputs import with_feature_vector
+from courtline.models.linear import ridge_predictions
 from courtline.operators.lines import LINE_KEY, TAKEN_AT
 from courtline.operators.skew import with_group_values
 from courtline.schemas import LABEL, QUOTE_KEY
 from courtline.storage.scratch import materialize
 
 # All but the last two are seen from the side that the margin model favours.
-BET_FEATURES = ["edge_size", "points_received", "line_drift", "implied_chance", "backs_home", "log_hours_to_tip"]
-# The usual decimal price of either side of a spread: stake 110 to win 100.
-STANDARD_PRICE = 1 + 100 / 110
+BET_FEATURES = ["edge_size", "points_received", "line_drift", "price_lean", "backs_home", "log_hours_to_tip"]
+# The chance that the usual price of either side of a spread implies: stake 110 to win 100.
+_USUAL_CHANCE = 110 / 210
+_SHOWN = [*QUOTE_KEY, "fold", "game_date", "point", "edge", "side"]
+
+
+def walk_forward_bets(
+    games: DataFrame,
+    features: Sequence[str],
+    odds: DataFrame,
+    away_prices: DataFrame,
+    settings: FoldSettings = FoldSettings(),
+) -> DataFrame:
+    """:func:`classify_bets` for the quotes of the ridge model's walk-forward folds.
+
+    The classifier must learn from out-of-sample edges too. Those come from gapless inner folds that begin
+    halfway through the first training period, so even the first fold has earlier examples.
+    """
+
+    def priced_edges(folds: Sequence[Fold]) -> DataFrame:
+        return with_side_price(quote_edges(ridge_predictions(games, features, folds), odds), away_prices)
+
+    folds = plan_folds(games, settings)
+    inner = plan_gapless_folds(games, settings.test_days, (settings.min_train_days + 1) // 2)
+    return classify_bets(priced_edges(folds), priced_edges(inner), folds)
 
 
 def bet_features(edges: DataFrame) -> DataFrame:
-    """Describe each quote with an edge as a bet, using only what was known when it was taken.
+    """Describe each quote with an edge and a ``side_price`` as a bet, using only what was known when it was taken.
 
-    Only home prices are stored, so the away price assumes the standard commission. ``covered`` is null
+    Without a price there is no ``implied_chance``, and the price leans neither way. ``covered`` is null
     for a push. A game's quotes share one result, and ``weight`` makes them count as one example.
     """
+    edges = materialize(edges.select(*_SHOWN, "commence_time", "side_price", LABEL))
     weighted = with_group_values(edges, ["game_id"], {"quotes_of_game": F.count("*")})
     opened = with_group_values(weighted, LINE_KEY, {"opening_point": F.min_by("point", TAKEN_AT)})
     backs_home = F.col("side") == "home"
     sign = F.when(backs_home, 1).otherwise(-1)
-    home_chance = 1 / F.when(finite("price") > 1, F.col("price")).otherwise(STANDARD_PRICE)
-    won_by = sign * (F.col(LABEL) + F.col("point"))
-    return opened.withColumns(
-        {
-            "edge_size": F.abs("edge"),
-            "points_received": sign * F.col("point"),
-            "line_drift": sign * (F.col("point") - F.col("opening_point")),
-            "implied_chance": F.when(backs_home, home_chance).otherwise(2 / STANDARD_PRICE - home_chance),
-            "backs_home": backs_home.cast("double"),
-            "log_hours_to_tip": F.log1p((F.unix_seconds("commence_time") - F.unix_seconds(TAKEN_AT)) / 3600),
-            "covered": F.when(won_by != 0, won_by > 0),
-            "weight": 1 / F.col("quotes_of_game"),
-        }
-    )
+    implied_chance = 1 / F.col("side_price")
+    described = {
+        "edge_size": F.abs("edge"),
+        "points_received": sign * F.col("point"),
+        "line_drift": sign * (F.col("point") - F.col("opening_point")),
+        "implied_chance": implied_chance,
+        "price_lean": F.coalesce(implied_chance - _USUAL_CHANCE, F.lit(0.0)),
+        "backs_home": backs_home.cast("double"),
+        "log_hours_to_tip": F.log1p((F.unix_seconds("commence_time") - F.unix_seconds(TAKEN_AT)) / 3600),
+        "covered": F.when(cover_margin() != 0, cover_margin() > 0),
+        "weight": 1 / F.col("quotes_of_game"),
+    }
+    return materialize(opened.withColumns(described))
 
 
 def classify_bets(
-    edges: DataFrame, folds: Sequence[Fold], min_expected_return: float = 0.0, penalty: float = 0.1
+    edges: DataFrame, history: DataFrame, folds: Sequence[Fold], min_expected_return: float = 0.0, penalty: float = 0.1
 ) -> DataFrame:
-    """One row per quote with its ``cover_chance``, its ``expected_return`` per unit staked and ``bet``.
+    """One row per quote of ``edges`` with its ``cover_chance``, ``expected_return`` per unit staked and ``bet``.
 
-    Quotes of a fold with no earlier wins and losses to learn from have no chance and are not bets.
+    Each fold learns from the edges in ``history`` that lie before it. A quote without a stored price has no
+    expected return and is not a bet. Nor are those of a fold without earlier wins and losses, which get no chance.
     """
-    shown = [*QUOTE_KEY, "fold", "game_date", "point", "edge", "side"]
-    quotes = materialize(bet_features(materialize(edges.select(*shown, "commence_time", "price", LABEL))))
-    settled = with_feature_vector(quotes.dropna(subset=["covered"]), BET_FEATURES, "covered")
+    quotes, past = run_concurrently(edges.sparkSession, bet_features, [edges, history])
+    settled = with_feature_vector(past.dropna(subset=["covered"]), BET_FEATURES, "covered")
     examples = settled.withColumn("label", F.col("covered").cast("double"))
     first_dates = [day for _, day in examples.groupBy("label").agg(F.min("game_date")).collect()]
     learnable = [fold for fold in folds if len(first_dates) == 2 and max(first_dates) < fold.test_start]
@@ -76,7 +99,7 @@ def classify_bets(
     log_odds = F.coalesce(*run_concurrently(edges.sparkSession, log_odds_in, learnable), F.lit(None).cast("double"))
     expected_return = F.col("cover_chance") / F.col("implied_chance") - 1
     return quotes.withColumn("cover_chance", 1 / (1 + F.exp(-log_odds))).select(
-        *shown,
+        *_SHOWN,
         "implied_chance",
         "cover_chance",
         expected_return.alias("expected_return"),

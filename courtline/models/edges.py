@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.functions.numbers import error_metrics
+from courtline.functions.numbers import error_metrics, finite
 from courtline.operators.lines import LINE_KEY, TAKEN_AT
 from courtline.operators.quotes import pregame_quotes
 from courtline.operators.relational import first_per_key, look_up
@@ -37,24 +37,66 @@ def quote_edges(predictions: DataFrame, odds: DataFrame) -> DataFrame:
     return with_edge(pregame_quotes(odds).join(games, LOG_KEY))
 
 
-def edge_hit_rates(edges: DataFrame, thresholds: Sequence[int] = EDGE_THRESHOLDS) -> DataFrame:
-    """Per threshold and bookmaker, how often the favoured side covered.
+def with_side_price(edges: DataFrame, away_prices: DataFrame) -> DataFrame:
+    """Add ``side_price``, the decimal odds of the favoured side; null unless a usable one is stored."""
+    price = finite(F.when(F.col("side") == "home", F.col("price")).otherwise(F.col("away_price")))
+    priced = edges.join(away_prices.select(*QUOTE_KEY, "away_price"), QUOTE_KEY, "left")
+    return priced.withColumn("side_price", F.when(price > 1, price)).drop("away_price")
+
+
+def cover_margin() -> Column:
+    """The points by which the favoured side beat its line; zero for a push."""
+    return F.when(F.col("edge") >= 0, 1).otherwise(-1) * (F.col(LABEL) + F.col("point"))
+
+
+def first_signals(edges: DataFrame, thresholds: Sequence[int], columns: Sequence[str]) -> DataFrame:
+    """Per ``threshold`` and line, the ``columns`` of the first quote whose edge reaches it, so no game counts twice.
 
-    Only the first quote of a line that reaches a threshold is a signal, so no game counts twice. One
-    aggregation finds the signals of all thresholds.
+    One aggregation finds the signals of all thresholds.
     """
 
     def signal(threshold: int) -> Column:
         reached_at = F.when(F.abs("edge") >= threshold, F.col(TAKEN_AT))
-        return F.struct(
-            F.lit(threshold).alias("threshold"),
-            F.min_by("edge", reached_at).alias("edge"),
-            F.min_by(F.col(LABEL) + F.col("point"), reached_at).alias("residual"),
-        )
+        firsts = (F.min_by(name, reached_at).alias(name) for name in ["edge", *columns])
+        return F.struct(F.lit(threshold).alias("threshold"), *firsts)
 
     lines = edges.groupBy(LINE_KEY).agg(F.array(*map(signal, thresholds)).alias("signals"))
-    signals = lines.select("bookmaker_key", F.inline("signals")).filter(F.col("edge").isNotNull())
-    won_by = F.when(F.col("edge") >= 0, F.col("residual")).otherwise(-F.col("residual"))
+    return lines.select("bookmaker_key", F.inline("signals")).filter(F.col("edge").isNotNull())
+
+
+def bet_returns(edges: DataFrame, away_prices: DataFrame, thresholds: Sequence[int] = EDGE_THRESHOLDS) -> DataFrame:
+    """Per threshold, bookmaker and month, what one unit on every signal would have returned at the quoted prices.
+
+    Quotes whose favoured side has no usable price cannot be bet on. A balance starts at zero and moves once per
+    game date, so its windows see no more rows than the calendar has days. ``max_drawdown`` is the month's
+    greatest shortfall from the highest balance so far.
+    """
+    priced = with_side_price(edges, away_prices).dropna(subset=["side_price"])
+    profit = F.when(cover_margin() > 0, F.col("side_price") - 1).when(cover_margin() < 0, -1.0).otherwise(0.0)
+    bets = first_signals(priced.withColumn("profit", profit), thresholds, ["game_date", "profit"])
+    days = bets.groupBy("threshold", "bookmaker_key", "game_date").agg(
+        F.count("*").alias("bets"),
+        F.count_if(F.col("profit") > 0).alias("wins"),
+        F.count_if(F.col("profit") == 0).alias("pushes"),
+        F.sum("profit").alias("units"),
+    )
+    so_far = Window.partitionBy("threshold", "bookmaker_key").orderBy("game_date")
+    balances = days.withColumn("balance", F.sum("units").over(so_far))
+    shortfall = F.greatest(F.max("balance").over(so_far), F.lit(0.0)) - F.col("balance")
+    month = F.date_format("game_date", "yyyy-MM").alias("month")
+    months = balances.withColumn("shortfall", shortfall).groupBy("threshold", "bookmaker_key", month)
+    return months.agg(
+        *(F.sum(name).alias(name) for name in ("bets", "wins", "pushes", "units")),
+        (F.sum("units") / F.sum("bets")).alias("roi"),
+        F.max_by("balance", "game_date").alias("end_balance"),
+        F.max("shortfall").alias("max_drawdown"),
+    )
+
+
+def edge_hit_rates(edges: DataFrame, thresholds: Sequence[int] = EDGE_THRESHOLDS) -> DataFrame:
+    """Per threshold and bookmaker, how often the favoured side of the :func:`first_signals` covered."""
+    signals = first_signals(edges.withColumn("won_by", cover_margin()), thresholds, ["won_by"])
+    won_by = F.col("won_by")
     hits, misses = F.count_if(won_by > 0), F.count_if(won_by < 0)
     return signals.groupBy("threshold", "bookmaker_key").agg(
         hits.alias("hits"),
@@ -85,7 +127,11 @@ def model_vs_market(predictions: DataFrame, residuals: DataFrame) -> DataFrame:
 
 
 def current_signals(predictions: DataFrame, staged: DataFrame) -> DataFrame:
-    """The edge of each bookmaker's newest staged pregame quote for the predicted games."""
-    current = first_per_key(pregame_quotes(staged).dropna(subset=LINE_KEY), LINE_KEY, [F.desc(TAKEN_AT), "stage_id"])
+    """The edge of each bookmaker's newest staged pregame quote for the predicted games.
+
+    Of quotes taken at one time the first staged counts. Streamed quotes have no ``stage_id`` and come last.
+    """
+    newest_first = [F.desc(TAKEN_AT), F.asc_nulls_last("stage_id")]
+    current = first_per_key(pregame_quotes(staged).dropna(subset=LINE_KEY), LINE_KEY, newest_first)
     scored = with_edge(look_up(current, predictions.select("game_id", "prediction"), ["game_id"], "inner"))
     return scored.select(*QUOTE_KEY, "point", "prediction", "edge", "side")

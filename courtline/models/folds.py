@@ -66,23 +66,37 @@ def plan_folds(games: DataFrame, settings: FoldSettings = FoldSettings()) -> lis
 
     Windows may overlap or leave gaps. A timeline that is too short is logged and gives no folds.
     """
-    calendar = sorted(games.dropna(subset=["game_date"]).groupBy("game_date").count().collect())
+    calendar = _calendar(games)
     last_start = len(calendar) - settings.test_days
     if last_start <= settings.min_train_days:
         needed = settings.min_train_days + settings.test_days + 1
         log.warning("the timeline is too short for folds: %d game dates, %d needed", len(calendar), needed)
         return []
-    dates, sizes = zip(*calendar)
     starts = np.linspace(settings.min_train_days, last_start, settings.n_splits).astype(int).tolist()
+    return _folds_from(calendar, starts, settings.test_days)
+
+
+def plan_gapless_folds(games: DataFrame, test_days: int, min_train_days: int) -> list[Fold]:
+    """Folds that test every date after the first ``min_train_days`` exactly once. The last may be short."""
+    calendar = _calendar(games)
+    return _folds_from(calendar, range(min_train_days, len(calendar), test_days), test_days)
+
+
+def _calendar(games: DataFrame) -> list[tuple[date, int]]:
+    return sorted(games.dropna(subset=["game_date"]).groupBy("game_date").count().collect())
+
+
+def _folds_from(calendar: Sequence[tuple[date, int]], starts: Sequence[int], test_days: int) -> list[Fold]:
+    dates, sizes = [day for day, _ in calendar], [size for _, size in calendar]
     return [
         Fold(
             fold=number,
             train_start=dates[0],
             train_end=dates[start - 1],
             test_start=dates[start],
-            test_end=dates[start + settings.test_days - 1],
+            test_end=dates[: start + test_days][-1],
             n_train=sum(sizes[:start]),
-            n_test=sum(sizes[start : start + settings.test_days]),
+            n_test=sum(sizes[start : start + test_days]),
         )
         for number, start in enumerate(starts, 1)
     ]

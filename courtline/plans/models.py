@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,6 @@ from courtline.storage.run_history import RunHistory
 from courtline.storage.scratch import materialize, scratch_folder
 
 _FEATURES = FeatureSettings().feature_names
-# Every level of every tree is a pass over the games, so these queries stop boosting early. Pass
-# ``max_trees=None``, or use the ``evaluate`` command, for the full tree counts.
-QUICK_TREES = boosting.MIN_TREES
 
 
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +44,14 @@ def ridge_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ridge_predictions(spark, data_dir).select("fold", "game_id", "game_date", LABEL, "prediction")
 
 
-def boosted_predictions(spark: SparkSession, data_dir: str, max_trees: int | None = QUICK_TREES) -> DataFrame:
+def boosted_predictions(spark: SparkSession, data_dir: str, max_trees: int | None = None) -> DataFrame:
     """The last fold's test games, predicted by each of the three boosted models."""
     games = materialize(_games(spark, data_dir))
     predictions = boosting.boosted_predictions(games, _FEATURES, plan_folds(games)[-1:], max_trees=max_trees)
-    return predictions.select("predictor", "game_id", LABEL, "prediction")
+    return predictions.rows.select("predictor", "game_id", LABEL, "prediction")
 
 
-def walk_forward_eval(spark: SparkSession, data_dir: str, max_trees: int | None = QUICK_TREES) -> DataFrame:
+def walk_forward_eval(spark: SparkSession, data_dir: str, max_trees: int | None = None) -> DataFrame:
     """Score all baselines and models on the same folds, and save the run beside the market benchmark."""
     logs, odds = read_tables(spark, data_dir, "game_logs", "odds")
     history = RunHistory(spark, scratch_folder(spark, "run-history"))
@@ -124,10 +123,17 @@ def edge_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_bets(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every quote with an edge, the learned chance that it covers and whether that beats its price."""
-    games = materialize(_games(spark, data_dir))
-    folds = plan_folds(games)
-    scored = edges.quote_edges(linear.ridge_predictions(games, _FEATURES, folds), read_table(spark, data_dir, "odds"))
-    return bets.classify_bets(scored, folds)
+    odds, away_prices = read_tables(spark, data_dir, "odds", "away_prices")
+    return bets.walk_forward_bets(materialize(_games(spark, data_dir)), _FEATURES, odds, away_prices)
+
+
+def holdout_bet_returns(
+    spark: SparkSession, data_dir: str, thresholds: Sequence[int] = edges.EDGE_THRESHOLDS
+) -> DataFrame:
+    """What one-unit bets on the ridge model's edges would have returned on the locked holdout, month by month."""
+    logs, odds, away_prices = read_tables(spark, data_dir, "game_logs", "odds", "away_prices")
+    _, _, predictions = evaluation.predict_holdout(logs)
+    return edges.bet_returns(edges.quote_edges(predictions, odds), away_prices, thresholds)
 
 
 def score_upcoming_games(spark: SparkSession, data_dir: str) -> DataFrame:

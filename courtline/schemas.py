@@ -100,6 +100,7 @@ QUOTE = record(
 )
 QUOTE_COLUMNS = QUOTE.fieldNames()
 STAGED_QUOTE = joined(record(stage_id=LONG), QUOTE)
+AWAY_PRICE = record(game_id=STRING, bookmaker_key=STRING, snapshot_time_pacific=TIMESTAMP, away_price=DOUBLE)
 
 TEAM = record(full_name=STRING, team=STRING, team_id=LONG, large_market=BOOLEAN)
 

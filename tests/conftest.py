@@ -13,7 +13,7 @@ from tests.support.collisions import write_colliding_tables
 from tests.support.documents import write_odd_documents
 from tests.support.messy import write_empty_tables, write_messy_tables
 from tests.support.runs import QueryRun
-from tests.support.seasons import write_small_league
+from tests.support.seasons import write_beatable_league, write_small_league
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +38,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytest.ExitCode.USAGE_ERROR)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -103,6 +105,14 @@ def small_league_dir(tmp_path_factory) -> str:
     return str(target)
 
 
+@pytest.fixture(scope="session")
+def beatable_league_dir(tmp_path_factory) -> str:
+    """Logs of four teams, and lines that a bettor can learn to beat."""
+    target = tmp_path_factory.mktemp("beatable_league")
+    write_beatable_league(target)
+    return str(target)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tiny_dir, tmp_path_factory) -> str:
     """Tables without any rows."""

@@ -13,6 +13,7 @@ NEVER_NULL = {
     "teams": {"full_name", "team", "team_id", "large_market"},
     "game_logs": {"game_id", "team"},
     "odds": {"game_id", "bookmaker_key", "snapshot_time_pacific", "team"},
+    "away_prices": {"game_id", "bookmaker_key", "snapshot_time_pacific"},
     "odds_staging": {"stage_id", "game_id", "team"},
     "historical_snapshots": {"file_name"},
     "live_snapshots": {"file_name", "line_no"},

@@ -39,5 +39,27 @@ def write_small_league(target: Path) -> None:
 
     make.write_table(target, "game_logs", schemas.GAME_LOG, [log for game in games for log in game])
     make.write_table(target, "odds", schemas.QUOTE, odds)
+    prices = [quote | {"away_price": chance.choice([1.9, 2.05, 1.0, float("nan"), None])} for quote in odds[::2]]
+    make.write_table(target, "away_prices", schemas.AWAY_PRICE, prices)
     numbered = [quote | {"stage_id": number} for number, quote in enumerate(staged)]
     make.write_table(target, "odds_staging", schemas.STAGED_QUOTE, numbered)
+
+    def line(line_no: int) -> dict:
+        books = (make.bookmaker(chance.choice(["x", "y", None]), chance.randrange(-40, 40)) for _ in range(3))
+        return make.live_line(DAYS + line_no % 2, *books, fetched_on=DAYS + chance.randrange(-3, 3), line_no=line_no)
+
+    make.write_table(target, "teams", schemas.TEAM, make.TEAMS)
+    make.write_table(target, "live_snapshots", schemas.LIVE_SNAPSHOT, [line(line_no) for line_no in range(40)] * 2)
+
+
+def write_beatable_league(target: Path) -> None:
+    """The same teams, with a careless bookmaker whose lines lie far from any expected margin."""
+    chance, games = random.Random(1), make.random_games(DAYS)
+    odds = [
+        make.quote(number // 2, "x", minute, chance.uniform(-25, 25), game_id=home["game_id"], team=home["team"])
+        for number, (home, _) in enumerate(games)
+        for minute in (0, 60)
+    ]
+    make.write_table(target, "game_logs", schemas.GAME_LOG, [log for game in games for log in game])
+    make.write_table(target, "odds", schemas.QUOTE, odds)
+    make.write_table(target, "away_prices", schemas.AWAY_PRICE, [quote | {"away_price": 1.91} for quote in odds])

@@ -12,7 +12,7 @@ from courtline.jobs import training
 from courtline.models import bets, boosting, linear
 from courtline.models.evaluation import EvaluationSettings
 from courtline.models.folds import FoldSettings, fold_roles, plan_folds
-from courtline.models.inputs import LabelLeakError
+from courtline.models.inputs import LabelLeakError, with_feature_vector
 from courtline.models.moments import moments_by_period
 from courtline.operators.features import FeatureSettings, training_table
 from courtline.schemas import MissingColumnsError
@@ -91,13 +91,34 @@ def test_lasso_gives_a_constant_feature_no_weight(games):
     assert linear.fit_standardised_lasso(games.limit(0), ["a"]) is None
 
 
-def test_boosted_models_learn_the_signal_and_report_their_trees(games, caplog):
+@pytest.mark.parametrize("name", ["model_boost_b", "model_boost_c"])
+def test_boosting_learns_a_non_linear_signal_that_its_first_tree_cannot(spark, name):
+    noise = np.random.default_rng(2).normal(size=(7, 2000))
+    inputs = pd.DataFrame(noise[:6].T, columns=list("uvwxyz"))
+    inputs["home_margin"] = 5 * np.abs(noise[:6]).sum(axis=0) + 2 * noise[6]
+    inputs["game_date"] = [make.day(n % 40) for n in inputs.index]
+    vectors = with_feature_vector(spark.createDataFrame(inputs).coalesce(2), list("uvwxyz")).checkpoint()
+    is_test = F.col("game_date") >= make.day(35)
+    settings = boosting.BOOSTED_MODELS[name]
+    fourteen_rounds = settings.with_at_most(sum(settings.rounds[:14]))
+    model = boosting.fit_boosted(vectors.filter(~is_test), fourteen_rounds, make.day(30))
+
+    tested = model.predict(vectors.filter(is_test)).toPandas()
+    by_first_tree = model.start + tested.features.map(model.rounds[0].forest.trees[0].predict)
+    assert len(model.rounds) > 10
+    assert (tested.prediction - tested.home_margin).std() < 0.8 * (by_first_tree - tested.home_margin).std()
+
+
+def test_boosting_stops_early_on_noise_without_a_look_at_the_test_games(games, caplog):
     caplog.set_level(logging.INFO, "courtline")
     folds = plan_folds(games, SMALL_FOLDS)[-1:]
-    predictions = boosting.boosted_predictions(games, FEATURES, folds, max_trees=10).toPandas()
-    for _, rows in predictions.groupby("predictor"):
-        assert (rows.prediction - rows.home_margin).std() < 0.7 * rows.home_margin.std()
-    assert caplog.text.count("10 trees") == 3
+    noise = games.withColumn("home_margin", (F.xxhash64("game_id") % 20).cast("double"))
+    spoiled = noise.withColumn("home_margin", F.when(folds[0].tests_on, F.col("b")).otherwise(F.col("home_margin")))
+    one, other = (boosting.boosted_predictions(rows, FEATURES, folds) for rows in (noise, spoiled))
+    assert one.trees == other.trees
+    assert all(10 <= by_fold[2] <= 60 for by_fold in one.trees.values())
+    assert f"kept {one.trees['model_boost_a'][2]} trees of at most 1600" in caplog.text
+    assert_same(one.rows.drop("home_margin"), other.rows.drop("home_margin"))
 
 
 def test_bad_settings_are_refused(games):
@@ -127,14 +148,16 @@ def test_a_reloaded_model_predicts_the_same(spark, tmp_path):
 
 def test_runs_are_numbered_and_earlier_ones_stay_untouched(spark, tmp_path):
     logs, history = make.logs(spark, *make.random_games(40)), RunHistory(spark, str(tmp_path))
-    settings = EvaluationSettings(SMALL_FOLDS, FeatureSettings(windows=(10,)), models=("model_ridge",))
+    settings = EvaluationSettings(SMALL_FOLDS, FeatureSettings(windows=(10,)), models=("model_ridge", "model_boost_c"))
     first = rows_of(training.evaluate_and_save(logs, make.quotes(spark), history, settings, comment="first"))
     files = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
 
     assert RunHistory(spark, str(tmp_path)).save(history.read()) == 2
     assert_same(history.read().filter("run_id = 1"), first)
     assert all(path.stat().st_mtime_ns == changed for path, changed in files.items())
-    assert len(first) == 4 * 3
+    assert len(first) == 5 * 3
+    by_fold = json.loads(first[0]["settings"])["trees_fitted"]["model_boost_c"]
+    assert set(by_fold) == {"1", "2"} and all(10 <= trees < 600 for trees in by_fold.values())
     assert json.loads(first[0]["settings"])["features"]["windows"] == [10]
     assert first[0]["created_at"] and first[0]["dates_monotonic_increasing"] and first[0]["market_n"] is None
 
@@ -152,12 +175,12 @@ def test_the_bet_classifier_learns_on_earlier_games_that_large_edges_win(games):
         {name: F.lit(value) for name, value in make.quote(point=-3.0).items() if name != "game_id"}
         | {
             "fold": F.when(folds[1].tests_on, 2).otherwise(0),
-            "price": F.lit(1.5),
+            "side_price": F.lit(1.5),
             "edge": edge,
             "side": F.when(edge >= 0, "home").otherwise("away"),
             "home_margin": 3 + edge + 5 * (F.col("a") - 1e6),
         }
     )
-    held_out = bets.classify_bets(quotes, folds).filter("fold = 2 AND side = 'home'").toPandas()
+    held_out = bets.classify_bets(quotes, quotes, folds).filter("fold = 2 AND side = 'home'").toPandas()
     hit_rate = held_out.covered.astype(float).groupby(held_out.bet).mean()
     assert hit_rate[True] > hit_rate[False] + 0.15
