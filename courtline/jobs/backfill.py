@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from courtline.functions.columns import within
 from courtline.functions.naming import snapshot_file_day
 from courtline.jobs.odds_loads import QuoteLoad, load_quotes
+from courtline.jobs.quarantine import quarantine
 from courtline.operators.game_logs import conform_game_logs
 from courtline.operators.quotes import prepare_quotes
+from courtline.operators.rejects import audit_live, audit_log_lines, audit_team_pages, with_raw
 from courtline.operators.relational import union_by_name
-from courtline.operators.snapshots import LISTING_ORDER, flatten_live, snapshot_files
+from courtline.operators.snapshots import LISTING_ORDER, decode_live, snapshot_files, unnest_outcomes
 from courtline.operators.team_pages import PAGE_ORDER, page_logs, parse_team_pages
 from courtline.sources.feed_files import read_game_log_lines, read_snapshots
 from courtline.storage.scratch import materialize
@@ -55,6 +57,7 @@ def backfill(
 
     A bound that is not given is the date of the first or last file. Logs come from the export through
     ``cutoff`` and from the saved pages after it. A run that stopped halfway can simply be repeated.
+    Snapshot lines, log lines and pages that give nothing go to the report ``discarded_records``.
     """
     selected = snapshot_files(snapshots, since, until).filter("selected")
     files, first_day, last_day = selected.agg(F.count("*"), F.min("file_day"), F.max("file_day")).first()
@@ -64,13 +67,15 @@ def backfill(
 
     day = F.col("game_date")
     exported = conform_game_logs(log_lines).filter(day <= cutoff)
-    scraped = page_logs(parse_team_pages(pages)).filter(day > cutoff)
+    parsed = materialize(parse_team_pages(with_raw(pages)))
+    scraped = page_logs(parsed).filter(day > cutoff)
     offered = materialize(union_by_name([exported, scraped]).filter(day.between(since, until)))
     # Exported rows have no page and so sort first.
     logs = warehouse.game_logs.insert_if_absent(offered, PAGE_ORDER)
 
-    flat = flatten_live(snapshots.filter(within(snapshot_file_day("file_name"), since, until)))
-    quotes = load_quotes(prepare_quotes(flat, teams, keep=LISTING_ORDER), warehouse, LISTING_ORDER)
+    lines = materialize(decode_live(with_raw(snapshots.filter(within(snapshot_file_day("file_name"), since, until)))))
+    quarantine(warehouse.reports, audit_live(lines, teams), audit_log_lines(log_lines), audit_team_pages(parsed))
+    quotes = load_quotes(prepare_quotes(unnest_outcomes(lines), teams, keep=LISTING_ORDER), warehouse, LISTING_ORDER)
     log.info("prepared %d quotes from %d files", quotes.offered, files)
     log.info("inserted %d game logs and %d quotes", logs.rows, quotes.inserted.rows)
     return Backfill(files, logs, quotes)

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.jobs.odds_loads import NothingToLoadError, QuoteLoad, load_quotes
+from courtline.jobs.quarantine import quarantine
 from courtline.operators.game_logs import conform_game_logs
 from courtline.operators.quotes import prepare_quotes, tip_off_date, tipping_off_between
+from courtline.operators.rejects import audit_log_lines, audit_season_odds
 from courtline.schemas import require_columns
 from courtline.sources.feed_files import read_game_log_lines, read_season_odds_lines
 from courtline.storage.table import Load
@@ -41,7 +43,8 @@ def bulk_load(
     """Load the logs of the dates that the odds span, and then the quotes that have a log.
 
     ``since`` and ``until`` limit the games by date. Parents are written first and both loads skip
-    stored keys, so a run that stopped halfway can simply be repeated.
+    stored keys, so a run that stopped halfway can simply be repeated. Lines that cleaning drops, whatever
+    their dates, go to the report ``discarded_records``.
     """
     require_columns(season_odds, ["commence_time", "row_id"], "season odds")
     require_columns(log_lines, ["game_date"], "game-log lines")
@@ -50,6 +53,7 @@ def bulk_load(
     if first_day is None:
         raise NothingToLoadError("the odds hold no game inside the chosen dates")
 
+    quarantine(warehouse.reports, audit_season_odds(season_odds, teams), audit_log_lines(log_lines))
     logs = warehouse.game_logs.insert_if_absent(conform_game_logs(log_lines, first_day, last_day))
     quotes = load_quotes(prepare_quotes(wanted, teams, keep=["row_id"]), warehouse, ["row_id"], insist=True)
     log.info("loaded %d game logs and %d quotes", logs.rows, quotes.inserted.rows)

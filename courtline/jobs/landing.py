@@ -1,18 +1,18 @@
 """Landing saved odds responses as snapshot CSV files, one subfolder per Pacific day.
 
-Landing only adds files, so hourly runs build up a day. Landing a response twice repeats its lines,
-which the keyed loads further on ignore.
+Landing only adds files, so hourly runs build up a day. Landing a response twice repeats its lines;
+:mod:`courtline.jobs.inbox` keeps track of which responses are new.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.naming import snapshot_file_name
 from courtline.functions.nested import python_literal
-from courtline.functions.times import PACIFIC, iso_text, local_date, local_instant, whole_seconds
-from courtline.schemas import GAME_FIELDS, HISTORICAL_SNAPSHOT, LIVE_SNAPSHOT
+from courtline.functions.times import PACIFIC, instant, iso_text, local_date, local_instant, whole_seconds
+from courtline.schemas import GAME_FIELDS, HISTORICAL_SNAPSHOT, LIVE_SNAPSHOT, SNAPSHOT_TIMES
 from courtline.sources.responses import historical_odds_responses, live_odds_responses
 from courtline.storage.exports import append_csv
 from courtline.storage.reports import Reports
@@ -28,10 +28,16 @@ def land_live(responses: DataFrame, output: str) -> DataFrame:
     Responses that are not a list of games go to the report ``failed_fetches``.
     """
     parsed = materialize(live_odds_responses(responses))
-    _report_failures(parsed, output)
+    report_failures(parsed, output)
+    games = live_games(parsed)
+    write_live_lines(snapshot_lines(games), output)
+    return games
+
 
+def live_games(parsed: DataFrame) -> DataFrame:
+    """One row per game of each parsed live response, stamped with the time of its fetch."""
     listed = parsed.select("response_id", "league", "fetched_at", F.posexplode("records").alias("place", "game"))
-    games = listed.select(
+    return listed.select(
         "response_id",
         (F.col("place") + 1).alias("line_no"),
         snapshot_file_name("league", "fetched_at").alias("file_name"),
@@ -42,15 +48,18 @@ def land_live(responses: DataFrame, output: str) -> DataFrame:
         F.col("fetched_at").alias("snapshot_time_pacific"),
         whole_seconds("fetched_at").alias("snapshot_time_utc"),
     )
-    lines = games.withColumns(
-        {
-            "day": local_date("snapshot_time_pacific", PACIFIC),
-            "snapshot_time_pacific": iso_text("snapshot_time_pacific", PACIFIC),
-            "snapshot_time_utc": iso_text("snapshot_time_utc", "UTC"),
-        }
-    )
-    _write_by_day(lines.select(*LIVE_SNAPSHOT.names, "day"), output, "live")
-    return games
+
+
+def snapshot_lines(games: DataFrame) -> DataFrame:
+    """:func:`live_games` as the text of snapshot lines, each with its ``response_id``."""
+    times = {name: iso_text(name, zone) for name, zone in zip(SNAPSHOT_TIMES, (PACIFIC, "UTC"))}
+    return games.withColumns(times).select("response_id", *LIVE_SNAPSHOT.names)
+
+
+def write_live_lines(lines: DataFrame, output: str, prefix: str = "live") -> None:
+    """Add snapshot lines to the folders of their Pacific days, in files named after ``prefix``."""
+    day = local_date(instant("snapshot_time_pacific"), PACIFIC).alias("day")
+    _write_by_day(lines.select(*LIVE_SNAPSHOT.names, day), output, prefix)
 
 
 def land_historical(responses: DataFrame, output: str) -> DataFrame:
@@ -60,7 +69,7 @@ def land_historical(responses: DataFrame, output: str) -> DataFrame:
     """
     status = F.when(F.isnull("request_day"), "no_request_day").otherwise(F.col("status"))
     parsed = materialize(historical_odds_responses(responses).withColumn("status", status))
-    _report_failures(parsed, output)
+    report_failures(parsed, output)
     no_games = parsed.filter(F.col("status") == "empty").select("response_id", "league", "request_day")
     Reports(responses.sparkSession, output).write("days_without_games", no_games)
 
@@ -81,11 +90,17 @@ def land_historical(responses: DataFrame, output: str) -> DataFrame:
     return envelopes
 
 
-def _write_by_day(lines: DataFrame, output: str, prefix: str) -> None:
-    # The rebalance gives a quiet day one file and a busy day several, in place of one per task.
-    append_csv(lines.hint("rebalance", "day"), output, ["day"], prefix)
+def has_failed() -> Column:
+    """Whether a parsed response is a failed fetch."""
+    return ~F.col("status").isin("ok", "empty")
 
 
-def _report_failures(parsed: DataFrame, output: str) -> None:
-    failed = parsed.filter(~F.col("status").isin("ok", "empty")).select("response_id", "league", "fetched_at", "status")
+def report_failures(parsed: DataFrame, output: str) -> None:
+    """List the failed fetches among parsed responses in the report ``failed_fetches``."""
+    failed = parsed.filter(has_failed()).select("response_id", "league", "fetched_at", "status")
     Reports(parsed.sparkSession, output).write("failed_fetches", failed)
+
+
+def _write_by_day(lines: DataFrame, output: str, prefix: str) -> None:
+    # The rebalance gives a quiet day one file and a busy day several, in place of one per task.
+    append_csv(lines.hint("rebalance", "day"), output, ["day"], prefix)

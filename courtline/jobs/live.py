@@ -2,12 +2,12 @@
 
 Any number of days is caught up in one pass, with the result of running them one after the other. A day
 affects later days only through the logs that it adds, so it is enough to know each new log's first day.
+A day may be run any number of times: each run takes only the snapshots that no earlier one finished.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from courtline.functions.columns import within
 from courtline.functions.times import PACIFIC, day_bounds, instant, local_date
+from courtline.jobs.odds_loads import with_stage_ids
+from courtline.jobs.quarantine import quarantine
 from courtline.operators.quotes import prepare_quotes
-from courtline.operators.relational import first_per_key, look_up, small_frame
-from courtline.operators.snapshots import LISTING_ORDER, flatten_live
+from courtline.operators.rejects import audit_live, audit_team_pages, with_raw
+from courtline.operators.relational import look_up, small_frame, union_by_name
+from courtline.operators.snapshots import LISTING_ORDER, decode_live, unnest_outcomes
 from courtline.operators.team_pages import PAGE_ORDER, check_look_back, page_logs, parse_team_pages, recent_logs
-from courtline.operators.timeline import number_rows
 from courtline.schemas import LOG_KEY
-from courtline.storage.scratch import materialize
+from courtline.storage.scratch import materialize, materialize_with_totals
 from courtline.storage.warehouse import INGEST_COUNTERS, Warehouse
 
 LOOK_BACK_DAYS = 2
@@ -37,22 +39,34 @@ _DEAD_ENDS = {
 
 @dataclass
 class _Progress:
-    """The days of a run and the counters that it has established for them so far."""
-
-    days: list[date]
-    counters: dict[str, dict[date, int]] = field(default_factory=lambda: defaultdict(dict))
-
-    def count(self, rows: DataFrame, day: Column | str, name: str) -> None:
-        self.counters[name] = dict(rows.groupBy(day).count().collect())
-
-    def status(self, day: date | None, error: Exception | None) -> dict[str, object]:
-        counts = {name: self.counters[name].get(day, 0) for name in INGEST_COUNTERS}
-        counts["odds_rows_fk_missing"] = max(0, counts["staged_odds_rows"] - counts["fk_eligible_odds_rows"])
-        if error is not None:
-            message = f"{type(error).__name__}: {error}"
-            return {**counts, "outcome": "error", "odds_outcome": "error", "message": message}
-        odds_outcome = next((outcome for counter, outcome in _DEAD_ENDS.items() if not counts[counter]), "promoted")
-        return {**counts, "outcome": "success", "odds_outcome": odds_outcome}
+    """The days of a run, and the rows behind the counters of the steps that it has finished."""
+
+    days: set[date]
+    tallies: list[DataFrame] = field(default_factory=list)
+
+    def take(self, rows: DataFrame) -> DataFrame:
+        """Materialize some of the run's input, and add the days on which it came."""
+        rows, totals = materialize_with_totals(rows, days=F.collect_set("run_day"))
+        self.days.update(totals["days"])
+        return rows
+
+    def tally(self, rows: DataFrame, day: Column, counter: Column | str) -> None:
+        """Let each row count for one counter on its day."""
+        self.tallies.append(rows.select(day.alias("day"), F.lit(counter).alias("counter")))
+
+    def statuses(self, error: Exception | None) -> Iterator[dict[str, object]]:
+        """Each day's counters, all from one pass, and its outcome."""
+        counted = union_by_name(self.tallies).groupBy("day", "counter").count().collect() if self.tallies else []
+        totals = {(day, counter): count for day, counter, count in counted}
+        # A run that failed before it knew its days still leaves a record.
+        for day in self.days or ([None] if error else []):
+            counts = {name: totals.get((day, name), 0) for name in [*INGEST_COUNTERS, "waiting_odds_rows"]}
+            counts["odds_rows_fk_missing"] = max(0, counts["staged_odds_rows"] - counts["fk_eligible_odds_rows"])
+            odds_outcome = next((outcome for name, outcome in _DEAD_ENDS.items() if not counts[name]), "promoted")
+            outcomes = {"outcome": "success", "odds_outcome": odds_outcome}
+            if error:
+                outcomes = {"outcome": "error", "odds_outcome": "error", "message": f"{type(error).__name__}: {error}"}
+            yield {"run_day": day, **counts, **outcomes}
 
 
 def ingest_days(
@@ -66,70 +80,80 @@ def ingest_days(
     """Run the ingest for the given Pacific days, or for all that have input, and return their status records.
 
     A status record is stored for every day even if the run fails. After a failure the run can be
-    repeated: staging may then hold a quote twice, but the logs and the odds never do.
+    repeated: staging may then hold a quote twice, but the logs and the odds never do. Snapshot lines and
+    pages that give nothing go to the report ``discarded_records``. On a day with new quotes,
+    ``waiting_odds_rows`` counts all its staged rows that still lack a log.
     """
     check_look_back(look_back_days)
-    progress = _Progress(sorted(set(days or ())))
+    progress = _Progress(set(days or ()))
     try:
-        pages = pages.filter(F.col("kind") == "team").withColumn("run_day", local_date("fetched_at", PACIFIC))
-        snapshots = snapshots.withColumn("run_day", local_date(instant("snapshot_time_pacific"), PACIFIC))
-        if days is None:
-            with_input = pages.select("run_day").union(snapshots.select("run_day")).dropna().distinct()
-            progress.days = sorted(row.run_day for row in with_input.collect())
-        is_due = F.col("run_day").isin(progress.days)
+        pages = with_raw(pages.filter(F.col("kind") == "team")).withColumn("run_day", local_date("fetched_at", PACIFIC))
+        snapshots = with_raw(snapshots).withColumn("run_day", local_date(instant("snapshot_time_pacific"), PACIFIC))
+        is_due = F.isnotnull("run_day") if days is None else F.col("run_day").isin(progress.days)
         # Bounds on the bare timestamp let the scan skip the pages of other days.
         bounds = day_bounds(min(progress.days, default=None), max(progress.days, default=None), PACIFIC)
-        due_pages = pages.filter(within("fetched_at", *bounds) & is_due)
-        new_logs = _refresh_logs(due_pages, warehouse, look_back_days, progress)
-        _stage(snapshots.filter(is_due), teams, warehouse, progress)
-        _promote(new_logs, warehouse, progress)
+        due = _unfinished(snapshots.filter(is_due), warehouse, progress.days)
+        parsed = progress.take(parse_team_pages(pages.filter(within("fetched_at", *bounds) & is_due)))
+        lines = progress.take(decode_live(due))
+        new_logs = _refresh_logs(parsed, warehouse, look_back_days, progress)
+        if days_with_quotes := _stage(lines, teams, warehouse, progress):
+            _promote(days_with_quotes, new_logs, warehouse, progress)
+        quarantine(warehouse.reports, audit_live(lines, teams), audit_team_pages(parsed))
+        warehouse.ingested_snapshots.append(lines.select(warehouse.ingested_snapshots.key).distinct())
     except Exception as error:
         _record(progress, warehouse, look_back_days, error)
         raise
     return _record(progress, warehouse, look_back_days, None)
 
 
-def _refresh_logs(pages: DataFrame, warehouse: Warehouse, look_back_days: int, progress: _Progress) -> DataFrame:
+def _unfinished(snapshots: DataFrame, warehouse: Warehouse, days: set[date]) -> DataFrame:
+    """The lines of the snapshots that no earlier run finished. Lines that repeat within this run all stay."""
+    ledger = warehouse.ingested_snapshots
+    if not ledger.exists():
+        return snapshots
+    months = {day.replace(day=1) for day in days}
+    finished = ledger.read().filter(within("run_month", min(months, default=None), max(months, default=None)))
+    return snapshots.join(finished, ledger.key, "left_anti")
+
+
+def _refresh_logs(parsed: DataFrame, warehouse: Warehouse, look_back_days: int, progress: _Progress) -> DataFrame:
     """Insert the recent logs that are missing, and return their keys with the day that brought each."""
-    offered = recent_logs(page_logs(parse_team_pages(pages)), look_back_days)
-    first_offers = materialize(first_per_key(offered, LOG_KEY, ["fetch_day", *PAGE_ORDER]))
-    load = warehouse.game_logs.insert_if_absent(first_offers)
-    new_logs = first_offers.join(warehouse.game_logs.read_load(load), LOG_KEY, "left_semi")
-    progress.count(new_logs, "fetch_day", "inserted_game_logs_rows")
+    offered = materialize(recent_logs(page_logs(parsed), look_back_days))
+    new_logs = materialize(warehouse.game_logs.absent(offered, ["fetch_day", *PAGE_ORDER]))
+    warehouse.game_logs.append(new_logs)
+    progress.tally(new_logs, F.col("fetch_day"), "inserted_game_logs_rows")
     return new_logs.select(*LOG_KEY, "fetch_day")
 
 
-def _stage(snapshots: DataFrame, teams: DataFrame, warehouse: Warehouse, progress: _Progress) -> None:
-    progress.count(snapshots, "run_day", "odds_rows_raw")
+def _stage(lines: DataFrame, teams: DataFrame, warehouse: Warehouse, progress: _Progress) -> list[date]:
+    """Append the lines' quotes to staging, and return the days that had any."""
     arrival = ["run_day", *LISTING_ORDER]
-    prepared = prepare_quotes(flatten_live(snapshots), teams, keep=arrival)
-    # Redelivered lines tie in arrival order. Telling them apart lets many tasks share their numbering.
-    quotes = materialize(prepared.withColumn("copy_no", F.monotonically_increasing_id()))
-    progress.count(quotes, "run_day", "odds_rows_prepped")
-
-    last_id = warehouse.odds_staging.read().agg(F.max("stage_id")).first()[0] or 0
-    numbered = number_rows(quotes, [*arrival, "copy_no"], "arrival_no")
-    warehouse.odds_staging.append(numbered.withColumn("stage_id", F.col("arrival_no") + last_id))
-    progress.counters["staged_odds_rows"] = progress.counters["odds_rows_prepped"]
-
-
-def _promote(new_logs: DataFrame, warehouse: Warehouse, progress: _Progress) -> None:
-    """On each day that staged quotes, promote all of that day's staged rows whose log was there by then."""
-    days_with_quotes = list(progress.counters["staged_odds_rows"])
-    staged = warehouse.odds_staging.read().filter(F.col("snapshot_day").isin(days_with_quotes))
+    quotes = prepare_quotes(unnest_outcomes(lines), teams, keep=arrival)
+    quotes, totals = materialize_with_totals(quotes, count=F.count("*"), days=F.collect_set("run_day"))
+    progress.tally(lines, F.col("run_day"), "odds_rows_raw")
+    progress.tally(quotes, F.col("run_day"), "odds_rows_prepped")
+    if totals["count"]:
+        warehouse.odds_staging.append(with_stage_ids(quotes, arrival, warehouse.stage_ids.reserve(totals["count"])))
+    progress.tally(quotes, F.col("run_day"), "staged_odds_rows")
+    return totals["days"]
+
+
+def _promote(days: list[date], new_logs: DataFrame, warehouse: Warehouse, progress: _Progress) -> None:
+    """On each of the days, promote all of that day's staged rows whose log was there by then."""
+    staged = warehouse.odds_staging.read().filter(F.col("snapshot_day").isin(days))
     logs = warehouse.game_logs.read_near(staged).select(LOG_KEY).join(new_logs, LOG_KEY, "left")
-    in_time = F.isnull("fetch_day") | (F.col("fetch_day") <= F.col("snapshot_day"))
-    eligible = materialize(look_up(staged, logs, LOG_KEY, "inner").filter(in_time))
-    progress.count(eligible, "snapshot_day", "fk_eligible_odds_rows")
+    logs = logs.withColumn("is_stored", F.isnull("fetch_day"))
+    has_log = F.coalesce(F.col("is_stored") | (F.col("fetch_day") <= F.col("snapshot_day")), F.lit(False))
+    matched = materialize(look_up(staged, logs, LOG_KEY).withColumn("has_log", has_log))
+    counter = F.when(F.col("has_log"), "fk_eligible_odds_rows").otherwise("waiting_odds_rows")
+    progress.tally(matched, F.col("snapshot_day"), counter)
 
-    promoted = warehouse.odds.read_load(warehouse.odds.insert_if_absent(eligible, ["stage_id"]))
-    progress.count(promoted, local_date("snapshot_time_pacific", PACIFIC), "promoted_odds_rows")
+    promoted = warehouse.odds.read_load(warehouse.odds.insert_if_absent(matched.filter("has_log"), ["stage_id"]))
+    progress.tally(promoted, local_date("snapshot_time_pacific", PACIFIC), "promoted_odds_rows")
 
 
 def _record(progress: _Progress, warehouse: Warehouse, look_back_days: int, error: Exception | None) -> DataFrame:
     table = warehouse.ingest_status
-    # A run that failed before it knew its days still leaves a record.
-    days = [None] if error is not None and not progress.days else progress.days
     shared = {"finished_at": datetime.now(timezone.utc), "look_back_days": look_back_days}
-    records = ({"run_day": day, **shared, **progress.status(day, error)} for day in days)
+    records = (status | shared for status in progress.statuses(error))
     return table.read_load(table.append(small_frame(warehouse.spark, records, table.layout.schema)))

@@ -11,17 +11,13 @@ from typing import Literal, get_args
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.operators.integrity import (
-    clashes_by_batch,
-    collapse_copies,
-    key_clashes,
-    missing_game_logs,
-    with_game_log,
-)
+from courtline.operators.integrity import clashes_by_batch, collapse_copies, key_clash, with_game_log
 from courtline.operators.quotes import taken_between
 from courtline.operators.relational import look_up
+from courtline.operators.timeline import number_rows
+from courtline.schemas import LOG_KEY, QUOTE_KEY
 from courtline.storage.reports import Reports
-from courtline.storage.scratch import materialize
+from courtline.storage.scratch import materialize, materialize_with_totals
 from courtline.storage.table import Load, Table
 from courtline.storage.warehouse import Warehouse
 
@@ -64,24 +60,36 @@ def load_quotes(quotes: DataFrame, warehouse: Warehouse, order: Sequence[str], *
     """Insert the quotes that have a stored game log and a new key; ``order`` decides among repeats.
 
     The rest go to the reports ``games_without_log`` and ``rejected_keys``. With ``insist``, it is an
-    error if no quote has a log.
+    error if no quote has a log. Each key is judged once, and the reports and the write all follow from that.
     """
     quotes = materialize(collapse_copies(quotes, order))
-    logs = warehouse.game_logs.read_near(quotes)
-    games_without_log = warehouse.reports.write("games_without_log", missing_game_logs(quotes, logs))
-    valid = materialize(with_game_log(quotes, logs))
-    if insist and valid.isEmpty():
+    logs = warehouse.game_logs.read_near(quotes).select(*LOG_KEY, F.lit(True).alias("has_log"))
+    odds = warehouse.odds.read_near(quotes).select(*QUOTE_KEY, F.lit(True).alias("is_stored"))
+    judged = quotes.join(logs, LOG_KEY, "left").join(odds, QUOTE_KEY, "left")
+    judged, totals = materialize_with_totals(judged, offered=F.sum("copies"), valid=F.count("has_log"))
+
+    orphans = judged.filter(F.isnull("has_log")).groupBy(LOG_KEY).agg(F.sum("copies").alias("n_quotes"))
+    games_without_log = warehouse.reports.write("games_without_log", orphans)
+    if insist and not totals["valid"]:
         raise NothingToLoadError(f"no quote has a game log; the logs lack {games_without_log} quoted games")
-
-    clashes = key_clashes(valid, warehouse.odds.read_near(valid), warehouse.odds.key)
+    valid = judged.filter("has_log").withColumnRenamed("copies", "n_rows").withColumn("reason", key_clash(QUOTE_KEY))
+    clashes = valid.select(*QUOTE_KEY, "n_rows", "reason").dropna(subset=["reason"])
     return QuoteLoad(
-        offered=quotes.agg(F.sum("copies")).first()[0] or 0,
+        offered=totals["offered"] or 0,
         games_without_log=games_without_log,
         rejected_keys=warehouse.reports.write("rejected_keys", clashes),
-        inserted=warehouse.odds.insert_if_absent(valid, order),
+        inserted=warehouse.odds.append(valid.filter(F.isnull("is_stored")).dropna(subset=QUOTE_KEY)),
     )
 
 
+def with_stage_ids(quotes: DataFrame, arrival: Sequence[str], last_id: int) -> DataFrame:
+    """Give materialized quotes the ``stage_id`` values after ``last_id``, in the order of ``arrival``."""
+    # Redelivered lines tie in arrival order. Telling them apart lets many tasks share their numbering.
+    told_apart = quotes.withColumn("copy_no", F.monotonically_increasing_id())
+    numbered = number_rows(told_apart, [*arrival, "copy_no"], "stage_id")
+    return numbered.withColumn("stage_id", F.col("stage_id") + last_id)
+
+
 def append_strict(
     rows: DataFrame, table: Table, reports: Reports, batch: str = "file_name", if_exists: IfExists = "append"
 ) -> StrictAppend:

@@ -75,5 +75,7 @@ def build_season_odds(snapshots: DataFrame, output: str, phases: Sequence[Phase]
 def build_season_odds_from_files(
     spark: SparkSession, folder: str, output: str, phases: Sequence[Phase] = PHASES
 ) -> DataFrame:
-    """:func:`build_season_odds` over a folder of historical snapshot CSV files."""
-    return build_season_odds(read_snapshots(spark, folder).historical, output, phases)
+    """:func:`build_season_odds` over a folder of historical snapshot CSV files. Files of other dates stay shut."""
+    days = [day for phase in phases for day in (phase.first_day, phase.last_day)]
+    snapshots = read_snapshots(spark, folder, min(days, default=None), max(days, default=None))
+    return build_season_odds(snapshots.historical, output, phases)

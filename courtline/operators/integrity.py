@@ -46,20 +46,24 @@ def mark_examples(rows: DataFrame, keys: Sequence[str], count: int = 10) -> Data
     return rows.join(F.broadcast(examples), list(keys), "left").fillna(False, ["is_example"])
 
 
-def key_clashes(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys of ``rows`` that a primary key would refuse, with ``n_rows`` and a ``reason``.
+def key_clash(key: Sequence[str]) -> Column:
+    """Why a primary key would refuse a key that has ``n_rows`` and may be ``is_stored``, or null.
 
     The reason is the first of ``null_in_key``, ``already_stored`` and ``repeated`` that applies.
     """
-    key = list(key)
-    counted = rows.groupBy(key).agg(_row_count(rows).alias("n_rows"))
-    matched = counted.join(stored.select(*key, F.lit(True).alias("is_stored")), key, "left")
-    reason = (
+    return (
         F.when(F.array_contains(F.array(*map(F.isnull, key)), True), "null_in_key")
         .when(F.col("is_stored"), "already_stored")
         .when(F.col("n_rows") > 1, "repeated")
     )
-    return matched.select(*key, "n_rows", reason.alias("reason")).dropna(subset=["reason"])
+
+
+def key_clashes(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys of ``rows`` that have a :func:`key_clash`, with ``n_rows`` and that ``reason``."""
+    key = list(key)
+    counted = rows.groupBy(key).agg(_row_count(rows).alias("n_rows"))
+    matched = counted.join(stored.select(*key, F.lit(True).alias("is_stored")), key, "left")
+    return matched.select(*key, "n_rows", key_clash(key).alias("reason")).dropna(subset=["reason"])
 
 
 def clashes_by_batch(rows: DataFrame, stored: DataFrame, key: Sequence[str], batch: str) -> DataFrame:

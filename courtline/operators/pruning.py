@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 # This many game ids or team codes take a few megabytes.
@@ -26,11 +26,18 @@ def narrowed_to(
     and drop all other rows before any shuffle; beyond that, the join that follows does the work.
     """
     partitions = partitions or {}
-    extent = [F.min(column), F.max(column), F.approx_count_distinct(column)]
-    low, high, distinct_values, *present = batch.agg(*extent, *map(F.collect_set, partitions.values())).first()
+    extent = [F.min(column), F.max(column), F.count("*"), F.approx_count_distinct(column)]
+    extent += map(F.collect_set, partitions)
+    keys = batch.select(column, *(value.alias(name) for name, value in partitions.items()))
+    # Unlike an aggregation, an observation needs no second stage.
+    observed = Observation()
+    named = (value.alias(str(place)) for place, value in enumerate(extent))
+    keys.observe(observed, *named).write.format("noop").mode("append").save()
+    low, high, n_rows, distinct_values, *present = observed.get.values()
     for name, values in zip(partitions, present):
         stored = stored.filter(F.col(name).isin(values) | F.col(name).isNull())
     stored = stored.filter(F.col(column).between(F.lit(low), F.lit(high)))
     if distinct_values > max_broadcast_values:
         return stored
-    return stored.join(F.broadcast(batch.select(column).distinct()), column, "left_semi")
+    values = batch.select(column) if n_rows <= max_broadcast_values else batch.select(column).distinct()
+    return stored.join(F.broadcast(values), column, "left_semi")

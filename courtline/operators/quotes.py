@@ -14,6 +14,7 @@ from courtline.functions.numbers import decimal_number, finite
 from courtline.functions.text import trimmed
 from courtline.functions.times import EASTERN, PACIFIC, day_bounds, instant, local_date
 from courtline.operators.relational import first_per_key, union_by_name
+from courtline.operators.skew import join_dimension
 from courtline.schemas import QUOTE_COLUMNS, SNAPSHOT_TIMES, require_columns
 
 _TIMES = [*SNAPSHOT_TIMES, "feed_time", "commence_time", "bookmaker_last_update"]
@@ -24,8 +25,7 @@ def prepare_quotes(flat: DataFrame, teams: DataFrame, keep: Sequence[str] = ())
     """The home side of every quote, typed and carrying the ``game_id`` and ``team`` of its game log.
 
     Games with an unknown team or an unreadable tip-off have no id and are left out. ``keep`` names
-    further input columns to pass through. The team table grows with the data, so whether it is
-    broadcast is left to Spark's size check.
+    further input columns to pass through.
     """
     if "feed_time" not in flat.columns:
         flat = flat.withColumn("feed_time", F.lit(None).cast("string"))
@@ -34,17 +34,17 @@ def prepare_quotes(flat: DataFrame, teams: DataFrame, keep: Sequence[str] = ())
     typed = {name: instant(name) for name in _TIMES if kinds[name] == "string"}
     typed |= {name: decimal_number(name) if kinds[name] == "string" else finite(name) for name in ("price", "point")}
 
-    home_codes = teams.select(F.col("full_name").alias("home_team"), "team")
-    away_codes = teams.select(F.col("full_name").alias("away_team"), F.col("team").alias("opp"))
-    return (
-        home_side(flat)
-        .withColumns(typed)
-        .filter(F.col("commence_time").isNotNull())
-        .join(home_codes, "home_team")
-        .join(away_codes, "away_team")
-        .withColumn("game_id", game_id(local_date("commence_time", EASTERN), "team", "opp"))
-        .select(*keep, *QUOTE_COLUMNS)
-    )
+    timed = home_side(flat).withColumns(typed).filter(F.col("commence_time").isNotNull())
+    identifier = game_id(local_date("commence_time", EASTERN), "team", "opp")
+    return with_team_codes(timed, teams).withColumn("game_id", identifier).select(*keep, *QUOTE_COLUMNS)
+
+
+def with_team_codes(games: DataFrame, teams: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the codes ``team`` and ``opp`` of the trimmed names ``home_team`` and ``away_team``."""
+    for name, code in (("home_team", "team"), ("away_team", "opp")):
+        codes = teams.select(F.col("full_name").alias(name), F.col("team").alias(code))
+        games = join_dimension(games, codes, name, how)
+    return games
 
 
 def home_side(flat: DataFrame) -> DataFrame:

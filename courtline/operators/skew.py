@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,7 @@ from courtline.operators.relational import look_up
 HOT_KEY_SETTING = "spark.courtline.hotKeyMinRows"
 _HOT_KEY_MIN_ROWS = 2_000
 _BUCKETS_PER_TASK = 16
+_MAX_SALTS = 64
 
 
 def task_count(rows: DataFrame) -> int:
@@ -20,6 +22,27 @@ def task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(rows: DataFrame) -> int:
+    """The most bytes that the session allows a broadcast table; negative if it allows none."""
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** " kmgt".index(unit)
+
+
+def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a table of names to rows, of a batch or a stream, among which one name may be very frequent.
+
+    Spark broadcasts the table if its estimated size allows. Otherwise it is repeated under a number of salts
+    and each task of ``rows`` uses one of them. Adaptive execution alone would not do: it goes by compressed
+    bytes, and redelivered rows compress to almost nothing.
+    """
+    if dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= broadcast_limit(rows):
+        return rows.join(dimension, key, how)
+    salts = min(task_count(rows), _MAX_SALTS)
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return rows.withColumn("_salt", F.spark_partition_id() % salts).join(repeated, [key, "_salt"], how).drop("_salt")
+
+
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether one key may hold more than a task's fair share of the rows.
 

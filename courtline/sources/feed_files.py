@@ -58,17 +58,23 @@ class Snapshots(NamedTuple):
 
 
 def read_snapshots(
-    spark: SparkSession, folder: str, since: date | None = None, until: date | None = None, *, recursive: bool = True
+    spark: SparkSession,
+    folder: str,
+    since: date | None = None,
+    until: date | None = None,
+    *,
+    recursive: bool = True,
+    pattern: str = "*.csv",
 ) -> Snapshots:
     """Read a folder of snapshot files, telling the two shapes apart by their headers.
 
     Given ``since`` or ``until``, a file is opened only if its name, or the day folder that it was
-    landed in, dates it inside those bounds.
+    landed in, dates it inside those bounds. ``pattern`` narrows the files by name.
     """
     folder_day = calendar_date(F.regexp_extract("_metadata.file_path", r"/day=([^/]*)/", 1))
     day = F.coalesce(snapshot_file_day("_metadata.file_name"), folder_day)
     wanted = within(day, since, until) if since or until else None
-    layouts = find_layouts(spark, [folder], "*.csv", FEED_ALIASES, recursive=recursive, wanted=wanted)
+    layouts = find_layouts(spark, [folder], pattern, FEED_ALIASES, recursive=recursive, wanted=wanted)
     historical = [layout for layout in layouts if "payload" in layout.header]
     live = [layout for layout in layouts if "bookmakers" in layout.header]
     for layout in layouts:

@@ -14,6 +14,7 @@ from courtline.functions.nested import json_records, json_value, payload_status
 from courtline.operators.relational import evaluate_once
 from courtline.schemas import DOUBLE, GAME_FIELDS, joined, record, require_columns, text_record
 
+LIVE_ENDPOINT = "odds_live"
 SEASON_ENDPOINTS = ["player_advanced", "player_totals", "player_playoff_totals"]
 TEAM_ENDPOINT = "team_advanced"
 PLAYER_COUNTS = ["season", "games", "minutes", "points", "assists"]
@@ -27,7 +28,7 @@ _PLAYER = joined(text_record("playerName", "team"), record(**dict.fromkeys(PLAYE
 
 def live_odds_responses(responses: DataFrame) -> DataFrame:
     """Live odds responses, with their games in ``records``."""
-    return _record_lists(_of_endpoints(responses, "odds_live"), _LIVE_GAME)
+    return _record_lists(_of_endpoints(responses, LIVE_ENDPOINT), _LIVE_GAME)
 
 
 def player_responses(responses: DataFrame) -> DataFrame:

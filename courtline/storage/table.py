@@ -121,12 +121,15 @@ class Table:
         materialize them first if they are costly. Loading them again adds nothing; if both attempts have
         the same ``load_id``, the second also counts the rows that the first wrote.
         """
-        stored = self.read_near(rows)
-        earlier = stored.filter(F.col("load_id") == load_id).count() if load_id and self.exists() else 0
-        candidates = first_per_key(rows.dropna(subset=self.key), self.key, order or self.key)
-        load = self.append(candidates.join(stored.select(self.key), self.key, "left_anti"), load_id)
+        earlier = self.read_near(rows).filter(F.col("load_id") == load_id).count() if load_id and self.exists() else 0
+        load = self.append(self.absent(rows, order), load_id)
         return Load(load.id, earlier + load.rows)
 
+    def absent(self, rows: DataFrame, order: Sequence[ColumnOrName] = ()) -> DataFrame:
+        """The rows that :meth:`insert_if_absent` would add now."""
+        candidates = first_per_key(rows.dropna(subset=self.key), self.key, order or self.key)
+        return candidates.join(self.read_near(rows).select(self.key), self.key, "left_anti")
+
     def _write(self, rows: DataFrame, location: str, load_id: str | None) -> Load:
         absent = [name for name in self.layout.optional if name not in rows.columns]
         rows = rows.withColumns(dict.fromkeys(absent, F.lit(None)))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtline import schemas
 from courtline.functions.naming import game_id_date
 from courtline.functions.times import PACIFIC, local_date, season_of
 from courtline.schemas import DATE, INT, LONG, STRING, TIMESTAMP, joined, record
+from courtline.storage.counters import Counter
 from courtline.storage.filesystem import child
 from courtline.storage.reports import Reports
 from courtline.storage.table import Layout, Partitioning, Table
@@ -41,9 +43,15 @@ INGEST_STATUS = Layout(
         message=STRING,
         **dict.fromkeys(INGEST_COUNTERS, LONG),
         odds_outcome=STRING,
+        waiting_odds_rows=LONG,
     ),
     ["run_day", "finished_at"],
 )
+INGESTED_SNAPSHOTS = Layout(
+    record(run_day=DATE, file_name=STRING, snapshot_time_pacific=STRING),
+    ["run_day", "file_name", "snapshot_time_pacific"],
+    Partitioning("run_month", DATE, lambda: F.trunc("run_day", "month")),
+)
 
 
 class Warehouse:
@@ -59,6 +67,8 @@ class Warehouse:
         The streaming jobs' staging table: the first arrival of each quote.
     ``ingest_status``
         One record per live ingest run.
+    ``ingested_snapshots``
+        The snapshots that a live ingest run has finished with.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -69,4 +79,22 @@ class Warehouse:
         self.odds_staging = Table(spark, child(root, "odds_staging"), ODDS_STAGING)
         self.distinct_quotes = Table(spark, child(root, "distinct_quotes"), DISTINCT_QUOTES)
         self.ingest_status = Table(spark, child(root, "ingest_status"), INGEST_STATUS)
+        self.ingested_snapshots = Table(spark, child(root, "ingested_snapshots"), INGESTED_SNAPSHOTS)
         self.reports = Reports(spark, root)
+        self.stage_ids = Counter(spark, child(root, "_stage_ids"), self._last_stage_id)
+
+    def staged_quotes(self) -> DataFrame:
+        """The quotes that the batch jobs or the streams have staged."""
+        batch, streamed = (table.read().select(schemas.STAGED_QUOTE.names) for table in self._staging_tables())
+        return batch.union(streamed)
+
+    def stream_staged_quotes(self) -> DataFrame:
+        """:meth:`staged_quotes` as a stream."""
+        batch, streamed = (table.stream() for table in self._staging_tables())
+        return batch.union(streamed)
+
+    def _staging_tables(self) -> tuple[Table, Table]:
+        return self.odds_staging, self.distinct_quotes
+
+    def _last_stage_id(self) -> int:
+        return self.odds_staging.read().agg(F.max("stage_id")).first()[0] or 0

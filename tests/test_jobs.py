@@ -3,9 +3,10 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtline import schemas
-from courtline.jobs import backfill, bulk, history, landing, live, odds_loads, players, season_odds
+from courtline.jobs import backfill, bulk, history, inbox, landing, live, odds_loads, players, quarantine, season_odds
 from courtline.operators.game_logs import conform_game_logs
 from courtline.operators.snapshots import flatten_live
 from courtline.sources.feed_files import read_game_log_lines, read_season_odds, read_snapshots
@@ -25,13 +26,18 @@ def snapshots(spark, *lines):
     return make.frame(spark, schemas.LIVE_SNAPSHOT, lines)
 
 
-def stop_at(monkeypatch, table):
-    def stop(*_):
-        raise RuntimeError("made-up stop")
+def stop(*_):
+    raise RuntimeError("made-up stop")
+
 
+def stop_at(monkeypatch, table):
     monkeypatch.setattr(table, "append", stop)
 
 
+def discarded(reports):
+    return values_of(reports.read(quarantine.QUARANTINE), "source", "record_no", "reason", "team_name")
+
+
 def test_landed_live_files_hold_the_whole_bookmaker_list(spark, tmp_path):
     books = [make.bookmaker() | {"extra": None, "title": 'It\'s "null"'}]
     bodies = [json.dumps([make.feed_game(0, *books)], indent=1), "[]", '{"message": "quota"}', None]
@@ -223,3 +229,90 @@ def test_a_failed_ingest_is_recorded_and_can_be_restarted(spark, warehouse, monk
     ]
     assert values_of(warehouse.odds_staging.read(), "stage_id") == [1, 2]
     assert (warehouse.game_logs.read().count(), warehouse.odds.read().count()) == (1, 1)
+
+
+def test_hourly_runs_land_and_stage_every_snapshot_once(spark, tmp_path, warehouse, monkeypatch):
+    games = json.dumps([make.feed_game(0, make.bookmaker()), make.feed_game(5, make.bookmaker())])
+    saved = [
+        {"response_id": hour, "endpoint": "odds_live", "league": "L0", "body": games}
+        | {"fetched_at": make.utc(f"2024-01-01T{hour}:00")}
+        for hour in (17, 18, 19)
+    ]
+    folder, pages = str(tmp_path / "live"), make.pages(spark, make.page(1, make.page_row(0)))
+
+    def run(arrived):
+        inbox.Inbox(spark, folder).land(make.frame(spark, schemas.API_RESPONSE, saved[:arrived]))
+        status = live.ingest_days(read_snapshots(spark, folder).live, pages, make.teams(spark), warehouse)
+        return values_of(status, "odds_rows_raw", "staged_odds_rows", "promoted_odds_rows", "waiting_odds_rows")
+
+    assert run(1) == [(2, 2, 1, 1)]
+    monkeypatch.setattr(warehouse.stage_ids, "_initial", stop)
+    assert [run(2), run(3), run(3)] == [[(2, 2, 1, 2)], [(2, 2, 1, 3)], [(0, 0, 0, 0)]]
+    assert read_snapshots(spark, folder).live.count() == 6
+    assert values_of(warehouse.odds_staging.read(), "stage_id") == [1, 2, 3, 4, 5, 6]
+
+
+@pytest.mark.parametrize("stopped", ["odds_staging", "ledger", "finished_runs"])
+def test_an_inbox_run_that_stopped_does_nothing_twice(spark, tmp_path, warehouse, monkeypatch, stopped):
+    games = [make.feed_game(0, make.bookmaker()) | {"sport_key": ""}, make.feed_game(0) | {"away_team": "Nobody"}]
+    bodies = [json.dumps(games), json.dumps(games), "timed out", json.dumps([make.feed_game(5, make.bookmaker())])]
+    warehouse.game_logs.append(make.logs(spark, make.game(0)))
+    job = inbox.Inbox(spark, str(tmp_path / "live"))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up stop"):
+        if stopped == "finished_runs":
+            patch.setattr(job._finished_runs, "reserve", stop)
+        else:
+            stop_at(patch, job.ledger if stopped == "ledger" else warehouse.odds_staging)
+        job.ingest(responses(spark, "odds_live", *bodies[:3]), make.teams(spark), warehouse)
+    job.ingest(responses(spark, "odds_live", *bodies), make.teams(spark), warehouse)
+
+    assert values_of(job.ledger.read(), *inbox.LEDGER.schema.names) == [
+        (0, 1, 2, 1, 1, 1, "promoted"),
+        (1, 1, 2, 1, 1, 0, "promoted"),
+        (2, 1, 0, 0, 0, 0, "fetch_failed"),
+        (3, 2, 1, 1, 0, 0, "staged_only_fk_missing"),
+    ]
+    assert read_snapshots(spark, job.landing_folder).live.count() == 5
+    assert values_of(warehouse.odds_staging.read(), "stage_id") == [1, 2, 3]
+    assert warehouse.odds.read().count() == 1
+    assert values_of(job.runs.read(), "run_no") == [1, 1, 2]
+    assert job.runs.read().filter("error IS NOT NULL").count() == (stopped != "finished_runs")
+
+
+@pytest.fixture
+def flawed(spark):
+    lines = [{}, {"home_team": " Ash Hawks "}, {"bookmakers": "[{'key'"}]
+    return (
+        snapshots(spark, *(make.live_line(0, line_no=n, **changes) for n, changes in [*enumerate(lines)] * 2)),
+        make.frame(spark, schemas.GAME_LOG_LINE, [make.log_line(1), make.log_line(2, game_date="postponed")]),
+        make.pages(spark, make.page(1, make.page_row(0)), make.page(2, html="<p>Too many requests</p>")),
+    )
+
+
+def test_every_load_reports_what_it_throws_away(spark, warehouse, flawed):
+    raw, log_lines, pages = flawed
+    from_live = [("live", 1, "unknown_home_team", "Ash Hawks"), ("live", 2, "undecodable", None)]
+    from_log, from_page = ("log", 2, "bad_date", None), ("page", 2, "no_game_logs", None)
+    live.ingest_days(raw, pages, make.teams(spark), warehouse)
+    assert discarded(warehouse.reports) == [*from_live, from_page]
+    backfill.backfill(raw, log_lines, pages, make.teams(spark), warehouse)
+    assert discarded(warehouse.reports) == [*from_live, from_log, from_page]
+    odds = make.frame(spark, schemas.SEASON_ODDS_LINE, [make.flat_line(1), make.flat_line(2, away_team="Bay Moose")])
+    bulk.bulk_load(odds, log_lines, make.teams(spark), warehouse)
+    assert discarded(warehouse.reports) == [from_log, ("season", 2, "unknown_away_team", "Bay Moose")]
+
+
+def test_the_quarantine_holds_the_raw_records_and_its_counts_add_up(spark, warehouse, flawed):
+    raw, log_lines, pages = flawed
+    sides = [make.flat_line(n, outcome_name=name) for n, name in enumerate(["Ash Owls", "Bay Elks", "Draw"])]
+    odds = make.frame(spark, schemas.SEASON_ODDS_LINE, sides)
+    stored = quarantine.quarantine_sources(raw, odds, log_lines, pages, make.teams(spark), warehouse.reports)
+    restored = stored.filter("source = 'live'").select(F.from_json("content", schemas.LIVE_SNAPSHOT).alias("line"))
+    assert_same(restored.select("line.*"), raw.filter("line_no > 0").distinct())
+    counts = warehouse.reports.read(quarantine.COUNTS)
+    assert values_of(counts, *counts.columns) == [
+        ("live", 6, 2, 4, 0),
+        ("log", 2, 1, 1, 0),
+        ("page", 2, 1, 1, 0),
+        ("season", 3, 1, 1, 1),
+    ]

@@ -3,13 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtline.operators.pruning import narrowed_to
-from courtline.operators.quotes import taken_on_days
+from courtline.operators.quotes import prepare_quotes, taken_on_days
 from courtline.operators.relational import look_up
 from courtline.operators.snapshots import flatten_live
 from courtline.operators.team_pages import page_logs, parse_team_pages
 from courtline.plans import features, feeds, market
+from courtline.schemas import SEASON_ODDS_LINE
 from tests.support import rows as make
 from tests.support.compare import values_of
 
@@ -32,7 +34,7 @@ def test_documents_are_parsed_once_in_the_jvm_without_a_shuffle(table):
     flat = plan_of(flatten_live(table("live_snapshots")).filter("point > 0"))
     cleaned = plan_of(page_logs(parse_team_pages(table("stat_pages"))).filter("home"))
     assert not re.search("Exchange|EvalPython|InPandas|InArrow", flat + cleaned)
-    # One attempt on the text as it is, and one on the rewritten text for rows where that fails.
+    # One attempt on the text as Python prints it, and one token by token for rows where that fails.
     assert flat.count("from_json(StructField(value") == 2
     assert cleaned.count("<!--") == 1
 
@@ -88,3 +90,11 @@ def test_a_hot_key_of_a_lookup_is_split(spark, set_conf):
     joined = look_up(rows, rows.groupBy("key").count(), ["key"])
     joined.collect()
     assert "skew=true" in plan_of(joined)
+
+
+def test_copies_of_one_line_are_spread_over_tasks_without_a_broadcast(spark, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    set_conf({"spark.sql.shuffle.partitions": "32"})
+    copies = make.frame(spark, SEASON_ODDS_LINE, [make.flat_line(1)] * 3200).repartition(32)
+    shares = values_of(prepare_quotes(copies, make.teams(spark)).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(shares) == 3200 and max(shares) <= 500

@@ -1,9 +1,11 @@
 """The queries that parse Python literals or HTML, against row-by-row versions."""
 
+import json
 import re
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime
 
+from courtline.jobs.inbox import COUNTS
 from courtline.jobs.season_odds import PHASES
 from courtline.operators.players import BOX_SCORE_STATS
 from courtline.plans import feeds, loads, logs, players, streams
@@ -199,6 +201,70 @@ def test_live_ingest_equals_running_the_days_in_turn(run):
     assert_same(run.result, list(plain.ingest_day_by_day(*inputs)))
 
 
+@runs(loads.incremental_odds_ingest)
+def test_incremental_odds_ingest_equals_taking_the_responses_in_turn(run):
+    responses, teams, stored, odds = tables(run.data_dir, "api_responses", "teams", "game_logs", "odds")
+    logs, known = set(map(plain.log_key, stored)), set(map(plain.quote_key, odds))
+    cuts = [datetime.fromisoformat(cut) for cut in ("2026-03-01T00:00Z", "2026-03-09T20:00Z")]
+    numbered = [row | {"run_no": 1 + sum(row["fetched_at"] >= cut for cut in cuts)} for row in responses]
+    expected = []
+    for row in sorted(numbered, key=lambda row: (row["run_no"], row["response_id"])):
+        if row["endpoint"] != "odds_live":
+            continue
+        games = plain.attempt(json.loads, row["body"])
+        failed = not (isinstance(games, list) and all(isinstance(game, dict) for game in games))
+        blank = dict.fromkeys(["event_id", "home_team", "away_team"]) | {"file_name": "", "line_no": 0}
+        stamp = {"snapshot_time_pacific": row["fetched_at"].isoformat()}
+        games = [] if failed else games
+        lines = [blank | game | stamp | {"bookmakers": repr(game.get("bookmakers"))} for game in games]
+        quotes = list(plain.live_quotes(lines, teams))
+        eligible = [quote for quote in quotes if plain.log_key(quote) in logs]
+        promoted = {key for key in map(plain.quote_key, eligible) if None not in key} - known
+        known |= promoted
+        ends = {"fetch_failed": not failed, "no_odds_returned": lines, "odds_prep_empty": quotes}
+        ends |= {"staged_only_fk_missing": eligible, "promoted": None}
+        counts = dict(zip(COUNTS, map(len, [lines, quotes, eligible, promoted])))
+        expected.append(row | counts | {"outcome": next(name for name, passed in ends.items() if not passed)})
+    assert any(row["n_promoted"] for row in expected)
+    assert_same(run.result, expected)
+
+
+@runs(loads.load_rejects, on=TABLE_SETS)
+def test_load_rejects(run):
+    names = ("live_snapshots", "season_odds", "game_log_csv", "stat_pages", "teams")
+    snapshots, odds, log_lines, pages, teams = tables(run.data_dir, *names)
+    known, rejects = {team["full_name"] for team in teams}, {}
+
+    def name_of(row, column):
+        return row[column] and row[column].strip()
+
+    def game_flaw(row):
+        for column in ("home_team", "away_team"):
+            if name_of(row, column) not in known:
+                return f"unknown_{column}", name_of(row, column)
+        return None if plain.attempt(datetime.fromisoformat, row["commence_time"]) else ("bad_tip_off", None)
+
+    for row in (row for row in snapshots if not any(plain.live_quotes([row], teams))):
+        books = plain.literal_list(row["bookmakers"])
+        status = "empty" if books == [] else "undecodable" if name_of(row, "bookmakers") else "missing"
+        flaw = game_flaw(row) or ("no_home_outcome", None)
+        rejects["live", row["file_name"], row["line_no"]] = flaw if books else (status, None)
+    for row in odds:
+        side = name_of(row, "outcome_name")
+        flaw = game_flaw(row) or (side != name_of(row, "home_team") and ("no_home_outcome", None))
+        if flaw and (side is None or side != name_of(row, "away_team")):
+            rejects["season", row["file_name"], row["row_id"]] = flaw
+    kept = set(run_sql(run.data_dir, CONFORM_GAME_LOGS)["row_id"].to_pylist())
+    for row in (row for row in log_lines if row["row_id"] not in kept):
+        reason = "repeated_key" if plain.day((row["game_date"] or "").strip()[:10]) else "bad_date"
+        rejects["log", row["file_name"], row["row_id"]] = "null_key" if None in plain.log_key(row) else reason, None
+    for page in pages:
+        if page["kind"] == "team" and not plain.team_logs([page]):
+            rejects["page", page["subject"], page["page_id"]] = "no_game_logs", None
+    columns = ["source", "origin", "record_no", "reason", "team_name"]
+    assert_same(run.result, [dict(zip(columns, key + value)) for key, value in rejects.items()])
+
+
 @runs(streams.stream_odds_ingest, on=TABLE_SETS)
 def test_stream_odds_ingest(run):
     expected = list(plain.live_quotes(*tables(run.data_dir, "live_snapshots", "teams")))
