@@ -13,19 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from courtline.functions.times import PACIFIC
 from courtline.jobs import backfill, bulk, history, landing, live, odds_loads, players, season_odds, training
 from courtline.jobs.database_load import load_database
+from courtline.jobs.inbox import Inbox
+from courtline.jobs.quarantine import COUNTS, quarantine_sources
 from courtline.models.evaluation import METRICS, MODEL_NAMES, EvaluationSettings
 from courtline.models.folds import FoldSettings
 from courtline.operators.features import FeatureSettings
 from courtline.operators.quotes import taken_on_days
 from courtline.plans.catalog import named_queries
 from courtline.session import build_session
-from courtline.sources.feed_files import read_snapshots, stream_live_snapshots
+from courtline.sources.feed_files import (
+    read_game_log_lines,
+    read_season_odds_lines,
+    read_snapshots,
+    stream_live_snapshots,
+)
 from courtline.sources.tables import stream_table
 from courtline.sources.teams import default_teams
 from courtline.storage.database import URL_SETTING, Database
+from courtline.storage.reports import Reports
 from courtline.storage.run_history import RunHistory
 from courtline.storage.warehouse import Warehouse
-from courtline.streaming import boards, ingest
+from courtline.streaming import boards, ingest, signals
 
 _SHOWN_ROWS = 100
 _BOARDS = {
@@ -68,7 +76,8 @@ _OPTIONS = {
     "windows": {"type": int, "nargs": "+", "default": FeatureSettings.windows, "help": "games per rolling mean"},
     "holdout-start": {**_DAY, "default": FeatureSettings.holdout_start, "help": "first day that is locked away"},
     "models": {"nargs": "*", "choices": MODEL_NAMES, "default": MODEL_NAMES, "help": "models beside the baselines"},
-    "max-trees": {"type": int, "help": "lower the boosted models' tree counts to this"},
+    "max-trees": {"type": int, "help": "a lower ceiling for the boosted models' tree counts"},
+    "threshold": {"type": float, "default": signals.SIGNAL_THRESHOLD, "help": "the least edge that is a signal"},
     "comment": {"help": "a note to store with the run"},
     "board": {"choices": list(_BOARDS), "help": "the summary to keep current"},
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of the queries below"},
@@ -112,8 +121,15 @@ def _teams(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command("land-live", "responses output")
 def _land_live(spark: SparkSession, args: Namespace) -> None:
-    """Write saved live odds responses as snapshot CSV files."""
-    landing.land_live(spark.read.parquet(args.responses), args.output)
+    """Write the saved live odds responses that are new as snapshot CSV files."""
+    Inbox(spark, args.output).land(spark.read.parquet(args.responses))
+
+
+@_command("ingest-odds", "responses snapshots warehouse", "teams")
+def _ingest_odds(spark: SparkSession, args: Namespace) -> None:
+    """Land the new live odds responses, stage their quotes and promote those with a log."""
+    warehouse = Warehouse(spark, args.warehouse)
+    Inbox(spark, args.snapshots).ingest(spark.read.parquet(args.responses), _teams(spark, args), warehouse)
 
 
 @_command("land-historical", "responses output")
@@ -165,7 +181,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 @_command("live-ingest", "snapshots pages warehouse", "teams days look-back-days")
 def _live_ingest(spark: SparkSession, args: Namespace) -> None:
-    """Refresh recent game logs, stage the day's quotes and promote those with a log."""
+    """Refresh recent game logs, stage the day's new quotes and promote those with a log."""
     days = args.days or [datetime.now(ZoneInfo(PACIFIC)).date()]
     snapshots = read_snapshots(spark, args.snapshots, min(days), max(days)).live
     inputs = (snapshots, spark.read.parquet(args.pages), _teams(spark, args))
@@ -178,7 +194,17 @@ def _promote(spark: SparkSession, args: Namespace) -> None:
     """Promote the staged quotes whose game log has arrived since they were staged."""
     warehouse = Warehouse(spark, args.warehouse)
     staged = taken_on_days(warehouse.odds_staging.read(), args.since, args.until)
-    odds_loads.promote_staged(staged, warehouse.game_logs.read(), warehouse.odds)
+    odds_loads.promote_staged(staged, warehouse.game_logs.read_near(staged), warehouse.odds)
+
+
+@_command("quarantine", "snapshots season-odds game-log-csv pages output", "teams")
+def _quarantine(spark: SparkSession, args: Namespace) -> None:
+    """List every raw record that the loads would throw away, with its content and the reason."""
+    lines = (read_season_odds_lines(spark, args.season_odds), read_game_log_lines(spark, args.game_log_csv))
+    sources = (read_snapshots(spark, args.snapshots).live, *lines, spark.read.parquet(args.pages))
+    reports = Reports(spark, args.output)
+    quarantine_sources(*sources, _teams(spark, args), reports)
+    reports.read(COUNTS).show()
 
 
 @_command("load-database", "warehouse")
@@ -217,7 +243,7 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Write the saved model's edge against each current line of the unplayed games."""
     warehouse = Warehouse(spark, args.warehouse)
-    training.score_upcoming_games(warehouse.odds_staging.read(), warehouse.game_logs.read(), args.model, args.output)
+    training.score_upcoming_games(warehouse.staged_quotes(), warehouse.game_logs.read(), args.model, args.output)
 
 
 @_command("stream-stage", "snapshots staging checkpoint", "teams interval")
@@ -242,11 +268,26 @@ def _stream_promote(spark: SparkSession, args: Namespace) -> None:
     ingest.promote_quotes(quotes, None, warehouse, args.checkpoint, args.interval).awaitTermination()
 
 
-@_command("stream-board", "board data-dir output", "interval")
+@_command("stream-signals", "staging warehouse model output checkpoint", "threshold interval")
+def _stream_signals(spark: SparkSession, args: Namespace) -> None:
+    """Score the quotes of stream-stage with the saved model and store a signal for each."""
+    inputs = (ingest.stream_staged(spark, args.staging), Warehouse(spark, args.warehouse).game_logs.read, args.model)
+    table = signals.signal_table(spark, args.output)
+    signals.signal_quotes(*inputs, table, args.checkpoint, args.threshold, args.interval).awaitTermination()
+
+
+@_command("stream-board", "board output", "warehouse data-dir interval")
 def _stream_board(spark: SparkSession, args: Namespace) -> None:
-    """Keep a summary of arriving quotes or results current."""
+    """Keep a summary of the quotes or results that arrive in a warehouse, or in a folder of tables, current."""
     kind, table = _BOARDS[args.board]
-    kind(spark, args.output).follow(stream_table(spark, args.data_dir, table), args.interval).awaitTermination()
+    if bool(args.warehouse) == bool(args.data_dir):
+        raise ValueError("name either --warehouse or --data-dir")
+    if args.data_dir:
+        stream = stream_table(spark, args.data_dir, table)
+    else:
+        warehouse = Warehouse(spark, args.warehouse)
+        stream = warehouse.stream_staged_quotes() if table == "odds_staging" else getattr(warehouse, table).stream()
+    kind(spark, args.output).follow(stream, args.interval).awaitTermination()
 
 
 @_command("query", "name data-dir", "output")

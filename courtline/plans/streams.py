@@ -4,19 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtline.jobs.training import train_margin_model
 from courtline.plans.workspace import scratch_warehouse
 from courtline.schemas import LOG_COLUMNS, QUOTE_COLUMNS, STAGED_QUOTE
 from courtline.sources.tables import read_table, stream_table
 from courtline.storage.scratch import scratch_folder
-from courtline.streaming import boards, ingest
+from courtline.streaming import boards, ingest, signals
 
 
 def stream_odds_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten, prepare and stage the live snapshots as they arrive, and return the staging table."""
-    snapshots, teams = stream_table(spark, data_dir, "live_snapshots"), read_table(spark, data_dir, "teams")
-    staging = scratch_folder(spark, "staging")
-    ingest.stage_snapshots(snapshots, teams, staging, _checkpoint(spark)).awaitTermination()
-    return spark.read.schema(ingest.LISTED_QUOTE).parquet(staging).select("file_name", "line_no", *QUOTE_COLUMNS)
+    staged = spark.read.schema(ingest.LISTED_QUOTE).parquet(_staging_folder(spark, data_dir))
+    return staged.select("file_name", "line_no", *QUOTE_COLUMNS)
+
+
+def stream_bet_signals(spark: SparkSession, data_dir: str, threshold: float = signals.SIGNAL_THRESHOLD) -> DataFrame:
+    """Stage arriving live snapshots, score their quotes with the saved margin model, and return the signals."""
+    logs, model_folder = read_table(spark, data_dir, "game_logs"), scratch_folder(spark, "margin-model")
+    train_margin_model(logs, model_folder)
+    staged = ingest.stream_staged(spark, _staging_folder(spark, data_dir))
+    table = signals.signal_table(spark, scratch_folder(spark, "signals"))
+    signals.signal_quotes(staged, lambda: logs, model_folder, table, _checkpoint(spark), threshold).awaitTermination()
+    return table.read().select(signals.SIGNAL.names)
 
 
 def stream_dedupe_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +72,13 @@ def stream_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(boards.TeamForm, stream_table(spark, data_dir, "game_logs"))
 
 
+def _staging_folder(spark: SparkSession, data_dir: str) -> str:
+    snapshots, teams = stream_table(spark, data_dir, "live_snapshots"), read_table(spark, data_dir, "teams")
+    staging = scratch_folder(spark, "staging")
+    ingest.stage_snapshots(snapshots, teams, staging, _checkpoint(spark)).awaitTermination()
+    return staging
+
+
 def _checkpoint(spark: SparkSession) -> str:
     return scratch_folder(spark, "stream-checkpoint")
 

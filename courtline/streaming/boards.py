@@ -1,7 +1,7 @@
 """Streams that keep a summary current: latest lines, daily counts, line moves and team form.
 
 Every batch is reduced per key before it is shuffled and per-key state has a fixed size, so a hot game,
-bookmaker or team costs no more than any other. Late rows always count, hence there are no watermarks.
+bookmaker or team costs no more than any other. No row is too late to be seen, hence there are no watermarks.
 """
 
 from __future__ import annotations
@@ -98,7 +98,11 @@ class DailyCounts(Board):
 
 
 class LineMoves(Board):
-    """An event for every change of a pregame spread. The last quote of each line is kept between batches."""
+    """An event for every change of a pregame spread. The last quote of each line is kept between batches.
+
+    A quote older than that one would have to rewrite events that are already out. It causes no move, and is
+    listed in ``late_quotes`` instead.
+    """
 
     _POINT = record(game_id=STRING, bookmaker_key=STRING, snapshot_time_pacific=TIMESTAMP, point=DOUBLE)
     _MOVE = joined(_POINT, record(previous_time=TIMESTAMP, previous_point=DOUBLE, point_change=DOUBLE))
@@ -106,9 +110,10 @@ class LineMoves(Board):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder, Layout(self._POINT, LINE_KEY, BY_SEASON))
         self._moves = Table(spark, child(folder, "moves"), Layout(self._MOVE, QUOTE_KEY, BY_SEASON))
+        self.late_quotes = Table(spark, child(folder, "late_quotes"), Layout(self._POINT, QUOTE_KEY, BY_SEASON))
 
     def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Append the moves in a stream of quotes whose batches arrive in snapshot order."""
+        """Append the moves in a stream of quotes."""
         points = pregame_quotes(stream).select(self._POINT.names)
         return start(points.writeStream.foreachBatch(self._add_batch), self._checkpoint, interval)
 
@@ -118,8 +123,12 @@ class LineMoves(Board):
 
     def _add_batch(self, points: DataFrame, batch_id: int) -> None:
         """Compare a batch's points with each other and with the last ones before the batch."""
-        carried = self._table.read_before(batch_id, points)
-        lines = materialize(points.withColumn("is_new", F.lit(True)).unionByName(carried, allowMissingColumns=True))
+        carried = materialize(self._table.read_before(batch_id, points))
+        dated = points.join(carried.select(*LINE_KEY, F.col(TAKEN_AT).alias("reached")), LINE_KEY, "left")
+        if batch_id:
+            self.late_quotes.insert_if_absent(dated.filter(F.col(TAKEN_AT) < F.col("reached")))
+        in_time = dated.filter(F.isnull("reached") | (F.col(TAKEN_AT) > F.col("reached"))).drop("reached")
+        lines = materialize(in_time.withColumn("is_new", F.lit(True)).unionByName(carried, allowMissingColumns=True))
         self._moves.insert_if_absent(materialize(with_previous_quote(lines).filter("is_new AND point_change <> 0")))
         last = lines.groupBy(LINE_KEY).agg(F.max_by("point", TAKEN_AT).alias("point"), F.max(TAKEN_AT).alias(TAKEN_AT))
         self._table.upsert(last, batch_id)

@@ -9,8 +9,10 @@ from courtline.plans import loads_sql, market_sql, streams_sql
 from courtline.schemas import LIVE_SNAPSHOT, LOG_KEY, QUOTE_COLUMNS, QUOTE_KEY
 from courtline.sources.tables import read_table
 from courtline.storage.exports import append_csv
+from courtline.storage.reports import Reports
 from courtline.storage.run_history import RunHistory
 from courtline.streaming.boards import DailyCounts
+from courtline.streaming.signals import signal_table
 from tests.support import rows as make
 from tests.support.compare import assert_same, run_sql, values_of
 
@@ -51,6 +53,11 @@ def test_from_saved_responses_and_pages_to_a_sound_warehouse(spark, command, tmp
     streamed = spark.read.parquet(str(tmp_path / "staged")).filter(f"snapshot_day = '{last_day}'")
     assert_same(streamed.select(QUOTE_COLUMNS), staged)
 
+    raw = "--snapshots {out}/live --season-odds {out}/seasons --game-log-csv {out}/logs"
+    command("quarantine --pages {data}/stat_pages.parquet --teams {teams} --output {out}/audit " + raw)
+    counts = Reports(spark, str(tmp_path / "audit")).read("record_counts")
+    assert values_of(counts, "source") == ["live", "log", "page", "season"]
+
 
 def test_the_three_ingest_streams_feed_each_other(spark, command, tmp_path, warehouse):
     def catch_up(snapshots, pages):
@@ -68,6 +75,22 @@ def test_the_three_ingest_streams_feed_each_other(spark, command, tmp_path, ware
     assert catch_up([], [make.page(1, make.page_row(9), fetched_on=10)]) == [("2024-01-10-ASH-BAY", 1.0)]
 
 
+def test_streamed_quotes_reach_the_signals_and_the_boards(spark, command, league_dir, tmp_path, warehouse):
+    append_csv(read_table(spark, league_dir, "live_snapshots"), str(tmp_path / "live"))
+    warehouse.game_logs.append(read_table(spark, league_dir, "game_logs"))
+    command("stream-stage --snapshots {out}/live --staging {out}/staged --checkpoint {out}/a --teams {teams}")
+    command("stream-promote --staging {out}/staged --warehouse {warehouse} --checkpoint {out}/b")
+    with_model = " --warehouse {warehouse} --model {out}/model"
+    command("train --windows 10" + with_model)
+    command("score --output {out}/current" + with_model)
+    command("stream-signals --staging {out}/staged --output {out}/signals --checkpoint {out}/c" + with_model)
+    command("stream-board --board daily-counts --warehouse {warehouse} --output {out}/counts")
+    assert set(values_of(spark.read.json(str(tmp_path / "current/version=1")), "side")) == {"home", "away"}
+    assert set(values_of(signal_table(spark, str(tmp_path / "signals")).read(), "signal")) == {"home", "away", "none"}
+    counted = values_of(DailyCounts(spark, str(tmp_path / "counts")).read(), "n_quotes")
+    assert sum(counted) == warehouse.distinct_quotes.read().count() > 0
+
+
 def test_evaluate_train_and_score(spark, command, league_dir, tmp_path, warehouse):
     for name in ("game_logs", "odds_staging"):
         getattr(warehouse, name).append(read_table(spark, league_dir, name))

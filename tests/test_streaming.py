@@ -7,12 +7,14 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from courtline import schemas
+from courtline.models.linear import LinearModel, save_model
+from courtline.operators.features import FeatureSettings
 from courtline.plans import streams_sql
 from courtline.sources.feed_files import stream_live_snapshots
 from courtline.sources.tables import stream_table
 from courtline.storage.exports import append_csv
 from courtline.storage.table import Layout
-from courtline.streaming import boards, ingest
+from courtline.streaming import boards, ingest, signals
 from courtline.streaming.upserts import UpsertTable
 from tests.support import rows as make
 from tests.support.compare import assert_same, run_sql, values_of
@@ -184,3 +186,36 @@ def test_upserts_survive_replays_and_compaction(spark, tmp_path):
         table.upsert(rows, batch_id)
     assert values_of(table.read(), "key", "value") == [("a", 2), ("b", 1)]
     assert values_of(table.read_before(2, rows), "key", "value") == [("a", 0)]
+
+
+def test_late_quotes_are_listed_and_make_no_false_move(spark, tmp_path, warehouse):
+    board = boards.LineMoves(spark, str(tmp_path / "board"))
+    for points in ([1, 3, 5], [2, 4], [6]):
+        warehouse.odds.append(make.quotes(spark, *(make.quote(minute=n, point=float(n)) for n in points)))
+        run_with_replay(lambda: board.follow(warehouse.odds.stream()), tmp_path / "board/checkpoint", 2 in points)
+    assert values_of(board.read(), "previous_point", "point") == [(1, 3), (3, 5), (5, 6)]
+    assert values_of(board.late_quotes.read(), "point") == [2, 4]
+
+
+def test_signals_are_stored_once_across_batches_and_replays(spark, tmp_path):
+    logs, settings = make.logs(spark, *make.random_games(3)), FeatureSettings(windows=(2,))
+    always_one = LinearModel(dict.fromkeys(settings.feature_names, 0.0), intercept=1.0, n_train=1)
+    save_model(spark, always_one, settings, str(tmp_path / "model"))
+    table, staging = signals.signal_table(spark, str(tmp_path / "signals")), str(tmp_path / "staging")
+
+    def score():
+        staged = ingest.stream_staged(spark, staging)
+        return signals.signal_quotes(staged, lambda: logs, str(tmp_path / "model"), table, str(tmp_path / "b"), 2)
+
+    first = make.live_line(9, make.bookmaker("a", 1.0), make.bookmaker("a", 8.0), make.bookmaker("b", -2.5))
+    second = make.live_line(9, make.bookmaker("b", 8.0), make.bookmaker("c", -3.0), line_no=2)
+    for lines in ([first], [first, second]):
+        append_csv(make.frame(spark, schemas.LIVE_SNAPSHOT, lines), str(tmp_path / "live"))
+        arriving = stream_live_snapshots(spark, str(tmp_path / "live"))
+        ingest.stage_snapshots(arriving, make.teams(spark), staging, str(tmp_path / "a")).awaitTermination()
+        run_with_replay(score, tmp_path / "b", second in lines)
+    assert values_of(table.read(), "bookmaker_key", "edge", "signal") == [
+        ("a", 2, "home"),
+        ("b", -1.5, "none"),
+        ("c", -2, "away"),
+    ]
