@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.columns import ColumnOrName
-from courtline.operators.relational import first_per_key
+from courtline.llm.execution import settle
+from courtline.operators.relational import first_per_key, look_up
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 # Every ASCII character but the digits and the letters.
@@ -33,6 +34,14 @@ def texts(docs: DataFrame) -> DataFrame:
     return identified(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")))
 
 
+def later_copies(docs: DataFrame, **measures: Column) -> DataFrame:
+    """The documents whose text has the SHA-256 of an earlier one's: ``doc_id``, that ``source_id`` and ``measures``."""
+    named = (value.alias(name) for name, value in measures.items())
+    digests = settle(docs.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), *named))
+    sources = digests.groupBy("digest").agg(F.min("doc_id").alias("source_id"))
+    return settle(look_up(digests, sources, ["digest"], "inner").filter("doc_id > source_id").drop("digest"))
+
+
 def ascii_lower(text: ColumnOrName) -> Column:
     """The text with A to Z in lower case and every other character as it is."""
     by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -24,7 +24,8 @@ def settle(rows: DataFrame) -> DataFrame:
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        # A frame takes this setting when it is made, so a new one is needed.
+        return materialize(rows.select("*"))
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
 

@@ -16,14 +16,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.llm.arrays import Strings, find, offsets_of, runs
+from courtline.llm.hashing import mix
 
 _PACKETS = "bucket long, block long, remainders binary, holders binary"
 # NumPy is fastest on arrays that stay in the processor's cache.
-BATCH_BYTES = 1 << 17
+BATCH_BYTES = 400_000
 
 # Gives the hashes of a batch of texts, and for each the number of its text.
 KeysOf = Callable[[Strings], tuple[np.ndarray, np.ndarray]]
@@ -56,29 +58,40 @@ def count_blocks(docs: DataFrame, block_bytes: int) -> int:
 
 
 def with_shared_keys(
-    docs: DataFrame, n_blocks: int, keys_of: KeysOf, extract: Callable[[Block], pa.Table], schema: str
+    docs: DataFrame,
+    skipped: DataFrame,
+    n_blocks: int,
+    keys_of: KeysOf,
+    extract: Callable[[Block], pa.Table],
+    schema: str,
 ) -> DataFrame:
     """The rows that ``extract`` takes from each block once it knows which hashes are shared.
 
-    ``docs`` has unique ids and no null texts. Both passes over the blocks read one shuffle of the texts.
+    ``docs`` has unique ids and no null texts. The documents whose ids are in ``skipped`` count as empty. Those
+    ids travel with the texts, as rows without one, so that both passes need just one shuffle of the corpus.
     """
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).alias("block")
-    dealt = docs.select(block, "doc_id", F.col("text").cast("binary").alias("text"))
+    rows = docs.select("doc_id", F.col("text").cast("binary")).union(skipped.select("doc_id", F.lit(None)))
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
 
     def announce(documents: pa.Table) -> pa.Table:
-        return _announce(documents["block"][0].as_py(), Strings.of(documents["text"]), keys_of, n_blocks)
+        return _announce(documents["block"][0].as_py(), _texts(documents), keys_of, n_blocks)
 
     def finish(documents: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("bucket")
         remainders, sizes = _unpacked(answers["remainders"])
         shared = np.repeat(answers["bucket"].to_numpy().astype(np.uint64), sizes) << 32 | remainders
         counts, _ = _unpacked(answers["holders"])
-        return extract(Block(documents["doc_id"].to_numpy(), Strings.of(documents["text"]), n_blocks, shared, counts))
+        return extract(Block(documents["doc_id"].to_numpy(), _texts(documents), n_blocks, shared, counts))
 
     answers = dealt.groupBy("block").applyInArrow(announce, _PACKETS).groupBy("bucket").applyInArrow(_answer, _PACKETS)
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
 
 
+def _texts(documents: pa.Table) -> Strings:
+    skipped = documents["doc_id"].filter(documents["text"].is_null())
+    return Strings.of(pc.if_else(pc.is_in(documents["doc_id"], skipped), b"", documents["text"]))
+
+
 def _shortened(keys: np.ndarray, n_buckets: int) -> np.ndarray:
     """Replace the high half of each hash by its bucket. The low half tells it from the others in there."""
     return ((keys >> 32) * np.uint64(n_buckets)) >> 32 << 32 | keys & 0xFFFFFFFF
@@ -95,8 +108,9 @@ def _announce(block: int, texts: Strings, keys_of: KeysOf, n_buckets: int) -> pa
 def _held_keys(texts: Strings, keys_of: KeysOf, n_buckets: int) -> np.ndarray:
     """Each shortened hash once for every text that holds it."""
     keys, owners = keys_of(texts)
-    order = np.lexsort((owners, keys))
-    return _shortened(keys[order[runs(keys[order], owners[order])[0]]], n_buckets)
+    held = keys ^ mix(owners)
+    order = np.argsort(held)
+    return _shortened(keys[order[runs(held[order], owners[order])[0]]], n_buckets)
 
 
 def _answer(packets: pa.Table) -> pa.Table:

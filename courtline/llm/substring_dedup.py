@@ -2,7 +2,7 @@
 
 1. Compact windows give every passage of ``min_words`` its banded min-hash signatures
    (:mod:`~courtline.llm.compact_windows`). Longer repeats show as runs of such passages.
-2. Signatures that only one document has are dropped.
+2. Signatures that only one text has are dropped. Identical texts count as one here.
 3. Each other holder of a signature is joined to its earliest holder, so a passage that a million documents
    share gives a million candidates and not their square.
 4. The colliding intervals of each pair are aligned and verified (:mod:`~courtline.llm.alignment`).
@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 from courtline.llm.alignment import passage_hashes, similar_passages
 from courtline.llm.arrays import Strings, offsets_of, ranges, runs
 from courtline.llm.compact_windows import Shingles, signatures
-from courtline.llm.documents import identified, texts
+from courtline.llm.documents import identified, later_copies, texts
 from courtline.llm.execution import settle
 from courtline.llm.shared_keys import BATCH_BYTES, Block, count_blocks, with_shared_keys
 from courtline.llm.spans import cut_spans, merge_spans, no_spans
-from courtline.operators.relational import evaluate_once, look_up
+from courtline.operators.relational import evaluate_once, look_up, union_by_name
 
 _SUSPECTS = "doc_id long, text binary, keys array<long>, starts array<int>, ends array<int>"
 _KEYED = "doc_id long, key long, start int, end int"
@@ -104,13 +104,22 @@ def _passages(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     def extract(block: Block) -> pa.Table:
         return pa.concat_tables(_suspects(block, settings))
 
-    suspects = settle(with_shared_keys(docs, count_blocks(docs, settings.block_bytes), keys_of, extract, _SUSPECTS))
+    copies, n_blocks = _whole_copies(docs, settings.min_words), count_blocks(docs, settings.block_bytes)
+    suspects = settle(with_shared_keys(docs, copies, n_blocks, keys_of, extract, _SUSPECTS))
     contents = suspects.select("doc_id", "text")
     signed = suspects.select("doc_id", F.inline(F.arrays_zip("keys", "starts", "ends")).alias("key", "start", "end"))
     candidates = settle(_candidates(signed))
     passages = settle(_verify(candidates, contents, settings))
     hidden = _candidates(settle(_unexplained(candidates, passages, contents, settings)))
-    return passages.unionByName(_verify(hidden, contents, settings))
+    return union_by_name([copies, passages, _verify(hidden, contents, settings)])
+
+
+def _whole_copies(docs: DataFrame, min_words: int) -> DataFrame:
+    """All words of a later copy of a text, as one passage. A text with fewer than ``min_words`` has none."""
+    blanks, n_bytes = F.lit(" \t\n\v\f\r"), F.octet_length("text")
+    start, end = n_bytes - F.octet_length(F.ltrim("text", blanks)), F.octet_length(F.rtrim("text", blanks))
+    long_enough = docs.filter(F.col("text").rlike(rf"^(?:\s*+\S++){{{min_words}}}+"))
+    return later_copies(long_enough, start=start, end=end).withColumn("similarity", F.lit(1.0))
 
 
 def _signed(batch: Strings, settings: PassageSettings) -> tuple[Shingles, np.ndarray, np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ strings are neighbours in the suffix array, and neighbours can be found without
 1. Every suffix is filed under an *anchor*, a stretch of its first ``min_bytes`` that is chosen by their
    content alone. Suffixes that begin alike get the same anchor, and so do most consecutive suffixes of a
    text, which therefore travel together as one *segment*.
-2. Segments whose anchor no other document holds stay where they are.
+2. Segments whose anchor no other text holds stay where they are. Identical texts count as one here.
 3. The others are shuffled by anchor, and each task sorts their suffixes (:mod:`~courtline.llm.suffix_sort`).
    Identical segments are combined before and after the shuffle, so copies are sorted once.
 4. An anchor that very many documents hold would overload its task. Its distinct segments are split into
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.llm.arrays import Strings, offsets_of, ranges, runs
-from courtline.llm.documents import texts
+from courtline.llm.documents import later_copies, texts
 from courtline.llm.execution import settle
 from courtline.llm.hashing import GOLDEN_RATIO, PrefixHashes, mix
 from courtline.llm.shared_keys import BATCH_BYTES, Block, count_blocks, with_shared_keys
@@ -78,11 +78,13 @@ def remove_repeated_bytes(docs: DataFrame, settings: SuffixSettings = SuffixSett
         bucket = F.pmod("key", F.lit(n_blocks))
         return segments.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(judge, _SEGMENTS)
 
-    judged = settle(shuffle_and_judge(with_shared_keys(docs, n_blocks, anchors, shared_segments, _SEGMENTS)))
+    copies = later_copies(docs, start=F.lit(0), end=F.octet_length("text")).filter(F.col("end") >= settings.min_bytes)
+    judged = settle(shuffle_and_judge(with_shared_keys(docs, copies, n_blocks, anchors, shared_segments, _SEGMENTS)))
     waiting = F.col("bytes").isNotNull()
     repeats = judged.filter(~waiting).unionByName(shuffle_and_judge(judged.filter(waiting)))
     starts = repeats.select("doc_id", "size", F.explode("starts").alias("start"))
-    return cut_spans(docs, starts.withColumn("end", F.col("start") + F.col("size")))
+    found = starts.select("doc_id", "start", (F.col("start") + F.col("size")).alias("end"))
+    return cut_spans(docs, found.unionByName(copies.drop("source_id")))
 
 
 @dataclass(frozen=True)
