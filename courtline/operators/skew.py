@@ -29,6 +29,11 @@ def broadcast_limit(rows: DataFrame) -> int:
     return int(number) * 1024 ** " kmgt".index(unit)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a table's size, which for stored tables is the size of their files. Runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join a table of names to rows, of a batch or a stream, among which one name may be very frequent.
 
@@ -36,7 +41,7 @@ def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, how: str = "
     and each task of ``rows`` uses one of them. Adaptive execution alone would not do: it goes by compressed
     bytes, and redelivered rows compress to almost nothing.
     """
-    if dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= broadcast_limit(rows):
+    if estimated_bytes(dimension) <= broadcast_limit(rows):
         return rows.join(dimension, key, how)
     salts = min(task_count(rows), _MAX_SALTS)
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

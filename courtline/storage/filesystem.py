@@ -25,11 +25,15 @@ def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The absolute path, with the scheme of the file system that Spark takes it to be on."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def is_inside(spark: SparkSession, location: str, folder: str) -> bool:
     """Whether ``location`` lies below ``folder``, with or without a scheme in either path."""
-    resolved = (_resolve(spark, each) for each in (location, folder))
-    inner, outer = (file_system.makeQualified(path).toString() for file_system, path in resolved)
-    return inner.startswith(child(outer, ""))
+    return qualified(spark, location).startswith(child(qualified(spark, folder), ""))
 
 
 def touch(spark: SparkSession, location: str) -> None:
