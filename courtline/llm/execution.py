@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtline.operators.skew import broadcast_limit
 from courtline.storage.scratch import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 _ID_BYTES = 16
 
 
@@ -32,8 +30,7 @@ def settle(rows: DataFrame) -> DataFrame:
 
 def broadcast_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:
     """Hint a broadcast if ``n_bytes`` is within the session's own limit; larger tables are joined by a shuffle."""
-    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", rows.sparkSession.conf.get(_BROADCAST_LIMIT).lower()).groups()
-    return F.broadcast(rows) if n_bytes <= int(number) * 1024 ** " kmgt".index(unit) else rows
+    return F.broadcast(rows) if n_bytes <= broadcast_limit(rows) else rows
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ _TEMPLATES = T.StructType(
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
-    """Per document: ``doc_id``, the best ``license`` and its ``dice``, all ``licenses`` and their strictest ``category``.
+    """Per document: ``doc_id``, the best ``license``, its ``dice``, all ``licenses`` and the strictest ``category``.
 
     Texts are compared with A to Z in lower case, without punctuation and with "licence" spelled "license".
     Each passage counts for the one template that it resembles most, if that reaches ``threshold``. Ties go to
@@ -83,7 +83,8 @@ def _normalised(rows: DataFrame) -> DataFrame:
 def _passages(docs: DataFrame) -> DataFrame:
     """The numbered sentences, paragraphs and whole ``text`` of each document."""
     longer = F.array_union(F.split("text", _PARAGRAPH_END), F.array("text"))
-    return docs.select("doc_id", F.posexplode(F.concat(F.split("text", _SENTENCE_END), longer)).alias("passage", "text"))
+    passages = F.concat(F.split("text", _SENTENCE_END), longer)
+    return docs.select("doc_id", F.posexplode(passages).alias("passage", "text"))
 
 
 def _bigrams() -> Column:

@@ -7,7 +7,7 @@ Everything here is built from Spark's own functions, and measuring needs no shuf
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -115,14 +115,14 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataF
     """
     patterns = ledger.groupBy("failure_bits").agg(F.count("*").alias("n"), F.sum("n_words").alias("n_words"))
     choices = [(policy.version, policy.mask, rule, _BITS[rule]) for policy in policies for rule in policy.rules]
-    each = F.inline(F.array(*(F.struct(*map(F.lit, choice)) for choice in choices))).alias("policy", "mask", "rule", "bit")
+    each = F.inline(F.array(*(F.struct(*map(F.lit, choice)) for choice in choices)))
     failures = F.col("failure_bits").bitwiseAND(F.col("mask"))
     fails, fails_alone = failures.bitwiseAND(F.col("bit")) != 0, failures == F.col("bit")
 
     def total(condition: Column, column: str) -> Column:
         return F.sum(F.when(condition, F.col(column)).otherwise(0))
 
-    grouped = patterns.select("*", each).groupBy("policy", "rule")
+    grouped = patterns.select("*", each.alias("policy", "mask", "rule", "bit")).groupBy("policy", "rule")
     return grouped.agg(
         total(failures == 0, "n").alias("n_kept"),
         total(fails, "n").alias("n_failed"),
@@ -160,7 +160,7 @@ def _repeated_words(tokens: Column) -> Column:
     def window(start: Column) -> list[Column]:
         return [F.get(tokens, start + k) for k in range(_WINDOW)]
 
-    def with_equal_neighbour(items: Column, key) -> Column:
+    def with_equal_neighbour(items: Column, key: Callable[[Column], Column]) -> Column:
         def is_like(ordered: Column, item: Column, place: Column) -> Column:
             return key(item) == key(F.get(ordered, place))
 
@@ -169,7 +169,8 @@ def _repeated_words(tokens: Column) -> Column:
             lambda ordered: F.filter(ordered, lambda x, at: is_like(ordered, x, at - 1) | is_like(ordered, x, at + 1)),
         )
 
-    hashed = F.transform(window_starts(tokens, _WINDOW), lambda at: F.shiftleft(F.xxhash64(*window(at)), _PLACE_BITS) + at)
+    every_start = window_starts(tokens, _WINDOW)
+    hashed = F.transform(every_start, lambda at: F.shiftleft(F.xxhash64(*window(at)), _PLACE_BITS) + at)
     suspects = with_equal_neighbour(hashed, lambda item: F.shiftright(item, _PLACE_BITS))
     starts = F.transform(suspects, lambda item: item.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int"))
     spelled = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("start")))

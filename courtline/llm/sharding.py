@@ -70,7 +70,7 @@ def build_directory(docs: DataFrame, max_bytes: int) -> Directory:
     # Each cell adds to the bucket at every depth above it. Its shard is the first that does not overflow.
     paths = cells.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(counted))))
     paths = paths.withColumn("shard", _prefix(F.col("cell") + (1 << counted), counted, F.col("depth")))
-    fitting = paths.groupBy("shard").agg(*totals).filter(~overflows).select("shard", F.col("n_bytes").alias("shard_bytes"))
+    fitting = paths.groupBy("shard").agg(*totals).filter(~overflows).selectExpr("shard", "n_bytes AS shard_bytes")
     first = F.min(F.struct("shard", "depth", "shard_bytes")).alias("first")
     leaves = settle(look_up(paths, fitting, ["shard"], "inner").groupBy("cell").agg(first).select("cell", "first.*"))
     global_depth = leaves.agg(F.max("depth")).first()[0] or 0

@@ -193,7 +193,8 @@ def _unexplained(
 ) -> DataFrame:
     """The shortest passages that lie within candidates but outside all verified repeats, keyed by their content."""
     suspected = merge_spans(candidates).select("doc_id", F.inline("spans"))
-    joined = suspected.join(merge_spans(passages), "doc_id", "left").withColumn("spans", F.coalesce("spans", no_spans()))
+    joined = suspected.join(merge_spans(passages), "doc_id", "left")
+    joined = joined.withColumn("spans", F.coalesce("spans", no_spans()))
     gaps = F.zip_with(
         F.array_prepend("spans.end", F.col("start")),
         F.array_append("spans.start", F.col("end")),

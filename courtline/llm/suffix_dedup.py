@@ -106,7 +106,8 @@ class _Segments:
         inside = places[starts] >= 0
         starts, counts, hashes = starts[inside], counts[inside], PrefixHashes(batch.data)
         places = places[starts].astype(np.int64)
-        return cls(starts, counts + depth - 1, places - starts, mix(hashes.between(places, places + anchor_bytes)), hashes)
+        anchors = mix(hashes.between(places, places + anchor_bytes))
+        return cls(starts, counts + depth - 1, places - starts, anchors, hashes)
 
 
 def _anchor_places(data: np.ndarray, depth: int) -> tuple[np.ndarray, int]:
