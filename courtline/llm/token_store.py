@@ -20,10 +20,8 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import cached_property
 from itertools import groupby
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +36,7 @@ from courtline.llm.hashing import mix
 from courtline.llm.perfect_hash import PILOT, buckets_of, count_buckets, find_pilots, slots_of
 from courtline.llm.tokens import Encoding
 from courtline.operators.skew import task_count
-from courtline.storage.filesystem import child, matches
+from courtline.storage.filesystem import child, matches, qualified
 
 # A shard is known by its first doc id. The fingerprint is a bijection of the key, so no other key matches it.
 _RECORD = np.dtype([("fingerprint", "<u8"), ("shard", "<i8"), ("offset", "<i8"), ("n_tokens", "<i8")])
@@ -47,12 +45,12 @@ _FINGERPRINT_SEED, _PART_SEED = 3, 4
 _READ_BYTES = 8 << 20
 
 
-@dataclass(frozen=True)
 class TokenStore:
-    """The store in ``folder``, which the driver and all executors must be able to reach."""
+    """The store in ``folder``, which all executors must be able to reach."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        # PyArrow would take a path without a scheme for a local one, even where Spark's default is shared storage.
+        self.spark, self.folder = spark, qualified(spark, folder)
 
     def write(
         self, docs: DataFrame, encoding: Encoding, shard_tokens: int = 1 << 28, part_keys: int = 1 << 12
@@ -237,8 +235,8 @@ def _read_items(file: pa.NativeFile, item: np.dtype, first: int, count: int, ski
 
 
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    if urlparse(location).scheme in ("", "file"):
-        return fs.LocalFileSystem(), location.removeprefix("file:").removeprefix("//")
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), location.removeprefix("file:")
     return fs.FileSystem.from_uri(location)
 
 

@@ -70,14 +70,21 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
 
 
 def _best_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
-    """The winning ``rule`` and its ``action`` for each ``host`` and ``path`` that any rule fits."""
+    """The winning ``rule`` and its ``action`` for each ``host`` and ``path`` that any rule fits.
+
+    A URL is looked up under its parent domains and under the path lengths that their rules have, so a domain
+    with thousands of rules is not compared rule by rule with each of its pages.
+    """
     rules = rules.filter(F.col("action").isin(ALLOW, BLOCK) & (F.col("host") != "")).select(
         "action", ascii_lower("host").alias("domain"), F.coalesce("path", F.lit("")).alias("prefix")
     )
     most_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     domains = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in range(1, most_labels + 1))))
-    fitting = places.withColumn("domain", F.explode(domains)).join(rules, "domain")
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    under_rules = look_up(places.withColumn("domain", F.explode(domains)), lengths, ["domain"], "inner")
+    prefixes = F.explode(F.transform("lengths", lambda length: F.left("path", length)))
+    fitting = under_rules.withColumn("prefix", prefixes).join(rules, ["domain", "prefix"])
     rule = F.concat("domain", "prefix")
     rank = F.struct(F.length(rule), F.col("action") == ALLOW, rule.alias("rule"), "action")
-    best = fitting.filter(F.startswith("path", "prefix")).groupBy("host", "path").agg(F.max(rank).alias("best"))
+    best = fitting.groupBy("host", "path").agg(F.max(rank).alias("best"))
     return best.select("host", "path", "best.rule", "best.action")
