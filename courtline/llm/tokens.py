@@ -36,8 +36,8 @@ class Encoding:
 
     @classmethod
     def from_file(cls, name: str, end_id: int, folder: str | None = None) -> Encoding:
-        """Read the tokenizer file ``name`` in ``folder``, which defaults to ``$TOKENIZER_DIR``."""
-        return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"), end_id)
+        """Read the tokenizer file ``name`` in ``folder``, which defaults to ``$TOKENIZER_DIR`` if that is set."""
+        return cls(Path(folder or os.environ.get("TOKENIZER_DIR", ""), name).read_text(encoding="utf-8"), end_id)
 
     def largest_id(self) -> int:
         """The greatest id that a document can hold."""
