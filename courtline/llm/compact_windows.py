@@ -14,9 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 
 from courtline.llm.arrays import Strings, offsets_of, ranges
-from courtline.llm.hashing import PrefixHashes, mix
+from courtline.llm.hashing import GOLDEN_RATIO, PrefixHashes, mix
 
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+_SCRAMBLE = GOLDEN_RATIO >> 32
+_UNSCRAMBLE = pow(_SCRAMBLE, -1, 1 << 32)
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,8 @@ class Shingles:
         joined[1:-1] = in_word[:-1] & in_word[1:]
         joined[texts.offsets] = False
         starts, ends = np.flatnonzero(in_word & ~joined[:-1]), np.flatnonzero(in_word & ~joined[1:]) + 1
-        words = mix(PrefixHashes(_LOWER_CASE.take(texts.data)).between(starts, ends) ^ (ends - starts).view(np.uint64) << 32)
+        spellings = PrefixHashes(_LOWER_CASE.take(texts.data)).between(starts, ends)
+        words = mix(spellings ^ (ends - starts).view(np.uint64) << 32)
         first_words = np.searchsorted(starts, texts.offsets)
         counts = np.maximum(np.diff(first_words) - width + 1, 0)
         firsts, origins = ranges(first_words[:-1], counts), np.repeat(texts.offsets[:-1], counts)
@@ -64,22 +67,24 @@ class CompactWindows:
     def of(cls, priorities: np.ndarray, offsets: np.ndarray, span: int) -> CompactWindows:
         """The nodes with ``span`` tokens or more under them, in the tree of each text.
 
-        All trees grow from their roots together, one level per step. Tokens are ranked by the high half
-        of their priority, and the leftmost wins a tie.
+        All trees grow from their roots together, one level per step. Tokens are ranked by the high half of
+        their priority. Equal tokens give the same min-hash whichever of them wins, so their ties are broken
+        in a scrambled order, which keeps the tree of a repetitive text as shallow as any other.
         """
-        ranked = np.append(priorities, np.uint64(0)) & 0xFFFFFFFF00000000
-        ranked |= np.arange(len(ranked), dtype=np.uint64)
-        subtrees = np.stack([offsets[:-1], offsets[1:]], axis=1)
-        nodes = [np.empty((0, 3), np.int64)]
-        while len(subtrees := subtrees[subtrees[:, 1] - subtrees[:, 0] >= span]):
-            lefts, rights = subtrees.T
-            least = np.minimum.reduceat(ranked[: rights[-1] + 1], subtrees.ravel())[::2]
-            centres = (least & 0xFFFFFFFF).view(np.int64)
-            children = np.stack([lefts, centres, centres + 1, rights], axis=1)
-            nodes.append(children[:, [0, 1, 3]])
-            subtrees = children.reshape(-1, 2)
-        nodes = np.concatenate(nodes)
-        return cls(*nodes[np.argsort(nodes[:, 1])].T)
+        ranked = np.append(priorities, np.uint64(0))
+        ranked &= 0xFFFFFFFF00000000
+        ranked |= _scrambled(np.arange(len(ranked), dtype=np.uint32), _SCRAMBLE)
+        bounds, nodes = np.stack([offsets[:-1], offsets[1:]], axis=1), [np.empty((0, 4), np.int64)]
+        while len(bounds := bounds.compress(bounds[:, 1] - bounds[:, 0] >= span, axis=0)):
+            least = np.minimum.reduceat(ranked[: bounds[-1, 1] + 1], bounds.ravel())[::2]
+            children = bounds.repeat(2, axis=1)
+            children[:, 1] = _scrambled(least.astype(np.uint32), _UNSCRAMBLE)
+            children[:, 2] = children[:, 1] + 1
+            nodes.append(children)
+            bounds = children.reshape(-1, 2)
+        lefts, centres, _, rights = np.concatenate(nodes).T
+        order = np.argsort(centres)
+        return cls(lefts[order], centres[order], rights[order])
 
     def passage_starts(self, span: int) -> tuple[np.ndarray, np.ndarray]:
         """The first and last start of each window's passages of exactly ``span`` tokens.
@@ -89,6 +94,12 @@ class CompactWindows:
         return np.maximum(self.lefts, self.centres - span + 1), np.minimum(self.centres, self.rights - span)
 
 
+def _scrambled(places: np.ndarray, multiplier: int) -> np.ndarray:
+    """A permutation of the 32-bit numbers, which the inverse multiplier undoes."""
+    places = places * np.uint32(multiplier)
+    return (places ^ places >> 16) * np.uint32(multiplier)
+
+
 def signatures(
     shingles: Shingles, span: int, bands: int, hashes_per_band: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

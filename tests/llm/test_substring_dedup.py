@@ -27,19 +27,25 @@ def test_every_long_enough_passage_lies_in_the_one_window_of_its_least_token(one
     values, offsets = one + other, [0, len(one), len(one) + len(other)]
     tree = CompactWindows.of(np.array(values, np.uint64) << 32, np.array(offsets), span)
     found = [
-        (start, end, centre)
+        (start, end, values[centre])
         for left, centre, right in zip(tree.lefts, tree.centres, tree.rights)
         for start in range(left, centre + 1)
         for end in range(max(centre + 1, start + span), right + 1)
     ]
     assert sorted(found) == [
-        (start, end, values.index(min(values[start:end]), start))
+        (start, end, min(values[start:end]))
         for low, high in zip(offsets, offsets[1:])
         for start in range(low, high)
         for end in range(start + span, high + 1)
     ]
 
 
+def test_the_tree_of_one_endlessly_repeated_token_is_shallow():
+    tree = CompactWindows.of(np.zeros(200_000, np.uint64), np.array([0, 200_000]), span=46)
+    mean_depth = (tree.rights - tree.lefts).sum() / 200_000
+    assert mean_depth < 30
+
+
 def test_a_passage_has_the_same_signatures_in_any_context():
     passage = prose(0, 50)
     shingles = Shingles.of(Strings.of(pa.array([passage, "", f"{prose(1, 9)}\n{passage}\t{prose(2, 30)}"])), 5)
