@@ -21,6 +21,7 @@ from courtline.llm.suffix_dedup import remove_repeated_bytes
 from courtline.llm.token_store import TokenStore
 from courtline.llm.tokens import Encoding
 from courtline.llm.url_filters import ALLOW, BLOCK, judge_pages, rule_table
+from courtline.operators.skew import estimated_bytes
 from courtline.sources.tables import scan_table
 from courtline.storage.scratch import scratch_folder
 
@@ -33,6 +34,14 @@ URL_RULES = (
     (BLOCK, "net", "/es/"),
     (BLOCK, "net", "/fr/"),
 )
+_ROW_GROUP_BYTES = 128 << 20
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``documents`` table. A single small file cannot be split for reading, so it is dealt out to all cores."""
+    docs = scan_table(spark, data_dir, "documents")
+    is_one_row_group = estimated_bytes(docs) <= _ROW_GROUP_BYTES and len(docs.inputFiles()) == 1
+    return docs.repartition(spark.sparkContext.defaultParallelism) if is_one_row_group else docs
 
 
 def sequence_encoding() -> Encoding:
@@ -47,7 +56,7 @@ def store_encoding() -> Encoding:
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    pieces = cut_pieces(scan_table(spark, data_dir, "documents"), sequence_encoding(), SEQUENCE_TOKENS)
+    pieces = cut_pieces(read_documents(spark, data_dir), sequence_encoding(), SEQUENCE_TOKENS)
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
@@ -58,7 +67,7 @@ def url_filters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat benchmark items, and which items those are."""
-    report = contamination(scan_table(spark, data_dir, "documents"), scan_table(spark, data_dir, "benchmark"))
+    report = contamination(read_documents(spark, data_dir), scan_table(spark, data_dir, "benchmark"))
     return report.select(
         "doc_id",
         "n_words",
@@ -71,7 +80,7 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes of each document lie in 50-byte strings that an earlier document has."""
-    return remove_repeated_bytes(scan_table(spark, data_dir, "documents")).select(
+    return remove_repeated_bytes(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         covered("spans").alias("n_removed"),
@@ -82,27 +91,27 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states."""
-    report = scan_licenses(scan_table(spark, data_dir, "documents"))
+    report = scan_licenses(read_documents(spark, data_dir))
     return report.withColumn("licenses", F.array_join("licenses", ","))
 
 
 def extendible_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard in which each document is found after the corpus has been written as shards of bounded size."""
-    stored = write_shards(scan_table(spark, data_dir, "documents"), scratch_folder(spark, "shards"), SHARD_BYTES)
+    stored = write_shards(read_documents(spark, data_dir), scratch_folder(spark, "shards"), SHARD_BYTES)
     prefix = F.substr(F.bin("shard"), F.lit(2)).alias("prefix")
     return stored.select("doc_id", "n_bytes", "shard", prefix, "depth", "shard_bytes")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages of 50 words or more that nearly repeat an earlier document."""
-    return remove_repeated_passages(scan_table(spark, data_dir, "documents")).select(
+    return remove_repeated_passages(read_documents(spark, data_dir)).select(
         "doc_id", "n_bytes", covered("spans").alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "text"
     )
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's row of the stored rule ledger, with the standard policy's verdict."""
-    ledger = quality.store_ledger(scan_table(spark, data_dir, "documents"), scratch_folder(spark, "ledger"))
+    ledger = quality.store_ledger(read_documents(spark, data_dir), scratch_folder(spark, "ledger"))
     judged = quality.apply_policy(ledger).withColumn("base_failed", ~quality.BASE.keeps())
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*leading, *(name for name in judged.columns if name not in leading))
@@ -111,11 +120,11 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_binary_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document as read back, through the index, from a newly written token store."""
     store = TokenStore(spark, scratch_folder(spark, "tokens"))
-    stored = store.write(scan_table(spark, data_dir, "documents"), store_encoding()).read()
+    stored = store.write(read_documents(spark, data_dir), store_encoding()).read()
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and its group of near duplicates."""
-    groups = near_duplicate_groups(scan_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

@@ -1,4 +1,4 @@
-"""What the URL filter, the decontamination report and the quality measurements compute, in DuckDB's SQL."""
+"""What the URL filter, the decontamination report and the quality ledger compute, in DuckDB's SQL."""
 
 _LOWER = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 
@@ -45,7 +45,7 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_it
 FROM docs LEFT JOIN totals USING (doc_id)
 """
 
-QUALITY_MEASUREMENTS = r"""
+QUALITY_LEDGER = r"""
 WITH docs AS (
     SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
            [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
@@ -59,9 +59,23 @@ WITH docs AS (
 ), covered AS (
     SELECT doc_id, count(DISTINCT place) AS n
     FROM (SELECT doc_id, unnest(range(start, start + 3)) AS place FROM repeated) GROUP BY doc_id
+), measured AS (
+    SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+           len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) AS n_lines,
+           len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+           len([word FOR word IN words IF regexp_matches(word, '\p{L}')]) AS n_letter_words
+    FROM docs LEFT JOIN covered USING (doc_id)
+), judged AS (
+    SELECT *, [
+        n_words < 50, 2 * n_repeat_words > n_words, 10 * n_symbols > n_words, 2 * n_dup_lines > n_lines,
+        word_chars NOT BETWEEN 2 * n_words AND 15 * n_words, 2 * n_letter_words < n_words,
+        10 * n_dup_lines > 3 * n_lines, word_chars NOT BETWEEN 3 * n_words AND 10 * n_words,
+        10 * n_letter_words < 8 * n_words, n_words > 100000
+    ] AS fails
+    FROM measured
 )
-SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
-       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-       coalesce(n, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
-FROM docs LEFT JOIN covered USING (doc_id)
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, list_bool_or(fails[:2]) AS base_failed,
+       NOT list_bool_or(fails[:6]) AS kept, n_lines, n_letter_words,
+       list_sum([fails[bit + 1]::INT << bit FOR bit IN range(10)])::BIGINT AS failure_bits, 'v2-standard' AS policy
+FROM judged
 """
