@@ -26,6 +26,9 @@ from courtline.llm.hashing import mix
 _PACKETS = "bucket long, block long, remainders binary, holders binary"
 # NumPy is fastest on arrays that stay in the processor's cache.
 BATCH_BYTES = 400_000
+# Every block sends a packet to every bucket. Beyond this many blocks they are made larger, up to a bound, so
+# that packets stay well filled. Only in a corpus of many terabytes does each hash become a row of its own.
+_SMALL_BLOCKS, _MAX_BLOCK_GROWTH = 1024, 8
 
 # Gives the hashes of a batch of texts, and for each the number of its text.
 KeysOf = Callable[[Strings], tuple[np.ndarray, np.ndarray]]
@@ -70,6 +73,7 @@ def with_shared_keys(
     ``docs`` has unique ids and no null texts. The documents whose ids are in ``skipped`` count as empty. Those
     ids travel with the texts, as rows without one, so that both passes need just one shuffle of the corpus.
     """
+    n_blocks = max(min(n_blocks, _SMALL_BLOCKS), math.ceil(n_blocks / _MAX_BLOCK_GROWTH))
     rows = docs.select("doc_id", F.col("text").cast("binary")).union(skipped.select("doc_id", F.lit(None)))
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
 
