@@ -7,15 +7,18 @@ are processed in full. From the second stage on, rows without a ``doc_id`` go an
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.decontamination import drop_contaminated
 from courtline.llm.packing import cut_pieces, place_pieces
 from courtline.llm.quality import keep_good
-from courtline.llm.queries import SEQUENCE_TOKENS, sequence_encoding
+from courtline.llm.queries import SEQUENCE_TOKENS, read_documents, sequence_encoding
 from courtline.llm.simhash import drop_near_duplicates
 from courtline.llm.substring_dedup import without_repeated_passages
+from courtline.session import build_session
 from courtline.sources.tables import scan_table
 from courtline.storage.filesystem import child, matches
 from courtline.storage.scratch import scratch_folder
@@ -64,7 +67,7 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     stages that it finished are not repeated.
     """
     work_dir = work_dir or scratch_folder(spark, "corpus")
-    docs = scan_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         folder = child(work_dir, name)
         if not matches(spark, folder, "*/_SUCCESS"):
@@ -73,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
         finished = matches(spark, folder, "*/_SUCCESS")[0].removesuffix("/_SUCCESS")
         docs = spark.read.parquet(child(folder, finished))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("work_dir", help="folder for the result of every stage")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir, args.work_dir)
