@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from courtline.llm.components import connected_components
 from courtline.llm.documents import ascii_lower
 from courtline.llm.execution import settle
-from courtline.llm.urls import address_of, declared_aliases, host_of, path_of
+from courtline.llm.urls import address_of, conventional_target, declared_aliases, host_of, path_of
 from courtline.operators.relational import look_up, small_frame
 
 ALLOW, BLOCK = "allow", "block"
@@ -27,12 +27,16 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
     return small_frame(spark, (dict(zip(_RULES.names, rule)) for rule in rules), _RULES)
 
 
-def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+def judge_pages(
+    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None, *, conventions: bool = True
+) -> DataFrame:
     """Per row of ``pages``: ``page_id``, ``host``, ``path``, its own ``rule``, the ``verdict`` and why.
 
     ``pages`` has a ``page_id``, a ``url`` and its ``html``. ``redirects`` adds the ``source`` and ``target``
-    URLs of redirects that the crawler saw. ``rules`` may be of any size; a rule fits its ``host`` and all
-    subdomains if the path starts with its ``path``. The longest rule wins, and allow wins a tie.
+    URLs of redirects that the crawler saw. Crawls seldom record the commonest ones, such as that from ``www.``
+    to the bare host, so those are assumed unless ``conventions`` is off. ``rules`` may be of any size; a rule
+    fits its ``host`` and all subdomains if the path starts with its ``path``. The longest rule wins, and allow
+    wins a tie.
 
     A page that a rule fits gets that rule's ``action``, so an explicit allow always holds. Any other page is
     blocked if a rule blocks one of its aliases, whether or not that alias was crawled, and is allowed
@@ -48,6 +52,8 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     parts = {"host": host_of(url), "path": path_of(url), "node": address_of(url), "aliases": aliases}
     parsed = settle(pages.select("page_id", *(value.alias(name) for name, value in parts.items())))
     edges = parsed.select("node", F.explode("aliases"))
+    if conventions:
+        edges = edges.union(parsed.select("node", conventional_target(F.col("node"))))
     if redirects is not None:
         edges = edges.union(redirects.select(address_of(F.col("source")), address_of(F.col("target"))))
     components = connected_components(edges)

@@ -44,6 +44,13 @@ def address_of(url: Column) -> Column:
     return F.concat(host, F.concat_ws("?", path, F.nullif(F.array_join(parameters, "&"), F.lit(""))))
 
 
+def conventional_target(address: Column) -> Column:
+    """Where servers commonly redirect an address: to no ``www.`` or ``m.``, index page or trailing slash."""
+    bare = F.regexp_replace(address, r"^(www|m)\.(?=[^/]*\.)", "")
+    without_index = F.regexp_replace(bare, r"^([^?]*/)index\.(?:html?|php)(?=\?|\z)", "$1")
+    return F.regexp_replace(without_index, r"^([^/]*/[^?]+)/(?=\?|\z)", "$1")
+
+
 def resolve(base: Column, link: Column) -> Column:
     """The absolute URL that a link on the page ``base`` leads to."""
     origin, path = F.concat(F.lit("http://"), _part(base, 1)), path_of(base)
