@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from courtline.operators.skew import broadcast_limit
 from courtline.storage.scratch import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CHANGING_SETTINGS = threading.Lock()
 _ID_BYTES = 16
 
 
@@ -19,13 +22,15 @@ def settle(rows: DataFrame) -> DataFrame:
     over the corpus at once. Nothing can ask for them again, since the checkpoint cuts the lineage.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
-        # A frame takes this setting when it is made, so a new one is needed.
-        return materialize(rows.select("*"))
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+    # A frame takes this setting when it is made, so the session needs it only for that moment.
+    with _CHANGING_SETTINGS:
+        before = settings.get(_RELEASE_SHUFFLES)
+        settings.set(_RELEASE_SHUFFLES, "true")
+        try:
+            releasing = rows.select("*")
+        finally:
+            settings.set(_RELEASE_SHUFFLES, before)
+    return materialize(releasing)
 
 
 def broadcast_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:
