@@ -25,3 +25,8 @@ def run_concurrently(
         # Wrapped anew for each item, so that no two threads share one set of job properties.
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [each.result() for each in running]
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """The results of independent steps of one job, run side by side. A failure is raised once all have ended."""
+    return run_concurrently(spark, lambda step: step(), steps)

@@ -9,16 +9,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtline.concurrency import run_together
 from courtline.functions.columns import within
 from courtline.functions.naming import snapshot_file_day
 from courtline.jobs.odds_loads import QuoteLoad, load_quotes
 from courtline.jobs.quarantine import quarantine
 from courtline.operators.game_logs import conform_game_logs
 from courtline.operators.quotes import prepare_quotes
-from courtline.operators.rejects import audit_live, audit_log_lines, audit_team_pages, with_raw
+from courtline.operators.rejects import audit_live, audit_log_lines, audit_team_pages, decode_for_audit, parse_for_audit
 from courtline.operators.relational import union_by_name
-from courtline.operators.snapshots import LISTING_ORDER, decode_live, snapshot_files, unnest_outcomes
-from courtline.operators.team_pages import PAGE_ORDER, page_logs, parse_team_pages
+from courtline.operators.snapshots import LISTING_ORDER, snapshot_files, unnest_outcomes
+from courtline.operators.team_pages import PAGE_ORDER, page_logs
 from courtline.sources.feed_files import read_game_log_lines, read_snapshots
 from courtline.storage.scratch import materialize
 from courtline.storage.table import Load
@@ -67,15 +68,20 @@ def backfill(
 
     day = F.col("game_date")
     exported = conform_game_logs(log_lines).filter(day <= cutoff)
-    parsed = materialize(parse_team_pages(with_raw(pages)))
+    parsed = materialize(parse_for_audit(pages))
     scraped = page_logs(parsed).filter(day > cutoff)
     offered = materialize(union_by_name([exported, scraped]).filter(day.between(since, until)))
     # Exported rows have no page and so sort first.
     logs = warehouse.game_logs.insert_if_absent(offered, PAGE_ORDER)
 
-    lines = materialize(decode_live(with_raw(snapshots.filter(within(snapshot_file_day("file_name"), since, until)))))
-    quarantine(warehouse.reports, audit_live(lines, teams), audit_log_lines(log_lines), audit_team_pages(parsed))
-    quotes = load_quotes(prepare_quotes(unnest_outcomes(lines), teams, keep=LISTING_ORDER), warehouse, LISTING_ORDER)
+    lines = materialize(decode_for_audit(snapshots.filter(within(snapshot_file_day("file_name"), since, until))))
+    prepared = prepare_quotes(unnest_outcomes(lines), teams, keep=LISTING_ORDER)
+    audits = audit_live(lines, teams), audit_log_lines(log_lines), audit_team_pages(parsed)
+    quotes, _ = run_together(
+        warehouse.spark,
+        lambda: load_quotes(prepared, warehouse, LISTING_ORDER),
+        lambda: quarantine(warehouse.reports, *audits),
+    )
     log.info("prepared %d quotes from %d files", quotes.offered, files)
     log.info("inserted %d game logs and %d quotes", logs.rows, quotes.inserted.rows)
     return Backfill(files, logs, quotes)

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtline.concurrency import run_together
 from courtline.jobs.odds_loads import NothingToLoadError, QuoteLoad, load_quotes
 from courtline.jobs.quarantine import quarantine
 from courtline.operators.game_logs import conform_game_logs
@@ -53,9 +54,14 @@ def bulk_load(
     if first_day is None:
         raise NothingToLoadError("the odds hold no game inside the chosen dates")
 
-    quarantine(warehouse.reports, audit_season_odds(season_odds, teams), audit_log_lines(log_lines))
-    logs = warehouse.game_logs.insert_if_absent(conform_game_logs(log_lines, first_day, last_day))
-    quotes = load_quotes(prepare_quotes(wanted, teams, keep=["row_id"]), warehouse, ["row_id"], insist=True)
+    def load() -> tuple[Load, QuoteLoad]:
+        logs = warehouse.game_logs.insert_if_absent(conform_game_logs(log_lines, first_day, last_day))
+        return logs, load_quotes(prepare_quotes(wanted, teams, keep=["row_id"]), warehouse, ["row_id"], insist=True)
+
+    def audit() -> int:
+        return quarantine(warehouse.reports, audit_season_odds(season_odds, teams), audit_log_lines(log_lines))
+
+    (logs, quotes), _ = run_together(warehouse.spark, load, audit)
     log.info("loaded %d game logs and %d quotes", logs.rows, quotes.inserted.rows)
     return BulkLoad(first_day, last_day, logs, quotes)
 

@@ -15,14 +15,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.concurrency import run_concurrently
+from courtline.concurrency import run_together
 from courtline.jobs import landing
 from courtline.jobs.odds_loads import with_stage_ids
 from courtline.jobs.quarantine import quarantine
+from courtline.operators.integrity import with_game_log
 from courtline.operators.quotes import prepare_quotes
-from courtline.operators.rejects import audit_live, with_raw
-from courtline.operators.relational import look_up, small_frame, union_by_name
-from courtline.operators.snapshots import LISTING_ORDER, decode_live, unnest_outcomes
+from courtline.operators.rejects import audit_live, decode_for_audit
+from courtline.operators.relational import small_frame, union_by_name
+from courtline.operators.snapshots import LISTING_ORDER, unnest_outcomes
 from courtline.schemas import INT, LIVE_SNAPSHOT, LOG_KEY, LONG, QUOTE_KEY, STRING, TIMESTAMP, record
 from courtline.sources.feed_files import read_snapshots
 from courtline.sources.responses import LIVE_ENDPOINT, live_odds_responses
@@ -77,13 +78,13 @@ class Inbox:
         """
 
         def work(run_no: int, parsed: DataFrame, resumed: bool) -> DataFrame:
-            lines = materialize(decode_live(with_raw(landing.snapshot_lines(landing.live_games(parsed)))))
-            steps = [
+            lines = materialize(decode_for_audit(landing.snapshot_lines(landing.live_games(parsed))))
+            counted, *_ = run_together(
+                self.spark,
                 lambda: self._load(run_no, lines, teams, warehouse, resumed),
                 lambda: self._land(run_no, parsed, resumed),
                 lambda: quarantine(warehouse.reports, audit_live(lines, teams)),
-            ]
-            counted, *_ = run_concurrently(self.spark, lambda step: step(), steps)
+            )
             return _ledger_rows(parsed, counted, _DEAD_ENDS, "promoted")
 
         self._run(responses, work)
@@ -129,16 +130,18 @@ class Inbox:
         # The stage ids are noted before they are used, so a second attempt gives each quote the same one.
         reserve = partial(warehouse.stage_ids.reserve, totals["count"])
         noted = Counter(self.spark, child(self._folder, "stage_ids", str(run_no)), reserve)
-        numbered = with_stage_ids(quotes, _ARRIVAL, noted.reserve(0))
-        warehouse.odds_staging.append(warehouse.odds_staging.absent(numbered) if resumed else numbered)
+        numbered = materialize(with_stage_ids(quotes, _ARRIVAL, noted.reserve(0)))
+        staging, odds = warehouse.odds_staging, warehouse.odds
+        load_id = uuid.uuid5(uuid.NAMESPACE_URL, child(self._folder, str(run_no))).hex
+        appended = staging.append(staging.absent(numbered) if resumed else numbered, load_id)
+        staged = numbered.join(staging.read_load(appended), "stage_id", "left_semi")
 
         logs = warehouse.game_logs.read_near(quotes).select(LOG_KEY)
-        eligible = materialize(look_up(quotes, logs, LOG_KEY, "left_semi"))
-        load_id = uuid.uuid5(uuid.NAMESPACE_URL, child(self._folder, str(run_no))).hex
-        load = warehouse.odds.append(warehouse.odds.absent(eligible, _ARRIVAL), load_id)
+        eligible = materialize(with_game_log(quotes, logs))
+        inserted = odds.append(odds.absent(eligible, _ARRIVAL), load_id)
         firsts = eligible.groupBy(QUOTE_KEY).agg(F.min("response_id").alias("response_id"))
-        promoted = firsts.join(warehouse.odds.read_load(load), QUOTE_KEY, "left_semi")
-        counted = {"n_staged": quotes, "n_eligible": eligible, "n_promoted": promoted}
+        promoted = firsts.join(odds.read_load(inserted), QUOTE_KEY, "left_semi")
+        counted = {"n_staged": staged, "n_eligible": eligible, "n_promoted": promoted}
         return [rows.select("response_id", F.lit(1).alias(name)) for name, rows in counted.items()]
 
 

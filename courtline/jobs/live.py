@@ -14,15 +14,16 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtline.concurrency import run_together
 from courtline.functions.columns import within
 from courtline.functions.times import PACIFIC, day_bounds, instant, local_date
 from courtline.jobs.odds_loads import with_stage_ids
 from courtline.jobs.quarantine import quarantine
 from courtline.operators.quotes import prepare_quotes
-from courtline.operators.rejects import audit_live, audit_team_pages, with_raw
+from courtline.operators.rejects import audit_live, audit_team_pages, decode_for_audit, parse_for_audit
 from courtline.operators.relational import look_up, small_frame, union_by_name
-from courtline.operators.snapshots import LISTING_ORDER, decode_live, unnest_outcomes
-from courtline.operators.team_pages import PAGE_ORDER, check_look_back, page_logs, parse_team_pages, recent_logs
+from courtline.operators.snapshots import LISTING_ORDER, unnest_outcomes
+from courtline.operators.team_pages import PAGE_ORDER, check_look_back, page_logs, recent_logs
 from courtline.schemas import LOG_KEY
 from courtline.storage.scratch import materialize, materialize_with_totals
 from courtline.storage.warehouse import INGEST_COUNTERS, Warehouse
@@ -85,20 +86,30 @@ def ingest_days(
     ``waiting_odds_rows`` counts all its staged rows that still lack a log.
     """
     check_look_back(look_back_days)
-    progress = _Progress(set(days or ()))
+    spark, progress = warehouse.spark, _Progress(set(days or ()))
+
+    def load(parsed: DataFrame, lines: DataFrame) -> None:
+        new_logs = _refresh_logs(parsed, warehouse, look_back_days, progress)
+        if days_with_quotes := _stage(lines, teams, warehouse, progress):
+            _promote(days_with_quotes, new_logs, warehouse, progress)
+
     try:
-        pages = with_raw(pages.filter(F.col("kind") == "team")).withColumn("run_day", local_date("fetched_at", PACIFIC))
-        snapshots = with_raw(snapshots).withColumn("run_day", local_date(instant("snapshot_time_pacific"), PACIFIC))
         is_due = F.isnotnull("run_day") if days is None else F.col("run_day").isin(progress.days)
         # Bounds on the bare timestamp let the scan skip the pages of other days.
         bounds = day_bounds(min(progress.days, default=None), max(progress.days, default=None), PACIFIC)
-        due = _unfinished(snapshots.filter(is_due), warehouse, progress.days)
-        parsed = progress.take(parse_team_pages(pages.filter(within("fetched_at", *bounds) & is_due)))
-        lines = progress.take(decode_live(due))
-        new_logs = _refresh_logs(parsed, warehouse, look_back_days, progress)
-        if days_with_quotes := _stage(lines, teams, warehouse, progress):
-            _promote(days_with_quotes, new_logs, warehouse, progress)
-        quarantine(warehouse.reports, audit_live(lines, teams), audit_team_pages(parsed))
+        pages = pages.withColumn("run_day", local_date("fetched_at", PACIFIC)).filter(within("fetched_at", *bounds))
+        snapshots = snapshots.withColumn("run_day", local_date(instant("snapshot_time_pacific"), PACIFIC))
+        snapshots = _unfinished(snapshots.filter(is_due), warehouse, progress.days)
+        parsed, lines = run_together(
+            spark,
+            lambda: progress.take(parse_for_audit(pages.filter(is_due))),
+            lambda: progress.take(decode_for_audit(snapshots)),
+        )
+        run_together(
+            spark,
+            lambda: load(parsed, lines),
+            lambda: quarantine(warehouse.reports, audit_live(lines, teams), audit_team_pages(parsed)),
+        )
         warehouse.ingested_snapshots.append(lines.select(warehouse.ingested_snapshots.key).distinct())
     except Exception as error:
         _record(progress, warehouse, look_back_days, error)

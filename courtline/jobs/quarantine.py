@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,9 @@ from courtline.operators.rejects import (
     audit_log_lines,
     audit_season_odds,
     audit_team_pages,
+    decode_for_audit,
     is_discarded,
+    parse_for_audit,
 )
 from courtline.operators.relational import union_by_name
 from courtline.storage.reports import Reports
@@ -40,10 +44,10 @@ def quarantine_sources(
     those discarded and the away sides of quotes.
     """
     audits = [
-        audit_live(snapshots, teams),
+        audit_live(decode_for_audit(snapshots), teams),
         audit_season_odds(season_odds, teams),
         audit_log_lines(log_lines),
-        audit_team_pages(pages),
+        audit_team_pages(parse_for_audit(pages)),
     ]
     audited = materialize(union_by_name(audits))
     quarantine(reports, audited)
@@ -53,5 +57,5 @@ def quarantine_sources(
         F.count_if(is_discarded()).alias("n_discarded"),
         F.count_if(F.col("reason") == AWAY_SIDE).alias("n_away_sides"),
     )
-    reports.write(COUNTS, counts)
+    reports.write(COUNTS, counts, logging.INFO)
     return reports.read(QUARANTINE)

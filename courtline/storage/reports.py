@@ -20,14 +20,14 @@ class Reports:
         self.spark = spark
         self.folder = child(output, "_reports")
 
-    def write(self, name: str, rows: DataFrame) -> int:
-        """Store this run's report called ``name`` and return its number of rows."""
+    def write(self, name: str, rows: DataFrame, level: int = logging.WARNING) -> int:
+        """Store this run's report called ``name``, log it at ``level`` unless it is empty, and count its rows."""
         written = Observation()
         with new_version(self.spark, child(self.folder, name)) as location:
             rows.observe(written, F.count("*").alias("rows")).write.parquet(location)
         count = written.get["rows"]
         if count:
-            log.warning("%s: %d, listed in %s", name.replace("_", " "), count, location)
+            log.log(level, "%s: %d, listed in %s", name.replace("_", " "), count, location)
         return count
 
     def read(self, name: str) -> DataFrame:

@@ -5,6 +5,7 @@ import shlex
 import pytest
 
 from courtline.cli import main
+from courtline.jobs.inbox import Inbox
 from courtline.plans import loads_sql, market_sql, streams_sql
 from courtline.schemas import LIVE_SNAPSHOT, LOG_KEY, QUOTE_COLUMNS, QUOTE_KEY
 from courtline.sources.tables import read_table
@@ -59,6 +60,14 @@ def test_from_saved_responses_and_pages_to_a_sound_warehouse(spark, command, tmp
     assert values_of(counts, "source") == ["live", "log", "page", "season"]
 
 
+def test_a_second_odds_ingest_finds_nothing_to_do(spark, command, tmp_path, warehouse):
+    line = "ingest-odds --responses {data}/api_responses.parquet --snapshots {out}/live --warehouse {warehouse}"
+    for _ in range(2):
+        command(line + " --teams {teams}")
+    runs = values_of(Inbox(spark, str(tmp_path / "live")).runs.read(), "run_no", "n_staged")
+    assert runs == [(1, warehouse.odds_staging.read().count()), (2, 0)] and runs[0][1] > 0
+
+
 def test_the_three_ingest_streams_feed_each_other(spark, command, tmp_path, warehouse):
     def catch_up(snapshots, pages):
         append_csv(make.frame(spark, LIVE_SNAPSHOT, snapshots), str(tmp_path / "live"))
