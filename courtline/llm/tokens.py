@@ -13,11 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from courtline.llm.arrays import Strings, offsets_of, ranges
+from courtline.llm.arrays import Strings, offsets_of
 
-_BATCH_BYTES = 8 << 20
-_REMEMBERED_CHUNKS = 1_000_000
-_REMEMBERED_BYTES = 32 << 20
+_BATCH_BYTES = 4 << 20
+_REMEMBERED_BYTES = 40 << 20
 _LIBRARY_CALL_BYTES = 4 << 10
 # Every way in which a space can meet its neighbours. A tokenizer that encodes this text alike in chunks and
 # as a whole is taken to end its tokens before every space that precedes a word.
@@ -71,7 +70,7 @@ class _ChunkEncoder:
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = True
         self._tokenizer, self._cuts_at_spaces = tokenizer, True
-        self._chunks, self._ids, self._offsets = pa.array([], pa.binary()), np.zeros(0, np.uint32), offsets_of([])
+        self._chunks = self._ids = pa.array([], pa.binary())
         chunked, _ = self.encode(Strings.of(pa.array([_PROBE])))
         self._cuts_at_spaces = chunked.tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids
 
@@ -83,28 +82,29 @@ class _ChunkEncoder:
             opens[spaces] = _OPENS_WORD[texts.data[spaces + 1]]
         opens[texts.offsets] = True
         cuts = np.flatnonzero(opens)
-        known = len(self._chunks)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._chunks, Strings(texts.data, cuts).to_arrow()]))
-        self._learn(coded.dictionary)
-        numbers = coded.indices.to_numpy()[known:]
-        sizes = np.diff(self._offsets)[numbers]
-        ids = self._ids[ranges(self._offsets[numbers], sizes)]
-        self._forget()
-        return ids, offsets_of(sizes)[np.searchsorted(cuts, texts.offsets[1:])]
-
-    def _learn(self, chunks: pa.Array) -> None:
-        """Encode the chunks that follow the known ones."""
-        ids, sizes = [self._ids], [np.diff(self._offsets)]
-        for _, batch in Strings.of(chunks[len(self._chunks) :]).batches(_LIBRARY_CALL_BYTES):
+        coded = pc.dictionary_encode(Strings(texts.data, cuts).to_arrow())
+        ids = Strings.of(self._ids_of(coded.dictionary).take(coded.indices))
+        return ids.data.view(np.uint32), ids.offsets[np.searchsorted(cuts, texts.offsets[1:])] // 4
+
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """The packed ids of distinct chunks. Only they are hashed into a table, not the many known ones."""
+        places = pc.index_in(self._chunks, chunks)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(chunks)), known)
+        known_ids, new_ids = self._ids.filter(places.is_valid()), self._ask_tokenizer(chunks.take(new))
+        self._remember(chunks.take(new), new_ids)
+        return pa.concat_arrays([known_ids, new_ids]).take(np.argsort(np.concatenate([known, new])))
+
+    def _ask_tokenizer(self, chunks: pa.Array) -> pa.Array:
+        ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for _, batch in Strings.of(chunks).batches(_LIBRARY_CALL_BYTES):
             pieces = [chunk.decode(errors="replace") for chunk in batch.to_arrow().to_numpy(zero_copy_only=False)]
             encoded = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoded.ids, np.uint32))
             sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(pieces)))
-        self._chunks, self._ids, self._offsets = chunks, np.concatenate(ids), offsets_of(np.concatenate(sizes))
-
-    def _forget(self) -> None:
-        """Keep the chunks that were seen first, which tend to be the frequent ones."""
-        fitting = np.searchsorted(Strings.of(self._chunks).offsets, _REMEMBERED_BYTES, "right") - 1
-        kept = min(int(fitting), _REMEMBERED_CHUNKS)
-        self._chunks, self._offsets = self._chunks[:kept], self._offsets[: kept + 1]
-        self._ids = self._ids[: self._offsets[-1]]
+        return Strings(np.concatenate(ids).view(np.uint8), 4 * offsets_of(np.concatenate(sizes))).to_arrow()
+
+    def _remember(self, chunks: pa.Array, ids: pa.Array) -> None:
+        """Keep the chunks while there is room. Those that are seen first tend to be the frequent ones."""
+        if sum(part.nbytes for part in (self._chunks, self._ids, chunks, ids)) <= _REMEMBERED_BYTES:
+            self._chunks, self._ids = pa.concat_arrays([self._chunks, chunks]), pa.concat_arrays([self._ids, ids])

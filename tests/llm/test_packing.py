@@ -26,8 +26,8 @@ def encoded(encoding, texts):
 
 
 @pytest.mark.parametrize("make_encoding", [sequence_encoding, store_encoding])
-def test_encoding_by_chunks_equals_encoding_whole_texts_also_when_chunks_are_forgotten(make_encoding, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_CHUNKS", 200)
+def test_encoding_by_chunks_equals_encoding_whole_texts_also_when_the_memory_is_full(make_encoding, monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 50_000)
     monkeypatch.setattr(tokens, "_BATCH_BYTES", 3000)
     draw, encoding = random.Random(0), make_encoding()
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(14))) for _ in range(4000)]
