@@ -19,6 +19,7 @@ from courtline.functions.columns import within
 from courtline.functions.times import PACIFIC, day_bounds, instant, local_date
 from courtline.jobs.odds_loads import with_stage_ids
 from courtline.jobs.quarantine import quarantine
+from courtline.operators.integrity import collapse_copies
 from courtline.operators.quotes import prepare_quotes
 from courtline.operators.rejects import audit_live, audit_team_pages, decode_for_audit, parse_for_audit
 from courtline.operators.relational import look_up, small_frame, union_by_name
@@ -52,12 +53,13 @@ class _Progress:
         return rows
 
     def tally(self, rows: DataFrame, day: Column, counter: Column | str) -> None:
-        """Let each row count for one counter on its day."""
-        self.tallies.append(rows.select(day.alias("day"), F.lit(counter).alias("counter")))
+        """Let each row, with any ``copies`` that it stands for, count for one counter on its day."""
+        copies = F.col("copies") if "copies" in rows.columns else F.lit(1)
+        self.tallies.append(rows.select(day.alias("day"), F.lit(counter).alias("counter"), copies.alias("copies")))
 
     def statuses(self, error: Exception | None) -> Iterator[dict[str, object]]:
         """Each day's counters, all from one pass, and its outcome."""
-        counted = union_by_name(self.tallies).groupBy("day", "counter").count().collect() if self.tallies else []
+        counted = union_by_name(self.tallies).groupBy("day", "counter").sum().collect() if self.tallies else []
         totals = {(day, counter): count for day, counter, count in counted}
         # A run that failed before it knew its days still leaves a record.
         for day in self.days or ([None] if error else []):
@@ -144,7 +146,9 @@ def _stage(lines: DataFrame, teams: DataFrame, warehouse: Warehouse, progress: _
     progress.tally(lines, F.col("run_day"), "odds_rows_raw")
     progress.tally(quotes, F.col("run_day"), "odds_rows_prepped")
     if totals["count"]:
-        warehouse.odds_staging.append(with_stage_ids(quotes, arrival, warehouse.stage_ids.reserve(totals["count"])))
+        numbered = with_stage_ids(quotes, arrival, warehouse.stage_ids.reserve(totals["count"]))
+        # Numbering has cut the quotes into equal ranges by day, which splits a busy day and joins quiet ones.
+        warehouse.odds_staging.append(numbered, arranged=True)
     progress.tally(quotes, F.col("run_day"), "staged_odds_rows")
     return totals["days"]
 
@@ -155,7 +159,7 @@ def _promote(days: list[date], new_logs: DataFrame, warehouse: Warehouse, progre
     logs = warehouse.game_logs.read_near(staged).select(LOG_KEY).join(new_logs, LOG_KEY, "left")
     logs = logs.withColumn("is_stored", F.isnull("fetch_day"))
     has_log = F.coalesce(F.col("is_stored") | (F.col("fetch_day") <= F.col("snapshot_day")), F.lit(False))
-    matched = materialize(look_up(staged, logs, LOG_KEY).withColumn("has_log", has_log))
+    matched = materialize(look_up(collapse_copies(staged, ["stage_id"]), logs, LOG_KEY).withColumn("has_log", has_log))
     counter = F.when(F.col("has_log"), "fk_eligible_odds_rows").otherwise("waiting_odds_rows")
     progress.tally(matched, F.col("snapshot_day"), counter)
 

@@ -104,15 +104,20 @@ class Table:
         """The rows that one load wrote. Parquet statistics skip the files of all other loads."""
         return self.read().filter(load.is_source)
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> Load:
-        """Add rows without checking keys."""
+    def append(self, rows: DataFrame, load_id: str | None = None, *, arranged: bool = False) -> Load:
+        """Add rows without checking keys.
+
+        Rows that are ``arranged``, so that each task holds those of few partitions, are written without a shuffle.
+        """
         location = current_version(self.spark, self.folder)
-        return self._write(rows, location, load_id) if location else self.replace(rows, load_id)
+        if location:
+            return self._write(rows, location, load_id, arranged)
+        return self.replace(rows, load_id, arranged=arranged)
 
-    def replace(self, rows: DataFrame, load_id: str | None = None) -> Load:
+    def replace(self, rows: DataFrame, load_id: str | None = None, *, arranged: bool = False) -> Load:
         """Make ``rows`` the table's whole content. They may be derived from the table itself."""
         with new_version(self.spark, self.folder) as location:
-            return self._write(rows, location, load_id)
+            return self._write(rows, location, load_id, arranged)
 
     def insert_if_absent(self, rows: DataFrame, order: Sequence[ColumnOrName] = (), load_id: str | None = None) -> Load:
         """Add the rows whose key is complete and new; stored rows never change.
@@ -130,7 +135,7 @@ class Table:
         candidates = first_per_key(rows.dropna(subset=self.key), self.key, order or self.key)
         return candidates.join(self.read_near(rows).select(self.key), self.key, "left_anti")
 
-    def _write(self, rows: DataFrame, location: str, load_id: str | None) -> Load:
+    def _write(self, rows: DataFrame, location: str, load_id: str | None, arranged: bool) -> Load:
         absent = [name for name in self.layout.optional if name not in rows.columns]
         rows = rows.withColumns(dict.fromkeys(absent, F.lit(None)))
         require_columns(rows, self.layout.schema.names, f"rows for {self.folder}")
@@ -138,7 +143,7 @@ class Table:
         by = [part.column for part in self._partitions]
         typed = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self.layout.schema))
         placed = typed.withColumns({part.column: part.value() for part in self._partitions})
-        if any(part.many_values for part in self._partitions):
+        if not arranged and any(part.many_values for part in self._partitions):
             # Unlike a repartition, this splits a large partition and merges small ones.
             placed = placed.hint("rebalance", *by)
         written = Observation()

@@ -32,6 +32,8 @@ from courtline.streaming.upserts import UpsertTable
 LISTED_QUOTE = joined(record(file_name=STRING, **dict.fromkeys(LISTING_ORDER[1:], INT)), QUOTE)
 
 _PROMOTION_COUNTS = Layout(record(batch=LONG, staged=LONG, eligible=LONG, promoted=LONG), ["batch"])
+# Adaptive execution splits a day further by its compressed size, which understates a day full of redeliveries.
+_WRITERS_PER_DAY = 16
 
 
 def stage_snapshots(
@@ -43,7 +45,9 @@ def stage_snapshots(
     """
     quotes = prepare_quotes(flatten_live(snapshots), teams, keep=LISTING_ORDER)
     by_day = quotes.withColumn("snapshot_day", local_date("snapshot_time_pacific", PACIFIC))
-    writer = by_day.hint("rebalance", "snapshot_day").writeStream.format("parquet").partitionBy("snapshot_day")
+    salted = by_day.withColumn("salt", F.spark_partition_id() % _WRITERS_PER_DAY)
+    balanced = salted.hint("rebalance", "snapshot_day", "salt").drop("salt")
+    writer = balanced.writeStream.format("parquet").partitionBy("snapshot_day")
     return start(writer.option("path", staging_folder), checkpoint, interval)
 
 
