@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -18,12 +19,12 @@ from courtline.llm.arrays import Strings, offsets_of
 _BATCH_BYTES = 4 << 20
 _REMEMBERED_BYTES = 40 << 20
 _LIBRARY_CALL_BYTES = 4 << 10
-# Every way in which a space can meet its neighbours. A tokenizer that encodes this text alike in chunks and
-# as a whole is taken to end its tokens before every space that precedes a word.
-_PROBE = "It's one of the  things,\n in New York \t 12 345 - . ) 'll été 中 文 e ́   a_b  "
+# The ways in which words, marks and white space meet. A tokenizer that encodes this text alike in chunks and as
+# a whole is taken to end a token at every such cut.
+_PROBE = "It's one of the  things,\n in New York.\nSo\n\n(a.m.) \t 12 345 - e-mail: 'll été 中 文 e ́ \xa0 a_b  "
 # First bytes of characters that cannot be white space.
-_OPENS_WORD = np.zeros(256, bool)
-_OPENS_WORD[0x21:0x7F] = _OPENS_WORD[0xC3:0xE1] = _OPENS_WORD[0xE4:] = True
+_OPENS_WORD = np.isin(np.arange(256), np.r_[0x21:0x7F, 0xC3:0xE1, 0xE4:0x100])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 @dataclass(frozen=True)
@@ -58,8 +59,28 @@ def _encoder(definition: str) -> _ChunkEncoder:
     return _ChunkEncoder(Tokenizer.from_str(definition))
 
 
+def _before_words(data: np.ndarray, blank: str, is_start: np.ndarray) -> np.ndarray:
+    """The places of the blanks that a word of the same text follows."""
+    places = np.flatnonzero(data[:-1] == ord(blank))
+    return places[_OPENS_WORD[data[places + 1]] & ~is_start[places + 1]]
+
+
+def _cut_at_spaces(data: np.ndarray, is_start: np.ndarray) -> np.ndarray:
+    return _before_words(data, " ", is_start)
+
+
+def _cut_around_line_breaks(data: np.ndarray, is_start: np.ndarray) -> np.ndarray:
+    places = _before_words(data, "\n", is_start)
+    return np.append(places, places + 1)
+
+
+def _cut_before_marks(data: np.ndarray, _is_start: np.ndarray) -> np.ndarray:
+    places = np.flatnonzero((data >= ord("!")) & (data <= ord("/")))
+    return places[_IS_LETTER[data[places - 1]]]
+
+
 class _ChunkEncoder:
-    """Cuts texts before each space that precedes a word, and asks the tokenizer once per distinct chunk.
+    """Cuts texts into words at places where a token must end, and asks the tokenizer once per distinct chunk.
 
     The library spends most of its time on normalising and splitting, even for words that it has seen. A few
     hundred thousand words make up most of any corpus, so their ids are remembered, up to a fixed size.
@@ -69,18 +90,20 @@ class _ChunkEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = True
-        self._tokenizer, self._cuts_at_spaces = tokenizer, True
+        self._tokenizer, self._cutters = tokenizer, []
         self._chunks = self._ids = pa.array([], pa.binary())
-        chunked, _ = self.encode(Strings.of(pa.array([_PROBE])))
-        self._cuts_at_spaces = chunked.tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        whole = tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        for cutter in (_cut_at_spaces, _cut_around_line_breaks, _cut_before_marks):
+            self._cutters.append(cutter)
+            if self.encode(Strings.of(pa.array([_PROBE])))[0].tolist() != whole:
+                self._cutters.pop()
 
     def encode(self, texts: Strings) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text's ids end."""
         opens = np.zeros(len(texts.data) + 1, bool)
-        if self._cuts_at_spaces:
-            spaces = np.flatnonzero(texts.data[:-1] == 0x20)
-            opens[spaces] = _OPENS_WORD[texts.data[spaces + 1]]
         opens[texts.offsets] = True
+        for places in [cutter(texts.data, opens) for cutter in self._cutters]:
+            opens[places] = True
         cuts = np.flatnonzero(opens)
         coded = pc.dictionary_encode(Strings(texts.data, cuts).to_arrow())
         ids = Strings.of(self._ids_of(coded.dictionary).take(coded.indices))

@@ -15,7 +15,7 @@ from courtline.llm.queries import sequence_encoding, store_encoding
 from tests.llm import brute_force
 from tests.llm.corpora import awkward, frame, odd_corpus, prose
 
-FRAGMENTS = [" ", " ", "\n", "\t", "a", "The", "'s", "'", "é", "́", " ", " ", "\x85", "\x1c", "1", ".", "Σ", "🙂"]
+FRAGMENTS = [*"  \n\n\r\t'.,-=1aséΣ🙂̸́\xa0 \x85\x1c", "The", "'s", "<|endoftext|>"]
 
 
 def encoded(encoding, texts):
