@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 
 @dataclass(frozen=True)
@@ -27,8 +28,10 @@ class Strings:
 
     @classmethod
     def gather(cls, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Strings:
-        """Copies of the given ranges of ``data``."""
-        return cls(data[ranges(starts, sizes)], offsets_of(sizes))
+        """Copies of the given short ranges of ``data``."""
+        longest = sizes.max(initial=1)
+        rows = sliding_window_view(np.pad(data, (0, longest)), longest)[starts]
+        return cls(rows[np.arange(longest) < sizes[:, None]], offsets_of(sizes))
 
     def to_arrow(self) -> pa.Array:
         """The strings as an Arrow binary column."""

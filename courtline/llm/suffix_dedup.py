@@ -15,6 +15,7 @@ strings are neighbours in the suffix array, and neighbours can be found without
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,6 +75,10 @@ def remove_repeated_bytes(docs: DataFrame, settings: SuffixSettings = SuffixSett
     def judge(segments: pa.Table) -> pa.Table:
         return _judge(segments.drop_columns("bucket"), settings.min_bytes)
 
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _singles(pa.table(batch), settings.min_bytes).to_batches()
+
     def shuffle_and_judge(segments: DataFrame) -> DataFrame:
         bucket = F.pmod("key", F.lit(n_blocks))
         return segments.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(judge, _SEGMENTS)
@@ -81,7 +86,8 @@ def remove_repeated_bytes(docs: DataFrame, settings: SuffixSettings = SuffixSett
     copies = later_copies(docs, start=F.lit(0), end=F.octet_length("text")).filter(F.col("end") >= settings.min_bytes)
     judged = settle(shuffle_and_judge(with_shared_keys(docs, copies, n_blocks, anchors, shared_segments, _SEGMENTS)))
     waiting = F.col("bytes").isNotNull()
-    repeats = judged.filter(~waiting).unionByName(shuffle_and_judge(judged.filter(waiting)))
+    singles = judged.filter(waiting).mapInArrow(split, _SEGMENTS)
+    repeats = judged.filter(~waiting).unionByName(shuffle_and_judge(singles))
     starts = repeats.select("doc_id", "size", F.explode("starts").alias("start"))
     found = starts.select("doc_id", "start", (F.col("start") + F.col("size")).alias("end"))
     return cut_spans(docs, found.unionByName(copies.drop("source_id")))
@@ -149,11 +155,11 @@ def _shared_segments(block: Block, settings: SuffixSettings) -> pa.Table:
 
 
 def _judge(segments: pa.Table, depth: int) -> pa.Table:
-    """The repeats among one bucket's segments, and the single suffixes of its crowded ones."""
+    """The repeats among one bucket's segments, and its distinct crowded ones, which have to wait."""
     decided = segments["bytes"].is_null()
     earliest, copies = _combine(segments.filter(pc.invert(decided)))
     crowded, others = earliest.filter(earliest["crowded"]), earliest.filter(pc.invert(earliest["crowded"]))
-    return pa.concat_tables([segments.filter(decided), copies, _singles(crowded, depth), _repeats(others, depth)])
+    return pa.concat_tables([segments.filter(decided), copies, crowded, _repeats(others, depth)])
 
 
 def _combine(segments: pa.Table) -> tuple[pa.Table, pa.Table]:
