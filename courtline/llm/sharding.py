@@ -4,6 +4,9 @@ A shard holds the documents whose hash starts with its ``prefix`` of ``depth`` b
 bucket, only those over the byte limit are split on their next bit, so a corpus that grows changes no shard
 but the ones that overflow. The directory maps every prefix of the global depth that occurs to its shard.
 It is a table like any other and is never collected.
+
+No bit parts the rows of one id. Where those are too much for a shard, they are *scattered*: each takes a hash
+of its own, and a second table lists the shards that the id went to.
 """
 
 from __future__ import annotations
@@ -37,33 +40,60 @@ class Directory:
     entries: DataFrame
     global_depth: int
 
-    def assign(self, docs: DataFrame) -> DataFrame:
-        """The documents that the directory was built from, with their shard's columns and their own ``n_bytes``.
-
-        Input columns of those names are replaced.
-        """
-        slot = _prefix(_hash(), _HASH_BITS, self.global_depth).alias("slot")
-        rows = docs.drop(*_PLACEMENT).select(F.struct("*").alias("row"), slot, _size().alias("n_bytes"))
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Give each of the rows that the directory was built from the entry for its ``hash``."""
         entries = broadcast_if_small(self.entries, self.entries.count() * _ENTRY_BYTES)
-        return rows.join(entries, "slot").select("row.*", *_PLACEMENT)
+        return rows.withColumn("slot", _prefix(F.col("hash"), _HASH_BITS, self.global_depth)).join(entries, "slot")
+
+
+@dataclass(frozen=True)
+class ShardPlan:
+    """Where the documents go. ``scattered`` has each ``doc_id`` and ``shard`` of the ids that fit no single shard.
+
+    ``documents`` are the input rows with their shard's columns and their own ``n_bytes``, which replace input
+    columns of those names.
+    """
+
+    directory: Directory
+    documents: DataFrame
+    scattered: DataFrame
 
 
-def build_directory(docs: DataFrame, max_bytes: int) -> Directory:
+def plan_shards(docs: DataFrame, max_bytes: int) -> ShardPlan:
     """Split buckets until the UTF-8 texts of each take at most ``max_bytes``.
 
-    Rows with one hash cannot be parted: a single long text, or rows with the same or a null id, may form a
-    shard over the limit, which then holds nothing else. A bucket exactly at the limit stays whole. Null and
-    empty texts weigh nothing, every row counts, other columns are ignored, and no rows give no entries.
+    Only a single text that is longer than that exceeds the limit, in a shard that holds nothing else. A bucket
+    exactly at the limit stays whole. Every row counts, also one with a repeated or a null id; where such rows are
+    scattered, their shards depend on the order of the input. Null and empty texts weigh nothing, other columns
+    are carried along, and no rows give no shards.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
-    sizes = settle(docs.select(_hash().alias("low"), _hash().alias("high"), _size().alias("n_bytes")))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    rows = docs.drop(*_PLACEMENT).select(F.struct("*").alias("row"), _hash(F.col("doc_id")).alias("hash"), n_bytes)
+    sizes, scattered = settle(rows.drop("row")), rows.limit(0)
+    crowded = settle(_crowded_hashes(sizes, max_bytes))
+    if n_crowded := crowded.count():
+        crowded = broadcast_if_small(crowded, n_crowded * _ENTRY_BYTES)
+        # The checkpoint fixes the row numbers, so a repeated task cannot move a row after it has been weighed.
+        own_hash = _hash(F.col("hash"), F.monotonically_increasing_id())
+        scattered = settle(rows.join(crowded, "hash", "left_semi").withColumn("hash", own_hash))
+        rows = rows.join(crowded, "hash", "left_anti").unionByName(scattered)
+        sizes = settle(sizes.join(crowded, "hash", "left_anti").unionByName(scattered.drop("row")))
+    directory = build_directory(sizes, max_bytes)
+    documents = directory.assign(rows).select("row.*", *_PLACEMENT)
+    return ShardPlan(directory, documents, directory.assign(scattered).select("row.doc_id", "shard").distinct())
+
+
+def build_directory(sizes: DataFrame, max_bytes: int) -> Directory:
+    """The directory for rows of ``hash`` and ``n_bytes``, in which each shard fits the limit or has a single hash."""
+    sizes = sizes.withColumns({"low": F.col("hash"), "high": F.col("hash")})
     totals = F.sum("n_bytes").alias("n_bytes"), F.min("low").alias("low"), F.max("high").alias("high")
     overflows = (F.col("n_bytes") > max_bytes) & (F.col("low") < F.col("high"))
     counted = math.ceil((sizes.agg(F.sum("n_bytes")).first()[0] or 0) / max_bytes).bit_length()
     while True:
         counted = min(counted + _SPARE_BITS, _HASH_BITS)
-        cells = settle(sizes.groupBy(_prefix(F.col("low"), _HASH_BITS, counted).alias("cell")).agg(*totals))
+        cells = settle(sizes.groupBy(_prefix(F.col("hash"), _HASH_BITS, counted).alias("cell")).agg(*totals))
         if not cells.filter(overflows).count():
             break
 
@@ -79,31 +109,36 @@ def build_directory(docs: DataFrame, max_bytes: int) -> Directory:
 
 
 def write_shards(docs: DataFrame, folder: str, max_bytes: int) -> DataFrame:
-    """Store the documents under ``folder``, one Parquet file per shard, and return them as read from there."""
-    directory = build_directory(docs, max_bytes)
-    placed = directory.assign(docs)
-    dealt = placed.repartition(task_count(placed), "shard").sortWithinPartitions("shard", "doc_id")
+    """Store the documents under ``folder``, one Parquet file per shard, and return them as read from there.
+
+    Odd input is treated as by :func:`plan_shards`. The directory is written last and marks the folder complete.
+    """
+    plan = plan_shards(docs, max_bytes)
+    dealt = plan.documents.repartition(task_count(docs), "shard").sortWithinPartitions("shard", "doc_id")
     dealt.write.partitionBy("shard").parquet(child(folder, "shards"), compression="zstd")
-    directory.entries.write.parquet(child(folder, "directory"))
-    return docs.sparkSession.read.schema(placed.schema).parquet(child(folder, "shards"))
+    plan.scattered.write.parquet(child(folder, "scattered"))
+    plan.directory.entries.write.parquet(child(folder, "directory"))
+    return docs.sparkSession.read.schema(dealt.schema).parquet(child(folder, "shards"))
 
 
 def find_document(spark: SparkSession, folder: str, doc_id: int) -> DataFrame | None:
-    """The stored rows of one id, read from the only shard that can hold it, or None if there is no such shard."""
+    """The stored rows of one id, read from just the shards that can hold it, or None if there is no such shard."""
     own_shard = _prefix(_hash(F.lit(doc_id)) + (1 << _HASH_BITS), _HASH_BITS, F.col("depth"))
-    entry = spark.read.parquet(child(folder, "directory")).filter(F.col("shard") == own_shard).first()
-    if entry is None:
-        return None
-    return spark.read.parquet(child(folder, "shards", f"shard={entry.shard}")).filter(F.col("doc_id") == doc_id)
+    home = spark.read.parquet(child(folder, "directory")).filter(F.col("shard") == own_shard)
+    elsewhere = spark.read.parquet(child(folder, "scattered")).filter(F.col("doc_id") == doc_id)
+    shards = home.select("shard").union(elsewhere.select("shard")).distinct().collect()
+    paths = [child(folder, "shards", f"shard={entry.shard}") for entry in shards]
+    return spark.read.parquet(*paths).filter(F.col("doc_id") == doc_id) if paths else None
 
 
-def _hash(doc_id: Column | None = None) -> Column:
-    doc_id = F.col("doc_id") if doc_id is None else doc_id
-    return F.shiftrightunsigned(F.xxhash64(doc_id.cast("long")), 64 - _HASH_BITS)
+def _crowded_hashes(sizes: DataFrame, max_bytes: int) -> DataFrame:
+    """The hashes whose several rows exceed a shard. An empty text counts as a byte, so masses of those do too."""
+    is_crowded = (F.count("*") > 1) & (F.sum(F.greatest("n_bytes", F.lit(1))) > max_bytes)
+    return sizes.groupBy("hash").agg(is_crowded.alias("is_crowded")).filter("is_crowded").select("hash")
 
 
-def _size() -> Column:
-    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+def _hash(*numbers: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*(number.cast("long") for number in numbers)), 64 - _HASH_BITS)
 
 
 def _prefix(value: Column, width: int, depth: Column | int) -> Column:
