@@ -6,11 +6,15 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a licence, which goes by its SPDX identifier where it has one."""
+    """One wording of a licence, which goes by its SPDX identifier where it has one.
+
+    Notices of different licences differ only in a ``name``, the part of the text that a match must have in full.
+    """
 
     license: str
     category: str
     text: str
+    name: str = ""
 
 
 # From the least to the most restrictive.
@@ -28,8 +32,9 @@ _NAMES = {
     "MIT": ("permissive", "the MIT License"),
     "AGPL-3.0": ("copyleft", "the GNU Affero General Public License, version 3"),
     "CC-BY-SA-4.0": ("copyleft", "CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "GPL-2.0": ("copyleft", "the GNU General Public License, version 2"),
-    "GPL-3.0": ("copyleft", "the GNU General Public License, version 3"),
+    "GPL-2.0": ("copyleft", "the GNU General Public License, version 2", "the GNU General Public License v2"),
+    "GPL-3.0": ("copyleft", "the GNU General Public License, version 3", "the GNU General Public License v3"),
+    "LGPL-2.1": ("copyleft", "the GNU Lesser General Public License, version 2.1"),
     "LGPL-3.0": ("copyleft", "the GNU Lesser General Public License, version 3"),
     "MPL-2.0": ("copyleft", "the Mozilla Public License, version 2.0"),
     "CC-BY-ND-4.0": (
@@ -42,6 +47,11 @@ _NAMES = {
         "CC BY-NC 4.0",
         "a Creative Commons Attribution-NonCommercial 4.0 International License",
     ),
+    "CC-BY-NC-ND-4.0": (
+        "non_commercial",
+        "CC BY-NC-ND 4.0",
+        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ),
     "CC-BY-NC-SA-4.0": (
         "non_commercial",
         "CC BY-NC-SA 4.0",
@@ -50,6 +60,7 @@ _NAMES = {
     "All-Rights-Reserved": ("proprietary",),
 }
 _NOTICES = ("Licensed under {}.", "Released under {}.", "Distributed under {}.", "This work is licensed under {}.")
+_WITHOUT_SPDX_TAG = ("All-Rights-Reserved",)
 
 _BSD_GRANT = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
@@ -114,10 +125,15 @@ _WORDINGS = (
 
 TEMPLATES = (
     *(
-        Template(identifier, category, notice.format(name))
+        Template(identifier, category, notice.format(name), name)
         for identifier, (category, *names) in _NAMES.items()
         for name in names
         for notice in _NOTICES
     ),
+    *(
+        Template(identifier, category, f"SPDX-License-Identifier: {identifier}", f"Identifier: {identifier}")
+        for identifier, (category, *_) in _NAMES.items()
+        if identifier not in _WITHOUT_SPDX_TAG
+    ),
     *(Template(identifier, _NAMES[identifier][0], text) for identifier, text in _WORDINGS),
 )

@@ -19,9 +19,11 @@ from courtline.llm.documents import ascii_lower, texts, window_starts, words
 from courtline.llm.license_templates import CATEGORIES, TEMPLATES, Template
 from courtline.operators.relational import evaluate_once, small_frame
 
-_SENTENCE_END = r"[.!?]\s+|\n"
+_SENTENCE_END = r"[.!?]\s+"
 # A line that is blank but for comment marks.
 _PARAGRAPH_END = r"\n[ \t\r#*/;-]*\n"
+# A line break may end a sentence or just wrap it, so both readings are tried.
+_PASSAGE_ENDS = (rf"{_SENTENCE_END}|\n", f"{_SENTENCE_END}|{_PARAGRAPH_END}", _PARAGRAPH_END)
 _NOT_A_WORD = r"[^\p{L}\p{N}]+"
 _MAX_TEMPLATE_CHARS = 16 << 20
 _ROUNDING = 1e-9
@@ -35,7 +37,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
 
     Texts are compared with A to Z in lower case, without punctuation and with "licence" spelled "license".
     Each passage counts for the one template that it resembles most, if that reaches ``threshold``. Ties go to
-    the larger overlap and then to the first identifier in the alphabet.
+    the larger overlap and then to the first identifier in the alphabet. A passage must also have every bigram
+    of the template's ``name``, so a notice of an unknown licence is not taken for that of a known one.
 
     A document without a match, such as a null or empty one, has no licences and nulls elsewhere. Long texts
     are scanned in full. Rows without an id are left out, rows that share one count once, other columns are
@@ -44,16 +47,23 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be in (0, 1]")
     docs, known = texts(docs), _template_table(docs.sparkSession, templates)
-    index = known.select("template", F.size("bigrams").alias("template_size"), F.explode("bigrams").alias("bigram"))
-    passages = evaluate_once(_passages(_normalised(docs)), bigrams=_bigrams()).withColumn("size", F.size("bigrams"))
+    index = known.withColumn("bigram", F.explode("bigrams")).select(
+        "template",
+        "bigram",
+        F.size("bigrams").alias("template_size"),
+        F.array_contains("name_bigrams", F.col("bigram")).alias("in_name"),
+    )
+    passages = evaluate_once(_passages(docs), bigrams=_bigrams(F.col("text"))).withColumn("size", F.size("bigrams"))
     postings = passages.select("doc_id", "passage", "size", F.explode("bigrams").alias("bigram"))
 
     sizes = F.col("size") + F.col("template_size")
     within_bounds = 2 * F.least("size", "template_size") / sizes >= threshold - _ROUNDING
     shared = postings.join(F.broadcast(index), "bigram").filter(within_bounds)
-    overlaps = shared.groupBy("doc_id", "passage", "size", "template", "template_size").count()
+    pairs = shared.groupBy("doc_id", "passage", "size", "template", "template_size")
+    overlaps = pairs.agg(F.count("*").alias("count"), F.count_if("in_name").alias("n_in_name"))
     scored = overlaps.withColumn("dice", 2 * F.col("count") / sizes).filter(F.col("dice") >= threshold - _ROUNDING)
-    scored = scored.join(F.broadcast(known.drop("bigrams")), "template")
+    has_name = F.col("n_in_name") == F.size("name_bigrams")
+    scored = scored.join(F.broadcast(known.drop("bigrams")), "template").filter(has_name)
 
     match = F.struct(-F.col("dice"), -F.col("count"), "license", "dice", "category")
     matches = scored.groupBy("doc_id", "passage").agg(F.min(match).alias("match"))
@@ -73,24 +83,25 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
     if sum(len(template.text) for template in templates) > _MAX_TEMPLATE_CHARS:
         raise ValueError(f"templates may have at most {_MAX_TEMPLATE_CHARS} characters in all")
     records = ({"template": number, **template._asdict()} for number, template in enumerate(templates))
-    return _normalised(small_frame(spark, records, _TEMPLATES)).withColumn("bigrams", _bigrams()).drop("text")
+    bigrams = {"bigrams": _bigrams(_normalised("text")), "name_bigrams": _bigrams(_normalised("name"))}
+    return small_frame(spark, records, _TEMPLATES).withColumns(bigrams).drop("text", "name")
 
 
-def _normalised(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("text", F.replace(ascii_lower("text"), F.lit("licenc"), F.lit("licens")))
+def _normalised(column: str) -> Column:
+    return F.replace(ascii_lower(column), F.lit("licenc"), F.lit("licens"))
 
 
 def _passages(docs: DataFrame) -> DataFrame:
-    """The numbered sentences, paragraphs and whole ``text`` of each document."""
-    longer = F.array_union(F.split("text", _PARAGRAPH_END), F.array("text"))
-    passages = F.concat(F.split("text", _SENTENCE_END), longer)
-    return docs.select("doc_id", F.posexplode(passages).alias("passage", "text"))
+    """The distinct sentences, paragraphs and whole ``text`` of each document, normalised and numbered."""
+    passages = F.array_distinct(F.concat(*(F.split("text", end) for end in _PASSAGE_ENDS), F.array("text")))
+    normalised = docs.withColumn("text", _normalised("text"))
+    return normalised.select("doc_id", F.posexplode(passages).alias("passage", "text"))
 
 
-def _bigrams() -> Column:
+def _bigrams(text: Column) -> Column:
     """64-bit hashes of the distinct pairs of neighbouring words in ``text``."""
 
     def pairs(tokens: Column) -> Column:
         return F.transform(window_starts(tokens, 2), lambda at: F.xxhash64(F.get(tokens, at), F.get(tokens, at + 1)))
 
-    return F.array_distinct(let(words("text", _NOT_A_WORD), pairs))
+    return F.array_distinct(let(words(text, _NOT_A_WORD), pairs))

@@ -35,6 +35,21 @@ def test_notices_within_awkward_documents(spark):
     assert tuple(rows[0]) == (0, None, None, [], None)
 
 
+def test_a_notice_counts_only_for_the_licence_that_it_names(spark):
+    wrapped = "This work is licensed under the\nGNU General Public License, version 3."
+    notices = {
+        "This work is licensed under the EUPL.": [],
+        "This work is licensed under the GNU General Public License, version 1.": [],
+        "SPDX-License-Identifier:": [],
+        "// SPDX-License-Identifier: GPL-2.0-only\nint main;": ["GPL-2.0"],
+        "This work is licensed under the GNU General Public License v3.": ["GPL-3.0"],
+        "This page is licensed under CC BY-NC-ND 4.0.": ["CC-BY-NC-ND-4.0"],
+        f"{prose(1, 40)}. {wrapped} {prose(2, 40)}": ["GPL-3.0"],
+    }
+    rows = by_id(scan_licenses(frame(spark, enumerate(notices))))
+    assert {text: rows[number].licenses for number, text in enumerate(notices)} == notices
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_size_bounds_lose_no_match(spark, threshold):
     def dice(one, other):
