@@ -71,7 +71,9 @@ BASE = Policy("v1-base", ("too_short", "mostly_repeated_words"))
 STANDARD = Policy(
     "v2-standard", (*BASE.rules, "many_symbols", "mostly_duplicate_lines", "odd_word_length", "mostly_without_letters")
 )
-STRICT = Policy("v3-strict", tuple(_BITS))
+STRICT = Policy(
+    "v3-strict", (*STANDARD.rules, "many_duplicate_lines", "unusual_word_length", "many_without_letters", "too_long")
+)
 POLICIES = (BASE, STANDARD, STRICT)
 
 _SYMBOL = "[#*$%&|<>]"
