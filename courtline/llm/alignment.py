@@ -39,6 +39,13 @@ def similar_passages(
     return passages + _verbatim(tokens, source, span) if ambiguous else passages
 
 
+def possible_passages(here: np.ndarray, span: int, threshold: float) -> list[tuple[int, int]]:
+    """First and last token of stretches that hold every passage whose matches are all among the places ``here``."""
+    if len(here) < threshold * span - _ROUNDING:
+        return []
+    return [(here[first], here[last]) for first, last in _dense_stretches(here, np.arange(len(here)), span, threshold)]
+
+
 def _matches(tokens: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool]:
     """The places of the tokens that the source has, their places there, and whether there was any choice.
 

@@ -6,8 +6,9 @@
 3. Each other holder of a signature is joined to its earliest holder, so a passage that a million documents
    share gives a million candidates and not their square.
 4. The colliding intervals of each pair are aligned and verified (:mod:`~courtline.llm.alignment`).
-5. An earliest holder may have just a part of a passage, and so hide its full copies from each other. What
-   is left of the candidates is therefore joined once more, on whole passages.
+5. An earliest holder may have just a part of a passage, and so hide its copies from each other. What is
+   still uncut is therefore compared with the other holders, until it is cut or none is left. Only holders
+   that lack the shingles to cut any more of it are passed over (:func:`_anchors_of`).
 
 No passage of ``min_words`` is left intact in two documents. A near copy of similarity ``s`` collides with
 probability ``1 - (1 - s ** hashes_per_band) ** bands``, which is 0.97 at 0.8 for the shortest passages and
@@ -21,21 +22,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtline.llm.alignment import passage_hashes, similar_passages
-from courtline.llm.arrays import Strings, offsets_of, ranges, runs
+from courtline.llm.alignment import possible_passages, similar_passages
+from courtline.llm.arrays import Strings, find, offsets_of, runs
 from courtline.llm.compact_windows import Shingles, signatures
 from courtline.llm.documents import identified, later_copies, texts
 from courtline.llm.execution import settle
 from courtline.llm.shared_keys import BATCH_BYTES, Block, count_blocks, with_shared_keys
 from courtline.llm.spans import cut_spans, merge_spans, no_spans
 from courtline.operators.relational import evaluate_once, look_up, union_by_name
+from courtline.storage.scratch import materialize
 
 _SUSPECTS = "doc_id long, text binary, keys array<long>, starts array<int>, ends array<int>"
-_KEYED = "doc_id long, key long, start int, end int"
+_SHINGLES = "doc_id long, start long, key long"
+_ANCHORS = "doc_id long, start long, key long, n_holders long, uncut_start long, uncut_end long"
 _PASSAGES = "doc_id long, start long, end long, source_id long, similarity double"
+# About how many holders of a shingle the first pass tries, and by what factor each further pass raises that.
+_FIRST_TURNS, _TURN_GROWTH = 4, 16
 
 
 @dataclass(frozen=True)
@@ -108,10 +113,10 @@ def _passages(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     suspects = settle(with_shared_keys(docs, copies, n_blocks, keys_of, extract, _SUSPECTS))
     contents = suspects.select("doc_id", "text")
     signed = suspects.select("doc_id", F.inline(F.arrays_zip("keys", "starts", "ends")).alias("key", "start", "end"))
-    candidates = settle(_candidates(signed))
-    passages = settle(_verify(candidates, contents, settings))
-    hidden = _candidates(settle(_unexplained(candidates, passages, contents, settings)))
-    return union_by_name([copies, passages, _verify(hidden, contents, settings)])
+    passages = settle(_verify(settle(_candidates(signed)), contents, settings))
+    cut = settle(merge_spans(passages))
+    regions = settle(_with_excerpt(_open_regions(signed, cut), contents, "doc_id", "start", "end", "excerpt"))
+    return union_by_name([copies, _with_hidden(passages, cut, regions, settings)])
 
 
 def _whole_copies(docs: DataFrame, min_words: int) -> DataFrame:
@@ -166,6 +171,13 @@ def _with_excerpt(rows: DataFrame, contents: DataFrame, key: str, start: str, en
 
 
 def _verify(candidates: DataFrame, contents: DataFrame, settings: PassageSettings) -> DataFrame:
+    pairs = _with_excerpt(candidates, contents, "source_id", "source_start", "source_end", "source")
+    return _compare(_with_excerpt(pairs, contents, "doc_id", "start", "end", "excerpt"), settings)
+
+
+def _compare(pairs: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The passages of each ``excerpt`` that repeat its ``source``."""
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pairs in batches:
             sizes = sum(np.diff(Strings.of(pairs[side]).offsets) for side in ("excerpt", "source"))
@@ -174,8 +186,7 @@ def _verify(candidates: DataFrame, contents: DataFrame, settings: PassageSetting
                     names = ["doc_id", "start", "end", "source_id", "similarity"]
                     yield pa.record_batch([pa.array(column) for column in zip(*found)], names)
 
-    pairs = _with_excerpt(candidates, contents, "source_id", "source_start", "source_end", "source")
-    return _with_excerpt(pairs, contents, "doc_id", "start", "end", "excerpt").mapInArrow(verify, _PASSAGES)
+    return pairs.mapInArrow(verify, _PASSAGES)
 
 
 def _verified(pairs: pa.RecordBatch, settings: PassageSettings) -> Iterator[tuple[int, int, int, int, float]]:
@@ -188,30 +199,127 @@ def _verified(pairs: pa.RecordBatch, settings: PassageSettings) -> Iterator[tupl
             yield pair["doc_id"], pair["start"] + start, pair["start"] + end, pair["source_id"], similarity
 
 
-def _unexplained(
-    candidates: DataFrame, passages: DataFrame, contents: DataFrame, settings: PassageSettings
-) -> DataFrame:
-    """The shortest passages that lie within candidates but outside all verified repeats, keyed by their content."""
-    suspected = merge_spans(candidates).select("doc_id", F.inline("spans"))
-    joined = suspected.join(merge_spans(passages), "doc_id", "left")
-    joined = joined.withColumn("spans", F.coalesce("spans", no_spans()))
-    gaps = F.zip_with(
-        F.array_prepend("spans.end", F.col("start")),
-        F.array_append("spans.start", F.col("end")),
-        lambda low, high: F.struct(F.greatest(low, "start").cast("int"), F.least(high, "end").cast("int")),
-    )
-    left = joined.select("doc_id", F.inline(gaps).alias("start", "end"))
-    left = left.filter(F.col("end") - F.col("start") >= 2 * settings.min_words - 1)
+def _uncut(rows: DataFrame, cut: DataFrame, start: str, end: str) -> DataFrame:
+    """The rows whose bytes ``[start, end)`` the spans of ``cut`` do not cover in full."""
+
+    def covers(span: Column) -> Column:
+        return (span["start"] <= F.col(start)) & (F.col(end) <= span["end"])
+
+    joined = rows.join(cut, "doc_id", "left")
+    return joined.filter(~F.exists(F.coalesce("spans", no_spans()), covers)).drop("spans")
+
+
+def _open_regions(signed: DataFrame, cut: DataFrame) -> DataFrame:
+    """The merged intervals and ``keys`` of all holders of those signatures for which an untried pair could cut more."""
+    holders = signed.groupBy("key").agg(F.min("doc_id").alias("earliest"), F.count("*").alias("n_holders"))
+    crowded = settle(look_up(signed, holders.filter("n_holders > 2").drop("n_holders"), ["key"], "inner"))
+    keys = _uncut(crowded.filter("doc_id > earliest"), cut, "start", "end").select("key").distinct()
+    intervals = materialize(look_up(crowded, keys, ["key"], "inner"))
+    held = intervals.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start")).alias("held"))
+    regions = merge_spans(intervals).join(held, "doc_id").select("doc_id", "held", F.inline("spans"))
+    within = F.filter("held", lambda interval: interval["start"].between(F.col("start"), F.col("end")))
+    return materialize(regions.select("doc_id", "start", "end", within["key"].alias("keys")))
+
+
+def _with_hidden(passages: DataFrame, cut: DataFrame, regions: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Add the repeats between ``regions`` with a common signature that go beyond what ``passages`` have ``cut``.
+
+    The holders of an anchor take turns: the earliest one, then ever more of the others in a scattered order.
+    The number of passes thus grows with the logarithm of their count, and no task has to rank them.
+    """
+    held = settle(_shared_shingles(regions, settings))
+    waiting = materialize(_anchors(regions, held, cut, settings))
+    scattered = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) / (1 << 32) * F.col("n_holders")
+    turn = F.when(F.col("doc_id") == F.col("earliest"), 0).otherwise(scattered)
+    source = F.col("doc_id").alias("source_id"), F.col("start").alias("source_start")
+    sources = regions.select(*source, F.col("excerpt").alias("source"), F.col("keys").alias("source_keys"))
+    low, high = 0, _FIRST_TURNS
+    while not waiting.isEmpty():
+        holders = held.filter((turn >= low) & (turn < high)).select("key", *source)
+        pairs = waiting.join(holders, "key").filter("source_id < doc_id")
+        # A join with an empty side leaves stages running, which stall if ``settle`` takes their shuffle files.
+        pairs = materialize(pairs.select("doc_id", "start", "source_id", "source_start").distinct())
+        if not pairs.isEmpty():
+            pairs = pairs.join(sources, ["source_id", "source_start"]).join(regions, ["doc_id", "start"])
+            pairs = pairs.filter(F.arrays_overlap("keys", "source_keys")).drop("keys", "source_keys")
+            passages = passages.unionByName(settle(_compare(pairs, settings)))
+            cut = settle(merge_spans(passages))
+        waiting = materialize(_uncut(waiting.filter(F.col("n_holders") > high), cut, "uncut_start", "uncut_end"))
+        low, high = high, high * _TURN_GROWTH
+    return passages.distinct()
+
+
+def _shared_shingles(regions: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Each region's shingles that several documents have, with their ``earliest`` document and ``n_holders``."""
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for first, batch in Strings.of(rows["excerpt"]).batches(BATCH_BYTES):
                 shingles = Shingles.of(batch, settings.shingle_words)
-                firsts = ranges(shingles.offsets[:-1], np.maximum(np.diff(shingles.offsets) - settings.span + 1, 0))
-                owners = first + shingles.owners(firsts)
-                keys = passage_hashes(shingles.hashes, settings.span)[firsts].view(np.int64)
-                bounds = shingles.starts[firsts], shingles.ends[firsts + settings.span - 1]
-                bounds = [(rows["start"].to_numpy()[owners] + bound).astype(np.int32) for bound in bounds]
-                yield pa.record_batch([rows["doc_id"].take(owners), keys, *bounds], ["doc_id", "key", "start", "end"])
-
-    return _with_excerpt(left, contents, "doc_id", "start", "end", "excerpt").mapInArrow(keyed, _KEYED)
+                owners = first + shingles.owners(np.arange(len(shingles.hashes)))
+                keys = pa.array(shingles.hashes.view(np.int64))
+                yield rows.select(["doc_id", "start"]).take(owners).append_column("key", keys)
+
+    held = regions.mapInArrow(keyed, _SHINGLES)
+    holders = held.groupBy("key").agg(
+        F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"), F.count("*").alias("n_holders")
+    )
+    return look_up(held, holders.filter("earliest < latest").drop("latest"), ["key"], "inner")
+
+
+def _anchors(regions: DataFrame, held: DataFrame, cut: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The shingles whose holders each region must meet, with the bytes that those might cut."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for first, batch in Strings.of(rows["excerpt"]).batches(BATCH_BYTES):
+                shingles = Shingles.of(batch, settings.shingle_words)
+                part = rows.slice(first, len(shingles.offsets) - 1).drop_columns("excerpt").to_pylist()
+                found = [
+                    (region["doc_id"], region["start"], *anchor)
+                    for region, low, high in zip(part, shingles.offsets, shingles.offsets[1:])
+                    for anchor in _anchors_of(region, shingles, slice(low, high), settings)
+                ]
+                if found:
+                    names = ["doc_id", "start", "key", "n_holders", "uncut_start", "uncut_end"]
+                    yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*found)], names)
+
+    known = held.filter("doc_id > earliest").groupBy("doc_id", "start")
+    known = known.agg(F.sort_array(F.collect_list(F.struct("key", "n_holders"))).alias("known"))
+    known = known.filter(F.size("known") >= int(settings.threshold * settings.span))
+    rows = regions.join(known.select("doc_id", "start", "known.key", "known.n_holders"), ["doc_id", "start"])
+    rows = rows.join(cut, "doc_id", "left").withColumn("spans", F.coalesce("spans", no_spans()))
+    return rows.mapInArrow(choose, _ANCHORS)
+
+
+def _anchors_of(
+    region: dict, shingles: Shingles, own: slice, settings: PassageSettings
+) -> Iterator[tuple[int, int, int, int]]:
+    """Shingles of which a source must have one to cut another word: key, number of holders and the bytes at stake.
+
+    A repeat consists mostly of shingles that earlier documents have. The rarest of them are taken out until the
+    rest can form no repeat with an uncut word. A fragment that is too short to be cut thus needs no pair at all,
+    however many documents quote it.
+    """
+    keys, known_keys = shingles.hashes[own].view(np.int64), np.array(region["key"], np.int64)
+    starts, ends = region["start"] + shingles.starts[own], region["start"] + shingles.ends[own]
+    places, known = find(known_keys, keys)
+    n_holders = np.array(region["n_holders"]).take(places, mode="clip")
+    bounds = [bound for span in region["spans"] for bound in (span["start"], span["end"])]
+    word_edges = np.union1d(starts, ends - 1)
+    uncut = word_edges[np.searchsorted(bounds, word_edges, "right") % 2 == 0]
+    before, through = np.searchsorted(uncut, starts), np.searchsorted(uncut, ends)
+    while True:
+        possible = possible_passages(np.flatnonzero(known), settings.span, settings.threshold)
+        reached = -1
+        for first, last in possible:
+            if first > reached and through[last] > before[first]:
+                reached, choices = last, first + np.flatnonzero(known[first : last + 1])
+                if len(fresh := choices[through[choices] > before[choices]]):
+                    choices = fresh
+                # A long stretch gives up several at once, which keeps the number of steps small.
+                for place in choices[np.argsort(n_holders[choices], kind="stable")[: 1 + len(choices) // 64]]:
+                    known[place] = False
+                    yield keys[place], n_holders[place], uncut[before[first]], uncut[through[last] - 1] + 1
+        if reached < 0:
+            return

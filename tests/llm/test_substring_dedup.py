@@ -108,6 +108,34 @@ def test_no_passage_is_left_in_two_documents_even_behind_partial_copies(spark):
         seen |= set(word_windows(corpus[doc_id], 50))
 
 
+def test_edited_copies_are_cut_behind_partial_holders_as_they_are_without_them(spark):
+    quotes, copies = {}, {}
+    for number in range(60):
+        passage = prose(number, 60)
+        for text in (passage, edited(passage, 30)):
+            for first in range(0, 13, 2):
+                part = " ".join(text.split(" ")[first : first + 48])
+                quotes[len(quotes)] = f"{prose(1000 + len(quotes), 10)} {part} {prose(3000 + len(quotes), 10)}"
+        copies |= {10_000 + number: passage, 20_000 + number: edited(passage, 30)}
+    alone, behind = (
+        {row.doc_id for row in repeated_passages(frame(spark, corpus)).collect()}
+        for corpus in (copies, quotes | copies)
+    )
+    assert len(behind) >= len(alone) >= 58
+    assert behind >= alone and min(behind) >= 20_000
+
+
+def test_every_holder_is_tried_when_all_shingles_of_a_passage_are_common(spark):
+    passage, corpus = prose(1, 60), {}
+    for number in range(600):
+        first = number % 13
+        part = " ".join((passage, edited(passage, 30))[number % 2].split(" ")[first : first + 48])
+        corpus[number] = f"{prose(1000 + number, 10)} {part} {prose(3000 + number, 10)}"
+    corpus |= {700: passage, 701: edited(passage, 30)}
+    rows = repeated_passages(frame(spark, corpus)).collect()
+    assert [(row.doc_id, row.source_id, row.similarity) for row in rows] == [(701, 700, 51 / 61)]
+
+
 def test_awkward_documents_keep_their_columns_and_emptied_ones_go(spark):
     corpus = odd_corpus()
     docs = awkward(spark, corpus).withColumn("n_chars", F.length("text").cast("long"))
