@@ -73,6 +73,15 @@ _BSD_NO_ENDORSEMENT = (
     "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
     "promote products derived from this software without specific prior written permission."
 )
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED '
+    "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+    "PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY "
+    "DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, "
+    "PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER "
+    "CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR "
+    "OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
 _GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
     "Public License as published by the Free Software Foundation, either version {} of the License, or (at your "
@@ -102,7 +111,9 @@ _WORDINGS = (
         "compliance with the License. You may obtain a copy of the License at",
     ),
     ("BSD-2-Clause", _BSD_GRANT),
+    ("BSD-2-Clause", f"{_BSD_GRANT} {_BSD_DISCLAIMER}"),
     ("BSD-3-Clause", f"{_BSD_GRANT} {_BSD_NO_ENDORSEMENT}"),
+    ("BSD-3-Clause", f"{_BSD_GRANT} {_BSD_NO_ENDORSEMENT} {_BSD_DISCLAIMER}"),
     ("BSD-3-Clause", _BSD_NO_ENDORSEMENT),
     (
         "ISC",

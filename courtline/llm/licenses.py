@@ -4,13 +4,16 @@ A licence may be a whole file or one sentence in a long page, so every sentence,
 whole text of a document are compared with the templates. Sets of sizes ``a`` and ``b`` can reach a Dice
 coefficient ``t`` only if ``t / (2 - t) <= a / b <= (2 - t) / t``; templates outside those bounds are pruned
 before any overlap is counted.
+
+A licence may also run over several paragraphs of a longer text, or be a part of a sentence. Windows of words
+that start at a bigram of a template are therefore scored too, whatever punctuation they cross.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +43,10 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
     the larger overlap and then to the first identifier in the alphabet. A passage must also have every bigram
     of the template's ``name``, so a notice of an unknown licence is not taken for that of a known one.
 
+    A window counts as at least as large as its template, so the mere name of a licence gains nothing by being
+    taken out of its sentence. Of windows that overlap, that with the greatest product of Dice coefficient and
+    shared bigrams counts, so a licence is not also taken for a shorter one that it contains.
+
     A document without a match, such as a null or empty one, has no licences and nulls elsewhere. Long texts
     are scanned in full. Rows without an id are left out, rows that share one count once, other columns are
     ignored, and no rows give no rows.
@@ -67,6 +74,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
 
     match = F.struct(-F.col("dice"), -F.col("count"), "license", "dice", "category")
     matches = scored.groupBy("doc_id", "passage").agg(F.min(match).alias("match"))
+    windows = _without_overlaps(_windows(docs, known, threshold))
+    matches = matches.drop("passage").unionByName(windows.select("doc_id", match.alias("match")))
     category = F.col("match.category")
     found = matches.groupBy("doc_id").agg(
         F.min("match").alias("best"),
@@ -98,10 +107,88 @@ def _passages(docs: DataFrame) -> DataFrame:
     return normalised.select("doc_id", F.posexplode(passages).alias("passage", "text"))
 
 
+def _likely_templates(docs: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
+    """Each document's ``sequence`` of bigrams, once for every template of which it has the name and enough else."""
+    vocabulary = [f"{row.col}L" for row in known.select(F.explode("bigrams")).distinct().collect()]
+    hits = F.expr(f"array_distinct(filter(sequence, bigram -> bigram IN ({', '.join(vocabulary) or 'NULL'})))")
+    rows = evaluate_once(docs, sequence=_bigram_sequence(_normalised("text"))).drop("text")
+    rows = evaluate_once(rows, hits=hits).withColumn("bigram", F.explode("hits"))
+    index = known.select("template", F.explode("bigrams").alias("bigram"))
+    rows = rows.join(F.broadcast(index), "bigram").join(F.broadcast(known), "template")
+    is_first = F.get(F.array_intersect("bigrams", "hits"), 0) == F.col("bigram")
+    return rows.filter(_can_match("hits", threshold) & is_first).drop("hits", "bigram")
+
+
+def _can_match(column: str, threshold: float) -> Column:
+    """Whether an array has all bigrams of the template's name and as many of its others as a window needs."""
+    needed = threshold * F.size("bigrams") - _ROUNDING
+    has_name = F.size(F.array_except("name_bigrams", column)) == 0
+    return (F.size(column) >= needed) & has_name & (F.size(F.array_intersect("bigrams", column)) >= needed)
+
+
+def _windows(docs: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
+    """The best matching window ``[start, end)`` for each template and each place of one of its bigrams."""
+    size = F.size("bigrams")
+    largest = F.floor(size * (2 - threshold) / threshold + _ROUNDING).cast("int")
+
+    def places(column: str) -> Column:
+        return F.filter(window_starts(F.col(column), 1), lambda at: F.array_contains("bigrams", F.get(column, at)))
+
+    def stretch(start: Column) -> Column:
+        """What windows from here can cover. One that repeats its first bigram equals one that starts later."""
+        first = F.get("sequence", start)
+
+        def far_enough(near: Column) -> Column:
+            is_enough = F.array_contains(near, first) | (F.size(F.array_distinct(near)) >= largest)
+            return F.when(is_enough, near).otherwise(F.slice("sequence", start + 2, F.size("sequence")))
+
+        rest = let(F.slice("sequence", start + 2, 2 * largest), far_enough)
+        length = F.array_position(F.concat(rest, F.array(first)), first).cast("int")
+        return F.struct(start.alias("start"), F.slice("sequence", start + 1, length).alias("stretch"))
+
+    def window(last: Column, n_before: Column) -> Column:
+        count = (n_before + 1).cast("long")
+        dice = 2 * count / (F.greatest(last + 1, size) + size)
+        return F.struct((-count * dice).alias("rank"), last.alias("last"), count.alias("count"), dice.alias("dice"))
+
+    def is_match(scored: Column) -> Column:
+        return (scored["dice"] >= threshold - _ROUNDING) & (scored["last"] + 1 >= F.col("name_end"))
+
+    template = "doc_id", "license", "category", "bigrams", "name_bigrams"
+    rows = _likely_templates(docs, known, threshold)
+    rows = rows.select(*template, F.inline(F.transform(places("sequence"), stretch)))
+    rows = evaluate_once(rows, members=F.slice(F.array_distinct("stretch"), 1, largest))
+    name_end = F.array_max(F.transform("name_bigrams", lambda bigram: F.array_position("members", bigram)))
+    rows = evaluate_once(rows.filter(_can_match("members", threshold)), name_end=F.coalesce(name_end, F.lit(0)))
+    rows = evaluate_once(rows, best=F.array_min(F.filter(F.transform(places("members"), window), is_match)))
+    length = F.array_position("stretch", F.get("members", F.col("best.last")))
+    rows = rows.filter(F.col("best").isNotNull()).withColumn("end", F.col("start") + length)
+    return rows.select("doc_id", "start", "end", "license", "category", "best.rank", "best.count", "best.dice")
+
+
+def _without_overlaps(windows: DataFrame) -> DataFrame:
+    """The windows that are left if each in turn, by ``rank`` and then by length, displaces those that it overlaps."""
+
+    def keep(kept: Column, new: Column) -> Column:
+        overlaps = F.exists(kept, lambda old: (old["start"] < new["end"]) & (new["start"] < old["end"]))
+        return F.when(overlaps, kept).otherwise(F.concat(kept, F.array(new)))
+
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    rows = windows.withColumn("reached", F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    rows = rows.withColumn("cluster", F.count_if(F.col("start") >= F.col("reached")).over(in_order))
+    length = (F.col("end") - F.col("start")).alias("length")
+    window = F.struct("rank", length, "license", "start", "end", "category", "count", "dice")
+    clusters = rows.groupBy("doc_id", "cluster").agg(F.sort_array(F.collect_list(window)).alias("windows"))
+    return clusters.select("doc_id", F.inline(F.aggregate("windows", F.slice("windows", 1, 1), keep)))
+
+
 def _bigrams(text: Column) -> Column:
     """64-bit hashes of the distinct pairs of neighbouring words in ``text``."""
+    return F.array_distinct(_bigram_sequence(text))
+
 
+def _bigram_sequence(text: Column) -> Column:
     def pairs(tokens: Column) -> Column:
         return F.transform(window_starts(tokens, 2), lambda at: F.xxhash64(F.get(tokens, at), F.get(tokens, at + 1)))
 
-    return F.array_distinct(let(words(text, _NOT_A_WORD), pairs))
+    return let(words(text, _NOT_A_WORD), pairs)

@@ -7,6 +7,29 @@ from courtline.llm.license_templates import TEMPLATES, Template
 from courtline.llm.licenses import scan_licenses
 from tests.llm.corpora import awkward, by_id, frame, odd_corpus, prose
 
+BSD_2_CLAUSE = """\
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+    1. Redistributions of source code must retain the above copyright notice,
+       this list of conditions and the following disclaimer.
+
+    2. Redistributions in binary form must reproduce the above copyright
+       notice, this list of conditions and the following disclaimer in the
+       documentation and/or other materials provided with the distribution.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
 
 def test_every_template_is_recognised_as_its_own_licence(spark):
     rows = by_id(scan_licenses(frame(spark, enumerate(template.text for template in TEMPLATES))))
@@ -50,17 +73,56 @@ def test_a_notice_counts_only_for_the_licence_that_it_names(spark):
     assert {text: rows[number].licenses for number, text in enumerate(notices)} == notices
 
 
+def test_licences_across_paragraphs_and_within_sentences(spark):
+    # The holders and the sentences around the licences are made up for the test.
+    third = (
+        "3. Neither the name of Nobody Ltd nor the names of its contributors may be used to endorse or promote\n"
+        "products derived from this software without specific prior written permission.\n\nTHIS SOFTWARE IS"
+    )
+    three_clauses = BSD_2_CLAUSE.replace("THIS SOFTWARE IS", third)
+    stated = {
+        f"Copyright (c) Nobody\n\n{BSD_2_CLAUSE}": ["BSD-2-Clause"],
+        f"{prose(1, 3000)}\n\n{BSD_2_CLAUSE}\n{prose(2, 3000)}": ["BSD-2-Clause"],
+        f"{prose(1, 3000)}\n\n{three_clauses}\n{prose(2, 3000)}": ["BSD-3-Clause"],
+        f"{three_clauses}\n{BSD_2_CLAUSE}": ["BSD-2-Clause", "BSD-3-Clause"],
+        "Copyright 2020 Nobody and friends, released under the MIT License, see the file beside this one.": ["MIT"],
+        "Copyright 2020 by Nobody and friends, all rights reserved": ["All-Rights-Reserved"],
+        "The talk compared the GNU General Public License, version 3, with some older and shorter texts.": [],
+    }
+    rows = by_id(scan_licenses(frame(spark, enumerate(stated))))
+    assert [rows[number].licenses for number in range(len(stated))] == list(stated.values())
+    assert rows[0].dice == rows[1].dice == 1.0
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_size_bounds_lose_no_match(spark, threshold):
     def dice(one, other):
         ones, others = (set(zip(text.split(), text.split()[1:])) for text in (one, other))
         return 2 * len(ones & others) / (len(ones) + len(others))
 
+    def window_dice(text):
+        pairs, windows, kept = list(zip(text.split(), text.split()[1:])), [], []
+        for template in templates:
+            wanted = set(zip(template.text.split(), template.text.split()[1:]))
+            for start, first in enumerate(pairs):
+                scored = []
+                for end in range(start + 1, [*pairs, first].index(first, start + 1) + 1):
+                    own = set(pairs[start:end])
+                    score = 2 * len(own & wanted) / (max(len(own), len(wanted)) + len(wanted))
+                    if first in wanted and score >= threshold:
+                        scored.append((-len(own & wanted) * score, end - start, template.license, start, end, score))
+                windows += sorted(scored)[:1]
+        for *_, start, end, score in sorted(windows):
+            if not any(low < end and start < high for low, high, _ in kept):
+                kept.append((start, end, score))
+        return [score for *_, score in kept]
+
     draw = random.Random(0)
     corpus = {n: " ".join(draw.choices("abcd", k=draw.randrange(20))) for n in range(400)}
     templates = [Template(f"L{n}", "permissive", " ".join(draw.choices("abcd", k=n))) for n in range(2, 16)]
     rows = by_id(scan_licenses(frame(spark, corpus), templates, threshold))
     best = {n: max(dice(text, template.text) for template in templates) for n, text in corpus.items()}
+    best = {n: max([whole, *window_dice(corpus[n])]) for n, whole in best.items()}
     assert {n: row.dice for n, row in rows.items() if row.dice} == {n: d for n, d in best.items() if d >= threshold}
 
 
