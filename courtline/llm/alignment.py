@@ -7,10 +7,11 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from courtline.llm.arrays import runs
+from courtline.llm.arrays import find, runs
 from courtline.llm.hashing import PrefixHashes
 
 _ROUNDING = 1e-6
+_CELLS = 1 << 18
 
 
 def similar_passages(
@@ -20,7 +21,7 @@ def similar_passages(
 
     A passage has ``span`` tokens or more, begins and ends with a token of its counterpart, and the exact
     Jaccard similarity of the two is at least ``threshold``. Passages may overlap. They cover every stretch
-    of ``span`` tokens that the source has verbatim.
+    of ``span`` tokens that the source has verbatim. The counterpart may have the tokens in any order.
     """
     if len(tokens) < span:
         return []
@@ -36,7 +37,15 @@ def similar_passages(
             passages.append((int(here[first]), int(here[last]), similarity))
         else:
             ambiguous = True
-    return passages + _verbatim(tokens, source, span) if ambiguous else passages
+    if ambiguous:
+        passages += _verbatim(tokens, source, span)
+    if ambiguous or (np.diff(there) < 1).any():
+        covered = np.zeros(len(tokens), bool)
+        for first, last, _ in passages:
+            covered[first : last + 1] = True
+        for piece in np.split(np.arange(len(here)), np.flatnonzero(np.diff(here) > span) + 1):
+            passages += _reordered(tokens, source, here[piece], there[piece], covered, span, threshold)
+    return passages
 
 
 def possible_passages(here: np.ndarray, span: int, threshold: float) -> list[tuple[int, int]]:
@@ -89,6 +98,77 @@ def _dense_stretches(here: np.ndarray, there: np.ndarray, span: int, threshold:
                 yield first, last
 
 
+def _reordered(
+    tokens: np.ndarray,
+    source: np.ndarray,
+    here: np.ndarray,
+    there: np.ndarray,
+    covered: np.ndarray,
+    span: int,
+    threshold: float,
+) -> Iterator[tuple[int, int, float]]:
+    """The densely matched passages that add to ``covered``, in whatever order the source has their tokens.
+
+    Following a run of matches to its end never lowers the similarity, so passages begin and end where runs do.
+    Each start gets its farthest end, which is then marked in ``covered``.
+    """
+    firsts, sizes = runs(here - there, here - np.arange(len(here)))
+    lasts = firsts + sizes - 1
+    for first, start in zip(firsts.tolist(), here[firsts].tolist()):
+        rest = covered[start : here[-1] + 1]
+        if rest.all():
+            return
+        lengths = here[lasts] - start + 1
+        dense = lasts - first + 1 >= threshold * lengths - _ROUNDING
+        lengths = lengths[dense & (lengths >= max(span, rest.argmin() + 1))]
+        if not len(lengths):
+            continue
+        for length in _promising(tokens[start : start + lengths[-1]], lengths, source, threshold):
+            similarity = _closest(tokens[start : start + length], source)
+            if similarity >= threshold:
+                covered[start : start + length] = True
+                yield start, start + length - 1, similarity
+                break
+
+
+def _promising(tokens: np.ndarray, lengths: np.ndarray, source: np.ndarray, threshold: float) -> Iterator[int]:
+    """The ``lengths``, longest first, for which the source has a stretch dense enough in that many first tokens.
+
+    A counterpart's matches, less ``threshold`` for each of its other tokens, reach ``threshold`` of the passage.
+    """
+    distinct, debuts = np.unique(tokens, return_index=True)
+    places, present = find(distinct, source)
+    there = np.flatnonzero(present)
+    joins = np.searchsorted(lengths, debuts[places[there]], "right")
+    firsts, sizes = runs(joins, there - np.arange(len(there)))
+    needed = threshold * np.searchsorted(np.sort(debuts), lengths) - _ROUNDING
+    shared = np.searchsorted(np.unique(debuts[places[there]]), lengths)
+    numbers, step = np.flatnonzero(shared >= needed)[::-1], 1 + _CELLS // len(firsts)
+    for low in range(0, len(numbers), step):
+        some = numbers[low : low + step]
+        gains = (joins[firsts] <= some[:, None]) * sizes * (1 + threshold)
+        after = np.cumsum(gains, axis=1) - threshold * (there[firsts] + sizes)
+        best = (after - np.minimum.accumulate(after - gains + threshold * sizes, axis=1)).max(axis=1)
+        yield from lengths[some[best >= needed[some]]].tolist()
+
+
+def _closest(passage: np.ndarray, source: np.ndarray) -> float:
+    """The greatest Jaccard similarity of a passage to a stretch of the source that has its first and last token."""
+    distinct, order = np.unique(passage), np.argsort(source, kind="stable")
+    repeats = np.flatnonzero(source[order[1:]] == source[order[:-1]])
+    previous = np.full(len(source), -1)
+    previous[order[repeats + 1]] = order[repeats]
+    _, matched = find(distinct, source)
+    heads, tails = np.flatnonzero(source == passage[0]), np.flatnonzero(source == passage[-1])
+    starts, best = np.flatnonzero(matched & ~np.append(False, matched[:-1])), 0.0
+    for start in starts[starts <= min(heads[-1], tails[-1])].tolist():
+        new = previous[start:] < start
+        similarities = np.cumsum(new & matched[start:]) / (len(distinct) + np.cumsum(new & ~matched[start:]))
+        nearest_end = max(heads[np.searchsorted(heads, start)], tails[np.searchsorted(tails, start)])
+        best = max(best, float(similarities[nearest_end - start :].max()))
+    return best
+
+
 def _jaccard(one: np.ndarray, other: np.ndarray) -> float:
     if np.array_equal(one, other):
         return 1.0

@@ -135,7 +135,10 @@ def _signed(batch: Strings, settings: PassageSettings) -> tuple[Shingles, np.nda
 
 
 def _suspects(block: Block, settings: PassageSettings) -> Iterator[pa.Table]:
-    """The documents that share signatures, each with those signatures and the bytes that their passages span."""
+    """The documents that share signatures, each with those signatures and the bytes around their passages.
+
+    These reach one shortest passage farther on each side, where reordering may have moved a part of a repeat.
+    """
     for first, batch in block.texts.batches(BATCH_BYTES):
         shingles, keys, firsts, lasts = _signed(batch, settings)
         shared = np.flatnonzero(block.holders(keys) > 1)
@@ -143,8 +146,10 @@ def _suspects(block: Block, settings: PassageSettings) -> Iterator[pa.Table]:
         order = np.lexsort((keys[shared], owners))
         shared, owners = shared[order], owners[order]
         distinct, _ = runs(owners, keys[shared])
-        starts = np.minimum.reduceat(shingles.starts[firsts[shared]], distinct)
-        ends = np.maximum.reduceat(shingles.ends[lasts[shared] + settings.span - 1], distinct)
+        lows = np.maximum(firsts[shared] - settings.span, shingles.offsets[owners])
+        highs = np.minimum(lasts[shared] + 2 * settings.span, shingles.offsets[owners + 1])
+        starts = np.minimum.reduceat(shingles.starts[lows], distinct)
+        ends = np.maximum.reduceat(shingles.ends[highs - 1], distinct)
         documents, counts = np.unique(owners[distinct], return_counts=True)
         columns = (keys[shared[distinct]].view(np.int64), starts.astype(np.int32), ends.astype(np.int32))
         lists = [pa.ListArray.from_arrays(offsets_of(counts), column) for column in columns]

@@ -70,6 +70,43 @@ def test_verified_passages_are_similar_and_cover_all_verbatim_ones(tokens, sourc
     assert {start + k for start in verbatim for k in range(span)} <= covered
 
 
+def test_reordered_passages_cover_what_brute_force_finds():
+    draw, span = random.Random(0), 10
+    for _ in range(150):
+        source = list(range(24))
+        cuts = [0, *sorted(draw.sample(range(1, 24), 4)), 24]
+        blocks = [source[low:high] + [100 + low] * draw.randrange(2) for low, high in zip(cuts, cuts[1:])]
+        tokens = sum(draw.sample(blocks, draw.choice([4, 5])), [])
+        stretches = [set(source[low:high]) for low in range(24) for high in range(low + 1, 25)]
+        expected = set()
+        for first in range(len(tokens)):
+            for last in range(first + span - 1, len(tokens)):
+                own, ends = set(tokens[first : last + 1]), {tokens[first], tokens[last]}
+                if any(ends <= other and len(own & other) / len(own | other) >= 0.8 for other in stretches):
+                    expected.update(range(first, last + 1))
+        found = similar_passages(np.array(tokens, np.uint64), np.array(source, np.uint64), span, 0.8)
+        assert {place for first, last, _ in found for place in range(first, last + 1)} == expected
+
+
+def test_a_passage_with_its_halves_swapped_is_cut(spark):
+    words = prose(1, 80).split(" ")
+    swapped = " ".join(words[40:] + words[:40])
+    rows = repeated_passages(frame(spark, {1: prose(1, 80), 2: swapped})).collect()
+    assert [(row.doc_id, row.start, row.end, row.similarity) for row in rows] == [(2, 0, len(swapped.encode()), 0.9)]
+
+
+def test_nearly_all_reordered_copies_are_found_within_other_text(spark):
+    corpus = {}
+    for number in range(200):
+        words = prose(number, 90).split(" ")
+        moved = " ".join(words[60:] + words[30:60] + words[:30])
+        for doc_id, passage in ((number, prose(number, 90)), (1000 + number, moved)):
+            corpus[doc_id] = f"{prose(2000 + doc_id, 100)} {passage} {prose(4000 + doc_id, 100)}"
+    found = {row.doc_id for row in repeated_passages(frame(spark, corpus)).collect()}
+    assert len(found) >= 0.99 * 200
+    assert min(found) >= 1000
+
+
 def test_exact_and_near_passages_are_found_but_not_short_or_distant_ones(spark):
     fifty, short, long = prose(1, 50), prose(2, 49), prose(3, 120)
     words = long.split(" ")
