@@ -42,6 +42,17 @@ class Strings:
         """The number of the string in which each position of ``data`` lies."""
         return np.searchsorted(self.offsets, positions, "right") - 1
 
+    def split(self, separators: bytes) -> tuple[Strings, np.ndarray]:
+        """The non-empty stretches between separators of all strings, and how many of them each string has."""
+        is_inside = bytes(byte not in separators for byte in range(256))
+        inside = np.frombuffer(self.data.tobytes().translate(is_inside), bool)
+        follows_letter = np.append(False, inside)
+        follows_letter[self.offsets] = False
+        opens = inside & ~follows_letter[:-1]
+        letters = self.data[inside]
+        counts = np.diff(np.searchsorted(np.flatnonzero(opens), self.offsets))
+        return Strings(letters, np.append(np.flatnonzero(opens[inside]), len(letters))), counts
+
     def batches(self, n_bytes: int) -> Iterator[tuple[int, Strings]]:
         """Runs of whole strings of at most ``n_bytes``, or one longer string, each with its first string's number."""
         first, count = 0, len(self.offsets) - 1
