@@ -1,7 +1,7 @@
 """Each corpus operator with its production settings, as a function of ``(spark, data_dir)``.
 
-The queries read the tables ``documents``, ``benchmark`` and ``pages``. They return one row per document, page
-or piece, with checksums in place of bulky outputs. Those that write do so in a fresh scratch folder.
+The queries read the tables ``documents``, ``benchmark`` and ``pages``. They return one row per document, page,
+piece or hit, with checksums in place of bulky outputs. Those that write do so in a fresh scratch folder.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from courtline.llm import quality
 from courtline.llm.decontamination import contamination
+from courtline.llm.lexical_search import SearchIndex
 from courtline.llm.licenses import scan_licenses
+from courtline.llm.line_dedup import remove_repeated_lines
 from courtline.llm.packing import cut_pieces, place_pieces
 from courtline.llm.sharding import write_shards
 from courtline.llm.simhash import near_duplicate_groups
@@ -128,3 +130,16 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and its group of near duplicates."""
     groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because five or more documents hold them."""
+    return remove_repeated_lines(read_documents(spark, data_dir)).select(
+        "doc_id", "n_lines", F.size("dropped").cast("long").alias("n_dropped"), F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def ranked_lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item, from a newly written search index."""
+    index = SearchIndex(spark, scratch_folder(spark, "search-index")).write(read_documents(spark, data_dir))
+    return index.search(scan_table(spark, data_dir, "benchmark"))

@@ -1,4 +1,4 @@
-"""What the URL filter, the decontamination report and the quality ledger compute, in DuckDB's SQL."""
+"""What the corpus queries compute, in DuckDB's SQL, as far as SQL can state it."""
 
 _LOWER = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 
@@ -79,3 +79,35 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, list
        list_sum([fails[bit + 1]::INT << bit FOR bit IN range(10)])::BIGINT AS failure_bits, 'v2-standard' AS policy
 FROM judged
 """
+
+LINES_LEFT = rf"""
+WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents),
+lines AS (SELECT doc_id, unnest(range(len(parts))) AS line_no, unnest(parts) AS line FROM split),
+keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'), {_LOWER}) AS key FROM lines
+), repeated AS (
+    SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 40 GROUP BY key HAVING count(DISTINCT doc_id) >= 5
+), judged AS (
+    SELECT *, coalesce(doc_id <> keeper, false) AS is_dropped FROM keyed LEFT JOIN repeated USING (key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (is_dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT is_dropped), '')) AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
+BEST_MATCHES = f"""
+WITH terms AS (SELECT doc_id, unnest({_BENCHMARK_WORDS}) AS term FROM documents),
+asked AS (SELECT item_id, unnest({_BENCHMARK_WORDS}) AS term FROM benchmark),
+counts AS (SELECT doc_id, term, count(*) AS tf FROM terms GROUP BY ALL),
+lengths AS (
+    SELECT doc_id, 25 + 75 * count(*) * count(*) OVER () // sum(count(*)) OVER () AS m FROM terms GROUP BY doc_id
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM counts GROUP BY term
+), scores AS (
+    SELECT item_id, doc_id, sum(weight * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN counts USING (term) JOIN lengths USING (doc_id) GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
