@@ -11,6 +11,7 @@ from courtline.jobs import training
 from courtline.models import bets, boosting, edges, evaluation, linear
 from courtline.models.baselines import BASELINE_INPUTS, baseline_predictions, for_baselines
 from courtline.models.folds import FOLD, fold_roles, fold_table, plan_folds
+from courtline.models.saving import load_model
 from courtline.operators.features import FeatureSettings, training_table
 from courtline.operators.market import spread_residuals
 from courtline.schemas import LABEL, QUOTE_KEY
@@ -73,10 +74,18 @@ def train_margin_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the ridge model on all games before the holdout, and list the saved weights."""
     folder = scratch_folder(spark, "margin-model")
     training.train_margin_model(read_table(spark, data_dir, "game_logs"), folder)
-    model, _settings = linear.load_model(spark, folder) or (None, None)
+    model, _settings = load_model(spark, folder) or (None, None)
     return linear.model_terms(spark, model)
 
 
+def train_boosted_models(spark: SparkSession, data_dir: str, max_trees: int | None = None) -> DataFrame:
+    """Fit and save the three boosted models on all games before the holdout, and score every game with them."""
+    logs, folder = read_table(spark, data_dir, "game_logs"), scratch_folder(spark, "boosted-models")
+    training.train_boosted_models(logs, folder, max_trees=max_trees)
+    scored = training.score_played_games(logs, folder)
+    return scored.withColumn("leaves", F.array_join(F.col("leaves").cast("array<string>"), ","))
+
+
 def lasso_margin_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of a sparse model of the standardised features, which show the ones that matter."""
     terms = linear.model_terms(spark, linear.fit_standardised_lasso(materialize(_games(spark, data_dir)), _FEATURES))

@@ -12,8 +12,9 @@ from courtline.jobs import training
 from courtline.models import bets, boosting, linear
 from courtline.models.evaluation import EvaluationSettings
 from courtline.models.folds import FoldSettings, fold_roles, plan_folds
-from courtline.models.inputs import LabelLeakError, with_feature_vector
+from courtline.models.inputs import LabelLeakError
 from courtline.models.moments import moments_by_period
+from courtline.models.saving import load_model
 from courtline.operators.features import FeatureSettings, training_table
 from courtline.schemas import MissingColumnsError
 from courtline.storage.run_history import RunHistory
@@ -97,15 +98,16 @@ def test_boosting_learns_a_non_linear_signal_that_its_first_tree_cannot(spark, n
     inputs = pd.DataFrame(noise[:6].T, columns=list("uvwxyz"))
     inputs["home_margin"] = 5 * np.abs(noise[:6]).sum(axis=0) + 2 * noise[6]
     inputs["game_date"] = [make.day(n % 40) for n in inputs.index]
-    vectors = with_feature_vector(spark.createDataFrame(inputs).coalesce(2), list("uvwxyz")).checkpoint()
+    played = spark.createDataFrame(inputs.assign(game_id=inputs.index.astype(str))).checkpoint()
     is_test = F.col("game_date") >= make.day(35)
     settings = boosting.BOOSTED_MODELS[name]
-    fourteen_rounds = settings.with_at_most(sum(settings.rounds[:14]))
-    model = boosting.fit_boosted(vectors.filter(~is_test), fourteen_rounds, make.day(30))
+    ceiling = round(2.8 / settings.learning_rate)
+    model = boosting.BinnedGames.of(played.filter(~is_test), list("uvwxyz")).fit(settings.with_at_most(ceiling))
 
-    tested = model.predict(vectors.filter(is_test)).toPandas()
-    by_first_tree = model.start + tested.features.map(model.rounds[0].forest.trees[0].predict)
-    assert len(model.rounds) > 10
+    tested = model.predict(played.filter(is_test)).toPandas()
+    first_values = np.array(model.trees[0].values) / settings.learning_rate
+    by_first_tree = model.start + first_values[tested.leaves.str[0]]
+    assert len(model.trees) > 10 / 14 * ceiling
     assert (tested.prediction - tested.home_margin).std() < 0.8 * (by_first_tree - tested.home_margin).std()
 
 
@@ -138,9 +140,9 @@ def test_bad_settings_are_refused(games):
 
 def test_a_reloaded_model_predicts_the_same(spark, tmp_path):
     logs, settings = make.logs(spark, *make.random_games(15)), FeatureSettings(windows=(2, 3), team_signed_margin=True)
-    assert linear.load_model(spark, str(tmp_path)) is None
+    assert load_model(spark, str(tmp_path)) is None
     model = training.train_margin_model(logs, str(tmp_path), settings)
-    reloaded, reloaded_settings = linear.load_model(spark, str(tmp_path))
+    reloaded, reloaded_settings = load_model(spark, str(tmp_path))
     assert (reloaded, reloaded_settings) == (model, settings)
     table = training_table(logs, settings).checkpoint()
     assert_same(reloaded.predict(table), model.predict(table), tolerance=0)

@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from courtline import schemas
-from courtline.models.linear import LinearModel, save_model
+from courtline.models.linear import LinearModel
+from courtline.models.saving import save_model
 from courtline.operators.features import FeatureSettings
 from courtline.plans import streams_sql
 from courtline.sources.feed_files import stream_live_snapshots
@@ -18,6 +19,7 @@ from courtline.streaming import boards, ingest, signals
 from courtline.streaming.upserts import UpsertTable
 from tests.support import rows as make
 from tests.support.compare import assert_same, run_sql, values_of
+from tests.support.streams import run_with_replay
 
 WAVES = 3
 
@@ -30,20 +32,6 @@ def deliver(source, inbox: Path, name, wave, order):
     pq.write_table(table.slice(wave * size, size), inbox / f"{name}.parquet" / f"{wave}.parquet")
 
 
-def forget_last_commit(checkpoint: Path):
-    """Leave the checkpoint as if the stream had died after writing its last batch."""
-    last = max((checkpoint / "commits").glob("[0-9]*"), key=lambda path: int(path.name))
-    last.unlink()
-    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
-
-
-def run_with_replay(start, checkpoint: Path, replay: bool):
-    start().awaitTermination()
-    if replay:
-        forget_last_commit(checkpoint)
-        start().awaitTermination()
-
-
 @pytest.mark.parametrize(
     ("kind", "name", "order", "statement"),
     [
