@@ -80,7 +80,7 @@ def backfill(
     quotes, _ = run_together(
         warehouse.spark,
         lambda: load_quotes(prepared, warehouse, LISTING_ORDER),
-        lambda: quarantine(warehouse.reports, *audits),
+        lambda: quarantine(warehouse, "backfill", *audits),
     )
     log.info("prepared %d quotes from %d files", quotes.offered, files)
     log.info("inserted %d game logs and %d quotes", logs.rows, quotes.inserted.rows)

@@ -59,7 +59,7 @@ def bulk_load(
         return logs, load_quotes(prepare_quotes(wanted, teams, keep=["row_id"]), warehouse, ["row_id"], insist=True)
 
     def audit() -> int:
-        return quarantine(warehouse.reports, audit_season_odds(season_odds, teams), audit_log_lines(log_lines))
+        return quarantine(warehouse, "bulk-load", audit_season_odds(season_odds, teams), audit_log_lines(log_lines))
 
     (logs, quotes), _ = run_together(warehouse.spark, load, audit)
     log.info("loaded %d game logs and %d quotes", logs.rows, quotes.inserted.rows)

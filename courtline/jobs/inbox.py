@@ -7,7 +7,6 @@ files and stored rows carry the number, so each step can tell what an interrupte
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
 from functools import partial
@@ -17,18 +16,19 @@ from pyspark.sql import functions as F
 
 from courtline.concurrency import run_together
 from courtline.jobs import landing
-from courtline.jobs.odds_loads import with_stage_ids
+from courtline.jobs.odds_loads import mark_ingested, stage_and_promote, with_stage_ids
 from courtline.jobs.quarantine import quarantine
-from courtline.operators.integrity import with_game_log
+from courtline.operators.pruning import narrowed_to
 from courtline.operators.quotes import prepare_quotes
-from courtline.operators.rejects import audit_live, decode_for_audit
+from courtline.operators.rejects import audit_fetches, audit_response_lines, decode_for_audit
 from courtline.operators.relational import small_frame, union_by_name
 from courtline.operators.snapshots import LISTING_ORDER, unnest_outcomes
-from courtline.schemas import INT, LIVE_SNAPSHOT, LOG_KEY, LONG, QUOTE_KEY, STRING, TIMESTAMP, record
+from courtline.schemas import INT, LIVE_SNAPSHOT, LONG, STRING, TIMESTAMP, record
 from courtline.sources.feed_files import read_snapshots
 from courtline.sources.responses import LIVE_ENDPOINT, live_odds_responses
 from courtline.storage.counters import Counter
 from courtline.storage.filesystem import child, matches
+from courtline.storage.quarantine import Quarantine
 from courtline.storage.scratch import materialize, materialize_with_totals
 from courtline.storage.table import Layout, Table
 from courtline.storage.warehouse import Warehouse
@@ -62,10 +62,14 @@ class Inbox:
         self._finished_runs = Counter(spark, child(self._folder, "finished_runs"))
 
     def land(self, responses: DataFrame) -> None:
-        """Land the new responses as snapshot files, for another job to load. Their outcome is ``landed``."""
+        """Land the new responses as snapshot files, for another job to load. Their outcome is ``landed``.
+
+        Failed fetches go to a quarantine in the landing folder.
+        """
 
         def work(run_no: int, parsed: DataFrame, resumed: bool) -> DataFrame:
             self._land(run_no, parsed, resumed)
+            Quarantine(self.spark, self.landing_folder).add(_failures(responses, parsed), "land-live", run_no)
             return _ledger_rows(parsed, [], {"n_landed": _DEAD_ENDS["n_landed"]}, "landed")
 
         self._run(responses, work)
@@ -73,18 +77,20 @@ class Inbox:
     def ingest(self, responses: DataFrame, teams: DataFrame, warehouse: Warehouse) -> None:
         """Land the new responses, stage their quotes and promote those that have a game log.
 
-        Failed fetches go to the landing folder's report ``failed_fetches``. Lines that give no quote, such as
-        those with an unknown team, go to the warehouse's report ``discarded_records``.
+        Failed fetches and the lines that give no quote, such as those with an unknown team, go to the warehouse's
+        quarantine, from which :mod:`~courtline.jobs.replay` can load them later.
         """
 
         def work(run_no: int, parsed: DataFrame, resumed: bool) -> DataFrame:
             lines = materialize(decode_for_audit(landing.snapshot_lines(landing.live_games(parsed))))
+            audits = _failures(responses, parsed), audit_response_lines(lines, teams)
             counted, *_ = run_together(
                 self.spark,
                 lambda: self._load(run_no, lines, teams, warehouse, resumed),
                 lambda: self._land(run_no, parsed, resumed),
-                lambda: quarantine(warehouse.reports, audit_live(lines, teams)),
+                lambda: quarantine(warehouse, "ingest-odds", *audits, run_no=run_no),
             )
+            mark_ingested(lines, warehouse)
             return _ledger_rows(parsed, counted, _DEAD_ENDS, "promoted")
 
         self._run(responses, work)
@@ -131,20 +137,16 @@ class Inbox:
         reserve = partial(warehouse.stage_ids.reserve, totals["count"])
         noted = Counter(self.spark, child(self._folder, "stage_ids", str(run_no)), reserve)
         numbered = materialize(with_stage_ids(quotes, _ARRIVAL, noted.reserve(0)))
-        staging, odds = warehouse.odds_staging, warehouse.odds
-        load_id = uuid.uuid5(uuid.NAMESPACE_URL, child(self._folder, str(run_no))).hex
-        appended = staging.append(staging.absent(numbered) if resumed else numbered, load_id)
-        staged = numbered.join(staging.read_load(appended), "stage_id", "left_semi")
-
-        logs = warehouse.game_logs.read_near(quotes).select(LOG_KEY)
-        eligible = materialize(with_game_log(quotes, logs))
-        inserted = odds.append(odds.absent(eligible, _ARRIVAL), load_id)
-        firsts = eligible.groupBy(QUOTE_KEY).agg(F.min("response_id").alias("response_id"))
-        promoted = firsts.join(odds.read_load(inserted), QUOTE_KEY, "left_semi")
-        counted = {"n_staged": staged, "n_eligible": eligible, "n_promoted": promoted}
+        counted = stage_and_promote(numbered, warehouse, child(self._folder, str(run_no)), resumed)
         return [rows.select("response_id", F.lit(1).alias(name)) for name, rows in counted.items()]
 
 
+def _failures(responses: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The audit of the failed fetches, whose bodies are looked up again so that no other body has to be kept."""
+    failed = parsed.filter(landing.has_failed()).select("response_id")
+    return audit_fetches(narrowed_to(responses, failed, "response_id").join(failed, "response_id", "left_semi"))
+
+
 def _ledger_rows(parsed: DataFrame, counted: list[DataFrame], dead_ends: dict[str, str], success: str) -> DataFrame:
     responses = parsed.select("response_id", landing.has_failed().alias("failed"), F.array_size("records").alias("n"))
     responses = responses.withColumns(dict.fromkeys(COUNTS, F.lit(0)) | {"n_landed": F.coalesce("n", F.lit(0))})

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from courtline.functions.naming import snapshot_file_name
 from courtline.functions.nested import python_literal
-from courtline.functions.times import PACIFIC, instant, iso_text, local_date, local_instant, whole_seconds
+from courtline.functions.times import PACIFIC, iso_text, local_instant, whole_seconds
+from courtline.operators.snapshots import snapshot_day
 from courtline.schemas import GAME_FIELDS, HISTORICAL_SNAPSHOT, LIVE_SNAPSHOT, SNAPSHOT_TIMES
 from courtline.sources.responses import historical_odds_responses, live_odds_responses
 from courtline.storage.exports import append_csv
@@ -51,15 +52,14 @@ def live_games(parsed: DataFrame) -> DataFrame:
 
 
 def snapshot_lines(games: DataFrame) -> DataFrame:
-    """:func:`live_games` as the text of snapshot lines, each with its ``response_id``."""
+    """:func:`live_games` as the text of snapshot lines, each with its ``response_id`` and ``n_bookmakers``."""
     times = {name: iso_text(name, zone) for name, zone in zip(SNAPSHOT_TIMES, (PACIFIC, "UTC"))}
-    return games.withColumns(times).select("response_id", *LIVE_SNAPSHOT.names)
+    return games.withColumns(times).select("response_id", "n_bookmakers", *LIVE_SNAPSHOT.names)
 
 
 def write_live_lines(lines: DataFrame, output: str, prefix: str = "live") -> None:
     """Add snapshot lines to the folders of their Pacific days, in files named after ``prefix``."""
-    day = local_date(instant("snapshot_time_pacific"), PACIFIC).alias("day")
-    _write_by_day(lines.select(*LIVE_SNAPSHOT.names, day), output, prefix)
+    _write_by_day(lines.select(*LIVE_SNAPSHOT.names, snapshot_day().alias("day")), output, prefix)
 
 
 def land_historical(responses: DataFrame, output: str) -> DataFrame:

@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from courtline.concurrency import run_together
 from courtline.functions.columns import within
-from courtline.functions.times import PACIFIC, day_bounds, instant, local_date
-from courtline.jobs.odds_loads import with_stage_ids
+from courtline.functions.times import PACIFIC, day_bounds, local_date
+from courtline.jobs.odds_loads import mark_ingested, with_stage_ids
 from courtline.jobs.quarantine import quarantine
 from courtline.operators.integrity import collapse_copies
 from courtline.operators.quotes import prepare_quotes
 from courtline.operators.rejects import audit_live, audit_team_pages, decode_for_audit, parse_for_audit
 from courtline.operators.relational import look_up, small_frame, union_by_name
-from courtline.operators.snapshots import LISTING_ORDER, unnest_outcomes
+from courtline.operators.snapshots import LISTING_ORDER, snapshot_day, unnest_outcomes
 from courtline.operators.team_pages import PAGE_ORDER, check_look_back, page_logs, recent_logs
 from courtline.schemas import LOG_KEY
 from courtline.storage.scratch import materialize, materialize_with_totals
@@ -84,7 +84,7 @@ def ingest_days(
 
     A status record is stored for every day even if the run fails. After a failure the run can be
     repeated: staging may then hold a quote twice, but the logs and the odds never do. Snapshot lines and
-    pages that give nothing go to the report ``discarded_records``. On a day with new quotes,
+    pages that give nothing go to the warehouse's quarantine. On a day with new quotes,
     ``waiting_odds_rows`` counts all its staged rows that still lack a log.
     """
     check_look_back(look_back_days)
@@ -100,7 +100,7 @@ def ingest_days(
         # Bounds on the bare timestamp let the scan skip the pages of other days.
         bounds = day_bounds(min(progress.days, default=None), max(progress.days, default=None), PACIFIC)
         pages = pages.withColumn("run_day", local_date("fetched_at", PACIFIC)).filter(within("fetched_at", *bounds))
-        snapshots = snapshots.withColumn("run_day", local_date(instant("snapshot_time_pacific"), PACIFIC))
+        snapshots = snapshots.withColumn("run_day", snapshot_day())
         snapshots = _unfinished(snapshots.filter(is_due), warehouse, progress.days)
         parsed, lines = run_together(
             spark,
@@ -110,9 +110,9 @@ def ingest_days(
         run_together(
             spark,
             lambda: load(parsed, lines),
-            lambda: quarantine(warehouse.reports, audit_live(lines, teams), audit_team_pages(parsed)),
+            lambda: quarantine(warehouse, "live-ingest", audit_live(lines, teams), audit_team_pages(parsed)),
         )
-        warehouse.ingested_snapshots.append(lines.select(warehouse.ingested_snapshots.key).distinct())
+        mark_ingested(lines, warehouse)
     except Exception as error:
         _record(progress, warehouse, look_back_days, error)
         raise

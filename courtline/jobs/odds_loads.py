@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from courtline.operators.integrity import clashes_by_batch, collapse_copies, key_clash, with_game_log
 from courtline.operators.quotes import taken_between
-from courtline.operators.relational import look_up
+from courtline.operators.relational import first_per_key, look_up
+from courtline.operators.snapshots import snapshot_day
 from courtline.operators.timeline import number_rows
 from courtline.schemas import LOG_KEY, QUOTE_KEY
 from courtline.storage.reports import Reports
@@ -90,6 +92,31 @@ def with_stage_ids(quotes: DataFrame, arrival: Sequence[str], last_id: int) -> D
     return numbered.withColumn("stage_id", F.col("stage_id") + last_id)
 
 
+def stage_and_promote(numbered: DataFrame, warehouse: Warehouse, run_name: str, resumed: bool) -> dict[str, DataFrame]:
+    """Stage stored quotes with their stage ids and promote those with a log, each once however often this is tried.
+
+    Returns the quotes that count for ``n_staged``, ``n_eligible`` and ``n_promoted``, as read from the tables.
+    They include what earlier attempts wrote under the same ``run_name``.
+    """
+    staging, odds = warehouse.odds_staging, warehouse.odds
+    load_id = uuid.uuid5(uuid.NAMESPACE_URL, run_name).hex
+    appended = staging.append(staging.absent(numbered) if resumed else numbered, load_id)
+    eligible = materialize(with_game_log(numbered, warehouse.game_logs.read_near(numbered).select(LOG_KEY)))
+    inserted = odds.append(odds.absent(eligible, ["stage_id"]), load_id)
+    firsts = first_per_key(eligible, QUOTE_KEY, ["stage_id"])
+    return {
+        "n_staged": numbered.join(staging.read_load(appended), "stage_id", "left_semi"),
+        "n_eligible": eligible,
+        "n_promoted": firsts.join(odds.read_load(inserted), QUOTE_KEY, "left_semi"),
+    }
+
+
+def mark_ingested(lines: DataFrame, warehouse: Warehouse) -> None:
+    """Record that the snapshots of these raw lines are finished, so that no recurring ingest stages them again."""
+    ledger = warehouse.ingested_snapshots
+    ledger.append(lines.withColumn("run_day", snapshot_day()).select(ledger.key).distinct())
+
+
 def append_strict(
     rows: DataFrame, table: Table, reports: Reports, batch: str = "file_name", if_exists: IfExists = "append"
 ) -> StrictAppend:

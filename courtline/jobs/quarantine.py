@@ -20,13 +20,20 @@ from courtline.operators.rejects import (
 from courtline.operators.relational import union_by_name
 from courtline.storage.reports import Reports
 from courtline.storage.scratch import materialize
+from courtline.storage.warehouse import Warehouse
 
 QUARANTINE = "discarded_records"
 COUNTS = "record_counts"
 
 
-def quarantine(reports: Reports, *audits: DataFrame) -> int:
-    """Store the discarded records of a run's audits, redeliveries once, and return their number."""
+def quarantine(warehouse: Warehouse, job: str, *audits: DataFrame, run_no: int | None = None) -> int:
+    """Report the records that a run of ``job`` discards, add the new ones to the quarantine, and count them all."""
+    n_discarded = _report(warehouse.reports, *audits)
+    warehouse.quarantine.add(warehouse.reports.read(QUARANTINE), job, run_no)
+    return n_discarded
+
+
+def _report(reports: Reports, *audits: DataFrame) -> int:
     return reports.write(QUARANTINE, union_by_name(audits).filter(is_discarded()).distinct())
 
 
@@ -50,7 +57,7 @@ def quarantine_sources(
         audit_team_pages(parse_for_audit(pages)),
     ]
     audited = materialize(union_by_name(audits))
-    quarantine(reports, audited)
+    _report(reports, audited)
     counts = audited.groupBy("source").agg(
         F.count("*").alias("n_read"),
         F.count_if(F.isnull("reason")).alias("n_kept"),

@@ -15,6 +15,7 @@ from courtline.functions.columns import within
 from courtline.functions.naming import snapshot_file_parts
 from courtline.functions.nested import literal_records, payload_status
 from courtline.functions.numbers import finite
+from courtline.functions.times import PACIFIC, instant, local_date
 from courtline.operators.relational import evaluate_once
 from courtline.schemas import BOOKMAKER, GAME, GAME_FIELDS, require_columns
 
@@ -86,6 +87,11 @@ def level_counts(flat: DataFrame) -> DataFrame:
     return flat.agg(*counts, F.count("*").alias("outcome_rows"))
 
 
+def snapshot_day() -> Column:
+    """The Pacific day on which a raw snapshot line was taken; null if its time is unreadable."""
+    return local_date(instant("snapshot_time_pacific"), PACIFIC)
+
+
 def snapshot_files(snapshots: DataFrame, since: date | None, until: date | None) -> DataFrame:
     """One row per file: what its name says, its ``n_rows`` and whether its date is ``selected``."""
     files = snapshots.groupBy("file_name").agg(F.count("*").alias("n_rows"))

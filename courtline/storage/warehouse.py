@@ -11,6 +11,7 @@ from courtline.functions.times import PACIFIC, local_date, season_of
 from courtline.schemas import DATE, INT, LONG, STRING, TIMESTAMP, joined, record
 from courtline.storage.counters import Counter
 from courtline.storage.filesystem import child
+from courtline.storage.quarantine import Quarantine
 from courtline.storage.reports import Reports
 from courtline.storage.table import Layout, Partitioning, Table
 
@@ -68,7 +69,9 @@ class Warehouse:
     ``ingest_status``
         One record per live ingest run.
     ``ingested_snapshots``
-        The snapshots that a live ingest run has finished with.
+        The snapshots that either of the recurring ingests has finished with.
+    ``quarantine``
+        The raw records that any run of any load has rejected.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -81,6 +84,7 @@ class Warehouse:
         self.ingest_status = Table(spark, child(root, "ingest_status"), INGEST_STATUS)
         self.ingested_snapshots = Table(spark, child(root, "ingested_snapshots"), INGESTED_SNAPSHOTS)
         self.reports = Reports(spark, root)
+        self.quarantine = Quarantine(spark, root)
         self.stage_ids = Counter(spark, child(root, "_stage_ids"), self._last_stage_id)
 
     def staged_quotes(self) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import ast
+import json
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, datetime
 from html.parser import HTMLParser
 from zoneinfo import ZoneInfo
@@ -213,3 +214,32 @@ def ingest_day_by_day(snapshots, pages, teams, logs, staging, odds):
             "odds_rows_fk_missing": max(0, len(quotes) - len(eligible)),
             "odds_outcome": next((name for rows, name in outcomes if rows), "no_odds_returned"),
         }
+
+
+def response_lines(response):
+    """The snapshot lines of a saved live response, or ``None`` for a failed fetch."""
+    games = attempt(json.loads, response["body"])
+    if not (isinstance(games, list) and all(isinstance(game, dict) for game in games)):
+        return None
+    blank = dict.fromkeys(["event_id", "home_team", "away_team", "commence_time"])
+    stamp = {"file_name": "", "snapshot_time_pacific": response["fetched_at"].isoformat()}
+    return [
+        blank | game | stamp | {"line_no": line_no, "bookmakers": repr(game.get("bookmakers"))}
+        for line_no, game in enumerate(games, 1)
+    ]
+
+
+def settled_bets(signals, results):
+    margins = first_by(lambda log: log["game_id"], (log for log in results if log["home_margin"] is not None))
+    lines, bets = defaultdict(list), []
+    for quote in sorted(signals, key=lambda quote: quote["snapshot_time_pacific"]):
+        lines[quote["game_id"], quote["bookmaker_key"]].append(quote)
+    for (game_id, _), quotes in lines.items():
+        for bet in [quote for quote in quotes if quote["signal"] != "none"][:1]:
+            sign, closing = 1 if bet["signal"] == "home" else -1, quotes[-1]["point"]
+            margin = margins[game_id]["home_margin"] if game_id in margins else None
+            won_by = None if margin is None else sign * (margin + bet["point"])
+            outcome = "open" if won_by is None else "win" if won_by > 0 else "loss" if won_by < 0 else "push"
+            against_close = {"closing_point": closing, "line_value": sign * (bet["point"] - closing)}
+            bets.append(bet | against_close | {"side": bet["signal"], "home_margin": margin, "outcome": outcome})
+    return bets
