@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtline.concurrency import run_together
 from courtline.jobs.training import train_margin_model
 from courtline.plans.workspace import scratch_warehouse
 from courtline.schemas import LOG_COLUMNS, QUOTE_COLUMNS, STAGED_QUOTE
 from courtline.sources.tables import read_table, stream_table
 from courtline.storage.scratch import scratch_folder
+from courtline.storage.table import Table
 from courtline.streaming import boards, ingest, signals
+from courtline.streaming.ledger import BetLedger
 
 
 def stream_odds_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,12 +23,19 @@ def stream_odds_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_bet_signals(spark: SparkSession, data_dir: str, threshold: float = signals.SIGNAL_THRESHOLD) -> DataFrame:
     """Stage arriving live snapshots, score their quotes with the saved margin model, and return the signals."""
-    logs, model_folder = read_table(spark, data_dir, "game_logs"), scratch_folder(spark, "margin-model")
-    train_margin_model(logs, model_folder)
-    staged = ingest.stream_staged(spark, _staging_folder(spark, data_dir))
-    table = signals.signal_table(spark, scratch_folder(spark, "signals"))
-    signals.signal_quotes(staged, lambda: logs, model_folder, table, _checkpoint(spark), threshold).awaitTermination()
-    return table.read().select(signals.SIGNAL.names)
+    return _signal_table(spark, data_dir, threshold).read().select(signals.SIGNAL.names)
+
+
+def settle_bet_signals(spark: SparkSession, data_dir: str, threshold: float = signals.SIGNAL_THRESHOLD) -> DataFrame:
+    """The ledger of one bet per game and bookmaker from the live signals, settled by the results on arriving pages."""
+    ledger = _bet_ledger(spark, data_dir, threshold)
+    ledger.report()
+    return ledger.read()
+
+
+def live_bet_performance(spark: SparkSession, data_dir: str, threshold: float = signals.SIGNAL_THRESHOLD) -> DataFrame:
+    """How the live bets have done by bookmaker and month: outcomes, hit rate, mean edge and mean line value."""
+    return _bet_ledger(spark, data_dir, threshold).report()
 
 
 def stream_dedupe_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +48,7 @@ def stream_dedupe_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_refresh_game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the recent results on arriving pages to a copy of the game logs, and return the added rows."""
-    warehouse = scratch_warehouse(spark, data_dir, "game_logs")
-    pages = stream_table(spark, data_dir, "stat_pages")
-    ingest.refresh_game_logs(pages, warehouse, _checkpoint(spark)).awaitTermination()
-    return warehouse.game_logs.read().filter("page_id IS NOT NULL").select(*LOG_COLUMNS, "page_id")
+    return _refreshed_logs(spark, data_dir).read().filter("page_id IS NOT NULL").select(*LOG_COLUMNS, "page_id")
 
 
 def stream_promote_odds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +79,32 @@ def stream_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(boards.TeamForm, stream_table(spark, data_dir, "game_logs"))
 
 
+def _signal_table(spark: SparkSession, data_dir: str, threshold: float) -> Table:
+    logs, model_folder = read_table(spark, data_dir, "game_logs"), scratch_folder(spark, "margin-model")
+    train_margin_model(logs, model_folder)
+    staged = ingest.stream_staged(spark, _staging_folder(spark, data_dir))
+    table = signals.signal_table(spark, scratch_folder(spark, "signals"))
+    signals.signal_quotes(staged, lambda: logs, model_folder, table, _checkpoint(spark), threshold).awaitTermination()
+    return table
+
+
+def _refreshed_logs(spark: SparkSession, data_dir: str) -> Table:
+    warehouse = scratch_warehouse(spark, data_dir, "game_logs")
+    pages = stream_table(spark, data_dir, "stat_pages")
+    ingest.refresh_game_logs(pages, warehouse, _checkpoint(spark)).awaitTermination()
+    return warehouse.game_logs
+
+
+def _bet_ledger(spark: SparkSession, data_dir: str, threshold: float) -> BetLedger:
+    """Quotes are scored against the logs as they were stored, so a result that overtakes a quote cannot hide it."""
+    scored, logs = run_together(
+        spark, lambda: _signal_table(spark, data_dir, threshold), lambda: _refreshed_logs(spark, data_dir)
+    )
+    ledger = BetLedger(spark, scratch_folder(spark, "bet-ledger"))
+    ledger.follow(scored.stream(), logs.stream().filter("page_id IS NOT NULL")).awaitTermination()
+    return ledger
+
+
 def _staging_folder(spark: SparkSession, data_dir: str) -> str:
     snapshots, teams = stream_table(spark, data_dir, "live_snapshots"), read_table(spark, data_dir, "teams")
     staging = scratch_folder(spark, "staging")

@@ -29,10 +29,14 @@ class UpsertTable:
         """The current row of every key."""
         return self._newest(self._changes.read()).select(self.columns)
 
-    def read_before(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """The rows of the keys in ``rows`` as they were before a batch, even if that batch ran once already."""
+    def read_before(self, batch_id: int, rows: DataFrame, by: list[str] | None = None) -> DataFrame:
+        """The rows of the keys in ``rows`` as they were before a batch, even if that batch ran once already.
+
+        ``by`` may name just the leading columns of the key.
+        """
+        by = by or self.key
         earlier = self._changes.read_near(rows).filter(F.col("batch_id") < batch_id)
-        return self._newest(earlier.join(rows.select(self.key).distinct(), self.key, "left_semi")).select(self.columns)
+        return self._newest(earlier.join(rows.select(by).distinct(), by, "left_semi")).select(self.columns)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Set the rows of their keys, at most one each. Now and then, superseded rows are shed first."""
