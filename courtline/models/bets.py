@@ -27,7 +27,8 @@ from courtline.storage.scratch import materialize
 BET_FEATURES = ["edge_size", "points_received", "line_drift", "price_lean", "backs_home", "log_hours_to_tip"]
 # The chance that the usual price of either side of a spread implies: stake 110 to win 100.
 _USUAL_CHANCE = 110 / 210
-_SHOWN = [*QUOTE_KEY, "fold", "game_date", "point", "edge", "side"]
+_UNTRAINED_CHANCE = 0.5
+_SHOWN = [*QUOTE_KEY, "fold", "point", "edge", "side"]
 
 
 def walk_forward_bets(
@@ -36,17 +37,21 @@ def walk_forward_bets(
     odds: DataFrame,
     away_prices: DataFrame,
     settings: FoldSettings = FoldSettings(),
+    gapless_history: bool = False,
 ) -> DataFrame:
     """:func:`classify_bets` for the quotes of the ridge model's walk-forward folds.
 
-    The classifier must learn from out-of-sample edges too. Those come from gapless inner folds that begin
-    halfway through the first training period, so even the first fold has earlier examples.
+    The classifier must learn from out-of-sample edges too, and takes those of the earlier folds. With
+    ``gapless_history`` they come from inner folds that test every date from halfway through the first training
+    period, so there are more of them and even the first fold has examples.
     """
 
     def priced_edges(folds: Sequence[Fold]) -> DataFrame:
         return with_side_price(quote_edges(ridge_predictions(games, features, folds), odds), away_prices)
 
     folds = plan_folds(games, settings)
+    if not gapless_history:
+        return classify_bets(priced_edges(folds), None, folds)
     inner = plan_gapless_folds(games, settings.test_days, (settings.min_train_days + 1) // 2)
     return classify_bets(priced_edges(folds), priced_edges(inner), folds)
 
@@ -54,10 +59,10 @@ def walk_forward_bets(
 def bet_features(edges: DataFrame) -> DataFrame:
     """Describe each quote with an edge and a ``side_price`` as a bet, using only what was known when it was taken.
 
-    Without a price there is no ``implied_chance``, and the price leans neither way. ``covered`` is null
-    for a push. A game's quotes share one result, and ``weight`` makes them count as one example.
+    A missing price leans neither way. ``covered`` is null for a push. A game's quotes share one result, and
+    ``weight`` makes them count as one example.
     """
-    edges = materialize(edges.select(*_SHOWN, "commence_time", "side_price", LABEL))
+    edges = materialize(edges.select(*_SHOWN, "game_date", "commence_time", "side_price", LABEL))
     weighted = with_group_values(edges, ["game_id"], {"quotes_of_game": F.count("*")})
     opened = with_group_values(weighted, LINE_KEY, {"opening_point": F.min_by("point", TAKEN_AT)})
     backs_home = F.col("side") == "home"
@@ -67,7 +72,6 @@ def bet_features(edges: DataFrame) -> DataFrame:
         "edge_size": F.abs("edge"),
         "points_received": sign * F.col("point"),
         "line_drift": sign * (F.col("point") - F.col("opening_point")),
-        "implied_chance": implied_chance,
         "price_lean": F.coalesce(implied_chance - _USUAL_CHANCE, F.lit(0.0)),
         "backs_home": backs_home.cast("double"),
         "log_hours_to_tip": F.log1p((F.unix_seconds("commence_time") - F.unix_seconds(TAKEN_AT)) / 3600),
@@ -78,14 +82,20 @@ def bet_features(edges: DataFrame) -> DataFrame:
 
 
 def classify_bets(
-    edges: DataFrame, history: DataFrame, folds: Sequence[Fold], min_expected_return: float = 0.0, penalty: float = 0.1
+    edges: DataFrame,
+    history: DataFrame | None,
+    folds: Sequence[Fold],
+    min_expected_return: float = 0.0,
+    penalty: float = 0.1,
 ) -> DataFrame:
     """One row per quote of ``edges`` with its ``cover_chance``, ``expected_return`` per unit staked and ``bet``.
 
-    Each fold learns from the edges in ``history`` that lie before it. A quote without a stored price has no
-    expected return and is not a bet. Nor are those of a fold without earlier wins and losses, which get no chance.
+    Each fold learns from the edges in ``history``, by default ``edges`` themselves, whose games lie before it. It
+    is not ``trained`` unless those have both wins and losses, and then gives every quote an even chance. A quote
+    without a stored price has no expected return and is not a bet.
     """
-    quotes, past = run_concurrently(edges.sparkSession, bet_features, [edges, history])
+    quotes = bet_features(edges)
+    past = quotes if history is None else bet_features(history)
     settled = with_feature_vector(past.dropna(subset=["covered"]), BET_FEATURES, "covered")
     examples = settled.withColumn("label", F.col("covered").cast("double"))
     first_dates = [day for _, day in examples.groupBy("label").agg(F.min("game_date")).collect()]
@@ -97,12 +107,14 @@ def classify_bets(
         return F.when(F.col("fold") == fold.fold, sum(terms, F.lit(model.intercept)))
 
     log_odds = F.coalesce(*run_concurrently(edges.sparkSession, log_odds_in, learnable), F.lit(None).cast("double"))
-    expected_return = F.col("cover_chance") / F.col("implied_chance") - 1
-    return quotes.withColumn("cover_chance", 1 / (1 + F.exp(-log_odds))).select(
+    chance = F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(_UNTRAINED_CHANCE))
+    expected_return = F.col("cover_chance") * F.col("side_price") - 1
+    return quotes.withColumn("cover_chance", chance).select(
         *_SHOWN,
-        "implied_chance",
+        "covered",
+        "side_price",
+        log_odds.isNotNull().alias("trained"),
         "cover_chance",
         expected_return.alias("expected_return"),
         F.coalesce(expected_return > min_expected_return, F.lit(False)).alias("bet"),
-        "covered",
     )
