@@ -9,17 +9,21 @@ from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from courtline.functions.numbers import error_metrics
 from courtline.functions.times import PACIFIC
 from courtline.jobs import backfill, bulk, history, landing, live, odds_loads, players, season_odds, training
 from courtline.jobs.database_load import load_database
 from courtline.jobs.inbox import Inbox
 from courtline.jobs.quarantine import COUNTS, quarantine_sources
+from courtline.jobs.replay import replay_rejects
 from courtline.models.evaluation import METRICS, MODEL_NAMES, EvaluationSettings
 from courtline.models.folds import FoldSettings
 from courtline.operators.features import FeatureSettings
 from courtline.operators.quotes import taken_on_days
 from courtline.plans.catalog import named_queries
+from courtline.schemas import LABEL
 from courtline.session import build_session
 from courtline.sources.feed_files import (
     read_game_log_lines,
@@ -34,6 +38,7 @@ from courtline.storage.reports import Reports
 from courtline.storage.run_history import RunHistory
 from courtline.storage.warehouse import Warehouse
 from courtline.streaming import boards, ingest, signals
+from courtline.streaming.ledger import BetLedger
 
 _SHOWN_ROWS = 100
 _BOARDS = {
@@ -59,6 +64,7 @@ _OPTIONS = {
     "model": {"help": "folder of the saved margin model"},
     "history": {"help": "folder of the evaluation history"},
     "staging": {"help": "folder of the streamed staging table"},
+    "signals": {"help": "folder of the table that stream-signals writes"},
     "checkpoint": {"help": "the stream's checkpoint folder"},
     "interval": {"help": "keep running, with this time between batches (default: catch up and stop)"},
     "since": {**_DAY, "help": "first day"},
@@ -207,6 +213,14 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
     reports.read(COUNTS).show()
 
 
+@_command("replay-rejects", "warehouse", "teams")
+def _replay_rejects(spark: SparkSession, args: Namespace) -> None:
+    """Load the quarantined snapshot lines that the team table now explains, and list what is still lost."""
+    warehouse = Warehouse(spark, args.warehouse)
+    replay_rejects(warehouse, _teams(spark, args))
+    warehouse.quarantine.backlog().orderBy(F.desc("n_records")).show(_SHOWN_ROWS, truncate=False)
+
+
 @_command("load-database", "warehouse")
 def _load_database(spark: SparkSession, args: Namespace) -> None:
     """Copy new logs and quotes to the database that spark.courtline.jdbc.url names."""
@@ -239,6 +253,16 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     training.train_margin_model(Warehouse(spark, args.warehouse).game_logs.read(), args.model, settings)
 
 
+@_command("train-boosted", "warehouse output", "windows holdout-start max-trees")
+def _train_boosted(spark: SparkSession, args: Namespace) -> None:
+    """Fit the three boosted models on all games before the holdout and save each in a folder of its name."""
+    logs = Warehouse(spark, args.warehouse).game_logs.read()
+    settings = FeatureSettings(tuple(args.windows), args.holdout_start)
+    training.train_boosted_models(logs, args.output, settings, max_trees=args.max_trees)
+    by_role = training.score_played_games(logs, args.output).groupBy("predictor", "n_trees", "game_role")
+    by_role.agg(*error_metrics(F.col("prediction") - F.col(LABEL))).orderBy("predictor", "game_role").show()
+
+
 @_command("score", "warehouse model output")
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Write the saved model's edge against each current line of the unplayed games."""
@@ -276,6 +300,20 @@ def _stream_signals(spark: SparkSession, args: Namespace) -> None:
     signals.signal_quotes(*inputs, table, args.checkpoint, args.threshold, args.interval).awaitTermination()
 
 
+@_command("stream-ledger", "signals warehouse output", "interval")
+def _stream_ledger(spark: SparkSession, args: Namespace) -> None:
+    """Keep a ledger of bets on the stored signals, settle them as the warehouse gets results, and report on them."""
+    ledger, logs = BetLedger(spark, args.output), Warehouse(spark, args.warehouse).game_logs.stream()
+    ledger.follow(signals.signal_table(spark, args.signals).stream(), logs, args.interval).awaitTermination()
+    _bet_report(spark, args)
+
+
+@_command("bet-report", "output")
+def _bet_report(spark: SparkSession, args: Namespace) -> None:
+    """Store and show how the bets in the ledger of stream-ledger have done, by bookmaker and month."""
+    BetLedger(spark, args.output).report().orderBy(F.desc("month"), F.desc("bets")).show(_SHOWN_ROWS)
+
+
 @_command("stream-board", "board output", "warehouse data-dir interval")
 def _stream_board(spark: SparkSession, args: Namespace) -> None:
     """Keep a summary of the quotes or results that arrive in a warehouse, or in a folder of tables, current."""

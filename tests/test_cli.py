@@ -66,6 +66,8 @@ def test_a_second_odds_ingest_finds_nothing_to_do(spark, command, tmp_path, ware
         command(line + " --teams {teams}")
     runs = values_of(Inbox(spark, str(tmp_path / "live")).runs.read(), "run_no", "n_staged")
     assert runs == [(1, warehouse.odds_staging.read().count()), (2, 0)] and runs[0][1] > 0
+    command("replay-rejects --warehouse {warehouse} --teams {teams}")
+    assert warehouse.quarantine.rejects.read().count() > 0 and not warehouse.quarantine.reviews.exists()
 
 
 def test_the_three_ingest_streams_feed_each_other(spark, command, tmp_path, warehouse):
@@ -94,6 +96,8 @@ def test_streamed_quotes_reach_the_signals_and_the_boards(spark, command, league
     command("score --output {out}/current" + with_model)
     command("stream-signals --staging {out}/staged --output {out}/signals --checkpoint {out}/c" + with_model)
     command("stream-board --board daily-counts --warehouse {warehouse} --output {out}/counts")
+    command("stream-ledger --signals {out}/signals --warehouse {warehouse} --output {out}/ledger")
+    assert min(values_of(Reports(spark, str(tmp_path / "ledger")).read("bet_performance"), "open_bets")) > 0
     assert set(values_of(spark.read.json(str(tmp_path / "current/version=1")), "side")) == {"home", "away"}
     assert set(values_of(signal_table(spark, str(tmp_path / "signals")).read(), "signal")) == {"home", "away", "none"}
     counted = values_of(DailyCounts(spark, str(tmp_path / "counts")).read(), "n_quotes")
@@ -108,6 +112,10 @@ def test_evaluate_train_and_score(spark, command, league_dir, tmp_path, warehous
     command("score --warehouse {warehouse} --model {out}/model --output {out}/signals")
     assert set(values_of(RunHistory(spark, str(tmp_path / "runs")).read(), "fold")) == {"1", "2", "overall"}
     assert set(values_of(spark.read.json(str(tmp_path / "signals/version=1")), "side")) == {"home", "away"}
+    command("train-boosted --warehouse {warehouse} --output {out}/boosted --windows 10 --max-trees 10")
+    command("score --warehouse {warehouse} --model {out}/boosted/model_boost_c --output {out}/signals")
+    by_ridge, by_trees = (spark.read.json(str(tmp_path / f"signals/version={number}")) for number in (1, 2))
+    assert values_of(by_trees, *QUOTE_KEY) == values_of(by_ridge, *QUOTE_KEY)
 
 
 def test_queries_boards_and_exports(spark, command, league_dir, tmp_path):
