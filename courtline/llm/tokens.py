@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,15 +30,21 @@ _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 @dataclass(frozen=True)
 class Encoding:
-    """A tokenizer's definition and the id that ends each document. It travels to the executors with the tasks."""
+    """A tokenizer's definition and the id that ends each document. It travels to the executors with the tasks.
+
+    As in the library, a special token that a text spells out gets its id. With ``plain_specials`` such a spelling
+    is ordinary text, so that no document can forge a boundary.
+    """
 
     definition: str
     end_id: int
+    plain_specials: bool = False
 
     @classmethod
-    def from_file(cls, name: str, end_id: int, folder: str | None = None) -> Encoding:
+    def from_file(cls, name: str, end_id: int, folder: str | None = None, plain_specials: bool = False) -> Encoding:
         """Read the tokenizer file ``name`` in ``folder``, which defaults to ``$TOKENIZER_DIR`` if that is set."""
-        return cls(Path(folder or os.environ.get("TOKENIZER_DIR", ""), name).read_text(encoding="utf-8"), end_id)
+        path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), name)
+        return cls(path.read_text(encoding="utf-8"), end_id, plain_specials)
 
     def largest_id(self) -> int:
         """The greatest id that a document can hold."""
@@ -46,17 +53,19 @@ class Encoding:
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Encode texts in runs of bounded size: the number of a run's first text, its ids, and its texts' lengths.
 
-        No special tokens are added but the end id, and their spellings within a text are ordinary text.
+        No special tokens are added but the end id.
         """
-        encoder = _encoder(self.definition)
+        encoder = _encoder(self.definition, self.plain_specials)
         for first, batch in Strings.of(texts).batches(_BATCH_BYTES):
             ids, ends = encoder.encode(batch)
             yield first, np.insert(ids, ends, self.end_id), np.diff(ends, prepend=0) + 1
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> _ChunkEncoder:
-    return _ChunkEncoder(Tokenizer.from_str(definition))
+def _encoder(definition: str, plain_specials: bool) -> _ChunkEncoder:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = plain_specials
+    return _ChunkEncoder(tokenizer)
 
 
 def _before_words(data: np.ndarray, blank: str, is_start: np.ndarray) -> np.ndarray:
@@ -89,7 +98,8 @@ class _ChunkEncoder:
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        tokenizer.encode_special_tokens = True
+        added = (re.escape(token.content.encode()) for token in tokenizer.get_added_tokens_decoder().values())
+        self._added_token = re.compile(b"|".join(added) or b"(?!)", re.IGNORECASE)
         self._tokenizer, self._cutters = tokenizer, []
         self._chunks = self._ids = pa.array([], pa.binary())
         whole = tokenizer.encode(_PROBE, add_special_tokens=False).ids
@@ -104,6 +114,10 @@ class _ChunkEncoder:
         opens[texts.offsets] = True
         for places in [cutter(texts.data, opens) for cutter in self._cutters]:
             opens[places] = True
+        # An added token changes how the white space beside it is split, so a text that spells one stays whole.
+        spelled = [place for match in self._added_token.finditer(texts.data) for place in range(*match.span())]
+        for number in np.unique(texts.owners(np.array(spelled, np.int64))):
+            opens[texts.offsets[number] + 1 : texts.offsets[number + 1]] = False
         cuts = np.flatnonzero(opens)
         coded = pc.dictionary_encode(Strings(texts.data, cuts).to_arrow())
         ids = Strings.of(self._ids_of(coded.dictionary).take(coded.indices))

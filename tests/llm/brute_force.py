@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
+from functools import cache
 from itertools import groupby
 
+import numpy as np
 import xxhash
 from tokenizers import Tokenizer
 
@@ -18,7 +23,8 @@ def utf8(text: str | None) -> bytes:
 
 def token_ids(corpus: dict, encoding: Encoding) -> dict[int, list[int]]:
     tokenizer = Tokenizer.from_str(encoding.definition)
-    tokenizer.encode_special_tokens = True
+    if encoding.plain_specials:
+        tokenizer.encode_special_tokens = True
     encoded = {doc_id: tokenizer.encode(text or "", add_special_tokens=False) for doc_id, text in corpus.items()}
     return {doc_id: [*tokens.ids, encoding.end_id] for doc_id, tokens in encoded.items()}
 
@@ -87,6 +93,26 @@ def near_copied_windows(corpus: dict) -> dict[int, set[tuple]]:
     return found
 
 
+def words_alike_in_place(corpus: dict) -> set[tuple[int, int]]:
+    """Document and place of each word in a repeated passage, from all pairs of texts and all their passages.
+
+    The texts have equal lengths, and a shingle can occur in one place only. A passage has 50 words or more, and
+    shares its first and last shingle and a Jaccard similarity of 0.8 with the same stretch of an earlier text.
+    """
+    numbers, doc_ids, found = defaultdict(lambda: len(numbers)), sorted(corpus), set()
+    shingles = np.array([[numbers[shingle] for shingle in word_windows(corpus[doc_id], 5)] for doc_id in doc_ids])
+    firsts, lasts = np.triu_indices(shingles.shape[1], 45)
+    for row, doc_id in enumerate(doc_ids):
+        equal = shingles[:row] == shingles[row]
+        so_far = np.cumsum(equal, axis=1, dtype=np.int16)
+        shared = so_far[:, lasts] - so_far[:, firsts] + 1
+        union = 2 * (lasts - firsts + 1).astype(np.int16) - shared
+        alike = (equal[:, firsts] & equal[:, lasts] & (5 * shared >= 4 * union)).any(axis=0)
+        for first, last in dict(zip(firsts[alike], lasts[alike])).items():
+            found.update((doc_id, place) for place in range(first, last + 5))
+    return found
+
+
 def simhash(text: str | None) -> int:
     width = max(1, min(3, len(utf8(text).split())))
     hashes = [xxhash.xxh64_intdigest(b" ".join(shingle), seed=42) for shingle in word_windows(text, width)]
@@ -138,3 +164,149 @@ def measurements(text: str | None) -> dict[str, int]:
         "n_lines": len(lines),
         "n_letter_words": sum(any(map(str.isalpha, word)) for word in words),
     }
+
+
+def without_repeated_lines(corpus: dict, min_chars=40, min_documents=5, keep_first=False) -> dict[int, tuple]:
+    def key(line):
+        return line.encode().strip().lower().decode()
+
+    lines, holders, result = {doc_id: (text or "").split("\n") for doc_id, text in corpus.items()}, defaultdict(set), {}
+    for doc_id in lines:
+        for line in lines[doc_id]:
+            holders[key(line)].add(doc_id)
+    repeated = {line: ids for line, ids in holders.items() if len(line) >= min_chars and len(ids) >= min_documents}
+    keepers = {line: min(ids) if keep_first else max(ids) for line, ids in repeated.items()}
+    for doc_id, own in lines.items():
+        stays = [keepers.get(key(line), doc_id) == doc_id for line in own]
+        dropped = [number for number, kept in enumerate(stays) if not kept]
+        result[doc_id] = len(own), dropped, "\n".join(line for line, kept in zip(own, stays) if kept)
+    return result
+
+
+def best_documents(corpus: dict, items: dict, k: int = 10) -> list[tuple]:
+    def terms(text):
+        return Counter(re.findall(rb"[0-9a-z\x80-\xff]+", utf8(text).lower()))
+
+    def score(asked, held):
+        norm = 25 + 75 * held.total() * len(counts) // n_terms
+        impacts = {term: 10**9 * held[term] // (1000 * held[term] + 8 * norm) for term in asked.keys() & held.keys()}
+        return sum(asked[term] * weights[term] * impact for term, impact in impacts.items())
+
+    counts = {doc_id: terms(text) for doc_id, text in corpus.items() if terms(text)}
+    n_terms = sum(held.total() for held in counts.values())
+    holders = Counter(term for held in counts.values() for term in held)
+    weights = {term: math.floor(1000 * math.log((2 * len(counts) + 2) / (2 * n + 1))) for term, n in holders.items()}
+    found = []
+    for item_id, asked in ((item_id, terms(text)) for item_id, text in items.items()):
+        best = sorted((-score(asked, held), doc_id) for doc_id, held in counts.items())[:k]
+        found += [(item_id, rank, doc_id, -value) for rank, (value, doc_id) in enumerate(best, 1) if value]
+    return sorted(found)
+
+
+def periodic_runs(words: list, min_length: int = 24, min_repeats: int = 3) -> list[tuple[int, int, int]]:
+    """Every period is tried, from the smallest up, so the first to give a stretch is its smallest."""
+    numbers, periods = np.unique(np.array(words, object), return_inverse=True)[1], {}
+    for period in range(1, len(words) // min_repeats + 1):
+        edges = np.flatnonzero(np.diff(numbers[period:] == numbers[:-period], prepend=False, append=False))
+        for start, end in edges.reshape(-1, 2).tolist():
+            if end - start + period >= max(min_length, min_repeats * period):
+                periods.setdefault((start, end - start + period), period)
+    return sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: (run[0], run[2]))
+
+
+def run_summary(text: str | None) -> tuple:
+    words = utf8(text).split()
+    runs = periodic_runs(words)
+    best = max(runs, key=lambda run: Fraction(run[1], run[2]), default=None)
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    listed = "".join(f"{start},{length},{period}\n" for start, length, period in runs).encode()
+    kept = b" ".join(word for place, word in enumerate(words) if place not in dropped)
+    described = (*best, 1000 * best[1] // best[2]) if best else (None,) * 4
+    return len(runs), *described, hashlib.sha256(listed).hexdigest(), hashlib.sha256(kept).hexdigest()
+
+
+@cache
+def bigrams(text: str) -> list[tuple]:
+    words = re.findall(r"[^\W_]+", text.encode().lower().decode().replace("licenc", "licens"))
+    words = " ".join(words).replace("under the terms of", "under").split()
+    return list(zip(words, words[1:]))
+
+
+def stated_licenses(text: str, templates, threshold: float = 0.8) -> tuple:
+    """The best licence, its Dice coefficient and all licences, from every passage and every window of a text."""
+    pairs, matches, windows, kept = bigrams(text), [], [], []
+    wordings = [(each.license, set(bigrams(each.text)), set(bigrams(each.name))) for each in templates]
+    wordings = [(license, wanted, name & wanted) for license, wanted, name in wordings if name & wanted <= set(pairs)]
+    ends = r"[.!?]\s+|\n", r"[.!?]\s+|\n[ \t]*\n", r"\n[ \t]*\n"
+    for own in (set(bigrams(passage)) for passage in {text}.union(*(re.split(end, text) for end in ends))):
+        scored = [
+            (-2 * len(own & wanted) / (len(own) + len(wanted)), -len(own & wanted), license)
+            for license, wanted, name in wordings
+            if name <= own
+        ]
+        matches += [match for match in sorted(scored)[:1] if -match[0] >= threshold]
+    for license, wanted, name in wordings:
+        for start in (start for start, first in enumerate(pairs) if first in wanted):
+            own, scored = set(), []
+            for end in range(start + 1, [*pairs, pairs[start]].index(pairs[start], start + 1) + 1):
+                own.add(pairs[end - 1])
+                count = len(own & wanted)
+                if (dice := 2 * count / (max(len(own), len(wanted)) + len(wanted))) >= threshold and name <= own:
+                    scored.append((-count * dice, end - start, license, start, end, (-dice, -count, license)))
+            windows += sorted(scored)[:1]
+    for *_, start, end, match in sorted(windows):
+        if not any(low < end and start < high for low, high in kept):
+            kept.append((start, end))
+            matches.append(match)
+    matches = [match for match in matches if match[2] != "All-Rights-Reserved"] or matches
+    if not matches:
+        return None, None, []
+    best = min(matches, key=lambda match: (-match[0] * match[1], match))
+    return best[2], -best[0], sorted({license for *_, license in matches})
+
+
+def split_until_they_fit(corpus, max_bytes, shard=1):
+    if len(corpus) == 1 or sum(len(utf8(text)) for text in corpus.values()) <= max_bytes:
+        return dict.fromkeys(corpus, shard)
+    halves = {}, {}
+    for doc_id, text in corpus.items():
+        hashed = xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), seed=42)
+        halves[hashed >> (64 - shard.bit_length()) & 1][doc_id] = text
+    zeros, ones = (split_until_they_fit(half, max_bytes, 2 * shard + bit) for bit, half in enumerate(halves))
+    return zeros | ones
+
+
+def page_verdicts(urls: dict, rules, links=()) -> list[tuple]:
+    """Id, host, path, rule and verdict of each page. ``links`` tie URLs together exactly as they are spelled."""
+
+    def judged(url):
+        host, path = re.search(r"://([^/?#]*)([^?#]*)|\Z", url or "").groups("")
+        host = host.encode().lower().decode()
+        fitting = [
+            (len(domain + prefix), domain + prefix, action)
+            for action, domain, prefix in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        return host, path, *max(fitting, default=(0, None, None))[1:]
+
+    groups = components({url or "" for url in urls.values()}.union(*links), links)
+    blocked = {group for url, group in groups.items() if judged(url)[3] == "block"}
+    return sorted(
+        (page_id, *judged(url)[:3], judged(url)[3] or ("block" if groups[url or ""] in blocked else "allow"))
+        for page_id, url in urls.items()
+    )
+
+
+def failed_rules(text: str | None) -> set[str]:
+    """The rules of the standard policy that a text fails."""
+    counts = measurements(text)
+    n_words = counts["n_words"]
+    fails = {
+        "too_short": n_words < 50,
+        "mostly_repeated_words": counts["n_repeat_words"] > n_words / 2,
+        "many_symbols": 10 * counts["n_symbols"] > n_words,
+        "mostly_duplicate_lines": counts["n_dup_lines"] > counts["n_lines"] / 2,
+        "odd_word_length": not 2 * n_words <= counts["word_chars"] <= 15 * n_words,
+        "mostly_without_letters": counts["n_letter_words"] < n_words / 2,
+    }
+    return {rule for rule, failed in fails.items() if failed}

@@ -26,6 +26,15 @@ def edited(text: str, *places: int) -> str:
     return " ".join(f"edit{place}" if place in places else word for place, word in enumerate(text.split(" ")))
 
 
+def form_letters(count: int) -> dict[int, str]:
+    """Copies of one text of 120 words, in which every twelfth word takes one of twelve values."""
+    draw, words = random.Random(0), prose(1, 120).split(" ")
+    return {
+        doc_id: " ".join(f"{word}{draw.randrange(12)}" if place % 12 == 6 else word for place, word in enumerate(words))
+        for doc_id in range(count)
+    }
+
+
 def odd_corpus() -> dict[int, str | None]:
     """Null, empty, blank, tiny, long, repetitive, copied and non-ASCII texts, under scattered ids."""
     shared, page = prose(1, 70), prose(2, 300)
