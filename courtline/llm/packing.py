@@ -26,12 +26,34 @@ from courtline.operators.relational import small_frame
 
 _RUNS = T.StructType([T.StructField(name, T.LongType()) for name in Run._fields])
 _SALTS = T.StructType([T.StructField(name, T.LongType()) for name in ("length", "n_salts")])
+_WIDENED_BYTES = 1 << 20
 
 
-def cut_pieces(docs: DataFrame, encoding: Encoding, capacity: int) -> DataFrame:
+def pack_documents(docs: DataFrame, encoding: Encoding, capacity: int) -> DataFrame:
+    """The rows of :func:`cut_pieces` with their places from :func:`place_pieces`.
+
+    Only the lengths are ranked. Meanwhile the ids wait in two bytes each, if the vocabulary allows, and are
+    shuffled once to meet their places.
+    """
+    id_type = "<u2" if encoding.largest_id() < 1 << 16 else "<u4"
+
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, narrow in Strings.of(batch["ids"]).batches(_WIDENED_BYTES):
+                ids = narrow.data.view(id_type)
+                wide = Strings(ids.astype("<u4").view(np.uint8), narrow.offsets // ids.itemsize * 4).to_arrow()
+                yield batch.slice(first, len(wide)).set_column(batch.schema.get_field_index("ids"), "ids", wide)
+
+    pieces = settle(cut_pieces(docs, encoding, capacity, id_type))
+    places = place_pieces(pieces.select("doc_id", "piece", "length"), capacity).drop("length")
+    placed = pieces.join(places, ["doc_id", "piece"])
+    return placed.mapInArrow(widen, placed.schema)
+
+
+def cut_pieces(docs: DataFrame, encoding: Encoding, capacity: int, id_type: str = "<u4") -> DataFrame:
     """Encode each document and cut it, if it must be, into pieces of ``capacity`` tokens, the remainder first.
 
-    Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` as little-endian 32-bit integers. A null
+    Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``, packed as NumPy's ``id_type``. A null
     or empty text is one piece with just the end id. Rows without an id are left out, rows that share one
     count once, other columns are ignored, and no rows give no rows.
     """
@@ -44,7 +66,8 @@ def cut_pieces(docs: DataFrame, encoding: Encoding, capacity: int) -> DataFrame:
                 ends = np.repeat(sizes - (counts - 1) * capacity, counts) + pieces * capacity
                 lengths = np.minimum(ends, capacity)
                 doc_ids = np.repeat(batch["doc_id"].to_numpy()[first : first + len(sizes)], counts)
-                content = Strings(ids.astype("<u4").view(np.uint8), 4 * offsets_of(lengths)).to_arrow()
+                packed = ids.astype(id_type)
+                content = Strings(packed.view(np.uint8), packed.itemsize * offsets_of(lengths)).to_arrow()
                 columns = [doc_ids, pieces.astype(np.int32), ends - lengths, lengths, content]
                 yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 

@@ -1,6 +1,7 @@
 import json
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +11,12 @@ from hypothesis import strategies as st
 
 from courtline.llm import tokens
 from courtline.llm.best_fit import plan_runs
-from courtline.llm.packing import assemble_sequences, cut_pieces, place_pieces
+from courtline.llm.packing import assemble_sequences, cut_pieces, pack_documents, place_pieces
 from courtline.llm.queries import sequence_encoding, store_encoding
 from tests.llm import brute_force
 from tests.llm.corpora import awkward, frame, odd_corpus, prose
 
-FRAGMENTS = [*"  \n\n\r\t'.,-=1aséΣ🙂̸́\xa0 \x85\x1c", "The", "'s", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\n\r\t'.,-=1aséΣ🙂̸́\xa0 \x85\x1c", "The", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def encoded(encoding, texts):
@@ -25,11 +26,19 @@ def encoded(encoding, texts):
     return dict(enumerate(found))
 
 
+def test_a_spelled_special_token_gets_its_id_unless_it_is_to_be_plain_text():
+    texts = ["one <|endoftext|> two"]
+    assert encoded(sequence_encoding(), texts) == {0: [505, 220, 50256, 734, 0]}
+    assert encoded(store_encoding(), texts) == {0: [637, 49407, 1237, 1]}
+    assert 50256 not in encoded(replace(sequence_encoding(), plain_specials=True), texts)[0]
+
+
+@pytest.mark.parametrize("plain", [False, True])
 @pytest.mark.parametrize("make_encoding", [sequence_encoding, store_encoding])
-def test_encoding_by_chunks_equals_encoding_whole_texts_also_when_the_memory_is_full(make_encoding, monkeypatch):
+def test_encoding_by_chunks_equals_encoding_whole_texts_also_when_the_memory_is_full(make_encoding, plain, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 50_000)
     monkeypatch.setattr(tokens, "_BATCH_BYTES", 3000)
-    draw, encoding = random.Random(0), make_encoding()
+    draw, encoding = random.Random(0), replace(make_encoding(), plain_specials=plain)
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(14))) for _ in range(4000)]
     assert encoded(encoding, texts) == brute_force.token_ids(dict(enumerate(texts)), encoding)
 
@@ -79,6 +88,14 @@ def test_awkward_documents_round_trip_through_gapless_sequences(spark):
     assert sorted(row.n_tokens for row in sequences.values()) == loads
 
 
+@pytest.mark.parametrize("end_id", [0, 1 << 16])
+def test_ids_that_wait_in_a_narrow_form_come_out_unchanged(spark, end_id):
+    docs, encoding = awkward(spark, odd_corpus()), replace(sequence_encoding(), end_id=end_id)
+    packed, expected = pack_documents(docs, encoding, 256), place_pieces(cut_pieces(docs, encoding, 256), 256)
+    assert packed.dtypes == expected.dtypes
+    assert sorted(packed.collect()) == sorted(expected.collect())
+
+
 def test_ties_are_placed_alike_under_any_partitioning_and_other_columns_survive(spark):
     pieces = spark.range(500).selectExpr(
         "id AS doc_id", "0 AS piece", "IF(id % 3 = 0, 5, 1 + id % 16) AS length", "'x' AS rank", "-1 AS offset"
