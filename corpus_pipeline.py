@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.decontamination import drop_contaminated
-from courtline.llm.packing import cut_pieces, place_pieces
+from courtline.llm.packing import pack_documents
 from courtline.llm.quality import keep_good
 from courtline.llm.queries import SEQUENCE_TOKENS, read_documents, sequence_encoding
 from courtline.llm.simhash import drop_near_duplicates
@@ -35,7 +35,10 @@ def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that repeat an earlier document, and drop the documents that had nothing else."""
+    """Cut out passages that repeat an earlier document, and drop the documents that had nothing else.
+
+    Null, empty and short texts hold no passage and stay as they are.
+    """
     return without_repeated_passages(docs)
 
 
@@ -46,8 +49,7 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece with its token ids and its place in a sequence. A null or empty text is just the end id."""
-    pieces = cut_pieces(docs, sequence_encoding(), SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
-    placed = place_pieces(pieces, SEQUENCE_TOKENS)
+    placed = pack_documents(docs, sequence_encoding(), SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
