@@ -137,8 +137,9 @@ def _index_rows(
 
 def _weighted_queries(items: DataFrame, index: DataFrame) -> DataFrame:
     """Per item that can have a hit: its ``terms`` that add to a score, their ``weights``, and ``n_bytes``."""
-    items = items.select("item_id", "text").dropna(subset=["item_id"]).groupBy("item_id")
-    asked = items.agg(F.max("text").alias("text")).withColumn("term", F.explode(words(ascii_lower("text"), PUNCTUATION)))
+    items = items.select("item_id", "text").dropna(subset=["item_id"])
+    items = items.groupBy("item_id").agg(F.max("text").alias("text"))
+    asked = items.withColumn("term", F.explode(words(ascii_lower("text"), PUNCTUATION)))
     asked = materialize(asked.groupBy("item_id", "term").agg(F.count("*").alias("repeats")))
     n_bytes = F.sum(F.octet_length("term") + _TERM_BYTES)
     wanted, totals = materialize_with_totals(asked.select("term").distinct(), n_bytes=n_bytes)
