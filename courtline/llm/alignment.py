@@ -21,7 +21,8 @@ def similar_passages(
 
     A passage has ``span`` tokens or more, begins and ends with a token of its counterpart, and the exact
     Jaccard similarity of the two is at least ``threshold``. Passages may overlap. They cover every stretch
-    of ``span`` tokens that the source has verbatim. The counterpart may have the tokens in any order.
+    of ``span`` tokens that the source has verbatim. The counterpart may have the tokens in any order, though
+    where a text keeps repeating its own tokens, a reordered one is sought only where they are new.
     """
     if len(tokens) < span:
         return []
@@ -48,13 +49,6 @@ def similar_passages(
     return passages
 
 
-def possible_passages(here: np.ndarray, span: int, threshold: float) -> list[tuple[int, int]]:
-    """First and last token of stretches that hold every passage whose matches are all among the places ``here``."""
-    if len(here) < threshold * span - _ROUNDING:
-        return []
-    return [(here[first], here[last]) for first, last in _dense_stretches(here, np.arange(len(here)), span, threshold)]
-
-
 def _matches(tokens: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool]:
     """The places of the tokens that the source has, their places there, and whether there was any choice.
 
@@ -113,8 +107,11 @@ def _reordered(
     Each start gets its farthest end, which is then marked in ``covered``.
     """
     firsts, sizes = runs(here - there, here - np.arange(len(here)))
-    lasts = firsts + sizes - 1
+    lasts, tried = firsts + sizes - 1, set()
     for first, start in zip(firsts.tolist(), here[firsts].tolist()):
+        if tokens[start] in tried:
+            continue
+        tried.add(tokens[start])
         rest = covered[start : here[-1] + 1]
         if rest.all():
             return
@@ -134,19 +131,22 @@ def _reordered(
 def _promising(tokens: np.ndarray, lengths: np.ndarray, source: np.ndarray, threshold: float) -> Iterator[int]:
     """The ``lengths``, longest first, for which the source has a stretch dense enough in that many first tokens.
 
-    A counterpart's matches, less ``threshold`` for each of its other tokens, reach ``threshold`` of the passage.
+    A counterpart's matches, less ``threshold`` for each of its other tokens, reach ``threshold`` of the passage. A
+    match that the source had shortly before neither gains nor costs, since a set holds it once.
     """
     distinct, debuts = np.unique(tokens, return_index=True)
     places, present = find(distinct, source)
     there = np.flatnonzero(present)
     joins = np.searchsorted(lengths, debuts[places[there]], "right")
-    firsts, sizes = runs(joins, there - np.arange(len(there)))
+    previous = _previous(source[there])
+    is_new = (previous < 0) | (there - there[previous] > len(tokens))
+    firsts, sizes = runs(joins, there - np.arange(len(there)), is_new)
     needed = threshold * np.searchsorted(np.sort(debuts), lengths) - _ROUNDING
     shared = np.searchsorted(np.unique(debuts[places[there]]), lengths)
     numbers, step = np.flatnonzero(shared >= needed)[::-1], 1 + _CELLS // len(firsts)
     for low in range(0, len(numbers), step):
         some = numbers[low : low + step]
-        gains = (joins[firsts] <= some[:, None]) * sizes * (1 + threshold)
+        gains = (joins[firsts] <= some[:, None]) * sizes * (is_new[firsts] + threshold)
         after = np.cumsum(gains, axis=1) - threshold * (there[firsts] + sizes)
         best = (after - np.minimum.accumulate(after - gains + threshold * sizes, axis=1)).max(axis=1)
         yield from lengths[some[best >= needed[some]]].tolist()
@@ -154,10 +154,7 @@ def _promising(tokens: np.ndarray, lengths: np.ndarray, source: np.ndarray, thre
 
 def _closest(passage: np.ndarray, source: np.ndarray) -> float:
     """The greatest Jaccard similarity of a passage to a stretch of the source that has its first and last token."""
-    distinct, order = np.unique(passage), np.argsort(source, kind="stable")
-    repeats = np.flatnonzero(source[order[1:]] == source[order[:-1]])
-    previous = np.full(len(source), -1)
-    previous[order[repeats + 1]] = order[repeats]
+    distinct, previous = np.unique(passage), _previous(source)
     _, matched = find(distinct, source)
     heads, tails = np.flatnonzero(source == passage[0]), np.flatnonzero(source == passage[-1])
     starts, best = np.flatnonzero(matched & ~np.append(False, matched[:-1])), 0.0
@@ -169,6 +166,14 @@ def _closest(passage: np.ndarray, source: np.ndarray) -> float:
     return best
 
 
+def _previous(tokens: np.ndarray) -> np.ndarray:
+    """The place at which each token last occurred before, or -1."""
+    order, previous = np.argsort(tokens, kind="stable"), np.full(len(tokens), -1)
+    repeats = np.flatnonzero(tokens[order[1:]] == tokens[order[:-1]])
+    previous[order[repeats + 1]] = order[repeats]
+    return previous
+
+
 def _jaccard(one: np.ndarray, other: np.ndarray) -> float:
     if np.array_equal(one, other):
         return 1.0

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -100,15 +101,26 @@ def _scrambled(places: np.ndarray, multiplier: int) -> np.ndarray:
     return (places ^ places >> 16) * np.uint32(multiplier)
 
 
-def signatures(
-    shingles: Shingles, span: int, bands: int, hashes_per_band: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each band: the signatures, with the first and last start of the passages that have them.
+class Signatures(NamedTuple):
+    """``keys[i]`` is the signature of the passages that start at the tokens from ``firsts[i]`` to ``lasts[i]``.
+
+    The tokens that it is made of lie from ``lows[i]`` to ``highs[i]``.
+    """
+
+    keys: np.ndarray
+    firsts: np.ndarray
+    lasts: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+
+def signatures(shingles: Shingles, span: int, bands: int, hashes_per_band: int, seed: int = 0) -> Iterator[Signatures]:
+    """The signatures of each band. Another ``seed`` gives independent hash functions.
 
     A band's signature stands for the min-hashes under all of its hash functions. It comes from an interval
     join of their compact windows, and holds for as long as none of them changes.
     """
-    multipliers = (mix(np.arange(bands * hashes_per_band)) | 1).reshape(bands, hashes_per_band)
+    multipliers = (mix(np.arange(bands * hashes_per_band), seed) | 1).reshape(bands, hashes_per_band)
     for band, functions in enumerate(multipliers):
         trees = [CompactWindows.of(shingles.hashes * function, shingles.offsets, span) for function in functions]
         opens, closes = np.zeros((2, hashes_per_band, len(shingles.hashes)), bool)
@@ -116,7 +128,33 @@ def signatures(
             firsts, lasts = windows.passage_starts(span)
             opens[number, firsts] = closes[number, lasts] = True
         firsts, lasts = np.flatnonzero(opens.any(axis=0)), np.flatnonzero(closes.any(axis=0))
+        least = np.stack([windows.centres[np.cumsum(opened[firsts]) - 1] for opened, windows in zip(opens, trees)])
         keys = np.zeros(len(firsts), np.uint64)
-        for opened, windows in zip(opens, trees):
-            keys = mix(keys ^ shingles.hashes[windows.centres][np.cumsum(opened[firsts]) - 1], band)
-        yield keys, firsts, lasts
+        for tokens in least:
+            keys = mix(keys ^ shingles.hashes[tokens], band)
+        yield Signatures(keys, firsts, lasts, least.min(axis=0), least.max(axis=0))
+
+
+def pinned_signatures(shingles: Shingles, span: int, n_functions: int, seed: int = 0) -> Signatures:
+    """For every passage, one min-hash together with its first and its last token.
+
+    A text that quotes only a part of the passage may well have all its min-hashes, but it cannot have both ends.
+    The first token picks the hash function, so that neighbouring passages are separate chances to collide.
+    """
+    firsts, lasts = _passage_ends(shingles, span)
+    by_function = signatures(shingles, span, n_functions, 1, seed)
+    minima = np.stack([np.repeat(each.keys, each.lasts - each.firsts + 1) for each in by_function])
+    chosen = minima[shingles.hashes[firsts] % n_functions, np.arange(len(firsts))]
+    keys = mix(mix(chosen ^ shingles.hashes[firsts]) ^ shingles.hashes[lasts])
+    return Signatures(keys, firsts, firsts, firsts, lasts)
+
+
+def exact_signatures(shingles: Shingles, span: int) -> Signatures:
+    """For every passage, a hash of all its tokens."""
+    firsts, lasts = _passage_ends(shingles, span)
+    return Signatures(mix(PrefixHashes(shingles.hashes).between(firsts, lasts + 1)), firsts, firsts, firsts, lasts)
+
+
+def _passage_ends(shingles: Shingles, span: int) -> tuple[np.ndarray, np.ndarray]:
+    firsts = ranges(shingles.offsets[:-1], np.maximum(np.diff(shingles.offsets) - span + 1, 0))
+    return firsts, firsts + span - 1

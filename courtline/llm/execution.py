@@ -1,18 +1,21 @@
-"""Keeping the disk and the broadcasts of many-pass jobs within bounds."""
+"""Keeping the disk, the broadcasts and the tasks of many-pass jobs within bounds."""
 
 from __future__ import annotations
 
+import math
 import threading
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.operators.skew import broadcast_limit
+from courtline.operators.skew import broadcast_limit, task_count
 from courtline.storage.scratch import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _CHANGING_SETTINGS = threading.Lock()
 _ID_BYTES = 16
+_BUCKETS_PER_TASK = 16
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -38,6 +41,23 @@ def broadcast_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:
     return F.broadcast(rows) if n_bytes <= broadcast_limit(rows) else rows
 
 
+def join_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join small ``rows`` to the bulky rows of ``table``, spreading any key with over a task's share of them.
+
+    Adaptive execution goes by the bytes that enter a join, and would not see such a key. Keys are counted in a
+    fixed number of hash buckets, and the table's rows are repeated only in the buckets that overflow.
+    """
+    tasks = task_count(rows)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK)).cast("int")
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    share = math.ceil(sum(sizes.values()) / tasks)
+    hot = [F.lit(item) for number, size in sizes.items() if size > share for item in (number, math.ceil(size / share))]
+    n_salts = F.coalesce(F.try_element_at(F.create_map(*hot).cast("map<int, int>"), bucket), F.lit(1))
+    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), n_salts))
+    repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(repeated, [*keys, "salt"]).drop("salt")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not in ``rejected``, with their columns unchanged."""
     gone = settle(rejected.select(F.col("doc_id").alias("gone")))

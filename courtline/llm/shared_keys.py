@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from courtline.llm.arrays import Strings, find, offsets_of, runs
 from courtline.llm.hashing import mix
+from courtline.operators.relational import union_by_name
 
 _PACKETS = "bucket long, block long, remainders binary, holders binary"
 # NumPy is fastest on arrays that stay in the processor's cache.
@@ -38,6 +39,7 @@ KeysOf = Callable[[Strings], tuple[np.ndarray, np.ndarray]]
 class Block:
     """Some documents, and what the rest of the corpus shares with them."""
 
+    rows: pa.Table
     doc_ids: np.ndarray
     texts: Strings
     n_buckets: int
@@ -70,11 +72,12 @@ def with_shared_keys(
 ) -> DataFrame:
     """The rows that ``extract`` takes from each block once it knows which hashes are shared.
 
-    ``docs`` has unique ids and no null texts. The documents whose ids are in ``skipped`` count as empty. Those
-    ids travel with the texts, as rows without one, so that both passes need just one shuffle of the corpus.
+    ``docs`` has no null texts, and any further columns reach the blocks' ``rows``. The documents whose ids are in
+    ``skipped`` count as empty. Those ids travel with the texts, as rows without one, so that both passes need just
+    one shuffle of the corpus.
     """
     n_blocks = max(min(n_blocks, _SMALL_BLOCKS), math.ceil(n_blocks / _MAX_BLOCK_GROWTH))
-    rows = docs.select("doc_id", F.col("text").cast("binary")).union(skipped.select("doc_id", F.lit(None)))
+    rows = union_by_name([docs.withColumn("text", F.col("text").cast("binary")), skipped.select("doc_id")])
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
 
     def announce(documents: pa.Table) -> pa.Table:
@@ -85,7 +88,7 @@ def with_shared_keys(
         remainders, sizes = _unpacked(answers["remainders"])
         shared = np.repeat(answers["bucket"].to_numpy().astype(np.uint64), sizes) << 32 | remainders
         counts, _ = _unpacked(answers["holders"])
-        return extract(Block(documents["doc_id"].to_numpy(), _texts(documents), n_blocks, shared, counts))
+        return extract(Block(documents, documents["doc_id"].to_numpy(), _texts(documents), n_blocks, shared, counts))
 
     answers = dealt.groupBy("block").applyInArrow(announce, _PACKETS).groupBy("bucket").applyInArrow(_answer, _PACKETS)
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)

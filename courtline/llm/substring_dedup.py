@@ -6,18 +6,19 @@
 3. Each other holder of a signature is joined to its earliest holder, so a passage that a million documents
    share gives a million candidates and not their square.
 4. The colliding intervals of each pair are aligned and verified (:mod:`~courtline.llm.alignment`).
-5. An earliest holder may have just a part of a passage, and so hide its copies from each other. What is
-   still uncut is therefore compared with the other holders, until it is cut or none is left. Only holders
-   that lack the shingles to cut any more of it are passed over (:func:`_anchors_of`).
-
-No passage of ``min_words`` is left intact in two documents. A near copy of similarity ``s`` collides with
-probability ``1 - (1 - s ** hashes_per_band) ** bands``, which is 0.97 at 0.8 for the shortest passages and
-grows with their length.
+5. An earliest holder may have just a part of a passage, and so hide its copies from each other. Where the tokens
+   of a signature are still uncut, the regions of all its holders go through steps 1 to 4 once more, with
+   signatures that tell them apart: many longer bands, min-hashes pinned to both ends of their passage, and the
+   hash of the whole passage.
+
+A document thus meets no more partners than it has signatures, however many others resemble it. No passage of
+``min_words`` is left intact in two documents. A near copy of similarity ``s`` collides with probability
+``1 - (1 - s ** hashes_per_band) ** bands``, which is 0.97 at 0.8 for the shortest passages and grows with their length.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,22 +26,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtline.llm.alignment import possible_passages, similar_passages
-from courtline.llm.arrays import Strings, find, offsets_of, runs
-from courtline.llm.compact_windows import Shingles, signatures
+from courtline.llm.alignment import similar_passages
+from courtline.llm.arrays import Strings, offsets_of, runs
+from courtline.llm.compact_windows import Shingles, Signatures, exact_signatures, pinned_signatures, signatures
 from courtline.llm.documents import identified, later_copies, texts
-from courtline.llm.execution import settle
+from courtline.llm.execution import join_salted, settle
 from courtline.llm.shared_keys import BATCH_BYTES, Block, count_blocks, with_shared_keys
 from courtline.llm.spans import cut_spans, merge_spans, no_spans
 from courtline.operators.relational import evaluate_once, look_up, union_by_name
-from courtline.storage.scratch import materialize
 
-_SUSPECTS = "doc_id long, text binary, keys array<long>, starts array<int>, ends array<int>"
-_SHINGLES = "doc_id long, start long, key long"
-_ANCHORS = "doc_id long, start long, key long, n_holders long, uncut_start long, uncut_end long"
+# A region is the ``text`` of a document from the byte ``origin`` on. Positions within a region count from there.
+_REGION = ["doc_id", "origin"]
+_SOURCE = ["source_id", "source_origin"]
+# A signature, the bytes to verify if it collides, and the core: the bytes from its first to its last token.
+_HELD = "key long, start int, end int, core_start int, core_end int, is_crowded boolean, is_uncut boolean"
+_SUSPECTS = f"doc_id long, origin long, text binary, held array<struct<{_HELD}>>"
 _PASSAGES = "doc_id long, start long, end long, source_id long, similarity double"
-# About how many holders of a shingle the first pass tries, and by what factor each further pass raises that.
-_FIRST_TURNS, _TURN_GROWTH = 4, 16
+_PINNED_FUNCTIONS = 8
+
+_Signer = Callable[[Shingles], Iterable[Signatures]]
 
 
 @dataclass(frozen=True)
@@ -52,6 +56,8 @@ class PassageSettings:
     threshold: float = 0.8
     bands: int = 5
     hashes_per_band: int = 3
+    fine_bands: int = 20
+    hashes_per_fine_band: int = 6
     block_bytes: int = 2 << 20
 
     def __post_init__(self):
@@ -63,6 +69,16 @@ class PassageSettings:
         """The number of shingles in the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    def coarse_signatures(self, shingles: Shingles) -> Iterator[Signatures]:
+        """The signatures that the whole corpus gets."""
+        return signatures(shingles, self.span, self.bands, self.hashes_per_band)
+
+    def fine_signatures(self, shingles: Shingles) -> Iterator[Signatures]:
+        """The signatures that tell apart the holders of a coarse one."""
+        yield from signatures(shingles, self.span, self.fine_bands, self.hashes_per_fine_band, seed=1)
+        yield pinned_signatures(shingles, self.span, _PINNED_FUNCTIONS, seed=2)
+        yield exact_signatures(shingles, self.span)
+
 
 def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
     """The verified repeats: ``doc_id``, byte ``start`` and ``end``, the earlier ``source_id`` and the ``similarity``.
@@ -102,21 +118,16 @@ def without_repeated_passages(docs: DataFrame, settings: PassageSettings = Passa
 
 
 def _passages(docs: DataFrame, settings: PassageSettings) -> DataFrame:
-    def keys_of(batch: Strings) -> tuple[np.ndarray, np.ndarray]:
-        shingles, keys, firsts, _ = _signed(batch, settings)
-        return keys, shingles.owners(firsts)
-
-    def extract(block: Block) -> pa.Table:
-        return pa.concat_tables(_suspects(block, settings))
-
-    copies, n_blocks = _whole_copies(docs, settings.min_words), count_blocks(docs, settings.block_bytes)
-    suspects = settle(with_shared_keys(docs, copies, n_blocks, keys_of, extract, _SUSPECTS))
-    contents = suspects.select("doc_id", "text")
-    signed = suspects.select("doc_id", F.inline(F.arrays_zip("keys", "starts", "ends")).alias("key", "start", "end"))
-    passages = settle(_verify(settle(_candidates(signed)), contents, settings))
-    cut = settle(merge_spans(passages))
-    regions = settle(_with_excerpt(_open_regions(signed, cut), contents, "doc_id", "start", "end", "excerpt"))
-    return union_by_name([copies, _with_hidden(passages, cut, regions, settings)])
+    copies = _whole_copies(docs, settings.min_words)
+    whole = docs.withColumns({"origin": F.lit(0).cast("long"), "spans": no_spans()})
+    suspects = _suspects(whole, copies, settings.coarse_signatures, settings)
+    found = [_verify(_candidates(suspects), suspects, settings)]
+    cut = settle(merge_spans(found[0]))
+    keys = _open_keys(suspects, cut)
+    if not keys.isEmpty():
+        suspects = _suspects(_regions(suspects, keys, cut), copies.limit(0), settings.fine_signatures, settings)
+        found.append(_verify(_candidates(suspects), suspects, settings))
+    return copies.unionByName(union_by_name(found).distinct())
 
 
 def _whole_copies(docs: DataFrame, min_words: int) -> DataFrame:
@@ -127,61 +138,92 @@ def _whole_copies(docs: DataFrame, min_words: int) -> DataFrame:
     return later_copies(long_enough, start=start, end=end).withColumn("similarity", F.lit(1.0))
 
 
-def _signed(batch: Strings, settings: PassageSettings) -> tuple[Shingles, np.ndarray, np.ndarray, np.ndarray]:
-    """A batch's shingles, and the signatures of all bands with the first and last start of their passages."""
-    shingles = Shingles.of(batch, settings.shingle_words)
-    bands = signatures(shingles, settings.span, settings.bands, settings.hashes_per_band)
-    return shingles, *(np.concatenate(column) for column in zip(*bands))
+def _suspects(regions: DataFrame, skipped: DataFrame, sign: _Signer, settings: PassageSettings) -> DataFrame:
+    """The regions that share signatures, each with those that it ``held``. Their ``spans`` are cut already."""
+
+    def signed(batch: Strings) -> tuple[Shingles, Signatures]:
+        shingles = Shingles.of(batch, settings.shingle_words)
+        return shingles, Signatures(*map(np.concatenate, zip(*sign(shingles))))
+
+    def keys_of(batch: Strings) -> tuple[np.ndarray, np.ndarray]:
+        shingles, found = signed(batch)
+        return found.keys, shingles.owners(found.firsts)
+
+    def extract(block: Block) -> pa.Table:
+        return pa.concat_tables(
+            _sharing(block, block.rows.slice(first, len(batch.offsets) - 1), batch, *signed(batch), settings.span)
+            for first, batch in block.texts.batches(BATCH_BYTES)
+        )
 
+    n_blocks = count_blocks(regions, settings.block_bytes)
+    return settle(with_shared_keys(regions, skipped, n_blocks, keys_of, extract, _SUSPECTS))
 
-def _suspects(block: Block, settings: PassageSettings) -> Iterator[pa.Table]:
-    """The documents that share signatures, each with those signatures and the bytes around their passages.
 
-    These reach one shortest passage farther on each side, where reordering may have moved a part of a repeat.
+def _sharing(
+    block: Block, rows: pa.Table, batch: Strings, shingles: Shingles, found: Signatures, span: int
+) -> pa.Table:
+    """The suspects among a batch of a block's rows.
+
+    The bytes to verify reach one shortest passage farther on each side, where reordering may have moved a part
+    of a repeat. A holder whose core is cut can only serve as a source, so just the batch's earliest one is kept.
     """
-    for first, batch in block.texts.batches(BATCH_BYTES):
-        shingles, keys, firsts, lasts = _signed(batch, settings)
-        shared = np.flatnonzero(block.holders(keys) > 1)
-        owners = shingles.owners(firsts[shared])
-        order = np.lexsort((keys[shared], owners))
-        shared, owners = shared[order], owners[order]
-        distinct, _ = runs(owners, keys[shared])
-        lows = np.maximum(firsts[shared] - settings.span, shingles.offsets[owners])
-        highs = np.minimum(lasts[shared] + 2 * settings.span, shingles.offsets[owners + 1])
-        starts = np.minimum.reduceat(shingles.starts[lows], distinct)
-        ends = np.maximum.reduceat(shingles.ends[highs - 1], distinct)
-        documents, counts = np.unique(owners[distinct], return_counts=True)
-        columns = (keys[shared[distinct]].view(np.int64), starts.astype(np.int32), ends.astype(np.int32))
-        lists = [pa.ListArray.from_arrays(offsets_of(counts), column) for column in columns]
-        rows = [block.doc_ids[first + documents], batch.to_arrow().take(documents), *lists]
-        yield pa.table(rows, ["doc_id", "text", "keys", "starts", "ends"])
-
-
-def _candidates(keyed: DataFrame) -> DataFrame:
-    """Pair each interval with that of its key's earliest document, and span the intervals of each such pair."""
-    earliest = keyed.groupBy("key").agg(F.min(F.struct("doc_id", "start", "end")).alias("source"))
-    later = look_up(keyed, earliest, ["key"], "inner").filter(F.col("doc_id") > F.col("source.doc_id"))
-    return later.groupBy("doc_id", F.col("source.doc_id").alias("source_id")).agg(
+    n_holders = block.holders(found.keys)
+    shared = np.flatnonzero(n_holders > 1)
+    owners = shingles.owners(found.firsts[shared])
+    order = np.lexsort((found.keys[shared], owners))
+    shared, owners = shared[order], owners[order]
+    distinct, _ = runs(owners, found.keys[shared])
+
+    def in_bytes(lows: np.ndarray, highs: np.ndarray) -> list[np.ndarray]:
+        starts = np.minimum.reduceat(shingles.starts[np.maximum(lows, shingles.offsets[owners])], distinct)
+        ends = np.maximum.reduceat(shingles.ends[np.minimum(highs, shingles.offsets[owners + 1] - 1)], distinct)
+        return [starts.astype(np.int32), ends.astype(np.int32)]
+
+    around = in_bytes(found.firsts[shared] - span, found.lasts[shared] + 2 * span - 1)
+    core = in_bytes(found.lows[shared], found.highs[shared])
+    keys, is_crowded, holders = found.keys[shared[distinct]], n_holders[shared[distinct]] > 2, owners[distinct]
+    is_uncut = _is_uncut(batch, rows["spans"].combine_chunks(), *(batch.offsets[holders] + edge for edge in core))
+    is_needed = is_uncut.copy()
+    sources = np.flatnonzero(~is_uncut)
+    sources = sources[np.lexsort((rows["doc_id"].to_numpy()[holders[sources]], keys[sources]))]
+    is_needed[sources[runs(keys[sources])[0]]] = True
+
+    columns = [column[is_needed] for column in (keys.view(np.int64), *around, *core, is_crowded, is_uncut)]
+    held = pa.StructArray.from_arrays(columns, [field.split()[0] for field in _HELD.split(", ")])
+    numbers, counts = np.unique(holders[is_needed], return_counts=True)
+    suspects = rows.select([*_REGION, "text"]).take(numbers)
+    return suspects.append_column("held", pa.ListArray.from_arrays(offsets_of(counts), held))
+
+
+def _is_uncut(batch: Strings, spans: pa.ListArray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each range of the batch's bytes reaches beyond the ``spans`` of its text."""
+    origins = np.repeat(batch.offsets[:-1], spans.value_lengths().fill_null(0))
+    cut_starts, cut_ends = (origins + edge.to_numpy() for edge in spans.flatten().flatten())
+    return np.append(0, cut_ends)[np.searchsorted(cut_starts, starts, "right")] < ends
+
+
+def _candidates(suspects: DataFrame) -> DataFrame:
+    """Pair each uncut holder of a signature with the earliest one, and span the intervals of each such pair."""
+    held = suspects.select(*_REGION, F.inline("held"))
+    earliest = held.groupBy("key").agg(F.min(F.struct(*_REGION, "start", "end")).alias("source"))
+    later = look_up(held.filter("is_uncut"), earliest, ["key"], "inner").filter("doc_id > source.doc_id")
+    source = (F.col("source")[name].alias(alias) for name, alias in zip(_REGION, _SOURCE))
+    pairs = later.groupBy(*_REGION, *source).agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
         F.min("source.start").alias("source_start"),
         F.max("source.end").alias("source_end"),
     )
+    # A join with an empty side leaves stages running, which stall if ``settle`` takes their shuffle files.
+    return pairs.limit(0) if held.filter("is_uncut").isEmpty() else settle(pairs)
 
 
-def _with_excerpt(rows: DataFrame, contents: DataFrame, key: str, start: str, end: str, name: str) -> DataFrame:
-    """Add the bytes ``[start, end)`` of the document that ``key`` names."""
-    excerpt = F.substring("text", F.col(start) + 1, F.col(end) - F.col(start))
-    return rows.join(contents.withColumnRenamed("doc_id", key), key).withColumn(name, excerpt).drop("text")
-
+def _excerpt(start: str, end: str) -> Column:
+    return F.substring("text", F.col(start) + 1, F.col(end) - F.col(start))
 
-def _verify(candidates: DataFrame, contents: DataFrame, settings: PassageSettings) -> DataFrame:
-    pairs = _with_excerpt(candidates, contents, "source_id", "source_start", "source_end", "source")
-    return _compare(_with_excerpt(pairs, contents, "doc_id", "start", "end", "excerpt"), settings)
 
-
-def _compare(pairs: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The passages of each ``excerpt`` that repeat its ``source``."""
+def _verify(candidates: DataFrame, suspects: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The passages of each candidate's interval that repeat its source's."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pairs in batches:
@@ -191,7 +233,13 @@ def _compare(pairs: DataFrame, settings: PassageSettings) -> DataFrame:
                     names = ["doc_id", "start", "end", "source_id", "similarity"]
                     yield pa.record_batch([pa.array(column) for column in zip(*found)], names)
 
-    return pairs.mapInArrow(verify, _PASSAGES)
+    contents = suspects.select(*_REGION, "text")
+    pairs = join_salted(candidates, contents.toDF(*_SOURCE, "text"), _SOURCE)
+    pairs = pairs.withColumn("source", _excerpt("source_start", "source_end")).drop("text").join(contents, _REGION)
+    start, excerpt = F.col("origin") + F.col("start"), _excerpt("start", "end")
+    pairs = pairs.select("doc_id", "source_id", start.alias("start"), excerpt.alias("excerpt"), "source")
+    passages = pairs.mapInArrow(verify, _PASSAGES)
+    return passages.limit(0) if candidates.isEmpty() else settle(passages)
 
 
 def _verified(pairs: pa.RecordBatch, settings: PassageSettings) -> Iterator[tuple[int, int, int, int, float]]:
@@ -204,127 +252,32 @@ def _verified(pairs: pa.RecordBatch, settings: PassageSettings) -> Iterator[tupl
             yield pair["doc_id"], pair["start"] + start, pair["start"] + end, pair["source_id"], similarity
 
 
-def _uncut(rows: DataFrame, cut: DataFrame, start: str, end: str) -> DataFrame:
-    """The rows whose bytes ``[start, end)`` the spans of ``cut`` do not cover in full."""
+def _crowded(suspects: DataFrame) -> DataFrame:
+    """Each document with the signatures that have three holders or more, not all of which have met each other."""
+    return suspects.select("doc_id", F.filter("held", lambda signature: signature["is_crowded"]).alias("held"))
 
-    def covers(span: Column) -> Column:
-        return (span["start"] <= F.col(start)) & (F.col(end) <= span["end"])
 
-    joined = rows.join(cut, "doc_id", "left")
-    return joined.filter(~F.exists(F.coalesce("spans", no_spans()), covers)).drop("spans")
+def _open_keys(suspects: DataFrame, cut: DataFrame) -> DataFrame:
+    """The crowded signatures that may hide a repeat, since their core is uncut in a later holder."""
 
+    def covers_core(span: Column) -> Column:
+        return (span["start"] <= F.col("core_start")) & (F.col("core_end") <= span["end"])
 
-def _open_regions(signed: DataFrame, cut: DataFrame) -> DataFrame:
-    """The merged intervals and ``keys`` of all holders of those signatures for which an untried pair could cut more."""
-    holders = signed.groupBy("key").agg(F.min("doc_id").alias("earliest"), F.count("*").alias("n_holders"))
-    crowded = settle(look_up(signed, holders.filter("n_holders > 2").drop("n_holders"), ["key"], "inner"))
-    keys = _uncut(crowded.filter("doc_id > earliest"), cut, "start", "end").select("key").distinct()
-    intervals = materialize(look_up(crowded, keys, ["key"], "inner"))
-    held = intervals.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start")).alias("held"))
-    regions = merge_spans(intervals).join(held, "doc_id").select("doc_id", "held", F.inline("spans"))
-    within = F.filter("held", lambda interval: interval["start"].between(F.col("start"), F.col("end")))
-    return materialize(regions.select("doc_id", "start", "end", within["key"].alias("keys")))
+    held = _crowded(suspects).join(cut, "doc_id", "left").select("doc_id", "spans", F.inline("held"))
+    last_uncut = F.max(F.when(~F.exists(F.coalesce("spans", no_spans()), covers_core), F.col("doc_id")))
+    return settle(held.groupBy("key").agg((last_uncut > F.min("doc_id")).alias("is_open")).filter("is_open"))
 
 
-def _with_hidden(passages: DataFrame, cut: DataFrame, regions: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Add the repeats between ``regions`` with a common signature that go beyond what ``passages`` have ``cut``.
+def _regions(suspects: DataFrame, keys: DataFrame, cut: DataFrame) -> DataFrame:
+    """The regions around every holder of ``keys``, with the ``spans`` that are cut from them."""
 
-    The holders of an anchor take turns: the earliest one, then ever more of the others in a scattered order.
-    The number of passes thus grows with the logarithm of their count, and no task has to rank them.
-    """
-    held = settle(_shared_shingles(regions, settings))
-    waiting = materialize(_anchors(regions, held, cut, settings))
-    scattered = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) / (1 << 32) * F.col("n_holders")
-    turn = F.when(F.col("doc_id") == F.col("earliest"), 0).otherwise(scattered)
-    source = F.col("doc_id").alias("source_id"), F.col("start").alias("source_start")
-    sources = regions.select(*source, F.col("excerpt").alias("source"), F.col("keys").alias("source_keys"))
-    low, high = 0, _FIRST_TURNS
-    while not waiting.isEmpty():
-        holders = held.filter((turn >= low) & (turn < high)).select("key", *source)
-        pairs = waiting.join(holders, "key").filter("source_id < doc_id")
-        # A join with an empty side leaves stages running, which stall if ``settle`` takes their shuffle files.
-        pairs = materialize(pairs.select("doc_id", "start", "source_id", "source_start").distinct())
-        if not pairs.isEmpty():
-            pairs = pairs.join(sources, ["source_id", "source_start"]).join(regions, ["doc_id", "start"])
-            pairs = pairs.filter(F.arrays_overlap("keys", "source_keys")).drop("keys", "source_keys")
-            passages = passages.unionByName(settle(_compare(pairs, settings)))
-            cut = settle(merge_spans(passages))
-        waiting = materialize(_uncut(waiting.filter(F.col("n_holders") > high), cut, "uncut_start", "uncut_end"))
-        low, high = high, high * _TURN_GROWTH
-    return passages.distinct()
-
-
-def _shared_shingles(regions: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Each region's shingles that several documents have, with their ``earliest`` document and ``n_holders``."""
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            for first, batch in Strings.of(rows["excerpt"]).batches(BATCH_BYTES):
-                shingles = Shingles.of(batch, settings.shingle_words)
-                owners = first + shingles.owners(np.arange(len(shingles.hashes)))
-                keys = pa.array(shingles.hashes.view(np.int64))
-                yield rows.select(["doc_id", "start"]).take(owners).append_column("key", keys)
-
-    held = regions.mapInArrow(keyed, _SHINGLES)
-    holders = held.groupBy("key").agg(
-        F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"), F.count("*").alias("n_holders")
-    )
-    return look_up(held, holders.filter("earliest < latest").drop("latest"), ["key"], "inner")
-
-
-def _anchors(regions: DataFrame, held: DataFrame, cut: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The shingles whose holders each region must meet, with the bytes that those might cut."""
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            for first, batch in Strings.of(rows["excerpt"]).batches(BATCH_BYTES):
-                shingles = Shingles.of(batch, settings.shingle_words)
-                part = rows.slice(first, len(shingles.offsets) - 1).drop_columns("excerpt").to_pylist()
-                found = [
-                    (region["doc_id"], region["start"], *anchor)
-                    for region, low, high in zip(part, shingles.offsets, shingles.offsets[1:])
-                    for anchor in _anchors_of(region, shingles, slice(low, high), settings)
-                ]
-                if found:
-                    names = ["doc_id", "start", "key", "n_holders", "uncut_start", "uncut_end"]
-                    yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*found)], names)
-
-    known = held.filter("doc_id > earliest").groupBy("doc_id", "start")
-    known = known.agg(F.sort_array(F.collect_list(F.struct("key", "n_holders"))).alias("known"))
-    known = known.filter(F.size("known") >= int(settings.threshold * settings.span))
-    rows = regions.join(known.select("doc_id", "start", "known.key", "known.n_holders"), ["doc_id", "start"])
-    rows = rows.join(cut, "doc_id", "left").withColumn("spans", F.coalesce("spans", no_spans()))
-    return rows.mapInArrow(choose, _ANCHORS)
-
-
-def _anchors_of(
-    region: dict, shingles: Shingles, own: slice, settings: PassageSettings
-) -> Iterator[tuple[int, int, int, int]]:
-    """Shingles of which a source must have one to cut another word: key, number of holders and the bytes at stake.
-
-    A repeat consists mostly of shingles that earlier documents have. The rarest of them are taken out until the
-    rest can form no repeat with an uncut word. A fragment that is too short to be cut thus needs no pair at all,
-    however many documents quote it.
-    """
-    keys, known_keys = shingles.hashes[own].view(np.int64), np.array(region["key"], np.int64)
-    starts, ends = region["start"] + shingles.starts[own], region["start"] + shingles.ends[own]
-    places, known = find(known_keys, keys)
-    n_holders = np.array(region["n_holders"]).take(places, mode="clip")
-    bounds = [bound for span in region["spans"] for bound in (span["start"], span["end"])]
-    word_edges = np.union1d(starts, ends - 1)
-    uncut = word_edges[np.searchsorted(bounds, word_edges, "right") % 2 == 0]
-    before, through = np.searchsorted(uncut, starts), np.searchsorted(uncut, ends)
-    while True:
-        possible = possible_passages(np.flatnonzero(known), settings.span, settings.threshold)
-        reached = -1
-        for first, last in possible:
-            if first > reached and through[last] > before[first]:
-                reached, choices = last, first + np.flatnonzero(known[first : last + 1])
-                if len(fresh := choices[through[choices] > before[choices]]):
-                    choices = fresh
-                # A long stretch gives up several at once, which keeps the number of steps small.
-                for place in choices[np.argsort(n_holders[choices], kind="stable")[: 1 + len(choices) // 64]]:
-                    known[place] = False
-                    yield keys[place], n_holders[place], uncut[before[first]], uncut[through[last] - 1] + 1
-        if reached < 0:
-            return
+    def clipped(span: Column) -> Column:
+        start, end = F.greatest(span["start"], "start"), F.least(span["end"], "end")
+        return F.struct((start - F.col("start")).alias("start"), (end - F.col("start")).alias("end"))
+
+    intervals = merge_spans(_crowded(suspects).select("doc_id", F.inline("held")).join(keys, "key", "left_semi"))
+    documents = intervals.withColumnRenamed("spans", "intervals").join(suspects.select("doc_id", "text"), "doc_id")
+    regions = documents.join(cut, "doc_id", "left").select("*", F.inline("intervals"))
+    within = F.filter(F.transform(F.coalesce("spans", no_spans()), clipped), lambda span: span["start"] < span["end"])
+    columns = F.col("start").alias("origin"), _excerpt("start", "end").alias("text"), within.alias("spans")
+    return settle(regions.select("doc_id", *columns))

@@ -6,17 +6,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from courtline.llm import substring_dedup
 from courtline.llm.alignment import similar_passages
 from courtline.llm.arrays import Strings
-from courtline.llm.compact_windows import CompactWindows, Shingles, signatures
+from courtline.llm.compact_windows import CompactWindows, Shingles, exact_signatures, pinned_signatures, signatures
 from courtline.llm.substring_dedup import (
     PassageSettings,
     remove_repeated_passages,
     repeated_passages,
     without_repeated_passages,
 )
-from tests.llm.brute_force import word_windows
-from tests.llm.corpora import awkward, by_id, edited, frame, odd_corpus, prose
+from tests.llm.brute_force import word_windows, words_alike_in_place
+from tests.llm.corpora import awkward, by_id, edited, form_letters, frame, odd_corpus, prose
 
 TOKENS = st.lists(st.integers(1, 5), max_size=40)
 
@@ -49,7 +50,8 @@ def test_the_tree_of_one_endlessly_repeated_token_is_shallow():
 def test_a_passage_has_the_same_signatures_in_any_context():
     passage = prose(0, 50)
     shingles = Shingles.of(Strings.of(pa.array([passage, "", f"{prose(1, 9)}\n{passage}\t{prose(2, 30)}"])), 5)
-    for keys, firsts, lasts in signatures(shingles, span=46, bands=4, hashes_per_band=3):
+    banded = signatures(shingles, span=46, bands=4, hashes_per_band=3)
+    for keys, firsts, lasts, *_ in [*banded, pinned_signatures(shingles, 46, 8), exact_signatures(shingles, 46)]:
         at_start = {start: key for key, first, last in zip(keys, firsts, lasts) for start in range(first, last + 1)}
         assert sorted(at_start) == [0, *range(46, 46 + 40)]
         assert at_start[0] == at_start[46 + 9]
@@ -173,6 +175,53 @@ def test_every_holder_is_tried_when_all_shingles_of_a_passage_are_common(spark):
     assert [(row.doc_id, row.source_id, row.similarity) for row in rows] == [(701, 700, 51 / 61)]
 
 
+def test_nearly_all_repeats_among_form_letters_are_cut(spark):
+    corpus = form_letters(600)
+    expected, rows = words_alike_in_place(corpus), by_id(remove_repeated_passages(frame(spark, corpus)))
+    cut = {
+        (doc_id, place)
+        for doc_id, row in rows.items()
+        for start, end in row.spans
+        for place in range(corpus[doc_id].encode()[:start].count(b" "), corpus[doc_id].encode()[:end].count(b" ") + 1)
+    }
+    documents, cut_documents = ({doc_id for doc_id, _ in words} for words in (expected, cut))
+    assert len(documents) > 400
+    assert len(cut_documents & documents) >= 0.98 * len(documents)
+    assert len(cut & expected) >= 0.95 * len(expected)
+    assert cut <= expected
+
+
+def test_the_pairs_among_form_letters_grow_in_proportion_to_their_number(spark, monkeypatch):
+    verify, pairs = substring_dedup._verify, []
+
+    def counting(candidates, *others):
+        pairs[-1] += candidates.count()
+        return verify(candidates, *others)
+
+    monkeypatch.setattr(substring_dedup, "_verify", counting)
+    for n_letters in (500, 2000):
+        pairs.append(0)
+        repeated_passages(frame(spark, form_letters(n_letters)))
+    assert pairs[1] < 1.5 * 4 * pairs[0]
+
+
+def test_very_long_repetitive_texts_lose_every_verbatim_repeat(spark):
+    draw, sentences = random.Random(0), [prose(number, 7) for number in range(6)]
+
+    def shuffled(seed):
+        parts = draw.choices(sentences, k=4000)
+        parts[::40] = [prose(1000 * seed + number, 12) for number in range(100)]
+        return " ".join(parts)
+
+    corpus = {1: shuffled(1), 2: shuffled(2), 3: "ha " * 30_000, 4: f"{'ha ' * 20_000}ho {'ha ' * 20_000}"}
+    rows = by_id(remove_repeated_passages(frame(spark, corpus)))
+    assert (rows[1].text, rows[3].text) == (corpus[1], corpus[3])
+    for later in (2, 4):
+        assert not set(word_windows(rows[later].text, 50)) & set(word_windows(corpus[later - 1], 50))
+        assert rows[later].spans
+    assert rows[4].text.split() == ["ho"]
+
+
 def test_awkward_documents_keep_their_columns_and_emptied_ones_go(spark):
     corpus = odd_corpus()
     docs = awkward(spark, corpus).withColumn("n_chars", F.length("text").cast("long"))
