@@ -6,36 +6,41 @@ rarest. Documents are joined on those prefixes alone. A match is dropped if the
 the window (length bound) or has too few words before or after the shingle (positional bound). What remains
 names one stretch of the window's size, which is compared with the window word for word.
 
-The benchmark is broadcast in blocks of bounded size, so the corpus is scanned but never shuffled.
+The corpus is scanned once for the rarities and once for the matches, however large the benchmark is. In both
+scans a Bloom filter of bounded size drops nearly all other shingles, so only counts and candidates are shuffled.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtline.llm.bloom import sift
 from courtline.llm.documents import PUNCTUATION, ascii_lower, identified, texts, window_starts, words
-from courtline.llm.execution import settle, without
+from courtline.llm.execution import broadcast_if_small, settle, without
 from courtline.llm.spans import merge_spans, no_spans
-from courtline.operators.relational import evaluate_once, union_by_name
+from courtline.operators.relational import evaluate_once, look_up
+from courtline.operators.skew import broadcast_limit
+from courtline.storage.scratch import materialize, materialize_with_totals
 
-# What a window takes in the broadcast tables beside its text: its own entry and those of its shingles.
-_WINDOW_OVERHEAD_BYTES = 256
+# What a row of a broadcast table takes beside its text.
+_ROW_BYTES = 64
+_MIN_FILTER_BYTES = 64 << 10
 
 
 @dataclass(frozen=True)
 class OverlapSettings:
     """A window is ``window_words`` consecutive words of an item, or a whole shorter item.
 
-    ``shingle_words`` and ``block_bytes``, the size of one broadcast block, change the plan but not the result.
+    ``shingle_words`` and ``filter_bytes`` change the plan but not the result. The latter bounds the Bloom filters
+    and defaults to the session's broadcast limit. Allow a byte or more for each word of the benchmark.
     """
 
     window_words: int = 10
     shingle_words: int = 3
-    block_bytes: int = 256 << 20
+    filter_bytes: int | None = None
 
 
 def contamination(docs: DataFrame, items: DataFrame, settings: OverlapSettings = OverlapSettings()) -> DataFrame:
@@ -49,7 +54,7 @@ def contamination(docs: DataFrame, items: DataFrame, settings: OverlapSettings =
     """
     docs = texts(docs)
     windows = _windows(items, settings.window_words)
-    hits = settle(_occurrences(docs, windows, settings))
+    hits = _occurrences(docs, windows, settings)
     named = hits.select("doc_id", "window").distinct().join(windows, "window")
     item_ids = named.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     sizes = docs.select("doc_id", F.size(words("text", PUNCTUATION)).cast("long").alias("n_words"))
@@ -83,38 +88,48 @@ def _windows(items: DataFrame, window_words: int) -> DataFrame:
 def _occurrences(docs: DataFrame, windows: DataFrame, settings: OverlapSettings) -> DataFrame:
     """Every occurrence of a window: ``doc_id``, ``window`` and its ``start`` and ``end`` in words.
 
-    Windows that are shorter than a shingle are their own only shingle, and form blocks of their own.
+    A window that is shorter than a shingle is its own only shingle, so documents are shingled at each such width.
     """
-    width = F.least("size", F.lit(settings.shingle_words))
-    distinct = windows.select("window", "size", width.alias("width")).distinct()
-    weights = distinct.groupBy("width").agg(F.sum(F.octet_length("window") + _WINDOW_OVERHEAD_BYTES)).collect()
-    found = []
-    for width, n_bytes in weights or [(settings.shingle_words, 1)]:
-        n_blocks = math.ceil(n_bytes / settings.block_bytes)
-        for number in range(n_blocks):
-            in_block = (F.col("width") == width) & (F.pmod(F.xxhash64("window"), F.lit(n_blocks)) == number)
-            found.append(settle(_join_block(docs, distinct.filter(in_block).drop("width"), width)))
-    return union_by_name(found)
-
-
-def _shingled(rows: DataFrame, width: int) -> DataFrame:
-    """One row for each ``shingle`` of ``words``, with its ``place``."""
+    filter_bytes = settings.filter_bytes or max(broadcast_limit(docs), _MIN_FILTER_BYTES)
+    width, size = F.least("size", F.lit(settings.shingle_words)), F.col("size")
+    windows, totals = materialize_with_totals(
+        windows.select("window", "size", width.alias("width")).distinct(),
+        widths=F.collect_set("width"),
+        n_shingles=F.sum(size - F.col("width") + 1),
+        n_bytes=F.sum(F.octet_length("window") + _ROW_BYTES),
+    )
+    each_width = F.explode(F.lit(list(totals["widths"])).cast("array<int>")).alias("width")
+    corpus = _shingled(evaluate_once(docs, words=_words()).select("doc_id", "words", each_width), settings)
+    members = _shingled(windows.withColumn("words", F.split("window", " ")), settings).drop("words")
+    counts = sift(corpus, members, "shingle", totals["n_shingles"] or 0, filter_bytes).groupBy("shingle").count()
+    prefixes, found = materialize_with_totals(_prefixes(members, counts), count=F.count("*"))
+
+    # A match takes along only the words that a window around it can cover.
+    first = F.greatest(F.col("place") - settings.window_words + 1, F.lit(0))
+    near = {"first": first, "n_words": F.size("words"), "words": F.slice("words", first + 1, 2 * settings.window_words)}
+    matches = sift(corpus, prefixes, "shingle", found["count"], filter_bytes).withColumns(near)
+    matches = matches.join(broadcast_if_small(prefixes, found["count"] * _ROW_BYTES), "shingle")
+    start, n_words = F.col("place") - F.col("lead"), F.col("n_words")
+    length_bound, positional_bound = n_words >= size, start.between(0, n_words - size)
+    stretch = F.when(positional_bound, _stretch(start - F.col("first"))).alias("window")
+    candidates = matches.filter(length_bound & positional_bound)
+    stretches = candidates.select("doc_id", stretch, start.alias("start"), (start + size).alias("end"))
+    return materialize(stretches.join(broadcast_if_small(windows, totals["n_bytes"] or 0), "window", "left_semi"))
+
+
+def _shingled(rows: DataFrame, settings: OverlapSettings) -> DataFrame:
+    """One row for each ``shingle`` of ``width`` consecutive ``words``, with its ``place``."""
+    width, place = F.col("width"), F.col("place")
     places = rows.select("*", F.explode(window_starts(F.col("words"), width)).alias("place"))
-    return places.withColumn("shingle", F.xxhash64(*(F.get("words", F.col("place") + k) for k in range(width))))
+    parts = (F.when(width > k, F.get("words", place + k)) for k in range(settings.shingle_words))
+    return places.withColumn("shingle", F.xxhash64(*parts))
 
 
-def _join_block(docs: DataFrame, windows: DataFrame, width: int) -> DataFrame:
-    corpus = _shingled(evaluate_once(docs, words=_words()).drop("text"), width)
-    members = _shingled(windows.withColumn("words", F.split("window", " ")), width).drop("words")
-    counts = corpus.join(F.broadcast(members.select("shingle").distinct()), "shingle").groupBy("shingle").count()
-    rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "shingle", F.col("place").alias("lead"))
-    rarest = members.join(counts, "shingle", "left").groupBy("window", "size").agg(F.min(rarity).alias("prefix"))
-    # Windows that share a prefix, its place and their size ask the same question of a document.
-    prefixes = rarest.filter(F.col("prefix.count") > 0).select("prefix.shingle", "prefix.lead", "size").distinct()
+def _prefixes(members: DataFrame, counts: DataFrame) -> DataFrame:
+    """The rarest ``shingle`` of each window that can occur, the ``lead`` of words before it and the window's ``size``.
 
-    start, size, n_words = F.col("place") - F.col("lead"), F.col("size"), F.size("words")
-    length_bound, positional_bound = n_words >= size, start.between(0, n_words - size)
-    candidates = corpus.join(F.broadcast(settle(prefixes)), "shingle").filter(length_bound & positional_bound)
-    stretch = F.when(positional_bound, _stretch(start)).alias("window")
-    stretches = candidates.select("doc_id", stretch, start.alias("start"), (start + size).alias("end"))
-    return stretches.join(F.broadcast(windows), "window", "left_semi")
+    Windows that agree in all three ask the same question of a document, and give one row.
+    """
+    rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "shingle", F.col("place").alias("lead"))
+    rarest = look_up(members, counts, ["shingle"]).groupBy("window", "size").agg(F.min(rarity).alias("prefix"))
+    return rarest.filter(F.col("prefix.count") > 0).select("prefix.shingle", "prefix.lead", "size").distinct()
