@@ -69,7 +69,8 @@ class Inbox:
 
         def work(run_no: int, parsed: DataFrame, resumed: bool) -> DataFrame:
             self._land(run_no, parsed, resumed)
-            Quarantine(self.spark, self.landing_folder).add(_failures(responses, parsed), "land-live", run_no)
+            if landing.report_failures(parsed, self.landing_folder):
+                Quarantine(self.spark, self.landing_folder).add(_failures(responses, parsed), "land-live", run_no)
             return _ledger_rows(parsed, [], {"n_landed": _DEAD_ENDS["n_landed"]}, "landed")
 
         self._run(responses, work)
@@ -81,14 +82,17 @@ class Inbox:
         quarantine, from which :mod:`~courtline.jobs.replay` can load them later.
         """
 
+        def audit(run_no: int, parsed: DataFrame, lines: DataFrame) -> None:
+            failures = [_failures(responses, parsed)] if landing.report_failures(parsed, self.landing_folder) else []
+            quarantine(warehouse, "ingest-odds", *failures, audit_response_lines(lines, teams), run_no=run_no)
+
         def work(run_no: int, parsed: DataFrame, resumed: bool) -> DataFrame:
             lines = materialize(decode_for_audit(landing.snapshot_lines(landing.live_games(parsed))))
-            audits = _failures(responses, parsed), audit_response_lines(lines, teams)
             counted, *_ = run_together(
                 self.spark,
                 lambda: self._load(run_no, lines, teams, warehouse, resumed),
                 lambda: self._land(run_no, parsed, resumed),
-                lambda: quarantine(warehouse, "ingest-odds", *audits, run_no=run_no),
+                lambda: audit(run_no, parsed, lines),
             )
             mark_ingested(lines, warehouse)
             return _ledger_rows(parsed, counted, _DEAD_ENDS, "promoted")
@@ -120,7 +124,6 @@ class Inbox:
         self.runs.append(small_frame(self.spark, [row], RUNS.schema))
 
     def _land(self, run_no: int, parsed: DataFrame, resumed: bool) -> None:
-        landing.report_failures(parsed, self.landing_folder)
         prefix, lines = f"live-run{run_no}", landing.snapshot_lines(landing.live_games(parsed))
         if resumed and matches(self.spark, self.landing_folder, f"day=*/{prefix}-*.csv"):
             landed = read_snapshots(self.spark, self.landing_folder, pattern=f"{prefix}-*.csv").live

@@ -95,10 +95,10 @@ def has_failed() -> Column:
     return ~F.col("status").isin("ok", "empty")
 
 
-def report_failures(parsed: DataFrame, output: str) -> None:
-    """List the failed fetches among parsed responses in the report ``failed_fetches``."""
+def report_failures(parsed: DataFrame, output: str) -> int:
+    """List the failed fetches among parsed responses in the report ``failed_fetches``, and count them."""
     failed = parsed.filter(has_failed()).select("response_id", "league", "fetched_at", "status")
-    Reports(parsed.sparkSession, output).write("failed_fetches", failed)
+    return Reports(parsed.sparkSession, output).write("failed_fetches", failed)
 
 
 def _write_by_day(lines: DataFrame, output: str, prefix: str) -> None:

@@ -28,8 +28,9 @@ COUNTS = "record_counts"
 
 def quarantine(warehouse: Warehouse, job: str, *audits: DataFrame, run_no: int | None = None) -> int:
     """Report the records that a run of ``job`` discards, add the new ones to the quarantine, and count them all."""
-    n_discarded = _report(warehouse.reports, *audits)
-    warehouse.quarantine.add(warehouse.reports.read(QUARANTINE), job, run_no)
+    run_no = run_no or warehouse.quarantine.next_run(job)
+    if n_discarded := _report(warehouse.reports, *audits):
+        warehouse.quarantine.add(warehouse.reports.read(QUARANTINE), job, run_no)
     return n_discarded
 
 
