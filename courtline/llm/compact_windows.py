@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ import numpy as np
 from courtline.llm.arrays import Strings, offsets_of, ranges
 from courtline.llm.hashing import GOLDEN_RATIO, PrefixHashes, mix
 
-_LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+_CACHED_PLACES = 1 << 19
 _SCRAMBLE = GOLDEN_RATIO >> 32
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 1 << 32)
 
@@ -43,7 +44,7 @@ class Shingles:
         joined[1:-1] = in_word[:-1] & in_word[1:]
         joined[texts.offsets] = False
         starts, ends = np.flatnonzero(in_word & ~joined[:-1]), np.flatnonzero(in_word & ~joined[1:]) + 1
-        spellings = PrefixHashes(_LOWER_CASE.take(texts.data)).between(starts, ends)
+        spellings = PrefixHashes(np.frombuffer(texts.data.tobytes().lower(), np.uint8)).between(starts, ends)
         words = mix(spellings ^ (ends - starts).view(np.uint64) << 32)
         first_words = np.searchsorted(starts, texts.offsets)
         counts = np.maximum(np.diff(first_words) - width + 1, 0)
@@ -72,9 +73,8 @@ class CompactWindows:
         their priority. Equal tokens give the same min-hash whichever of them wins, so their ties are broken
         in a scrambled order, which keeps the tree of a repetitive text as shallow as any other.
         """
-        ranked = np.append(priorities, np.uint64(0))
-        ranked &= 0xFFFFFFFF00000000
-        ranked |= _scrambled(np.arange(len(ranked), dtype=np.uint32), _SCRAMBLE)
+        ranked = np.append(priorities, np.uint64(0)).astype("<u8", copy=False)
+        ranked.view("<u4")[::2] = _scrambled_places(len(ranked))
         bounds, nodes = np.stack([offsets[:-1], offsets[1:]], axis=1), [np.empty((0, 4), np.int64)]
         while len(bounds := bounds.compress(bounds[:, 1] - bounds[:, 0] >= span, axis=0)):
             least = np.minimum.reduceat(ranked[: bounds[-1, 1] + 1], bounds.ravel())[::2]
@@ -101,6 +101,17 @@ def _scrambled(places: np.ndarray, multiplier: int) -> np.ndarray:
     return (places ^ places >> 16) * np.uint32(multiplier)
 
 
+def _scrambled_places(count: int) -> np.ndarray:
+    if count <= _CACHED_PLACES:
+        return _cached_places()[:count]
+    return _scrambled(np.arange(count, dtype=np.uint32), _SCRAMBLE)
+
+
+@cache
+def _cached_places() -> np.ndarray:
+    return _scrambled(np.arange(_CACHED_PLACES, dtype=np.uint32), _SCRAMBLE)
+
+
 class Signatures(NamedTuple):
     """``keys[i]`` is the signature of the passages that start at the tokens from ``firsts[i]`` to ``lasts[i]``.
 
@@ -121,14 +132,18 @@ def signatures(shingles: Shingles, span: int, bands: int, hashes_per_band: int,
     join of their compact windows, and holds for as long as none of them changes.
     """
     multipliers = (mix(np.arange(bands * hashes_per_band), seed) | 1).reshape(bands, hashes_per_band)
+    # The trees of a band grow together, over one copy of the texts per hash function.
+    shape = hashes_per_band, len(shingles.hashes)
+    origins = np.arange(hashes_per_band)[:, None] * len(shingles.hashes)
+    offsets = np.append(0, origins + shingles.offsets[1:])
     for band, functions in enumerate(multipliers):
-        trees = [CompactWindows.of(shingles.hashes * function, shingles.offsets, span) for function in functions]
-        opens, closes = np.zeros((2, hashes_per_band, len(shingles.hashes)), bool)
-        for number, windows in enumerate(trees):
-            firsts, lasts = windows.passage_starts(span)
-            opens[number, firsts] = closes[number, lasts] = True
+        windows = CompactWindows.of(np.outer(functions, shingles.hashes).ravel(), offsets, span)
+        opens, closes = np.zeros((2, *shape), bool)
+        for marks, places in zip((opens, closes), windows.passage_starts(span)):
+            marks.put(places, True)
         firsts, lasts = np.flatnonzero(opens.any(axis=0)), np.flatnonzero(closes.any(axis=0))
-        least = np.stack([windows.centres[np.cumsum(opened[firsts]) - 1] for opened, windows in zip(opens, trees)])
+        opened = opens.take(firsts, axis=1)
+        least = windows.centres[np.cumsum(opened) - 1].reshape(opened.shape) - origins
         keys = np.zeros(len(firsts), np.uint64)
         for tokens in least:
             keys = mix(keys ^ shingles.hashes[tokens], band)

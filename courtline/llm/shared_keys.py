@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from courtline.llm.arrays import Strings, find, offsets_of, runs
 from courtline.llm.hashing import mix
@@ -68,7 +69,7 @@ def with_shared_keys(
     n_blocks: int,
     keys_of: KeysOf,
     extract: Callable[[Block], pa.Table],
-    schema: str,
+    schema: StructType | str,
 ) -> DataFrame:
     """The rows that ``extract`` takes from each block once it knows which hashes are shared.
 

@@ -125,7 +125,8 @@ def _passages(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     cut = settle(merge_spans(found[0]))
     keys = _open_keys(suspects, cut)
     if not keys.isEmpty():
-        suspects = _suspects(_regions(suspects, keys, cut), copies.limit(0), settings.fine_signatures, settings)
+        regions = _with_enough_shared(_regions(suspects, keys, cut), settings)
+        suspects = _suspects(regions, regions.limit(0), settings.fine_signatures, settings)
         found.append(_verify(_candidates(suspects), suspects, settings))
     return copies.unionByName(union_by_name(found).distinct())
 
@@ -281,3 +282,22 @@ def _regions(suspects: DataFrame, keys: DataFrame, cut: DataFrame) -> DataFrame:
     within = F.filter(F.transform(F.coalesce("spans", no_spans()), clipped), lambda span: span["start"] < span["end"])
     columns = F.col("start").alias("origin"), _excerpt("start", "end").alias("text"), within.alias("spans")
     return settle(regions.select("doc_id", *columns))
+
+
+def _with_enough_shared(regions: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The regions that share as many shingles with others as the shortest repeat has. Most just quote a common line."""
+
+    def keys_of(batch: Strings) -> tuple[np.ndarray, np.ndarray]:
+        shingles = Shingles.of(batch, settings.shingle_words)
+        return shingles.hashes, shingles.owners(np.arange(len(shingles.hashes)))
+
+    def n_shared(block: Block, batch: Strings) -> np.ndarray:
+        keys, owners = keys_of(batch)
+        return np.bincount(owners[block.holders(keys) > 1], minlength=len(batch.offsets) - 1)
+
+    def extract(block: Block) -> pa.Table:
+        counts = np.concatenate([n_shared(block, batch) for _, batch in block.texts.batches(BATCH_BYTES)])
+        return block.rows.drop_columns("block").filter(counts >= int(settings.threshold * settings.span))
+
+    n_blocks = count_blocks(regions, settings.block_bytes)
+    return settle(with_shared_keys(regions, regions.limit(0), n_blocks, keys_of, extract, regions.schema))
