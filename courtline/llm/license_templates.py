@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
     """One wording of a licence, which goes by its SPDX identifier where it has one.
 
-    Notices of different licences differ only in a ``name``, the part of the text that a match must have in full.
+    Notices of different licences, and versions of one, differ in little but a ``name``: one or more phrases of the
+    text that a match must have in full.
     """
 
     license: str
@@ -19,6 +21,8 @@ class Template(NamedTuple):
 
 # From the least to the most restrictive.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "no_derivatives", "non_commercial", "proprietary")
+# Not a licence, but what holds where none is granted.
+RESERVATION = "All-Rights-Reserved"
 
 # Each licence's category and the names by which notices call it.
 _NAMES = {
@@ -32,8 +36,10 @@ _NAMES = {
     "MIT": ("permissive", "the MIT License"),
     "AGPL-3.0": ("copyleft", "the GNU Affero General Public License, version 3"),
     "CC-BY-SA-4.0": ("copyleft", "CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    "GPL-1.0": ("copyleft",),
     "GPL-2.0": ("copyleft", "the GNU General Public License, version 2", "the GNU General Public License v2"),
     "GPL-3.0": ("copyleft", "the GNU General Public License, version 3", "the GNU General Public License v3"),
+    "LGPL-2.0": ("copyleft", "the GNU Library General Public License, version 2"),
     "LGPL-2.1": ("copyleft", "the GNU Lesser General Public License, version 2.1"),
     "LGPL-3.0": ("copyleft", "the GNU Lesser General Public License, version 3"),
     "MPL-2.0": ("copyleft", "the Mozilla Public License, version 2.0"),
@@ -57,10 +63,23 @@ _NAMES = {
         "CC BY-NC-SA 4.0",
         "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
     ),
-    "All-Rights-Reserved": ("proprietary",),
+    RESERVATION: ("proprietary",),
+}
+_NOTICE_OPENINGS = ("Licensed", "Released", "Distributed", "Available", "This work is licensed")
+
+# The licences whose published text is in ``license_texts``, each with the words of its title that tell it apart.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0",
+    "CC0-1.0": "CC0 1.0",
+    "GPL-1.0": "GNU General Public License Version 1",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "Unlicense": "free and unencumbered",
 }
-_NOTICES = ("Licensed under {}.", "Released under {}.", "Distributed under {}.", "This work is licensed under {}.")
-_WITHOUT_SPDX_TAG = ("All-Rights-Reserved",)
 
 _BSD_GRANT = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
@@ -87,6 +106,26 @@ _GNU_HEADER = (
     "Public License as published by the Free Software Foundation, either version {} of the License, or (at your "
     "option) any later version."
 )
+_GNU_VERSIONS = {
+    "AGPL-3.0": ("Affero General", "3"),
+    "GPL-1.0": ("General", "1"),
+    "GPL-2.0": ("General", "2"),
+    "GPL-3.0": ("General", "3"),
+    "LGPL-2.0": ("Library General", "2"),
+    "LGPL-2.1": ("Lesser General", "2.1"),
+    "LGPL-3.0": ("Lesser General", "3"),
+}
+_ISC_GRANT = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+    "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
+)
+_ISC_DISCLAIMER = (
+    'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING '
+    "ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, "
+    "DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR "
+    "PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN "
+    "CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
+)
 _MIT_GRANT = (
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
     'documentation files (the "Software"), to deal in the Software without restriction, including without '
@@ -102,49 +141,56 @@ _MIT_CONDITIONS = (
     "USE OR OTHER DEALINGS IN THE SOFTWARE."
 )
 
-# The licences' own grants and standard headers.
+# The short licences, and the titles, grants and standard headers of the others. Some are followed by their name.
 _WORDINGS = (
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     (
         "Apache-2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at",
+        "Apache License, Version 2.0",
     ),
     ("BSD-2-Clause", _BSD_GRANT),
     ("BSD-2-Clause", f"{_BSD_GRANT} {_BSD_DISCLAIMER}"),
     ("BSD-3-Clause", f"{_BSD_GRANT} {_BSD_NO_ENDORSEMENT}"),
     ("BSD-3-Clause", f"{_BSD_GRANT} {_BSD_NO_ENDORSEMENT} {_BSD_DISCLAIMER}"),
     ("BSD-3-Clause", _BSD_NO_ENDORSEMENT),
-    (
-        "ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    ),
+    ("ISC", _ISC_GRANT),
+    ("ISC", f"{_ISC_GRANT} {_ISC_DISCLAIMER}"),
     ("MIT", _MIT_GRANT),
     ("MIT", f"{_MIT_GRANT} {_MIT_CONDITIONS}"),
-    ("AGPL-3.0", _GNU_HEADER.format("Affero General", 3)),
-    ("GPL-2.0", _GNU_HEADER.format("General", 2)),
-    ("GPL-3.0", _GNU_HEADER.format("General", 3)),
-    ("LGPL-3.0", _GNU_HEADER.format("Lesser General", 3)),
+    ("AGPL-3.0", "GNU Affero General Public License, Version 3, 19 November 2007", "GNU Affero, 19 November 2007"),
+    *(
+        (identifier, _GNU_HEADER.format(family, version), f"GNU {family} Public License, version {version}")
+        for identifier, (family, version) in _GNU_VERSIONS.items()
+    ),
     (
         "MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
         "was not distributed with this file, You can obtain one at",
+        "Mozilla Public License, v. 2.0",
     ),
-    ("All-Rights-Reserved", "All rights reserved."),
+    (RESERVATION, "All rights reserved."),
 )
 
+
+def full_text(identifier: str) -> str:
+    """The published text of one of the longer licences."""
+    return files(__package__).joinpath("license_texts", f"{identifier}.txt").read_text(encoding="utf-8")
+
+
 TEMPLATES = (
     *(
-        Template(identifier, category, notice.format(name), name)
+        Template(identifier, category, f"{opening} under {name}.", f"under {name}")
         for identifier, (category, *names) in _NAMES.items()
         for name in names
-        for notice in _NOTICES
+        for opening in _NOTICE_OPENINGS
     ),
     *(
-        Template(identifier, category, f"SPDX-License-Identifier: {identifier}", f"Identifier: {identifier}")
+        Template(identifier, category, tag := f"SPDX-License-Identifier: {identifier}", tag)
         for identifier, (category, *_) in _NAMES.items()
-        if identifier not in _WITHOUT_SPDX_TAG
+        if identifier != RESERVATION
     ),
-    *(Template(identifier, _NAMES[identifier][0], text) for identifier, text in _WORDINGS),
+    *(Template(identifier, _NAMES[identifier][0], *wording) for identifier, *wording in _WORDINGS),
+    *(Template(each, _NAMES[each][0], full_text(each), title) for each, title in _TITLES.items()),
 )

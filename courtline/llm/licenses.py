@@ -6,21 +6,24 @@ coefficient ``t`` only if ``t / (2 - t) <= a / b <= (2 - t) / t``; templates out
 before any overlap is counted.
 
 A licence may also run over several paragraphs of a longer text, or be a part of a sentence. Windows of words
-that start at a bigram of a template are therefore scored too, whatever punctuation they cross.
+that start at a bigram of a template are therefore scored too, whatever punctuation they cross. The text of a long
+licence has too many such starts, and is instead laid over the document wherever one of its landmarks occurs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtline.functions.columns import let
 from courtline.llm.documents import ascii_lower, texts, window_starts, words
-from courtline.llm.license_templates import CATEGORIES, TEMPLATES, Template
-from courtline.operators.relational import evaluate_once, small_frame
+from courtline.llm.license_templates import CATEGORIES, RESERVATION, TEMPLATES, Template
+from courtline.operators.relational import evaluate_once, first_per_key, small_frame
+from courtline.schemas import DOUBLE, INT, LONG, STRING, record, text_record
 
 _SENTENCE_END = r"[.!?]\s+"
 # A line that is blank but for comment marks.
@@ -30,22 +33,44 @@ _PASSAGE_ENDS = (rf"{_SENTENCE_END}|\n", f"{_SENTENCE_END}|{_PARAGRAPH_END}", _P
 _NOT_A_WORD = r"[^\p{L}\p{N}]+"
 _MAX_TEMPLATE_CHARS = 16 << 20
 _ROUNDING = 1e-9
-_TEMPLATES = T.StructType(
-    [T.StructField("template", T.IntegerType()), *(T.StructField(name, T.StringType()) for name in Template._fields)]
+# A word that must occur for a pattern to match, the pattern, and its replacement.
+_REWRITES = (
+    ("terms", r"under\W+the\W+terms\W+(?:and\W+conditions\W+)?of\b", "under"),
+    ("spdx", r"(spdx-license-identifier:\s*[\w.-]+?)(?:-only|-or-later)?\.?(?![\w.-])", "$1 endoftag"),
+)
+# A template with more distinct bigrams is long. Its landmarks are some evenly spread bigrams that it has just once.
+_SHORT_TEMPLATE_BIGRAMS = 400
+_LANDMARKS = 16
+_ALIGNMENTS_PER_LENGTH = 32
+_BIGRAMS = T.ArrayType(LONG)
+_TEMPLATES = record(
+    template=INT,
+    license=STRING,
+    category=STRING,
+    length=INT,
+    bigrams=_BIGRAMS,
+    name_bigrams=_BIGRAMS,
+    landmarks=T.MapType(LONG, INT),
+    probes=_BIGRAMS,
+    min_probes=DOUBLE,
 )
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """Per document: ``doc_id``, the best ``license``, its ``dice``, all ``licenses`` and the strictest ``category``.
 
-    Texts are compared with A to Z in lower case, without punctuation and with "licence" spelled "license".
+    The best match has the greatest product of Dice coefficient and shared bigrams, so a licence's whole text
+    outranks a notice. A reservation of all rights counts only in a document that grants no licence.
+
+    Texts are compared with A to Z in lower case, without punctuation, with "licence" spelled "license" and with
+    "under the terms of" shortened to "under". An SPDX tag must have the whole identifier.
     Each passage counts for the one template that it resembles most, if that reaches ``threshold``. Ties go to
     the larger overlap and then to the first identifier in the alphabet. A passage must also have every bigram
     of the template's ``name``, so a notice of an unknown licence is not taken for that of a known one.
 
-    A window counts as at least as large as its template, so the mere name of a licence gains nothing by being
-    taken out of its sentence. Of windows that overlap, that with the greatest product of Dice coefficient and
-    shared bigrams counts, so a licence is not also taken for a shorter one that it contains.
+    A window counts as at least as large as its short template, so the mere name of a licence gains nothing by being
+    taken out of its sentence. Of windows that overlap only the best counts, so a licence is not also taken for
+    a shorter one that it contains.
 
     A document without a match, such as a null or empty one, has no licences and nulls elsewhere. Long texts
     are scanned in full. Rows without an id are left out, rows that share one count once, other columns are
@@ -53,7 +78,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be in (0, 1]")
-    docs, known = texts(docs), _template_table(docs.sparkSession, templates)
+    docs, known = texts(docs), _template_table(docs.sparkSession, templates, threshold)
     index = known.withColumn("bigram", F.explode("bigrams")).select(
         "template",
         "bigram",
@@ -70,34 +95,60 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
     overlaps = pairs.agg(F.count("*").alias("count"), F.count_if("in_name").alias("n_in_name"))
     scored = overlaps.withColumn("dice", 2 * F.col("count") / sizes).filter(F.col("dice") >= threshold - _ROUNDING)
     has_name = F.col("n_in_name") == F.size("name_bigrams")
-    scored = scored.join(F.broadcast(known.drop("bigrams")), "template").filter(has_name)
+    scored = scored.join(F.broadcast(known.select("template", "license", "category", "name_bigrams")), "template")
 
-    match = F.struct(-F.col("dice"), -F.col("count"), "license", "dice", "category")
-    matches = scored.groupBy("doc_id", "passage").agg(F.min(match).alias("match"))
+    match = F.struct(-F.col("dice"), -F.col("count"), "license", "dice", "count", "category")
+    matches = scored.filter(has_name).groupBy("doc_id", "passage").agg(F.min(match).alias("match"))
     windows = _without_overlaps(_windows(docs, known, threshold))
     matches = matches.drop("passage").unionByName(windows.select("doc_id", match.alias("match")))
-    category = F.col("match.category")
-    found = matches.groupBy("doc_id").agg(
-        F.min("match").alias("best"),
+    category, rank = F.col("match.category"), -F.col("match.count") * F.col("match.dice")
+    found = matches.groupBy("doc_id", (F.col("match.license") == RESERVATION).alias("is_reservation")).agg(
+        F.min(F.struct(rank, "match"))["match"].alias("best"),
         F.sort_array(F.collect_set("match.license")).alias("licenses"),
         F.max(F.struct(F.array_position(F.lit(list(CATEGORIES)), category), category)).alias("strictest"),
     )
     licenses = F.coalesce("licenses", F.array()).alias("licenses")
-    report = docs.select("doc_id").join(found, "doc_id", "left")
+    report = docs.select("doc_id").join(first_per_key(found, ["doc_id"], ["is_reservation"]), "doc_id", "left")
     return report.select("doc_id", "best.license", "best.dice", licenses, "strictest.category")
 
 
-def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
+def _template_table(spark: SparkSession, templates: Sequence[Template], threshold: float) -> DataFrame:
     """The numbered templates with their bigrams. They are broadcast, so their size is checked."""
     if sum(len(template.text) for template in templates) > _MAX_TEMPLATE_CHARS:
         raise ValueError(f"templates may have at most {_MAX_TEMPLATE_CHARS} characters in all")
-    records = ({"template": number, **template._asdict()} for number, template in enumerate(templates))
-    bigrams = {"bigrams": _bigrams(_normalised("text")), "name_bigrams": _bigrams(_normalised("name"))}
-    return small_frame(spark, records, _TEMPLATES).withColumns(bigrams).drop("text", "name")
+    worded = small_frame(spark, (template._asdict() for template in templates), text_record(*Template._fields))
+    hashed = worded.withColumns({column: _bigram_sequence(_normalised(column)) for column in ("text", "name")})
+    records = ({"template": number, **_described(row, threshold)} for number, row in enumerate(hashed.collect()))
+    return small_frame(spark, records, _TEMPLATES)
+
+
+def _described(template: Row, threshold: float) -> dict:
+    """A hashed template's row. Only a document with ``min_probes`` of its ``probes`` is searched for windows."""
+    counts, landmarks = Counter(template.text), {}
+    if len(counts) > _SHORT_TEMPLATE_BIGRAMS:
+        single = [(bigram, place) for place, bigram in enumerate(template.text) if counts[bigram] == 1]
+        landmarks = dict(single[:: max(1, len(single) // _LANDMARKS)])
+    name = [bigram for bigram in dict.fromkeys(template.name) if bigram in counts]
+    return {
+        "license": template.license,
+        "category": template.category,
+        "length": len(template.text),
+        "bigrams": list(counts),
+        "name_bigrams": name,
+        "landmarks": list(landmarks.items()),
+        "probes": list(dict.fromkeys([*landmarks, *name] if landmarks else counts)),
+        "min_probes": len(landmarks) / 2 if landmarks else threshold * len(counts),
+    }
 
 
 def _normalised(column: str) -> Column:
-    return F.replace(ascii_lower(column), F.lit("licenc"), F.lit("licens"))
+    def rewritten(text: Column, word: str, pattern: str, replacement: str) -> Column:
+        return let(text, lambda it: F.when(it.contains(word), F.regexp_replace(it, pattern, replacement)).otherwise(it))
+
+    text = F.replace(ascii_lower(column), F.lit("licenc"), F.lit("licens"))
+    for rewrite in _REWRITES:
+        text = rewritten(text, *rewrite)
+    return text
 
 
 def _passages(docs: DataFrame) -> DataFrame:
@@ -109,26 +160,26 @@ def _passages(docs: DataFrame) -> DataFrame:
 
 def _likely_templates(docs: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
     """Each document's ``sequence`` of bigrams, once for every template of which it has the name and enough else."""
-    vocabulary = [f"{row.col}L" for row in known.select(F.explode("bigrams")).distinct().collect()]
+    vocabulary = [f"{row.col}L" for row in known.select(F.explode("probes")).distinct().collect()]
     hits = F.expr(f"array_distinct(filter(sequence, bigram -> bigram IN ({', '.join(vocabulary) or 'NULL'})))")
     rows = evaluate_once(docs, sequence=_bigram_sequence(_normalised("text"))).drop("text")
     rows = evaluate_once(rows, hits=hits).withColumn("bigram", F.explode("hits"))
-    index = known.select("template", F.explode("bigrams").alias("bigram"))
+    index = known.select("template", F.explode("probes").alias("bigram"))
     rows = rows.join(F.broadcast(index), "bigram").join(F.broadcast(known), "template")
-    is_first = F.get(F.array_intersect("bigrams", "hits"), 0) == F.col("bigram")
-    return rows.filter(_can_match("hits", threshold) & is_first).drop("hits", "bigram")
+    is_first = F.get(F.array_intersect("probes", "hits"), 0) == F.col("bigram")
+    return rows.filter(_can_match("hits", "probes", F.col("min_probes")) & is_first).drop("hits", "bigram")
 
 
-def _can_match(column: str, threshold: float) -> Column:
-    """Whether an array has all bigrams of the template's name and as many of its others as a window needs."""
-    needed = threshold * F.size("bigrams") - _ROUNDING
+def _can_match(column: str, wanted: str, needed: Column) -> Column:
+    """Whether an array has all bigrams of the template's name, and as many of the ``wanted`` ones as ``needed``."""
+    needed -= _ROUNDING
     has_name = F.size(F.array_except("name_bigrams", column)) == 0
-    return (F.size(column) >= needed) & has_name & (F.size(F.array_intersect("bigrams", column)) >= needed)
+    return (F.size(column) >= needed) & has_name & (F.size(F.array_intersect(wanted, column)) >= needed)
 
 
 def _windows(docs: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
-    """The best matching window ``[start, end)`` for each template and each place of one of its bigrams."""
-    size = F.size("bigrams")
+    """The best matching window ``[start, end)`` for each template and each place where one may start."""
+    size, is_long = F.size("bigrams"), F.size("landmarks") > 0
     largest = F.floor(size * (2 - threshold) / threshold + _ROUNDING).cast("int")
 
     def places(column: str) -> Column:
@@ -148,24 +199,57 @@ def _windows(docs: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
 
     def window(last: Column, n_before: Column) -> Column:
         count = (n_before + 1).cast("long")
-        dice = 2 * count / (F.greatest(last + 1, size) + size)
+        dice = 2 * count / (F.greatest(last + 1, F.when(~is_long, size)) + size)
         return F.struct((-count * dice).alias("rank"), last.alias("last"), count.alias("count"), dice.alias("dice"))
 
     def is_match(scored: Column) -> Column:
         return (scored["dice"] >= threshold - _ROUNDING) & (scored["last"] + 1 >= F.col("name_end"))
 
-    template = "doc_id", "license", "category", "bigrams", "name_bigrams"
+    template = "doc_id", "license", "category", "bigrams", "name_bigrams", "landmarks"
     rows = _likely_templates(docs, known, threshold)
-    rows = rows.select(*template, F.inline(F.transform(places("sequence"), stretch)))
+    stretches = F.when(is_long, _aligned_stretches()).otherwise(F.transform(places("sequence"), stretch))
+    rows = rows.select(*template, F.inline(stretches))
     rows = evaluate_once(rows, members=F.slice(F.array_distinct("stretch"), 1, largest))
     name_end = F.array_max(F.transform("name_bigrams", lambda bigram: F.array_position("members", bigram)))
-    rows = evaluate_once(rows.filter(_can_match("members", threshold)), name_end=F.coalesce(name_end, F.lit(0)))
-    rows = evaluate_once(rows, best=F.array_min(F.filter(F.transform(places("members"), window), is_match)))
+    rows = rows.filter(_can_match("members", "bigrams", threshold * size))
+    rows = evaluate_once(rows, name_end=F.coalesce(name_end, F.lit(0)))
+    ends = F.when(is_long, _places_by_sorting("members", "bigrams")).otherwise(places("members"))
+    rows = evaluate_once(rows, best=F.array_min(F.filter(F.transform(ends, window), is_match)))
     length = F.array_position("stretch", F.get("members", F.col("best.last")))
     rows = rows.filter(F.col("best").isNotNull()).withColumn("end", F.col("start") + length)
     return rows.select("doc_id", "start", "end", "license", "category", "best.rank", "best.count", "best.dice")
 
 
+def _aligned_stretches() -> Column:
+    """A stretch of the template's length around each landmark. Of those that nearly coincide, the first."""
+    starts = F.transform("sequence", lambda bigram, at: at - F.try_element_at("landmarks", bigram))
+    starts = F.transform(F.array_compact(starts), lambda start: F.greatest(start, F.lit(0)))
+
+    def slot(start: Column) -> Column:
+        return F.floor(start / F.col("length") * _ALIGNMENTS_PER_LENGTH)
+
+    def thinned(ordered: Column) -> Column:
+        return F.filter(ordered, lambda start, at: ~slot(start).eqNullSafe(slot(F.get(ordered, at - 1))))
+
+    def from_start(start: Column) -> Column:
+        return F.struct(start.alias("start"), F.slice("sequence", start + 1, F.col("length")).alias("stretch"))
+
+    return F.transform(let(F.sort_array(starts), thinned), from_start)
+
+
+def _places_by_sorting(column: str, wanted: str) -> Column:
+    """The ascending places in one array of distinct values of those that another has, in ``n log n`` time."""
+
+    def numbered(name: str, number: Callable[[Column], Column]) -> Column:
+        return F.transform(name, lambda value, at: F.struct(value.alias("value"), number(at).alias("place")))
+
+    def paired(both: Column) -> Column:
+        return F.filter(both, lambda each, at: each["value"] == F.get(both, at - 1)["value"])
+
+    both = F.sort_array(F.concat(numbered(wanted, F.bitwise_not), numbered(column, F.positive)))
+    return F.sort_array(let(both, paired)["place"])
+
+
 def _without_overlaps(windows: DataFrame) -> DataFrame:
     """The windows that are left if each in turn, by ``rank`` and then by length, displaces those that it overlaps."""
 

@@ -3,8 +3,9 @@ import textwrap
 
 import pytest
 
-from courtline.llm.license_templates import TEMPLATES, Template
+from courtline.llm.license_templates import TEMPLATES, Template, full_text
 from courtline.llm.licenses import scan_licenses
+from tests.llm import brute_force
 from tests.llm.corpora import awkward, by_id, frame, odd_corpus, prose
 
 BSD_2_CLAUSE = """\
@@ -50,10 +51,10 @@ def test_notices_within_awkward_documents(spark):
     assert {doc_id: row.licenses for doc_id, row in rows.items() if row.licenses} == {
         101: ["MIT"],
         102: ["MIT"],
-        103: ["All-Rights-Reserved", "CC-BY-NC-4.0"],
+        103: ["CC-BY-NC-4.0"],
     }
     assert 0.9 < rows[102].dice < 1
-    assert (rows[103].license, rows[103].category) == ("CC-BY-NC-4.0", "proprietary")
+    assert (rows[103].license, rows[103].category) == ("CC-BY-NC-4.0", "non_commercial")
     assert set(rows) == {*odd_corpus(), *stated}
     assert tuple(rows[0]) == (0, None, None, [], None)
 
@@ -94,36 +95,42 @@ def test_licences_across_paragraphs_and_within_sentences(spark):
     assert rows[0].dice == rows[1].dice == 1.0
 
 
+def test_licence_files_and_headers_as_they_are_found_in_projects(spark):
+    # The holders and the text around the licences are made up for the test.
+    reserved = "Copyright (c) 2020 Nobody.\nAll rights reserved.\n\n"
+    apache = full_text("Apache-2.0").split("APPENDIX")[0]
+    lesser_header = full_text("LGPL-2.1").split("<name of author>")[1].split("You should have received")[0]
+    bundle = f"Released under the MIT License.\n{apache}\n{BSD_2_CLAUSE}"
+    affero = full_text("GPL-3.0").replace("GNU G", "GNU Affero G").replace("29 June", "19 November")
+    stated = {
+        reserved + BSD_2_CLAUSE: ("permissive", "BSD-2-Clause"),
+        reserved: ("proprietary", "All-Rights-Reserved"),
+        apache: ("permissive", "Apache-2.0"),
+        textwrap.indent(reserved + lesser_header, " * "): ("copyleft", "LGPL-2.1"),
+        **{full_text(name): ("copyleft", name) for name in ("GPL-1.0", "GPL-2.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0")},
+        affero: ("copyleft", "AGPL-3.0"),
+        f"{prose(1, 3000)}\n{full_text('CC0-1.0')}{prose(2, 3000)}": ("public_domain", "CC0-1.0"),
+        f"{prose(1, 3000)}\n{textwrap.indent(full_text('MPL-2.0'), '# ')}": ("copyleft", "MPL-2.0"),
+        full_text("LGPL-3.0") + full_text("GPL-3.0"): ("copyleft", "GPL-3.0", "LGPL-3.0"),
+        bundle: ("permissive", "Apache-2.0", "BSD-2-Clause", "MIT"),
+        "Licensed under the terms\nof the MIT license.": ("permissive", "MIT"),
+        "<!-- SPDX-License-Identifier: LGPL-2.1-or-later -->": ("copyleft", "LGPL-2.1"),
+        "SPDX-License-Identifier: MIT-0": (None, None),
+        "SPDX-License-Identifier: BSD-3-Clause-No-Nuclear-License": (None, None),
+    }
+    rows = by_id(scan_licenses(frame(spark, enumerate(stated))))
+    found = [(row.category, row.license, *sorted({*row.licenses} - {row.license})) for _, row in sorted(rows.items())]
+    assert found == list(stated.values())
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_size_bounds_lose_no_match(spark, threshold):
-    def dice(one, other):
-        ones, others = (set(zip(text.split(), text.split()[1:])) for text in (one, other))
-        return 2 * len(ones & others) / (len(ones) + len(others))
-
-    def window_dice(text):
-        pairs, windows, kept = list(zip(text.split(), text.split()[1:])), [], []
-        for template in templates:
-            wanted = set(zip(template.text.split(), template.text.split()[1:]))
-            for start, first in enumerate(pairs):
-                scored = []
-                for end in range(start + 1, [*pairs, first].index(first, start + 1) + 1):
-                    own = set(pairs[start:end])
-                    score = 2 * len(own & wanted) / (max(len(own), len(wanted)) + len(wanted))
-                    if first in wanted and score >= threshold:
-                        scored.append((-len(own & wanted) * score, end - start, template.license, start, end, score))
-                windows += sorted(scored)[:1]
-        for *_, start, end, score in sorted(windows):
-            if not any(low < end and start < high for low, high, _ in kept):
-                kept.append((start, end, score))
-        return [score for *_, score in kept]
-
     draw = random.Random(0)
     corpus = {n: " ".join(draw.choices("abcd", k=draw.randrange(20))) for n in range(400)}
     templates = [Template(f"L{n}", "permissive", " ".join(draw.choices("abcd", k=n))) for n in range(2, 16)]
     rows = by_id(scan_licenses(frame(spark, corpus), templates, threshold))
-    best = {n: max(dice(text, template.text) for template in templates) for n, text in corpus.items()}
-    best = {n: max([whole, *window_dice(corpus[n])]) for n, whole in best.items()}
-    assert {n: row.dice for n, row in rows.items() if row.dice} == {n: d for n, d in best.items() if d >= threshold}
+    expected = {n: brute_force.stated_licenses(text, templates, threshold) for n, text in corpus.items()}
+    assert {n: (row.license, row.dice, row.licenses) for n, row in rows.items()} == expected
 
 
 def test_no_documents(spark):
