@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtline.llm import quality
 from courtline.llm.decontamination import OverlapSettings, drop_contaminated
+from courtline.llm.lexical_search import SearchIndex
 from courtline.llm.licenses import scan_licenses
-from courtline.llm.packing import assemble_sequences, cut_pieces, place_pieces
+from courtline.llm.line_dedup import LineSettings, add_batch, remove_repeated_lines
+from courtline.llm.packing import assemble_sequences, pack_documents
+from courtline.llm.periodic_runs import RunSettings, collapse_runs
 from courtline.llm.queries import SEQUENCE_TOKENS, SHARD_BYTES
 from courtline.llm.sharding import write_shards
 from courtline.llm.simhash import SimHashSettings, drop_near_duplicates
@@ -20,16 +23,16 @@ from courtline.llm.token_store import TokenStore
 from courtline.llm.tokens import Encoding
 from courtline.llm.url_filters import judge_pages
 from courtline.session import build_session
-from courtline.storage.filesystem import child
 
 _OPTIONS = {
-    "input": {"required": True, "help": "documents with doc_id and text, or pages with page_id, url and html"},
+    "input": {"required": True, "help": "documents (doc_id, text), pages (page_id, url, html) or items"},
     "output": {"required": True, "help": "folder to create"},
     "benchmark": {"required": True, "help": "items with item_id and text"},
     "rules": {"required": True, "help": "rules with action (allow or block), host and path"},
     "redirects": {"help": "redirects with source and target"},
     "tokenizer": {"required": True, "help": "tokenizer file, by absolute path or by its name in $TOKENIZER_DIR"},
     "end-id": {"required": True, "type": int, "help": "the token id that ends each document"},
+    "plain-specials": {"action": "store_true", "help": "encode the spellings of special tokens as ordinary text"},
     "tokens": {"type": int, "default": SEQUENCE_TOKENS, "help": "length of a sequence"},
     "max-bytes": {"type": int, "default": SHARD_BYTES, "help": "most text in a shard"},
     "min-bytes": {"type": int, "default": SuffixSettings.min_bytes, "help": "shortest repeat to remove"},
@@ -37,13 +40,20 @@ _OPTIONS = {
     "max-distance": {"type": int, "default": SimHashSettings.max_distance, "help": "most differing bits in a link"},
     "window-words": {"type": int, "default": OverlapSettings.window_words, "help": "shared words that contaminate"},
     "threshold": {"type": float, "default": PassageSettings.threshold, "help": "least similarity of a match"},
+    "min-chars": {"type": int, "default": LineSettings.min_chars, "help": "shortest line to remove"},
+    "min-documents": {"type": int, "default": LineSettings.min_documents, "help": "fewest holders of such a line"},
+    "keep-first": {"action": "store_true", "help": "the smallest id keeps a line, not the largest"},
+    "index": {"required": True, "help": "folder of the index"},
+    "batch": {"required": True, "type": int, "help": "the number of this batch, from 0"},
+    "top": {"type": int, "default": 10, "help": "documents per item"},
+    "run-words": {"type": int, "default": RunSettings.min_words, "help": "shortest run"},
+    "repeats": {"type": int, "default": RunSettings.min_repeats, "help": "fewest periods in a run"},
 }
 
 
 def _quality(docs: DataFrame, args: Namespace) -> None:
     """Store the rule ledger, and what each rule of each policy costs."""
-    ledger = quality.store_ledger(docs, child(args.output, "ledger"))
-    quality.ablations(ledger).write.parquet(child(args.output, "ablations"))
+    quality.store_report(docs, args.output)
 
 
 def _urls(pages: DataFrame, args: Namespace) -> None:
@@ -79,20 +89,52 @@ def _dedup_bytes(docs: DataFrame, args: Namespace) -> None:
     remove_repeated_bytes(docs, SuffixSettings(args.min_bytes)).write.parquet(args.output)
 
 
+def _line_settings(args: Namespace) -> LineSettings:
+    return LineSettings(args.min_chars, args.min_documents, args.keep_first)
+
+
+def _dedup_lines(docs: DataFrame, args: Namespace) -> None:
+    """Drop the lines that many documents share."""
+    remove_repeated_lines(docs, _line_settings(args)).write.parquet(args.output)
+
+
+def _dedup_new_lines(docs: DataFrame, args: Namespace) -> None:
+    """Add a batch to a lasting index of lines, and drop its lines that many documents so far share."""
+    add_batch(docs, args.index, args.batch, _line_settings(args)).write.parquet(args.output)
+
+
+def _collapse_runs(docs: DataFrame, args: Namespace) -> None:
+    """List where each text repeats itself, and keep the first period of every such run."""
+    collapse_runs(docs, RunSettings(args.run_words, args.repeats)).write.parquet(args.output)
+
+
+def _build_search_index(docs: DataFrame, args: Namespace) -> None:
+    """Index the documents for ranked search."""
+    SearchIndex(docs.sparkSession, args.output).write(docs)
+
+
+def _search(items: DataFrame, args: Namespace) -> None:
+    """Find the indexed documents that best match each row of item_id and text."""
+    SearchIndex(items.sparkSession, args.index).search(items, args.top).write.parquet(args.output)
+
+
 def _shard(docs: DataFrame, args: Namespace) -> None:
     """Store the documents in shards of bounded size."""
     write_shards(docs, args.output, args.max_bytes)
 
 
+def _encoding(args: Namespace) -> Encoding:
+    return Encoding.from_file(args.tokenizer, args.end_id, plain_specials=args.plain_specials)
+
+
 def _pack(docs: DataFrame, args: Namespace) -> None:
     """Tokenise the documents and pack them into training sequences."""
-    pieces = cut_pieces(docs, Encoding.from_file(args.tokenizer, args.end_id), args.tokens)
-    assemble_sequences(place_pieces(pieces, args.tokens)).write.parquet(args.output)
+    assemble_sequences(pack_documents(docs, _encoding(args), args.tokens)).write.parquet(args.output)
 
 
 def _store_tokens(docs: DataFrame, args: Namespace) -> None:
     """Tokenise the documents into binary shards with an index by document."""
-    TokenStore(docs.sparkSession, args.output).write(docs, Encoding.from_file(args.tokenizer, args.end_id))
+    TokenStore(docs.sparkSession, args.output).write(docs, _encoding(args))
 
 
 _COMMANDS: dict[str, tuple[Callable[[DataFrame, Namespace], None], str]] = {
@@ -103,9 +145,14 @@ _COMMANDS: dict[str, tuple[Callable[[DataFrame, Namespace], None], str]] = {
     "dedup-documents": (_dedup_documents, "max-distance"),
     "dedup-passages": (_dedup_passages, "min-words threshold"),
     "dedup-bytes": (_dedup_bytes, "min-bytes"),
+    "dedup-lines": (_dedup_lines, "min-chars min-documents keep-first"),
+    "dedup-new-lines": (_dedup_new_lines, "index batch min-chars min-documents keep-first"),
+    "collapse-runs": (_collapse_runs, "run-words repeats"),
+    "build-search-index": (_build_search_index, ""),
+    "search": (_search, "index top"),
     "shard": (_shard, "max-bytes"),
-    "pack": (_pack, "tokenizer end-id tokens"),
-    "store-tokens": (_store_tokens, "tokenizer end-id"),
+    "pack": (_pack, "tokenizer end-id plain-specials tokens"),
+    "store-tokens": (_store_tokens, "tokenizer end-id plain-specials"),
 }
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from courtline.functions.columns import let
 from courtline.llm.documents import window_starts, words
 from courtline.operators.relational import evaluate_once
+from courtline.storage.filesystem import child
 
 
 @dataclass(frozen=True)
@@ -98,6 +99,13 @@ def store_ledger(docs: DataFrame, path: str) -> DataFrame:
     return docs.sparkSession.read.schema(ledger.schema).parquet(path)
 
 
+def store_report(docs: DataFrame, folder: str) -> DataFrame:
+    """Write the ``ledger`` and, from the stored bits, its :func:`ablations` under ``folder``. Returns the ledger."""
+    ledger = store_ledger(docs, child(folder, "ledger"))
+    ablations(ledger).write.parquet(child(folder, "ablations"))
+    return ledger
+
+
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """The ledger with the policy's verdict, ``kept``, and its ``policy`` version."""
     return ledger.withColumns({"kept": policy.keeps(), "policy": F.lit(policy.version)})

@@ -97,9 +97,9 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.withColumn("licenses", F.array_join("licenses", ","))
 
 
-def extendible_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
+def extendible_sharding(spark: SparkSession, data_dir: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """The shard in which each document is found after the corpus has been written as shards of bounded size."""
-    stored = write_shards(read_documents(spark, data_dir), scratch_folder(spark, "shards"), SHARD_BYTES)
+    stored = write_shards(read_documents(spark, data_dir), scratch_folder(spark, "shards"), max_bytes)
     prefix = F.substr(F.bin("shard"), F.lit(2)).alias("prefix")
     return stored.select("doc_id", "n_bytes", "shard", prefix, "depth", "shard_bytes")
 
@@ -111,9 +111,9 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's row of the stored rule ledger, with the standard policy's verdict."""
-    ledger = quality.store_ledger(read_documents(spark, data_dir), scratch_folder(spark, "ledger"))
+def quality_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each document's row of the rule ledger, which is stored with its ablations, and the standard policy's verdict."""
+    ledger = quality.store_report(read_documents(spark, data_dir), output or scratch_folder(spark, "quality"))
     judged = quality.apply_policy(ledger).withColumn("base_failed", ~quality.BASE.keeps())
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*leading, *(name for name in judged.columns if name not in leading))

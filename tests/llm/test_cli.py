@@ -32,6 +32,9 @@ def inputs(spark, tmp_path_factory):
         ("dedup-documents", "", "true", 2),
         ("dedup-passages", "", "true", 2),
         ("dedup-bytes", "", "length(kept) = n_bytes", 2),
+        ("dedup-lines --min-documents 2", "", "doc_id = 1 AND text = ''", 1),
+        ("dedup-new-lines --index {inputs}/lines --batch 0 --min-documents 2", "", "size(dropped) = 1", 1),
+        ("collapse-runs", "", "size(runs) = 0", 3),
         ("shard --max-bytes 1", "shards", "shard_bytes = n_bytes", 3),
         (f"pack {TOKENS}", "", "size(doc_ids) = 3", 1),
         (f"store-tokens {TOKENS}", "index_list", "n_keys = 3", 1),
@@ -40,3 +43,9 @@ def inputs(spark, tmp_path_factory):
 def test_command(spark, inputs, tmp_path, command, table, condition, count):
     main(shlex.split(f"{command.format(inputs=inputs)} --input {inputs}/docs --output {tmp_path}/out"))
     assert spark.read.parquet(str(tmp_path / "out" / table)).filter(condition).count() == count
+
+
+def test_an_index_is_built_once_and_then_searched(spark, inputs, tmp_path):
+    main(shlex.split(f"build-search-index --input {inputs}/docs --output {tmp_path}/index"))
+    main(shlex.split(f"search --index {tmp_path}/index --top 1 --input {inputs}/items --output {tmp_path}/hits"))
+    assert [row[:3] for row in spark.read.parquet(str(tmp_path / "hits")).collect()] == [(1, 1, 1)]

@@ -2,24 +2,12 @@ import random
 from collections import Counter
 
 import pytest
-import xxhash
 
 from courtline.llm.sharding import find_document, plan_shards, write_shards
-from tests.llm.brute_force import utf8
+from tests.llm.brute_force import split_until_they_fit, utf8
 from tests.llm.corpora import awkward, frame, odd_corpus
 
 
-def split_until_they_fit(corpus, max_bytes, shard=1):
-    if len(corpus) == 1 or sum(len(utf8(text)) for text in corpus.values()) <= max_bytes:
-        return dict.fromkeys(corpus, shard)
-    halves = {}, {}
-    for doc_id, text in corpus.items():
-        hashed = xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), seed=42)
-        halves[hashed >> (64 - shard.bit_length()) & 1][doc_id] = text
-    zeros, ones = (split_until_they_fit(half, max_bytes, 2 * shard + bit) for bit, half in enumerate(halves))
-    return zeros | ones
-
-
 def shards_of(docs, max_bytes):
     return dict(plan_shards(docs, max_bytes).documents.select("doc_id", "shard").collect())
 
