@@ -31,6 +31,9 @@ def similar_passages(
     here, there, ambiguous = _matches(tokens, source)
     if len(here) < threshold * span - _ROUNDING:
         return []
+    length = int(here[-1] - here[0]) + 1
+    if np.array_equal(tokens[here[0] : here[-1] + 1], source[there[0] : there[0] + length]):
+        return [(int(here[0]), int(here[-1]), 1.0)] if length >= span else []
     passages = []
     for first, last in _dense_stretches(here, there, span, threshold):
         similarity = _jaccard(tokens[here[first] : here[last] + 1], source[there[first] : there[last] + 1])
@@ -38,6 +41,8 @@ def similar_passages(
             passages.append((int(here[first]), int(here[last]), similarity))
         else:
             ambiguous = True
+    if any(last - first + 1 == length for first, last, _ in passages):
+        return passages
     if ambiguous:
         passages += _verbatim(tokens, source, span)
     if ambiguous or (np.diff(there) < 1).any():
@@ -56,9 +61,10 @@ def _matches(tokens: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.nda
     """
     order = np.argsort(source, kind="stable")
     ordered = source[order]
-    low, high = np.searchsorted(ordered, tokens), np.searchsorted(ordered, tokens, "right")
-    here = np.flatnonzero(high > low)
-    low, high = low[here], high[here]
+    firsts, counts = runs(ordered)
+    places, present = _find_all(ordered[firsts], tokens)
+    here, places = np.flatnonzero(present), places[present]
+    low, high = firsts[places], (firsts + counts)[places]
     there, choices = order[low], np.flatnonzero(high - low > 1)
     if len(choices):
         order, there = order.tolist(), there.tolist()
@@ -68,6 +74,14 @@ def _matches(tokens: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.nda
     return here, np.asarray(there), len(choices) > 0
 
 
+def _find_all(ordered: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`~courtline.llm.arrays.find` for scattered tokens, which are searched much faster in ascending order."""
+    order = tokens.argsort()
+    places, present = np.empty(len(tokens), np.int64), np.empty(len(tokens), bool)
+    places[order], present[order] = find(ordered, tokens[order])
+    return places, present
+
+
 def _dense_stretches(here: np.ndarray, there: np.ndarray, span: int, threshold: float) -> Iterator[tuple[int, int]]:
     """First and last match of the maximal stretches in which matches make up ``threshold`` of both sides' union.
 
@@ -135,7 +149,7 @@ def _promising(tokens: np.ndarray, lengths: np.ndarray, source: np.ndarray, thre
     match that the source had shortly before neither gains nor costs, since a set holds it once.
     """
     distinct, debuts = np.unique(tokens, return_index=True)
-    places, present = find(distinct, source)
+    places, present = _find_all(distinct, source)
     there = np.flatnonzero(present)
     joins = np.searchsorted(lengths, debuts[places[there]], "right")
     previous = _previous(source[there])
@@ -177,14 +191,18 @@ def _previous(tokens: np.ndarray) -> np.ndarray:
 def _jaccard(one: np.ndarray, other: np.ndarray) -> float:
     if np.array_equal(one, other):
         return 1.0
-    ones, others = set(one.tolist()), set(other.tolist())
-    shared = len(ones & others)
-    return shared / (len(ones) + len(others) - shared)
+    ones, others, union = (_n_distinct(tokens) for tokens in (one, other, np.concatenate([one, other])))
+    return (ones + others - union) / union
+
+
+def _n_distinct(tokens: np.ndarray) -> int:
+    ordered = np.sort(tokens)
+    return 1 + int(np.count_nonzero(ordered[1:] != ordered[:-1]))
 
 
 def _verbatim(tokens: np.ndarray, source: np.ndarray, span: int) -> list[tuple[int, int, float]]:
     """The exact repeats, which a wrong choice between equal tokens can hide from the alignment."""
-    starts = np.flatnonzero(np.isin(passage_hashes(tokens, span), passage_hashes(source, span)))
+    starts = np.flatnonzero(_find_all(np.sort(passage_hashes(source, span)), passage_hashes(tokens, span))[1])
     firsts, sizes = runs(starts - np.arange(len(starts)))
     return [(first, first + size + span - 2, 1.0) for first, size in zip(starts[firsts].tolist(), sizes.tolist())]
 

@@ -76,12 +76,12 @@ def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
 
 def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and size of each maximal run of neighbouring rows that agree in all columns."""
-    opens = np.zeros(len(columns[0]), bool)
-    opens[:1] = True
+    is_edge = np.zeros(len(columns[0]) + 1, bool)
+    is_edge[0] = is_edge[-1] = True
     for column in columns:
-        opens[1:] |= column[1:] != column[:-1]
-    starts = np.flatnonzero(opens)
-    return starts, np.diff(starts, append=len(opens))
+        is_edge[1:-1] |= column[1:] != column[:-1]
+    edges = is_edge.nonzero()[0]
+    return edges[:-1], edges[1:] - edges[:-1]
 
 
 def find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
