@@ -6,8 +6,8 @@
 3. Each other holder of a signature is joined to its earliest holder, so a passage that a million documents
    share gives a million candidates and not their square.
 4. The colliding intervals of each pair are aligned and verified (:mod:`~courtline.llm.alignment`).
-5. An earliest holder may have just a part of a passage, and so hide its copies from each other. Where the tokens
-   of a signature are still uncut, the regions of all its holders go through steps 1 to 4 once more, with
+5. An earliest holder may have just a part of a passage, and so hide its copies from each other. Where several
+   holders still have the tokens of a signature uncut, those regions go through steps 1 to 4 once more, with
    signatures that tell them apart: many longer bands, min-hashes pinned to both ends of their passage, and the
    hash of the whole passage.
 
@@ -123,9 +123,10 @@ def _passages(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     suspects = _suspects(whole, copies, settings.coarse_signatures, settings)
     found = [_verify(_candidates(suspects), suspects, settings)]
     cut = settle(merge_spans(found[0]))
-    keys = _open_keys(suspects, cut)
+    uncut = _crowded_and_uncut(suspects, cut)
+    keys = settle(uncut.groupBy("key").count().filter("count > 1"))
     if not keys.isEmpty():
-        regions = _with_enough_shared(_regions(suspects, keys, cut), settings)
+        regions = _with_enough_shared(_regions(suspects, uncut.join(keys, "key", "left_semi"), cut), settings)
         suspects = _suspects(regions, regions.limit(0), settings.fine_signatures, settings)
         found.append(_verify(_candidates(suspects), suspects, settings))
     return copies.unionByName(union_by_name(found).distinct())
@@ -253,31 +254,27 @@ def _verified(pairs: pa.RecordBatch, settings: PassageSettings) -> Iterator[tupl
             yield pair["doc_id"], pair["start"] + start, pair["start"] + end, pair["source_id"], similarity
 
 
-def _crowded(suspects: DataFrame) -> DataFrame:
-    """Each document with the signatures that have three holders or more, not all of which have met each other."""
-    return suspects.select("doc_id", F.filter("held", lambda signature: signature["is_crowded"]).alias("held"))
-
-
-def _open_keys(suspects: DataFrame, cut: DataFrame) -> DataFrame:
-    """The crowded signatures that may hide a repeat, since their core is uncut in a later holder."""
+def _crowded_and_uncut(suspects: DataFrame, cut: DataFrame) -> DataFrame:
+    """The signatures whose core is not ``cut`` and that have three holders or more, not all of which have met."""
 
     def covers_core(span: Column) -> Column:
         return (span["start"] <= F.col("core_start")) & (F.col("core_end") <= span["end"])
 
-    held = _crowded(suspects).join(cut, "doc_id", "left").select("doc_id", "spans", F.inline("held"))
-    last_uncut = F.max(F.when(~F.exists(F.coalesce("spans", no_spans()), covers_core), F.col("doc_id")))
-    return settle(held.groupBy("key").agg((last_uncut > F.min("doc_id")).alias("is_open")).filter("is_open"))
+    crowded = suspects.select("doc_id", F.filter("held", lambda signature: signature["is_crowded"]).alias("held"))
+    held = crowded.join(cut, "doc_id", "left").select("doc_id", "spans", F.inline("held"))
+    uncut = held.filter(~F.exists(F.coalesce("spans", no_spans()), covers_core))
+    return settle(uncut.select("doc_id", "key", "start", "end"))
 
 
-def _regions(suspects: DataFrame, keys: DataFrame, cut: DataFrame) -> DataFrame:
-    """The regions around every holder of ``keys``, with the ``spans`` that are cut from them."""
+def _regions(suspects: DataFrame, intervals: DataFrame, cut: DataFrame) -> DataFrame:
+    """The merged ``intervals`` as regions, with the ``spans`` that are cut from them."""
 
     def clipped(span: Column) -> Column:
         start, end = F.greatest(span["start"], "start"), F.least(span["end"], "end")
         return F.struct((start - F.col("start")).alias("start"), (end - F.col("start")).alias("end"))
 
-    intervals = merge_spans(_crowded(suspects).select("doc_id", F.inline("held")).join(keys, "key", "left_semi"))
-    documents = intervals.withColumnRenamed("spans", "intervals").join(suspects.select("doc_id", "text"), "doc_id")
+    merged = merge_spans(intervals).withColumnRenamed("spans", "intervals")
+    documents = merged.join(suspects.select("doc_id", "text"), "doc_id")
     regions = documents.join(cut, "doc_id", "left").select("*", F.inline("intervals"))
     within = F.filter(F.transform(F.coalesce("spans", no_spans()), clipped), lambda span: span["start"] < span["end"])
     columns = F.col("start").alias("origin"), _excerpt("start", "end").alias("text"), within.alias("spans")
