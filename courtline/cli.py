@@ -83,6 +83,7 @@ _OPTIONS = {
     "holdout-start": {**_DAY, "default": FeatureSettings.holdout_start, "help": "first day that is locked away"},
     "models": {"nargs": "*", "choices": MODEL_NAMES, "default": MODEL_NAMES, "help": "models beside the baselines"},
     "max-trees": {"type": int, "help": "a lower ceiling for the boosted models' tree counts"},
+    "size-every-fold": {"action": "store_true", "help": "choose tree counts in every fold, not only in the first"},
     "threshold": {"type": float, "default": signals.SIGNAL_THRESHOLD, "help": "the least edge that is a signal"},
     "comment": {"help": "a note to store with the run"},
     "board": {"choices": list(_BOARDS), "help": "the summary to keep current"},
@@ -230,7 +231,9 @@ def _load_database(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command(
-    "evaluate", "warehouse history", "n-splits test-days min-train-days windows holdout-start models max-trees comment"
+    "evaluate",
+    "warehouse history",
+    "n-splits test-days min-train-days windows holdout-start models max-trees size-every-fold comment",
 )
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
     """Score the baselines and models on walk-forward folds and save the run."""
@@ -239,10 +242,12 @@ def _evaluate(spark: SparkSession, args: Namespace) -> None:
         features=FeatureSettings(tuple(args.windows), args.holdout_start),
         models=tuple(args.models),
         max_trees=args.max_trees,
+        size_every_fold=args.size_every_fold,
     )
     warehouse, runs = Warehouse(spark, args.warehouse), RunHistory(spark, args.history)
     saved = training.evaluate_and_save(warehouse.game_logs.read(), warehouse.odds.read(), runs, settings, args.comment)
-    report = saved.select("run_id", "predictor", "fold", "n_train", "n_test", *METRICS, "market_mae", "market_rmse")
+    sizes = "n_train", "n_test", "n_trees"
+    report = saved.select("run_id", "predictor", "fold", *sizes, *METRICS, "market_mae", "market_rmse")
     report.orderBy("predictor", "fold").show(_SHOWN_ROWS, truncate=False)
 
 

@@ -67,7 +67,7 @@ def save_eval_run(spark: SparkSession, data_dir: str, saves: int = 2) -> DataFra
     history = RunHistory(spark, scratch_folder(spark, "run-history"))
     for _ in range(saves):
         history.save(results)
-    return history.read().drop("created_at", "settings", "dates_monotonic_increasing", "comment")
+    return history.read().drop("n_trees", "created_at", "settings", "dates_monotonic_increasing", "comment")
 
 
 def train_margin_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -160,6 +160,7 @@ def test_runs_are_numbered_and_earlier_ones_stay_untouched(spark, tmp_path):
     assert len(first) == 5 * 3
     by_fold = json.loads(first[0]["settings"])["trees_fitted"]["model_boost_c"]
     assert set(by_fold) == {"1", "2"} and all(10 <= trees < 600 for trees in by_fold.values())
+    assert {row["fold"]: row["n_trees"] for row in first if row["n_trees"]} == by_fold
     assert json.loads(first[0]["settings"])["features"]["windows"] == [10]
     assert first[0]["created_at"] and first[0]["dates_monotonic_increasing"] and first[0]["market_n"] is None
 
