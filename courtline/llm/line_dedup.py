@@ -48,9 +48,10 @@ def remove_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings
     if n_batches < 1:
         raise ValueError(f"a corpus is at least one batch, got {n_batches}")
     docs = texts(docs)
-    shares = [number / n_batches for number in range(n_batches)]
-    lines, totals = materialize_with_totals(_hashed_lines(docs, settings), lows=F.percentile_approx("rank", shares))
-    batch = sum(((F.col("rank") < low).cast("int") for low in (totals["lows"] or [])[1:]), F.lit(0))
+    lines, ranks = materialize_with_totals(_hashed_lines(docs, settings), low=F.min("rank"), high=F.max("rank"))
+    low, high = ranks["low"] or 0, ranks["high"] or 0
+    cuts = (low + (high - low) * number // n_batches for number in range(1, n_batches))
+    batch = sum(((F.col("rank") < cut).cast("int") for cut in cuts), F.lit(0))
     index = LineIndex(docs.sparkSession, scratch_folder(docs.sparkSession, "line-index"), settings.min_documents)
     for batch_no in range(n_batches):
         index.add(lines.filter(batch == batch_no), batch_no)
