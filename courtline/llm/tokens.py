@@ -59,6 +59,9 @@ class Encoding:
         for first, batch in Strings.of(texts).batches(_BATCH_BYTES):
             ids, ends = encoder.encode(batch)
             yield first, np.insert(ids, ends, self.end_id), np.diff(ends, prepend=0) + 1
+        # The worker lives on through later stages, and its allocators would hold on to all that has been freed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 @lru_cache(maxsize=1)
