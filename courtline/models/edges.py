@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.numbers import error_metrics, finite
 from courtline.operators.lines import LINE_KEY, TAKEN_AT
+from courtline.operators.pruning import narrowed_to
 from courtline.operators.quotes import pregame_quotes
 from courtline.operators.relational import first_per_key, look_up
 from courtline.schemas import LABEL, LOG_KEY, QUOTE_KEY
@@ -25,6 +26,14 @@ def newest_predictions(predictions: DataFrame) -> DataFrame:
     return first_per_key(predictions, ["game_id"], [F.desc("fold")])
 
 
+def near_predicted_games(predictions: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """Each table with all rows of the games that have materialized ``predictions``, and few rows of other games.
+
+    Only a part of the history is ever predicted, so the rest need not be ranked or shuffled to be compared.
+    """
+    return [narrowed_to(table, predictions, "game_id") for table in tables]
+
+
 def with_edge(quotes: DataFrame) -> DataFrame:
     """Add ``edge`` and the ``side`` that it favours to quotes that have a ``prediction``."""
     edge = F.col("prediction") + F.col("point")

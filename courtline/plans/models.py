@@ -115,8 +115,9 @@ def margin_sign_eval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of the ridge model and of each bookmaker on exactly the same games."""
-    residuals = spread_residuals(*read_tables(spark, data_dir, "game_logs", "odds"))
-    return edges.model_vs_market(_ridge_predictions(spark, data_dir), residuals)
+    predictions = materialize(_ridge_predictions(spark, data_dir))
+    logs, odds = edges.near_predicted_games(predictions, *read_tables(spark, data_dir, "game_logs", "odds"))
+    return edges.model_vs_market(predictions, spread_residuals(logs, odds))
 
 
 def quote_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from courtline.operators.game_logs import HOLDOUT_START
 from courtline.operators.pruning import narrowed_to
 from courtline.operators.quotes import prepare_quotes, taken_on_days
 from courtline.operators.relational import look_up
 from courtline.operators.snapshots import flatten_live
 from courtline.operators.team_pages import page_logs, parse_team_pages
-from courtline.plans import features, feeds, market
-from courtline.schemas import SEASON_ODDS_LINE
+from courtline.plans import features, feeds, market, models
+from courtline.schemas import GAME_LOG, QUOTE, SEASON_ODDS_LINE
 from tests.support import rows as make
 from tests.support.compare import values_of
+from tests.support.metrics import shuffled_rows
 
 
 def plan_of(frame) -> str:
@@ -98,3 +100,29 @@ def test_copies_of_one_line_are_spread_over_tasks_without_a_broadcast(spark, set
     copies = make.frame(spark, SEASON_ODDS_LINE, [make.flat_line(1)] * 3200).repartition(32)
     shares = values_of(prepare_quotes(copies, make.teams(spark)).groupBy(F.spark_partition_id()).count(), "count")
     assert sum(shares) == 3200 and max(shares) <= 500
+
+
+def test_a_batch_too_large_to_broadcast_still_drops_nearly_all_other_rows(spark):
+    batch = spark.range(0, 20_000, 20).selectExpr("int(id) AS id")
+    narrowed = narrowed_to(spark.range(20_000), batch, "id", max_broadcast_values=10, min_filtered_values=10)
+    kept = values_of(narrowed, "id")
+    assert narrowed.columns == ["id"]
+    assert set(range(0, 20_000, 20)) <= set(kept) and len(set(kept)) == len(kept) < 1500
+
+
+@pytest.fixture
+def early_quotes_dir(spark, tmp_path):
+    """Made-up tables of 500 daily games with a quote each, and 3,000 more for a game that no model predicts."""
+    days = range((HOLDOUT_START - make.day(0)).days - 480, (HOLDOUT_START - make.day(0)).days + 20)
+    quotes = [make.quote(day) for day in days] + [make.quote(days[0], f"book{n}") for n in range(3000)]
+    make.write_table(tmp_path, "game_logs", GAME_LOG, [row for day in days for row in make.game(day, margin=9)])
+    make.write_table(tmp_path, "odds", QUOTE, quotes)
+    odds = spark.read.parquet(f"{tmp_path}/odds.parquet")
+    odds.withColumnRenamed("price", "away_price").write.parquet(f"{tmp_path}/away_prices.parquet")
+    return str(tmp_path)
+
+
+def test_quotes_of_games_without_a_prediction_are_not_shuffled_to_be_compared(spark, early_quotes_dir):
+    compared = models.model_vs_market(spark, early_quotes_dir)
+    assert max(shuffled_rows(compared)) <= 180
+    assert values_of(compared, "bookmaker_key", "n", "market_mae") == [("alpha", 180, 5.5)]
