@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from courtline.operators.features import FeatureSettings, before_holdout, complete_games, pregame_form, training_table
 from courtline.operators.game_logs import HOLDOUT_START
 from courtline.operators.pruning import narrowed_to
 from courtline.operators.quotes import prepare_quotes, taken_on_days
@@ -14,7 +15,7 @@ from courtline.operators.team_pages import page_logs, parse_team_pages
 from courtline.plans import features, feeds, market, models
 from courtline.schemas import GAME_LOG, QUOTE, SEASON_ODDS_LINE
 from tests.support import rows as make
-from tests.support.compare import values_of
+from tests.support.compare import assert_same, values_of
 from tests.support.metrics import shuffled_rows
 
 
@@ -126,3 +127,24 @@ def test_quotes_of_games_without_a_prediction_are_not_shuffled_to_be_compared(sp
     compared = models.model_vs_market(spark, early_quotes_dir)
     assert max(shuffled_rows(compared)) <= 180
     assert values_of(compared, "bookmaker_key", "n", "market_mae") == [("alpha", 180, 5.5)]
+
+
+def test_quotes_and_prices_before_the_holdout_are_not_shuffled_for_its_bets(spark, early_quotes_dir, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    returns = models.holdout_bet_returns(spark, early_quotes_dir, thresholds=[1])
+    assert max(shuffled_rows(returns)) <= 20
+    assert sum(values_of(returns, "wins")) == 20
+
+
+def test_only_games_with_logs_on_both_sides_of_the_holdout_need_pairing_again(spark):
+    settings, played = FeatureSettings((2,), holdout_start=make.day(15), stats=("pace",)), make.random_games(20)
+    played[20][1]["game_date"] = make.day(16)
+    # A late second home log, whose lower team code would displace the game's own.
+    played += [make.game(12, "DUN", "ELM"), make.game(13, "DUN", "ELM"), make.game(14, "DUN", "ELM")]
+    played[-1].append(played[-1][0] | {"team": "ASH", "game_date": make.day(17)})
+    logs = make.logs(spark, *played)
+    form = pregame_form(logs, settings).checkpoint()
+    games = before_holdout(complete_games(form, settings).checkpoint(), form, settings)
+    assert_same(games, training_table(logs, settings))
+    ids = values_of(games, "game_id")
+    assert played[-1][0]["game_id"] in ids and played[20][0]["game_id"] not in ids
