@@ -2,12 +2,14 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from courtline.jobs.database_load import DatabaseLoad, load_database
-from courtline.schemas import LOG_COLUMNS, QUOTE_COLUMNS
+from courtline.plans.workspace import scratch_warehouse
+from courtline.schemas import LOG_COLUMNS, QUOTE, QUOTE_COLUMNS
 from courtline.storage import database as jdbc
 from courtline.storage.exports import export_game_logs, read_game_log_export
 from courtline.storage.scratch import scratch_folder, shared_folder
@@ -130,3 +132,18 @@ def test_the_database_refuses_a_bad_load_whole_but_tolerates_a_retried_task(spar
         with pytest.raises(Py4JJavaError, match="IntegrityConstraintViolation"):
             database.insert_if_absent(make.quotes(spark, make.quote(0), bad), jdbc.ODDS)
     assert database.read(jdbc.ODDS).count() == 0
+
+
+def test_a_copy_is_split_by_season_without_being_sorted(spark, tmp_path):
+    quotes = [make.quote(number, minute=place) for place, number in enumerate([402, 3, 401, 1, 400, 2])]
+    make.write_table(tmp_path, "odds", QUOTE, quotes)
+    settings = spark.conf.getAll
+    table = scratch_warehouse(spark, str(tmp_path), "odds").odds
+    files = [pq.read_table(path.replace("file://", "")) for path in sorted(table.read().inputFiles())]
+    ids = [quote["game_id"] for quote in quotes]
+    assert [file["game_id"].to_pylist() for file in files] == [ids[1::2], ids[::2]]
+    assert spark.conf.getAll == settings
+
+    offered = make.quotes(spark, *quotes, make.quote(4)).select(QUOTE_COLUMNS)
+    assert table.insert_if_absent(offered).rows == 1
+    assert_same(table.read().select(QUOTE_COLUMNS), offered)
