@@ -10,7 +10,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,9 +18,12 @@ from courtline.functions.numbers import finite
 from courtline.functions.times import season_of
 from courtline.operators.features import SIDES
 from courtline.operators.game_logs import GAME_ORDER, require_side
+from courtline.operators.pruning import mark_members
 from courtline.operators.relational import with_finite_numbers
+from courtline.operators.skew import has_hot_key, task_count
 from courtline.operators.timeline import Measure, Previous, Recent, Total, look_back
 from courtline.schemas import LABEL, LOG_KEY, require_columns
+from courtline.storage.scratch import materialize
 
 REST_FEATURES = ["rest_days", "back_to_back", "games_played_before"]
 
@@ -80,22 +83,41 @@ def game_form(logs: DataFrame, settings: FormSettings = FormSettings()) -> DataF
     """One row per game with a home log: that log, and :func:`team_form` of both sides, prefixed."""
     require_side(logs, home=True)
     require_side(logs, home=False)
-    form = team_form(logs, settings)
+    require_columns(logs, [*LOG_KEY, "game_date", *settings.stats_of(logs)], "game logs")
+    meets_at_host = "opp" in logs.columns and not any(has_hot_key(logs, [name]) for name in ("team", "opp"))
+    form = team_form(logs.repartition(task_count(logs), "team") if meets_at_host else logs, settings)
     own = [f"`{name}`" for name in logs.columns]
     features = form.columns[len(own) :]
 
-    def earliest(condition: str, columns: list[str]) -> str:
-        row = ", ".join([*columns, *(f"`{name}`" for name in features)])
-        return f"min_by(struct({row}), if({condition}, struct(isnull(game_date), game_date, team), NULL))"
+    def earliest(condition: str) -> Column:
+        return F.expr(f"min_by(log, if({condition}, struct(isnull(log.game_date), log.game_date, log.team), NULL))")
 
-    paired = form.groupBy("game_id").agg(
-        F.expr(earliest("home", own)).alias("home"), F.expr(earliest("NOT home", [])).alias("away")
-    )
+    sides = form.dropna(subset=["home"]).selectExpr("game_id", "team AS place", "struct(*) AS log")
+    games = _at_hosts(sides, logs).groupBy("place", "game_id") if meets_at_host else sides.groupBy("game_id")
+    paired = games.agg(earliest("log.home").alias("home"), earliest("NOT log.home").alias("away"))
     return paired.dropna(subset=["home"]).selectExpr(
         *(f"home.{name}" for name in own), *(f"{side}.`{name}` AS {side}_{name}" for side in SIDES for name in features)
     )
 
 
+def _at_hosts(sides: DataFrame, logs: DataFrame) -> DataFrame:
+    """Bring the ``sides`` of each game to one ``place``. They are dealt out by that column, which begins as their team.
+
+    Form is several times as wide as a log, so home rows stay where they are and only away rows are shuffled, to the
+    opponent that they name. All rows of a game whose logs do not agree on the host meet under its id instead.
+    """
+    host = F.when(F.col("home"), F.col("team")).otherwise(F.col("opp"))
+    named = logs.dropna(subset=["home"]).select("game_id", host.alias("host")).repartition("game_id")
+    agreed = named.groupBy("game_id").agg(F.expr("count(host) = count(*) AND min(host) = max(host) AS is_agreed"))
+    disputed = materialize(agreed.filter("NOT is_agreed"))
+    marked = mark_members(sides, disputed, "game_id", disputed.count(), "is_disputed")
+
+    stays = F.col("log.home") & ~F.col("is_disputed")
+    moved = marked.filter(~stays).withColumn("place", F.expr("if(is_disputed, string(game_id), string(log.opp))"))
+    staying = marked.filter(stays).withColumn("place", F.col("place").cast("string"))
+    return staying.drop("is_disputed").union(moved.drop("is_disputed").repartition(task_count(logs), "place"))
+
+
 def season_to_date(logs: DataFrame, min_count: int = 3) -> DataFrame:
     """Every dated log with its team's record, own margin and net rating earlier in that season."""
     require_columns(logs, [*LOG_KEY, "game_date", "tm_score", "opp_score", "ortg", "drtg"], "game logs")
