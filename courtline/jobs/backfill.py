@@ -66,15 +66,19 @@ def backfill(
         raise NoSnapshotFilesError(f"no snapshot file is dated from {since or 'any day'} to {until or 'any day'}")
     since, until = since or first_day, until or last_day
 
-    day = F.col("game_date")
-    exported = conform_game_logs(log_lines).filter(day <= cutoff)
-    parsed = materialize(parse_for_audit(pages))
-    scraped = page_logs(parsed).filter(day > cutoff)
-    offered = materialize(union_by_name([exported, scraped]).filter(day.between(since, until)))
-    # Exported rows have no page and so sort first.
-    logs = warehouse.game_logs.insert_if_absent(offered, PAGE_ORDER)
-
-    lines = materialize(decode_for_audit(snapshots.filter(within(snapshot_file_day("file_name"), since, until))))
+    def load_logs() -> tuple[DataFrame, Load]:
+        day = F.col("game_date")
+        exported = conform_game_logs(log_lines).filter(day <= cutoff)
+        parsed = materialize(parse_for_audit(pages))
+        scraped = page_logs(parsed).filter(day > cutoff)
+        offered = materialize(union_by_name([exported, scraped]).filter(day.between(since, until)))
+        # Exported rows have no page and so sort first.
+        return parsed, warehouse.game_logs.insert_if_absent(offered, PAGE_ORDER)
+
+    def decode_lines() -> DataFrame:
+        return materialize(decode_for_audit(snapshots.filter(within(snapshot_file_day("file_name"), since, until))))
+
+    (parsed, logs), lines = run_together(warehouse.spark, load_logs, decode_lines)
     prepared = prepare_quotes(unnest_outcomes(lines), teams, keep=LISTING_ORDER)
     audits = audit_live(lines, teams), audit_log_lines(log_lines), audit_team_pages(parsed)
     quotes, _ = run_together(

@@ -1,6 +1,7 @@
 """What the batch jobs write and report, and how they behave when rerun. The broken inputs are made up."""
 
 import json
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -196,6 +197,24 @@ def test_a_backfill_switches_from_the_export_to_pages_at_the_cutoff(spark, wareh
         backfill.backfill(*inputs, since=make.day(50))
 
 
+def test_a_backfill_parses_pages_and_snapshots_side_by_side(spark, warehouse, monkeypatch):
+    both_begun = threading.Barrier(2, timeout=60)
+
+    def waiting(step):
+        def run(rows):
+            both_begun.wait()
+            return step(rows)
+
+        return run
+
+    for name in ("parse_for_audit", "decode_for_audit"):
+        monkeypatch.setattr(backfill, name, waiting(getattr(backfill, name)))
+    raw, pages = snapshots(spark, make.live_line(0)), make.pages(spark, make.page(7, make.page_row(0)))
+    lines = make.frame(spark, schemas.GAME_LOG_LINE, [])
+    filled = backfill.backfill(raw, lines, pages, make.teams(spark), warehouse, cutoff=make.day(-1))
+    assert (filled.logs.rows, filled.quotes.inserted.rows) == (1, 1)
+
+
 def test_each_ingest_day_sees_only_the_logs_that_had_come_by_then(spark, warehouse):
     raw = snapshots(spark, make.live_line(0), make.live_line(0, fetched_on=1), make.live_line(2, bookmakers="[]"))
     pages = make.pages(spark, make.page(1, make.page_row(0), make.page_row(-2), fetched_on=1))
