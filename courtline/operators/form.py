@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from courtline.storage.scratch import materialize
 REST_FEATURES = ["rest_days", "back_to_back", "games_played_before"]
 
 _NOT_STATS = {"game", "season", "page_id", "row_id", "row_no", LABEL}
+_INT_BITS, _LONG_BITS = 31, 63
 
 
 @dataclass(frozen=True)
@@ -70,11 +72,15 @@ def team_form(logs: DataFrame, settings: FormSettings = FormSettings()) -> DataF
         "datediff(game_date, _previous_date) <=> 1 AS back_to_back",
         "CAST(_earlier AS INT) AS games_played_before",
     ]
-    for stat in stats:
+    for suffix, games in settings.means.items():
+        measures |= _packed_counts(stats, suffix, games, _count_bits(games, settings))
+    for place, stat in enumerate(stats):
         for suffix, games in settings.means.items():
-            name = f"{feature_stem(stat)}_{suffix}"
-            measures |= _sum_and_count(name, stat, games)
-            features.append(_mean_sql(name, settings.min_count))
+            name, bits = f"{feature_stem(stat)}_{suffix}", _count_bits(games, settings)
+            word, slot = divmod(place, _LONG_BITS // bits)
+            count = f"(shiftright(_counts{word}_{suffix}, {slot * bits}) & {2**bits - 1})"
+            measures[f"_sum_{name}"] = _sum_of(f"`{stat}`", games)
+            features.append(_mean_sql(name, settings.min_count, count))
     history = look_back(with_finite_numbers(logs), ["team"], GAME_ORDER, measures)
     return history.selectExpr(*(f"`{name}`" for name in logs.columns), *features)
 
@@ -132,16 +138,33 @@ def season_to_date(logs: DataFrame, min_count: int = 3) -> DataFrame:
     sums, means = {}, []
     for stat in ("team_margin", "net_rating"):
         sums |= _sum_and_count(f"mean_{stat}", stat)
-        means.append(_mean_sql(f"mean_{stat}", min_count))
+        means.append(_mean_sql(f"mean_{stat}", min_count, f"_count_mean_{stat}"))
     history = look_back(games, ["team", "season"], GAME_ORDER, counts | sums)
     return history.selectExpr(*LOG_KEY, "season", *(f"CAST({name} AS INT)" for name in counts), *means)
 
 
-def _sum_and_count(name: str, stat: str, games: int | None = None) -> dict[str, Measure]:
-    """The two measures behind the mean ``name`` of a stat, over the previous ``games`` or over all."""
-    values = {f"_sum_{name}": f"`{stat}`", f"_count_{name}": f"int(isnotnull(`{stat}`))"}
-    return {part: Total(value) if games is None else Recent(value, games) for part, value in values.items()}
+def _sum_and_count(name: str, stat: str) -> dict[str, Measure]:
+    """The two measures behind the mean ``name`` of a stat over all previous games."""
+    return {f"_sum_{name}": Total(f"`{stat}`"), f"_count_{name}": Total(f"int(isnotnull(`{stat}`))")}
 
 
-def _mean_sql(name: str, min_count: int) -> str:
-    return f"if(_count_{name} >= {min_count}, double(_sum_{name}) / _count_{name}, NULL) AS `{name}`"
+def _sum_of(value: str, games: int | None) -> Measure:
+    return Total(value) if games is None else Recent(value, games)
+
+
+def _count_bits(games: int | None, settings: FormSettings) -> int:
+    """The bits of a count over all games, or over any of the windows. Equal widths let windows share partial sums."""
+    return _INT_BITS if games is None else max(settings.windows).bit_length()
+
+
+def _packed_counts(stats: Sequence[str], suffix: str, games: int | None, bits: int) -> dict[str, Measure]:
+    """How many values each stat has, side by side in the ``bits`` of a few longs, as every measure has a cost."""
+    words = (
+        " | ".join(f"if(isnull(`{stat}`), 0L, {1 << slot * bits}L)" for slot, stat in enumerate(some))
+        for some in batched(stats, _LONG_BITS // bits)
+    )
+    return {f"_counts{word}_{suffix}": _sum_of(value, games) for word, value in enumerate(words)}
+
+
+def _mean_sql(name: str, min_count: int, count: str) -> str:
+    return f"if({count} >= {min_count}, double(_sum_{name}) / {count}, NULL) AS `{name}`"

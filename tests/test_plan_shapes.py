@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtline.operators.features import FeatureSettings, before_holdout, complete_games, pregame_form, training_table
-from courtline.operators.form import FormSettings, game_form
+from courtline.operators.form import FormSettings, game_form, team_form
 from courtline.operators.game_logs import HOLDOUT_START
 from courtline.operators.pruning import narrowed_to
 from courtline.operators.quotes import prepare_quotes, taken_on_days
@@ -156,3 +156,23 @@ def test_only_the_away_side_of_a_game_is_shuffled_with_its_form(spark):
     shuffles = [node for node in executed_nodes(games) if node.nodeName() == "Exchange"]
     of_form = [node for node in shuffles if "pace_exp_mean" in node.schema().catalogString()]
     assert [node.metrics().apply("shuffleRecordsWritten").value() for node in of_form] == [50]
+
+
+def test_games_whose_logs_disagree_on_the_host_are_paired_by_their_id(spark):
+    played, settings = make.random_games(25), FormSettings(stats=("pace",))
+    for number, change in enumerate([{"opp": None}, {"opp": "ELM"}, {"home": True}, {"home": None}, {"team": None}]):
+        played[20 + number][0] |= change
+        played[30 + number][1] |= change
+    played[40] += [row | {"game_id": played[40][0]["game_id"]} for row in make.game(2, "ELM", "FIR")]
+    played[41] = [row | {"game_id": None} for row in played[41]]
+    logs = make.logs(spark, *played)
+    assert_same(game_form(logs, settings).drop("opp"), game_form(logs.drop("opp"), settings), tolerance=0)
+
+
+def test_the_values_of_many_stats_are_counted_by_a_few_window_sums(spark):
+    logs = make.logs(spark, *(make.game(n, pace=None if n % 2 else 2.0 * n, opp_ft_fga=1.0 * n) for n in range(41)))
+    form = team_form(logs)
+    assert plan_of(form).count("specifiedwindowframe(RowFrame, -5, -1)") == 20 + 2
+    last = form.filter("home AND games_played_before = 40")
+    means = [f"{stat}_{span}_mean" for stat in ("pace", "opp_ft_fga") for span in ("roll5", "roll20", "exp")]
+    assert values_of(last, *means) == [(None, 58, 38, 37, 29.5, 19.5)]
