@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.naming import game_id_date, game_id_teams
 from courtline.operators.game_logs import GAME_ORDER, HOLDOUT_START, IDENTITY_COLUMNS, is_placed, split_holdout
-from courtline.operators.pruning import mark_members
+from courtline.operators.pruning import mark_members, narrowed_to
 from courtline.operators.relational import first_per_key, look_up
 from courtline.operators.timeline import Measure, Previous, Recent, Total, look_back
 from courtline.schemas import LABEL, STATS, require_columns
@@ -144,7 +144,8 @@ def upcoming_table(games: DataFrame, logs: DataFrame, settings: FeatureSettings
     sides = materialize(games.selectExpr("game_id", "game_date", both_teams))
     days = materialize(_days_that_matter(sides, logs, max(*settings.windows, _DENSITY_GAMES)))
 
-    recent = materialize(logs.join(days.filter("NOT is_upcoming"), _TEAM_DAY, "left_semi"))
+    played = days.filter("NOT is_upcoming")
+    recent = materialize(narrowed_to(logs, played, "game_date").join(played, _TEAM_DAY, "left_semi"))
     after_each_day = first_per_key(_history(recent, settings, include_current=True), _TEAM_DAY, [F.desc("game_id")])
     after_last_day = after_each_day.drop("game_id", "opp", "home").withColumnRenamed("game_date", "last_played")
     form = days.filter("is_upcoming").join(after_last_day, ["team", "last_played"])
@@ -228,10 +229,12 @@ def _form_sql(settings: FeatureSettings) -> list[str]:
 def _pair_sides(form: DataFrame, settings: FeatureSettings) -> DataFrame:
     """One row per game with the structs ``home`` and ``away``, each from the lowest team on that side.
 
-    Grouping, unlike a self-join, computes the windows underneath only once.
+    Grouping, unlike a self-join, computes the windows underneath only once. A game's sides come from different
+    tasks, so they are shuffled first: aggregating before that would sort every row and merge next to none.
     """
     side = f"struct({', '.join(form.columns)})"
-    return form.groupBy("game_id").agg(
+    by_game = form.repartition("game_id").groupBy("game_id")
+    return by_game.agg(
         F.expr(f"min_by({side}, if(home, team, NULL)) AS home"),
         F.expr(f"min_by({side}, if(NOT home, team, NULL)) AS away"),
     )

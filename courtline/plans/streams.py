@@ -81,8 +81,10 @@ def stream_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _signal_table(spark: SparkSession, data_dir: str, threshold: float) -> Table:
     logs, model_folder = read_table(spark, data_dir, "game_logs"), scratch_folder(spark, "margin-model")
-    train_margin_model(logs, model_folder)
-    staged = ingest.stream_staged(spark, _staging_folder(spark, data_dir))
+    _, staging = run_together(
+        spark, lambda: train_margin_model(logs, model_folder), lambda: _staging_folder(spark, data_dir)
+    )
+    staged = ingest.stream_staged(spark, staging)
     table = signals.signal_table(spark, scratch_folder(spark, "signals"))
     signals.signal_quotes(staged, lambda: logs, model_folder, table, _checkpoint(spark), threshold).awaitTermination()
     return table

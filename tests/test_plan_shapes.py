@@ -176,3 +176,8 @@ def test_the_values_of_many_stats_are_counted_by_a_few_window_sums(spark):
     last = form.filter("home AND games_played_before = 40")
     means = [f"{stat}_{span}_mean" for stat in ("pace", "opp_ft_fga") for span in ("roll5", "roll20", "exp")]
     assert values_of(last, *means) == [(None, 58, 38, 37, 29.5, 19.5)]
+
+
+def test_the_sides_of_training_games_are_sorted_once_to_be_paired(spark):
+    plan = plan_of(training_table(make.logs(spark, *make.random_games(3))))
+    assert len(re.findall(r"Sort \[game_id", plan)) == 1
