@@ -67,11 +67,17 @@ def graded_quotes(odds: DataFrame, logs: DataFrame) -> DataFrame:
 
 
 def closing_line_accuracy(odds: DataFrame, logs: DataFrame) -> DataFrame:
-    """Per bookmaker and season, the errors of the first and of the last spread before tip-off."""
-    lines = (
-        pregame_quotes(odds)
-        .groupBy(*LINE_KEY, "team")
-        .agg(F.min_by("point", TAKEN_AT).alias("opening"), F.max_by("point", TAKEN_AT).alias("closing"))
+    """Per bookmaker and season, the errors of the first and of the last spread before tip-off.
+
+    One shuffle and one sort by game serve both the lines and their join. Only if a game is hot are its quotes
+    reduced to lines first, at the price of a second shuffle.
+    """
+    quotes = pregame_quotes(odds).select(*QUOTE_KEY, "team", "point")
+    if not has_hot_key(quotes, LOG_KEY):
+        quotes = quotes.repartition(*LOG_KEY)
+    quote = F.struct(TAKEN_AT, "point")
+    lines = quotes.groupBy(*LOG_KEY, "bookmaker_key").agg(
+        F.min(quote)["point"].alias("opening"), F.max(quote)["point"].alias("closing")
     )
     games = home_games(logs).select(*LOG_KEY, season_of("game_date").alias("season"), "home_margin").dropna()
     margin = F.col("home_margin")

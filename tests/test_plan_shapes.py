@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from courtline.operators.features import FeatureSettings, before_holdout, complete_games, pregame_form, training_table
 from courtline.operators.form import FormSettings, game_form, team_form
 from courtline.operators.game_logs import HOLDOUT_START
+from courtline.operators.lines import closing_line_accuracy
 from courtline.operators.pruning import narrowed_to
 from courtline.operators.quotes import prepare_quotes, taken_on_days
 from courtline.operators.relational import look_up
+from courtline.operators.skew import HOT_KEY_SETTING
 from courtline.operators.snapshots import flatten_live
 from courtline.operators.team_pages import page_logs, parse_team_pages
 from courtline.plans import features, feeds, market, models
@@ -181,3 +183,15 @@ def test_the_values_of_many_stats_are_counted_by_a_few_window_sums(spark):
 def test_the_sides_of_training_games_are_sorted_once_to_be_paired(spark):
     plan = plan_of(training_table(make.logs(spark, *make.random_games(3))))
     assert len(re.findall(r"Sort \[game_id", plan)) == 1
+
+
+def test_opening_and_closing_lines_meet_their_games_after_one_shuffle(spark, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lines = [(number, f"book{book}") for number in range(10) for book in range(20)]
+    quotes = make.quotes(spark, *(make.quote(*line, minute, -1.0 - minute) for line in lines for minute in (2, 0, 1)))
+    logs = make.logs(spark, *map(make.game, range(10)))
+    accuracy = closing_line_accuracy(quotes, logs)
+    assert [rows for rows in shuffled_rows(accuracy) if rows >= len(lines)] == [3 * len(lines)]
+    assert values_of(accuracy, "n", "open_mae", "close_mae") == [(10, 4, 2)] * 20
+    set_conf({HOT_KEY_SETTING: "0", "spark.sql.shuffle.partitions": "16"})
+    assert_same(closing_line_accuracy(quotes, logs), accuracy)
